@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("lamp_readings", "climate_readings", "motion_readings", "bookings", "daily_weather",
@@ -25,6 +26,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_norm(x) for x in list(v)]
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
@@ -45,8 +48,8 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6))
-                 for v in row)
+    return tuple((v is None, str(type(v)), str(v) if isinstance(v, list) else
+                  (v if not isinstance(v, float) else round(v, 6))) for v in row)
 
 
 def _close(a, b, tol=1e-6) -> bool:
