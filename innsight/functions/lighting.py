@@ -31,7 +31,8 @@ BULB_KIND = "bulb"
 LAMP_TYPE_DIMMABLE = "Dimmable LED"
 LAMP_TYPE_OTHER = "Non-dimmable bulb"
 
-# Lighting persona policy: (dimming factor, level cap, minimum level when on).
+# Lighting persona policy: (dimming factor, level cap, minimum level when on);
+# any other persona reads as Unknown and gets the default policy.
 PERSONA_POLICY = {
     "StaticBright": (0.90, 75.0, 35.0),
     "Balanced": (0.78, 60.0, 25.0),
@@ -41,6 +42,16 @@ PERSONA_POLICY = {
     "Housekeeping": (1.00, 80.0, 80.0),
 }
 DEFAULT_POLICY = (0.75, 55.0, 20.0)
+UNKNOWN_PERSONA = "Unknown"
+OCCUPANCY_STATES = ("Occupied", "Vacant", "Cleaning")
+
+# Reasons given with a rule-based lamp recommendation.
+REASON_VACANT = "Vacant prediction: turn lamp off."
+REASON_CLEANING_ON_OFF = "Cleaning mode keeps active non-dimmable lamps on."
+REASON_CLEANING_DIMMABLE = "Cleaning mode keeps active dimmable lamps bright."
+REASON_ALREADY_OFF = "Lamp is already off in the latest room history."
+REASON_ON_OFF = "Non-dimmable lamp: keep on or turn off only."
+REASON_POLICY = "%s policy: cap %d, factor %.2f, recent preference %.1f."
 
 
 def is_dimmable(lamp: Column) -> Column:
@@ -122,3 +133,65 @@ def policy_columns(persona: Column) -> tuple[Column, Column, Column]:
                     else expr.when(persona == name, params[i]))
         return expr.otherwise(DEFAULT_POLICY[i])
     return pick(0), pick(1), pick(2)
+
+
+def normalise_persona(persona: Column) -> Column:
+    p = F.trim(persona)
+    return F.when(p.isin(*PERSONA_POLICY), p).otherwise(F.lit(UNKNOWN_PERSONA))
+
+
+def normalise_occupancy(occupancy: Column) -> Column:
+    o = F.trim(occupancy)
+    return F.when(o.isin(*OCCUPANCY_STATES), o).otherwise(F.lit("Occupied"))
+
+
+def positive_median(values: list[Column]) -> Column:
+    """Median of the values that are non-NULL and positive; NULL when none."""
+    arr = F.array_sort(F.filter(F.array(*values), lambda v: v.isNotNull() & (v > 0)))
+    n = F.size(arr)
+    mid = F.element_at(arr, ((n + 1) / 2).cast("int"))
+    pair = (F.element_at(arr, (n / 2).cast("int")) + F.element_at(arr, (n / 2 + 1).cast("int"))) / 2.0
+    return F.when(n == 0, F.lit(None)).when(n % 2 == 1, mid).otherwise(pair)
+
+
+def rule_level(lamp: Column, current: Column, means: list[Column], occupancy: Column,
+               persona: Column) -> tuple[Column, Column]:
+    """Rule-based recommended level and its reason for one lamp.
+
+    Vacant -> off; cleaning or housekeeping -> full when on; off stays off;
+    on/off lamps stay on; dimmable lamps follow the persona policy on the
+    median of the positive recent means, never above the current level.
+    """
+    factor, cap, min_on = policy_columns(persona)
+    recent = F.coalesce(positive_median(means), current)
+    dimmed = F.least(F.greatest(F.least(current, recent, cap) * factor, min_on), current)
+    level = (F.when(occupancy == "Vacant", 0.0)
+             .when((occupancy == "Cleaning") | (persona == "Housekeeping"),
+                   F.when(current > 0, LEVEL_MAX).otherwise(0.0))
+             .when(current <= 0, 0.0)
+             .when(is_on_off(lamp), LEVEL_MAX)
+             .otherwise(F.rint(dimmed)))
+    reason = (F.when(occupancy == "Vacant", REASON_VACANT)
+              .when((occupancy == "Cleaning") | (persona == "Housekeeping"),
+                    F.when(is_on_off(lamp), REASON_CLEANING_ON_OFF).otherwise(REASON_CLEANING_DIMMABLE))
+              .when(current <= 0, REASON_ALREADY_OFF)
+              .when(is_on_off(lamp), REASON_ON_OFF)
+              .otherwise(F.format_string(REASON_POLICY, persona, cap.cast("int"), factor, recent)))
+    return level, reason
+
+
+def with_level_energy(rows: DataFrame, lookup: DataFrame, lamp: str, level: str, out: str) -> DataFrame:
+    """Energy in Wh of one five-minute sample of ``lamp`` at ``level``: the level is
+    rounded half to even, mapped to the device scale and looked up (bulbs at full
+    level); 0 for levels <= 0, the 'none' lamp or an uncalibrated level."""
+    lamp_c, level_c = F.col(lamp), F.col(level)
+    kind = F.when(is_dimmable(lamp_c), LED_KIND).when(is_on_off(lamp_c), BULB_KIND)
+    device = F.when(is_dimmable(lamp_c), F.rint(F.rint(level_c) * DEVICE_LEVEL_MAX / 100.0).cast("int")) \
+        .otherwise(F.lit(FULL_DEVICE_LEVEL))
+    w = F.broadcast(lookup.select(F.col("kind").alias(f"_{out}_k"), F.col("level").alias(f"_{out}_l"),
+                                  F.col("watts").alias(f"_{out}_w")))
+    joined = (rows.withColumn(f"_{out}_k", kind).withColumn(f"_{out}_l", device)
+              .join(w, [f"_{out}_k", f"_{out}_l"], "left"))
+    energy = F.when((level_c > 0) & (lamp_c != NO_LAMP), F.coalesce(F.col(f"_{out}_w"), F.lit(0.0)) * SAMPLE_HOURS) \
+        .otherwise(0.0)
+    return joined.withColumn(out, energy).drop(f"_{out}_k", f"_{out}_l", f"_{out}_w")

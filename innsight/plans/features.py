@@ -211,8 +211,11 @@ def climate_features(climate: DataFrame) -> DataFrame:
         X.clean_label(F.col("ac_persona")).alias("label"))
 
 
-def setpoint_targets(climate: DataFrame) -> DataFrame:
-    """Energy-saving setpoint per sample that never raises the estimated power."""
+def setpoint_targets(climate: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Energy-saving setpoint per sample that never raises the estimated power.
+
+    ``keep`` names extra key columns carried through (for per-request rows)."""
+    keep = keep or []
     z = F.lit(0.0)
     room, sp, out, size = (F.coalesce(F.col(c), z) for c in ("room_temp", "setpoint", "outside_temp", "size_m2"))
     m = F.lower("hvac_mode")
@@ -225,14 +228,14 @@ def setpoint_targets(climate: DataFrame) -> DataFrame:
                    .when((current == "cooling") & ~(room > target + H.MODE_DEADBAND_C), "off")
                    .otherwise(current))
     power = lambda mode, setp: H.hvac_power_w(mode, room, setp, out, size, F.col("room_state"), F.col("pir_motion"))
-    rows = climate.select("reading_id", room.alias("_room"), sp.alias("_sp"), F.col("ideal_temp"),
+    rows = climate.select(*keep, "reading_id", room.alias("_room"), sp.alias("_sp"), F.col("ideal_temp"),
                           current.alias("current_energy_mode"), target.alias("_t"), target_mode.alias("_tm"),
                           power(current, sp).alias("current_power_w"), power(target_mode, target).alias("_tp"),
                           delta.alias("energy_saving_delta_c"))
     raises = F.col("_tp") > F.col("current_power_w")
     ideal = F.coalesce("ideal_temp", "_sp")
     return rows.select(
-        "reading_id",
+        *keep, "reading_id",
         F.when(raises, H.half_step(X.clamp(F.col("_sp"), lo, hi))).otherwise(F.col("_t")).alias("recommended_setpoint"),
         F.when(raises, F.col("current_power_w")).otherwise(F.col("_tp")).alias("target_power_w"),
         F.when(raises, F.col("current_energy_mode")).otherwise(F.col("_tm")).alias("target_mode"),
