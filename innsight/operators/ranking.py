@@ -69,3 +69,21 @@ def blocked_rows_window(df: DataFrame, keys: list[str], rn: str, value_exprs: di
     for name, fn in value_exprs.items():
         out = out.withColumn(name, fn(w))
     return out.where(~F.col("_halo")).drop("_b", "_halo")
+
+
+def two_level_cumulative(df: DataFrame, keys: list[str], slice_col: Column, order: str, value: str,
+                         sum_name: str, count_name: str) -> DataFrame:
+    """Running sum and count of ``value`` per key over all rows with order <= current
+    (peers included), computed per slice plus offsets of the earlier slices."""
+    w_local = Window.partitionBy(*keys, "_cs").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    rows = (df.withColumn("_cs", slice_col)
+            .withColumn("_ls", F.sum(value).over(w_local)).withColumn("_lc", F.count(value).over(w_local)))
+    totals = rows.groupBy(*keys, "_cs").agg(F.sum(value).alias("_ts"), F.count(value).alias("_tc"))
+    w = (Window.orderBy("_cs") if not keys else Window.partitionBy(*keys).orderBy("_cs")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_cs", F.coalesce(F.sum("_ts").over(w), F.lit(0.0)).alias("_os"),
+                            F.coalesce(F.sum("_tc").over(w), F.lit(0)).alias("_oc"))
+    return (rows.join(offsets, keys + ["_cs"])
+            .withColumn(sum_name, F.col("_os") + F.col("_ls"))
+            .withColumn(count_name, F.col("_oc") + F.col("_lc"))
+            .drop("_cs", "_ls", "_lc", "_os", "_oc"))
