@@ -72,8 +72,9 @@ def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24)
 
 # ---- rule predictions -------------------------------------------------------------
 
-def occupancy_rule(requests: DataFrame, motion: DataFrame) -> DataFrame:
-    """Occupancy scores from recent motion, normalised to probabilities."""
+def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bool = False) -> DataFrame:
+    """Occupancy scores from recent motion, normalised to probabilities
+    (fixed default scores for requests without history)."""
     rows = motion.select("room_number", "timestamp", "reading_id", "pir_motion", "room_state", "guest_id",
                          "adults", "children")
     hist = asof.request_history(requests, rows, DEFAULT_LOOKBACK_H)
@@ -101,10 +102,11 @@ def occupancy_rule(requests: DataFrame, motion: DataFrame) -> DataFrame:
     out = requests.select("request_id").join(scored, "request_id", "left")
     p = {c: F.coalesce(F.col(f"p_{c.lower()}"), F.lit(NO_HISTORY_OCCUPANCY[c])) for c in OCCUPANCY_CLASSES}
     pred, conf = S.top_class(p)
+    flag = [F.col("motion_count").isNotNull().alias("has_history")] if with_history_flag else []
     return out.select("request_id", pred.alias("prediction"), conf.alias("confidence"),
                       *[p[c].alias(f"p_{c.lower()}") for c in OCCUPANCY_CLASSES],
                       F.coalesce("motion_rate", F.when(F.col("motion_count").isNull(), 0.0)).alias("motion_rate"),
-                      F.coalesce("motion_count", F.lit(0)).cast("bigint").alias("motion_count"))
+                      F.coalesce("motion_count", F.lit(0)).cast("bigint").alias("motion_count"), *flag)
 
 
 def lighting_persona_rule(requests: DataFrame, lamps: DataFrame) -> DataFrame:
