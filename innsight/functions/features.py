@@ -47,3 +47,12 @@ def clean_label(c: Column) -> Column:
     """Trimmed label; NULL, empty, 'none', 'nan', 'null', 'unknown' (any case) read 'Unknown'."""
     t = F.trim(c)
     return F.when(t.isNull() | F.lower(t).isin(*MISSING_LABELS), F.lit(UNKNOWN)).otherwise(t)
+
+
+def one_hot(c: Column, vocabulary: list[str]) -> Column:
+    """Fixed-vocabulary one-hot array: NULL or empty reads 'Unknown'; text outside
+    the vocabulary maps to the 'Unknown' slot when there is one, else the first."""
+    text = text_or_unknown(c)
+    fallback = UNKNOWN if UNKNOWN in vocabulary else vocabulary[0]
+    value = F.when(text.isin(*vocabulary), text).otherwise(F.lit(fallback))
+    return F.array(*[F.when(value == v, 1.0).otherwise(0.0) for v in vocabulary])

@@ -128,3 +128,30 @@ def saving_delta_c(room_state: Column, ac_persona: Column) -> Column:
 
 def setpoint_action(delta: Column) -> Column:
     return F.when(F.abs(delta) < 0.25, "keep").when(delta > 0, "raise").otherwise("lower")
+
+
+def serving_mode(hvac_mode: Column, room_temp: Column, setpoint: Column, outside_temp: Column) -> Column:
+    """Mode reported with a served setpoint: recorded heating/cooling (trimmed, any
+    case) kept; else cooling when the room is above the dead-band or it is hot
+    outside, then heating when below or cold; otherwise 'idle'."""
+    m = F.lower(F.trim(F.coalesce(hvac_mode, F.lit(""))))
+    return (F.when(m.isin("heating", "cooling"), m)
+            .when((room_temp > setpoint + MODE_DEADBAND_C) | (outside_temp >= COOLING_OUTSIDE_C), "cooling")
+            .when((room_temp < setpoint - MODE_DEADBAND_C) | (outside_temp <= HEATING_OUTSIDE_C), "heating")
+            .otherwise("idle"))
+
+
+# Dead-band (degrees C) that switches an idle room into heating or cooling at a
+# candidate setpoint.
+IDLE_DEADBAND_C = 0.6
+
+
+def candidate_mode(current_mode: Column, room_temp: Column, setpoint: Column) -> Column:
+    """Mode the room would run at a candidate setpoint: an active mode continues
+    only beyond the 0.4 dead-band; an idle room starts beyond 0.6."""
+    room = F.coalesce(room_temp, F.lit(0.0))
+    return (F.when(current_mode == "heating", F.when(room < setpoint - MODE_DEADBAND_C, "heating").otherwise("off"))
+            .when(current_mode == "cooling", F.when(room > setpoint + MODE_DEADBAND_C, "cooling").otherwise("off"))
+            .when(room < setpoint - IDLE_DEADBAND_C, "heating")
+            .when(room > setpoint + IDLE_DEADBAND_C, "cooling")
+            .otherwise("off"))

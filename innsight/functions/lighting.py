@@ -195,3 +195,11 @@ def with_level_energy(rows: DataFrame, lookup: DataFrame, lamp: str, level: str,
     energy = F.when((level_c > 0) & (lamp_c != NO_LAMP), F.coalesce(F.col(f"_{out}_w"), F.lit(0.0)) * SAMPLE_HOURS) \
         .otherwise(0.0)
     return joined.withColumn(out, energy).drop(f"_{out}_k", f"_{out}_l", f"_{out}_w")
+
+
+def hardware_constraint(lamp: Column, current: Column, model_level: Column) -> Column:
+    """A model's level as served: a lamp that is off stays off; an on/off lamp
+    snaps to full or off."""
+    return (F.when(current <= 0, 0.0)
+            .when(is_on_off(lamp), F.when(model_level > 0, LEVEL_MAX).otherwise(0.0))
+            .otherwise(model_level))

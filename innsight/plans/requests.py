@@ -53,9 +53,10 @@ def day_profile(requests: DataFrame, lamps: DataFrame) -> DataFrame:
             .select("request_id", "slot", F.coalesce(F.element_at("_m", F.col("slot")), F.lit(0.0)).alias("level")))
 
 
-def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24) -> DataFrame:
+def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24,
+                      pad_with_zeros: bool = False) -> DataFrame:
     """The last ``length`` [room_temp, setpoint, outside_temp] of the request's
-    history, the first one repeated in front when the history is shorter."""
+    history, the first one (or zeros) repeated in front when the history is shorter."""
     z = F.lit(0.0)
     rows = climate.select("room_number", "timestamp", "reading_id",
                           F.array(F.coalesce("room_temp", z), F.coalesce("setpoint", z),
@@ -66,10 +67,30 @@ def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24)
         F.array_sort(F.collect_list(F.struct("timestamp", "reading_id", "f"))).alias("_h"))
     n = F.size("_h")
     last = F.transform(F.slice("_h", F.greatest(n - length + 1, F.lit(1)), length), lambda s: s["f"])
-    pad = F.array_repeat(F.element_at("_h", 1)["f"], F.greatest(F.lit(length) - n, F.lit(0)))
+    first = F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0)) if pad_with_zeros else F.element_at("_h", 1)["f"]
+    pad = F.array_repeat(first, F.greatest(F.lit(length) - n, F.lit(0)))
     return agg.select("request_id", F.concat(pad, last).alias("features"), n.cast("int").alias("history_rows"))
 
 
+def recent_slots(requests: DataFrame, lamps: DataFrame, n_slots: int = 48) -> DataFrame:
+    """The last ``n_slots`` five-minute slots ending at as_of floored to 5 minutes:
+    mean lamp level per slot (lamps other than 'none'), 0 for empty slots."""
+    rows = lamps.where(~F.col("lamp_location").eqNullSafe(L.NO_LAMP)).select(
+        "room_number", "timestamp", F.coalesce("value", F.lit(0.0)).alias("value"))
+    end = floor_5min(F.col("as_of"))
+    start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(5 * (n_slots - 1)))
+    hist = asof.request_history(requests, rows, start=start)
+    hist = hist.where(floor_5min(F.col("timestamp")) <= floor_5min(F.col("as_of")))
+    per_slot = hist.groupBy("request_id", floor_5min(F.col("timestamp")).alias("slot_start")).agg(
+        F.avg("value").alias("level"))
+    grid = requests.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))).alias("slot"),
+                           end.alias("_end"))
+    grid = grid.withColumn("slot_start", F.col("_end") - F.make_dt_interval(
+        F.lit(0), F.lit(0), (F.lit(n_slots - 1) - F.col("slot")) * 5))
+    return (grid.join(per_slot, ["request_id", "slot_start"], "left")
+            .select("request_id", "slot", "slot_start", F.coalesce("level", F.lit(0.0)).alias("level")))
+
+
 # ---- rule predictions -------------------------------------------------------------
 
 def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bool = False) -> DataFrame:

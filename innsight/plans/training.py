@@ -97,6 +97,12 @@ def save(model: PipelineModel, out_dir: str, metadata: dict, metrics: DataFrame
         metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
 
 
+def write_sample(predictions: DataFrame, order: list[str], n: int, path: str) -> None:
+    """Keep the first ``n`` evaluation rows (target and prediction) for inspection;
+    a bounded top-n, so at most n rows reach one task."""
+    predictions.orderBy(*order).limit(n).write.mode("overwrite").parquet(path)
+
+
 # ---- occupancy ----------------------------------------------------------------------
 
 OCCUPANCY_NUMERIC = ["pir_motion", "motion_mean_1h", "motion_sum_1h", "guests", "active_guest", "hour_sin",
@@ -255,10 +261,7 @@ def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
     out = model.transform(test).withColumn("prediction", H.half_step(X.clamp(F.col("prediction"), lo, hi)))
     train_mean = train.agg(F.avg("target")).first()[0]
     metrics = _regression_metrics(out, train_mean)
-    model_mode = (F.when((F.col("current_energy_mode") == "heating")
-                         & (F.col("_room") < F.col("prediction") - H.MODE_DEADBAND_C), "heating")
-                  .when((F.col("current_energy_mode") == "cooling")
-                        & (F.col("_room") > F.col("prediction") + H.MODE_DEADBAND_C), "cooling").otherwise("off"))
+    model_mode = H.candidate_mode(F.col("current_energy_mode"), F.col("_room"), F.col("prediction"))
     model_power = H.hvac_power_w(model_mode, F.col("_room"), F.col("prediction"), F.col("_out"), F.col("_size"),
                                  F.col("_state"), F.col("_pir"))
     totals = out.agg(F.sum("current_power_w").alias("c"), F.sum("target_power_w").alias("t"),
@@ -267,6 +270,7 @@ def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
     totals.select(pct("t").alias("saving_target_pct"), pct("m").alias("saving_model_pct")) \
         .write.mode("overwrite").parquet(f"{out_dir}/energy_saving")
     save(model, out_dir, {"task": "setpoint", "features": CLIMATE_NUMERIC + SETPOINT_CATEGORICAL}, metrics)
+    write_sample(out.select("reading_id", "target", "prediction"), ["reading_id"], 1000, f"{out_dir}/sample")
     return out.select("reading_id", "target", "prediction")
 
 
