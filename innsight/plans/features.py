@@ -8,7 +8,7 @@ with halos).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import features as X
@@ -27,6 +27,16 @@ MIN_WINDOW_ROWS = 12
 
 # ---- lamp windows -----------------------------------------------------------------
 
+def dominant(rows: DataFrame, keys: list[str], label: str, name: str) -> DataFrame:
+    """Most frequent non-NULL ``label`` per key, ties to the alphabetically smallest.
+
+    Counted as a plain (codegen) aggregation per (key, label), then one pick per key,
+    so the wide feature aggregation stays a hash aggregation.
+    """
+    counts = rows.where(F.col(label).isNotNull()).groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*keys).agg(F.min_by(label, F.struct((-F.col("_n")).alias("n"), F.col(label))).alias(name))
+
+
 def trailing_means(lamps: DataFrame) -> DataFrame:
     """Mean level over [ts-1h, ts] and [ts-3h, ts] per room and lamp, current row included."""
     rows = lamps.where(F.col("lamp_location").isNotNull()).select(
@@ -47,7 +57,14 @@ def history_features(lamps: DataFrame) -> DataFrame:
         X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("value_clean"))
     day = F.to_date("timestamp")
     rows = ranking.two_level_rank(rows, ["room_number", "lamp"], [day], ["timestamp", "reading_id"], "rn_lamp")
-    rows = ranking.two_level_rank(rows, ["room_number"], ["lamp", day], ["timestamp", "reading_id"], "rn_room")
+    # Room rows run lamp after lamp, so a row's room position is its lamp position
+    # plus the rows of the room's earlier lamps (a table of one row per room and lamp).
+    sizes = rows.groupBy("room_number", "lamp").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("room_number", "lamp", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("room_number").orderBy("lamp").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_before"))
+    rows = rows.join(before, ["room_number", "lamp"]).withColumn("rn_room", F.col("_before") + F.col("rn_lamp")) \
+        .drop("_before")
     rows = ranking.blocked_rows_window(rows, ["room_number", "lamp"], "rn_lamp", {
         "lamp_mean_1h": lambda w: F.avg("value_clean").over(w.rowsBetween(-12, -1)),
         "lamp_mean_3h": lambda w: F.avg("value_clean").over(w.rowsBetween(-36, -1)),
@@ -115,8 +132,8 @@ def slot_profiles(lamps: DataFrame) -> DataFrame:
         *levels,
         F.avg(F.coalesce("n_occupants", F.lit(0))).alias("occupants_mean"),
         F.avg(F.coalesce("active_actors", F.lit(0))).alias("actors_mean"),
-        F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_mean"),
-        F.mode("lighting_persona", True).alias("_label"))
+        F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_mean"))
+    agg = agg.join(dominant(rows, ["room_number", "slot"], "lighting_persona", "_label"), ["room_number", "slot"], "left")
     hours = F.hour("slot") + F.minute("slot") / 60.0
     hs, hc = X.cyclic(hours, 24.0)
     return agg.select("room_number", "slot", *[f"level_{lamp}" for lamp in L.ALL_LAMPS],
@@ -159,8 +176,9 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     aggs += [F.coalesce(F.avg(F.when(hour == h, F.col("v"))), F.lit(0.0)).alias(f"hour_{h:02d}") for h in range(24)]
     aggs += [F.coalesce(F.count_if(lit & (F.col("lamp_location") == lamp)) / F.when(n_lit > 0, n_lit), F.lit(0.0))
              .alias(f"share_{lamp}") for lamp in L.ALL_LAMPS]
-    aggs += [F.mode("lighting_persona", True).alias("label"), F.first("_first").alias("_first")]
+    aggs += [F.first("_first").alias("_first")]
     out = rows.groupBy("room_number", "_k").agg(*aggs).where(F.col("rows") >= MIN_WINDOW_ROWS)
+    out = out.join(dominant(rows, ["room_number", "_k"], "lighting_persona", "label"), ["room_number", "_k"])
     return out.select("room_number", _ntz_from_epoch(F.col("_first") + PERSONA_WINDOW_S + F.col("_k") * stride)
                       .alias("window_end"), *[c for c in out.columns if c not in ("room_number", "_k", "_first")])
 

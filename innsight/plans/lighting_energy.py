@@ -144,7 +144,8 @@ def value_map(lamps: DataFrame, room_number=None, lamp_location: str | None = No
 
 def _rows(spark, data_dir, start, end):
     t = Tables(spark, data_dir)
-    return lit_rows(t.lamps, t.dimmer, start, end)
+    lamps = t.clean_where("lamp_readings", L.is_lit(F.col("lamp_location"), F.col("value")))
+    return lit_rows(lamps, t.dimmer, start, end)
 
 
 def dimmer_power(spark: SparkSession, data_dir: str) -> DataFrame:

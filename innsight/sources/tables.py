@@ -80,25 +80,29 @@ def _normalise_strings(df: DataFrame, target: T.StructType, overrides: dict[str,
     return df.select(*cols)
 
 
-def _dedupe_readings(df: DataFrame) -> DataFrame:
-    # Copies share a reading_id and are identical; dropDuplicates is planned as an
-    # aggregate with a map-side partial step, so a heavily repeated id collapses
-    # before the shuffle.
-    return df.where(F.col("timestamp").isNotNull()).dropDuplicates(["reading_id"])
-
-
-def clean_lamp_readings(raw: DataFrame) -> DataFrame:
+def _dedupe_readings(df: DataFrame, where: Column | None = None) -> DataFrame:
+    # Copies share a reading_id and are identical, so a row predicate gives the same
+    # answer on every copy and may run before deduplication: only matching rows are
+    # shuffled.  dropDuplicates is planned as an aggregate with a map-side partial
+    # step, so a heavily repeated id collapses before the shuffle.
+    df = df.where(F.col("timestamp").isNotNull())
+    if where is not None:
+        df = df.where(where)
+    return df.dropDuplicates(["reading_id"])
+
+
+def clean_lamp_readings(raw: DataFrame, where: Column | None = None) -> DataFrame:
     flags = {c: text_to_double(F.col(c)) for c in ("hurry_morning", "lazy_day", "forgetful")}
-    return _normalise_strings(_dedupe_readings(raw), schemas.CLEAN_LAMP_READINGS, flags)
+    return _dedupe_readings(_normalise_strings(raw, schemas.CLEAN_LAMP_READINGS, flags), where)
 
 
-def clean_climate_readings(raw: DataFrame) -> DataFrame:
+def clean_climate_readings(raw: DataFrame, where: Column | None = None) -> DataFrame:
     over = {"guest_id": text_to_guest_id(F.col("guest_id"))}
-    return _normalise_strings(_dedupe_readings(raw), schemas.CLEAN_CLIMATE_READINGS, over)
+    return _dedupe_readings(_normalise_strings(raw, schemas.CLEAN_CLIMATE_READINGS, over), where)
 
 
-def clean_motion_readings(raw: DataFrame) -> DataFrame:
-    return _normalise_strings(_dedupe_readings(raw), schemas.CLEAN_MOTION_READINGS, {})
+def clean_motion_readings(raw: DataFrame, where: Column | None = None) -> DataFrame:
+    return _dedupe_readings(_normalise_strings(raw, schemas.CLEAN_MOTION_READINGS, {}), where)
 
 
 def clean_bookings(raw: DataFrame) -> DataFrame:
@@ -136,6 +140,14 @@ class Tables:
             self._cache[name] = _CLEANERS[name](raw) if name in _CLEANERS else raw
         return self._cache[name]
 
+    def clean_where(self, name: str, where: Column) -> DataFrame:
+        """Cleaned rows matching ``where`` (a predicate on cleaned columns), filtered
+        before the reading-id deduplication so non-matching rows are never shuffled."""
+        raw = self.raw(name)
+        if name == "bookings":
+            return clean_bookings(raw).where(where)
+        return _CLEANERS[name](raw, where)
+
     @property
     def lamps(self) -> DataFrame:
         return self.clean("lamp_readings")
