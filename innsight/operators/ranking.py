@@ -25,14 +25,17 @@ def two_level_rank(df: DataFrame, keys: list[str], slice_cols: list[Column | str
         df = df.withColumn(n, F.col(c) if isinstance(c, str) else c)
         slice_names.append(n)
     part = keys + slice_names
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    counts = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    # Slice sizes come from the same partitioning as the row numbers, so the
+    # count table reuses that shuffle instead of reading the input again.
+    local = (df.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+             .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*part))))
+    counts = local.groupBy(*part).agg(F.max("_size").alias("_n"))
     w = Window.orderBy(*slice_names) if not keys else Window.partitionBy(*keys).orderBy(*slice_names)
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (local.join(offsets.drop("_n"), part)
             .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_local", "_offset", *slice_names))
+            .drop("_local", "_offset", "_size", *slice_names))
 
 
 def key_sizes(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
@@ -68,7 +71,8 @@ def blocked_rows_window(df: DataFrame, keys: list[str], rn: str, value_exprs: di
     out = rows
     for name, fn in value_exprs.items():
         out = out.withColumn(name, fn(w))
-    return out.where(~F.col("_halo")).drop("_b", "_halo")
+    helpers = [c for c in out.columns if c.startswith("_cs_")]
+    return out.where(~F.col("_halo")).drop("_b", "_halo", *helpers)
 
 
 def two_level_cumulative(df: DataFrame, keys: list[str], slice_col: Column, order: str, value: str,
@@ -87,3 +91,17 @@ def two_level_cumulative(df: DataFrame, keys: list[str], slice_col: Column, orde
             .withColumn(sum_name, F.col("_os") + F.col("_ls"))
             .withColumn(count_name, F.col("_oc") + F.col("_lc"))
             .drop("_cs", "_ls", "_lc", "_os", "_oc"))
+
+
+def past_rows_mean(value: str, n: int, rn: str, out: str) -> dict:
+    """Window steps for ``blocked_rows_window``: mean of ``value`` over the ``n``
+    rows before the current one (NULL when there is none), as a difference of
+    running sums.  A moving frame re-aggregates its whole frame for every row;
+    running sums and a fixed lag cost O(1) per row.  Needs ``value`` non-NULL and
+    a lookback of ``n + 1`` rows."""
+    cs = f"_cs_{out}"
+    def mean(w):
+        prev = F.lag(cs, 1).over(w)
+        older = F.coalesce(F.lag(cs, n + 1).over(w), F.lit(0.0))
+        return F.when(F.col(rn) > 1, (prev - older) / F.least(F.col(rn) - 1, F.lit(n)))
+    return {cs: lambda w: F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)), out: mean}

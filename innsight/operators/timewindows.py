@@ -38,18 +38,37 @@ def with_halo(df: DataFrame, ts: str, max_lookback_s: int, slice_s: int = DAY_SE
             .withColumn("_halo", F.col("_slice") != F.floor(F.col("_sec") / slice_s)))
 
 
-def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[int, bool, Column]],
-             slice_s: int = DAY_SECONDS, order_extra: list[str] | None = None) -> DataFrame:
+def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[int, bool, str, str]],
+             slice_s: int = DAY_SECONDS) -> DataFrame:
     """Trailing aggregates over [ts - L, ts] per key, evaluated slice by slice.
 
     ``frames`` maps an output name to (L seconds, include current timestamp,
-    aggregate expression).  With include=False the frame is [ts - L, ts - 1s],
-    which excludes every row sharing the current timestamp.
+    value column, "mean" | "sum" | "count" | "running").  With include=False the
+    frame is [ts - L, ts - 1s], which excludes every row sharing the current
+    timestamp.  "running" is the mean since the slice start minus the longest
+    frame length (the slice's halo), e.g. a day's replay window.
+    Each frame is a difference of two running sums (rows up to the frame's end
+    minus rows before its start): running frames are incremental, where a
+    moving frame would re-aggregate all of its rows for every row.
     """
-    max_l = max(l for l, _, _ in frames.values())
+    max_l = max(f[0] for f in frames.values())
     rows = with_halo(df, ts, max_l, slice_s)
     base = Window.partitionBy(*keys, "_slice").orderBy("_sec")
-    for name, (length, include, agg) in frames.items():
-        w = base.rangeBetween(-length, 0 if include else -1)
-        rows = rows.withColumn(name, agg.over(w))
+    upto = lambda end: base.rangeBetween(Window.unboundedPreceding, end)
+    for name, (length, include, value, kind) in frames.items():
+        end = 0 if include else -1
+        v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+        n = F.col(value).isNotNull().cast("long")
+        s_all = F.coalesce(F.sum(v).over(upto(end)), F.lit(0.0)) - F.coalesce(F.sum(v).over(upto(-length - 1)), F.lit(0.0))
+        n_all = F.coalesce(F.sum(n).over(upto(end)), F.lit(0)) - F.coalesce(F.sum(n).over(upto(-length - 1)), F.lit(0))
+        if kind == "running":
+            tot_n = F.sum(n).over(upto(end))
+            expr = F.when(tot_n > 0, F.sum(v).over(upto(end)) / tot_n)
+        elif kind == "count":
+            expr = n_all
+        elif kind == "sum":
+            expr = F.when(n_all > 0, s_all)
+        else:
+            expr = F.when(n_all > 0, s_all / n_all)
+        rows = rows.withColumn(name, expr)
     return rows.where(~F.col("_halo")).drop("_slice", "_halo", "_sec")

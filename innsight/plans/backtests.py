@@ -126,15 +126,14 @@ def lighting_replay(lamps: DataFrame, dimmer_levels: DataFrame, room_number=None
         F.max_by(F.struct("room_state", "lighting_persona"), "reading_id").alias("_c"))
     dim = rows.where(L.is_dimmable(F.col("lamp_location")))
     if restart_daily:
-        halo = timewindows.with_halo(dim, "timestamp", lookback_hours * HOUR)
-        w = Window.partitionBy("room_number", "lamp_location", "_slice").orderBy("_sec")
-        dim = (halo.withColumn("mean_1h", F.avg("v").over(w.rangeBetween(-HOUR, 0)))
-               .withColumn("mean_3h", F.avg("v").over(w.rangeBetween(-3 * HOUR, 0)))
-               .withColumn("mean_24h", F.avg("v").over(w.rangeBetween(Window.unboundedPreceding, 0)))
-               .where(~F.col("_halo")).drop("_slice", "_halo", "_sec"))
+        # Day slices with a halo of the whole lookback: the running mean of a slice
+        # starts exactly at the day's start minus the lookback.
+        dim = timewindows.trailing(dim, ["room_number", "lamp_location"], "timestamp", {
+            "mean_1h": (HOUR, True, "v", "mean"), "mean_3h": (3 * HOUR, True, "v", "mean"),
+            "mean_24h": (lookback_hours * HOUR, True, "v", "running")})
     else:
         dim = timewindows.trailing(dim, ["room_number", "lamp_location"], "timestamp", {
-            "mean_1h": (HOUR, True, F.avg("v")), "mean_3h": (3 * HOUR, True, F.avg("v"))})
+            "mean_1h": (HOUR, True, "v", "mean"), "mean_3h": (3 * HOUR, True, "v", "mean")})
         dim = ranking.two_level_cumulative(dim, ["room_number", "lamp_location"], F.to_date("timestamp"),
                                            "timestamp", "v", "_cum_s", "_cum_n")
         dim = dim.withColumn("mean_24h", F.col("_cum_s") / F.col("_cum_n")).drop("_cum_s", "_cum_n")

@@ -17,6 +17,7 @@ from innsight.functions import lighting as L
 from innsight.operators import ranking, timewindows
 from innsight.operators.intervals import floor_5min
 from innsight.plans import motion as motion_plans
+from innsight.session import materialize
 from innsight.sources.tables import (CLEAN_BOOKINGS_SQL, CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL,
                                      Tables, with_clean)
 
@@ -42,8 +43,8 @@ def trailing_means(lamps: DataFrame) -> DataFrame:
     rows = lamps.where(F.col("lamp_location").isNotNull()).select(
         "reading_id", "room_number", "lamp_location", "timestamp", "value")
     out = timewindows.trailing(rows, ["room_number", "lamp_location"], "timestamp", {
-        "mean_1h": (HOUR, True, F.avg("value")),
-        "mean_3h": (3 * HOUR, True, F.avg("value")),
+        "mean_1h": (HOUR, True, "value", "mean"),
+        "mean_3h": (3 * HOUR, True, "value", "mean"),
     })
     return out.select("reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
 
@@ -56,22 +57,23 @@ def history_features(lamps: DataFrame) -> DataFrame:
         F.coalesce("lamp_location", F.lit(X.UNKNOWN)).alias("lamp"),
         X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("value_clean"))
     day = F.to_date("timestamp")
-    rows = ranking.two_level_rank(rows, ["room_number", "lamp"], [day], ["timestamp", "reading_id"], "rn_lamp")
+    rows = materialize(ranking.two_level_rank(materialize(rows), ["room_number", "lamp"], [day],
+                                              ["timestamp", "reading_id"], "rn_lamp"))
     # Room rows run lamp after lamp, so a row's room position is its lamp position
     # plus the rows of the room's earlier lamps (a table of one row per room and lamp).
-    sizes = rows.groupBy("room_number", "lamp").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = rows.groupBy("room_number", "lamp").agg(F.max("rn_lamp").alias("_n"))
     before = sizes.select("room_number", "lamp", F.coalesce(F.sum("_n").over(
         Window.partitionBy("room_number").orderBy("lamp").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_before"))
     rows = rows.join(before, ["room_number", "lamp"]).withColumn("rn_room", F.col("_before") + F.col("rn_lamp")) \
         .drop("_before")
     rows = ranking.blocked_rows_window(rows, ["room_number", "lamp"], "rn_lamp", {
-        "lamp_mean_1h": lambda w: F.avg("value_clean").over(w.rowsBetween(-12, -1)),
-        "lamp_mean_3h": lambda w: F.avg("value_clean").over(w.rowsBetween(-36, -1)),
-    }, lookback_rows=36)
+        **ranking.past_rows_mean("value_clean", 12, "rn_lamp", "lamp_mean_1h"),
+        **ranking.past_rows_mean("value_clean", 36, "rn_lamp", "lamp_mean_3h"),
+    }, lookback_rows=37)
     rows = ranking.blocked_rows_window(rows, ["room_number"], "rn_room", {
-        "room_mean_24h": lambda w: F.avg("value_clean").over(w.rowsBetween(-288, -1)),
-    }, lookback_rows=288)
+        **ranking.past_rows_mean("value_clean", 288, "rn_room", "room_mean_24h"),
+    }, lookback_rows=289)
     return rows.select("reading_id", "value_clean", "lamp_mean_1h", "lamp_mean_3h", "room_mean_24h")
 
 
@@ -152,10 +154,10 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     stride = stride_minutes * 60
     rows = lamps.where((F.col("reservation_active") == "Yes") & F.col("lamp_location").isNotNull()
                        & F.col("lighting_persona").isNotNull())
-    rows = rows.select("room_number", "timestamp", "lamp_location", "lighting_persona", "pir_motion",
-                       "n_occupants", "active_actors",
-                       X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("v"),
-                       timewindows.epoch_seconds(F.col("timestamp")).alias("_s"))
+    rows = materialize(rows.select("room_number", "timestamp", "lamp_location", "lighting_persona", "pir_motion",
+                                   "n_occupants", "active_actors",
+                                   X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("v"),
+                                   timewindows.epoch_seconds(F.col("timestamp")).alias("_s")))
     bounds = rows.groupBy("room_number").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
     rows = rows.join(bounds, "room_number")
     t = F.col("_s") - F.col("_first")
@@ -261,6 +263,46 @@ def setpoint_targets(climate: DataFrame, keep: list[str] | None = None) -> DataF
         F.abs(F.col("_room") - ideal).alias("target_comfort_gap_c"), "energy_saving_delta_c")
 
 
+def setpoint_targets_rowwise(climate: DataFrame) -> DataFrame:
+    """Variant of ``setpoint_targets`` with the row-by-row precedence: the vacancy
+    delta wins over persona deltas, the mode at a candidate setpoint uses the
+    0.4 / 0.6 dead-bands, and a candidate is rejected only when it raises power
+    by more than 1e-6 W.  Power uses the recorded temperatures (NULL gives 0 W);
+    mode decisions read NULL temperatures as 0."""
+    z = F.lit(0.0)
+    room, sp, out = (F.coalesce(F.col(c), z) for c in ("room_temp", "setpoint", "outside_temp"))
+    current = F.when(H.serving_mode(F.col("hvac_mode"), room, sp, out) == "idle", "off") \
+        .otherwise(H.serving_mode(F.col("hvac_mode"), room, sp, out))
+    occ = F.lower(F.trim(F.col("room_state")))
+    persona = F.regexp_replace(F.lower(F.trim(F.col("ac_persona"))), "_", "")
+    delta = (F.when(occ == "vacant", H.VACANT_DELTA_C).when(persona == "energysaver", H.ENERGY_SAVER_DELTA_C)
+             .when(persona.isin(*H.COMFORT_PERSONAS), H.COMFORT_DELTA_C).otherwise(H.DEFAULT_DELTA_C))
+    lo, hi = H.TARGET_SETPOINT_RANGE
+    first = H.half_step(X.clamp(F.when(current == "heating", sp - delta).when(current == "cooling", sp + delta)
+                                .otherwise(sp), lo, hi))
+    power = lambda mode, setp: H.hvac_power_w(mode, F.col("room_temp"), setp, F.col("outside_temp"),
+                                              F.col("size_m2"), F.col("room_state"), F.col("pir_motion"))
+    rows = climate.select("reading_id", room.alias("_room"), sp.alias("_sp"), "ideal_temp",
+                          current.alias("current_energy_mode"), delta.alias("energy_saving_delta_c"),
+                          first.alias("_t1"), "room_temp", "outside_temp", "size_m2", "room_state", "pir_motion")
+    rows = rows.withColumn("current_power_w", power(F.col("current_energy_mode"), F.col("_sp")))
+    m1 = H.candidate_mode(F.col("current_energy_mode"), F.col("_room"), F.col("_t1"))
+    rows = rows.withColumn("_m1", m1).withColumn("_p1", power(F.col("_m1"), F.col("_t1")))
+    fallback = H.half_step(X.clamp(F.col("_sp"), lo, hi))
+    rejected = F.col("_p1") > F.col("current_power_w") + 1e-6
+    rows = rows.withColumn("recommended_setpoint", F.when(rejected, fallback).otherwise(F.col("_t1")))
+    m2 = H.candidate_mode(F.col("current_energy_mode"), F.col("_room"), F.col("recommended_setpoint"))
+    rows = rows.withColumn("target_mode", F.when(rejected, m2).otherwise(F.col("_m1")))
+    rows = rows.withColumn("target_power_w", F.when(rejected, power(F.col("target_mode"),
+                                                                     F.col("recommended_setpoint")))
+                           .otherwise(F.col("_p1")))
+    ideal = F.when(F.coalesce("ideal_temp", z) != 0, F.col("ideal_temp")).when(F.col("_sp") != 0, F.col("_sp")) \
+        .otherwise(22.0)
+    return rows.select("reading_id", "recommended_setpoint", "target_power_w", "target_mode", "current_power_w",
+                       "current_energy_mode", F.abs(F.col("_room") - ideal).alias("target_comfort_gap_c"),
+                       "energy_saving_delta_c")
+
+
 def sequences(climate: DataFrame, length: int = 24, stride: int = 1, horizon: int = 12) -> DataFrame:
     """Rolling fixed-length sequences of [room_temp, setpoint, outside_temp] per room."""
     z = F.lit(0.0)

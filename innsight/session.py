@@ -52,3 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/innsight/checkpoints")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where one cleaned input feeds several branches of a plan (ranks and
+    their slice counts, window bounds, label counts): without it each branch
+    would scan and deduplicate the source again.  The checkpoint also cuts the
+    lineage, so a lost executor recomputes from the written files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -81,10 +81,12 @@ def _normalise_strings(df: DataFrame, target: T.StructType, overrides: dict[str,
 
 
 def _dedupe_readings(df: DataFrame, where: Column | None = None) -> DataFrame:
-    # Copies share a reading_id and are identical, so a row predicate gives the same
-    # answer on every copy and may run before deduplication: only matching rows are
-    # shuffled.  dropDuplicates is planned as an aggregate with a map-side partial
-    # step, so a heavily repeated id collapses before the shuffle.
+    # Rows that share a reading_id are identical copies, so a row predicate gives
+    # the same answer on every copy and runs before deduplication: only matching
+    # rows are shuffled.  Deduplicating on reading_id alone (rather than on all
+    # columns) lets Catalyst prune the columns a job does not use below the
+    # deduplication, down to the Parquet scan; the aggregate has a map-side
+    # partial step, so a heavily repeated id collapses before the shuffle.
     df = df.where(F.col("timestamp").isNotNull())
     if where is not None:
         df = df.where(where)

@@ -22,3 +22,13 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, keys):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d, sql), keys)
+
+
+def test_rowwise_setpoint_targets_laws(spark, odd_dir):
+    from innsight.sources.tables import Tables
+    rows = fe.setpoint_targets_rowwise(Tables(spark, odd_dir).climate).collect()
+    assert rows
+    for r in rows:
+        assert 14 <= r["recommended_setpoint"] <= 28 and (r["recommended_setpoint"] * 2) % 1 == 0
+        assert r["target_power_w"] >= 0 and r["target_mode"] in ("heating", "cooling", "off")
+        assert r["energy_saving_delta_c"] in (0.5, 1.0, 1.5, 2.0)

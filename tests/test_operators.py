@@ -37,8 +37,8 @@ def test_blocked_window_equals_plain_window(spark):
 def test_halo_windows_equal_plain_range_window(spark):
     rows = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=37 * i), float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "k int, ts timestamp_ntz, v double")
-    got = timewindows.trailing(df, ["k"], "ts", {"m": (3 * 3600, True, F.avg("v")),
-                                                 "p": (3600, False, F.count("v"))}).collect()
+    got = timewindows.trailing(df, ["k"], "ts", {"m": (3 * 3600, True, "v", "mean"),
+                                                 "p": (3600, False, "v", "count")}).collect()
     by_ts = {r["ts"]: r for r in got}
     assert len(got) == 200
     for _, ts, _ in rows:
