@@ -34,8 +34,8 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     # Tests run locally: give the session a scratch folder only where none is set.
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     s.conf.set("innsight.output.dir", os.path.join(scratch, "out"))
     yield s
 
