@@ -21,21 +21,21 @@ def two_level_rank(df: DataFrame, keys: list[str], slice_cols: list[Column | str
     (e.g. the day of the timestamp that leads ``order``)."""
     slice_names = []
     for i, c in enumerate(slice_cols):
-        n = f"_slice{i}"
+        n = f"_rank_slice{i}"
         df = df.withColumn(n, F.col(c) if isinstance(c, str) else c)
         slice_names.append(n)
     part = keys + slice_names
     # Slice sizes come from the same partitioning as the row numbers, so the
     # count table reuses that shuffle instead of reading the input again.
-    local = (df.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-             .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*part))))
-    counts = local.groupBy(*part).agg(F.max("_size").alias("_n"))
+    local = (df.withColumn("_rank_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+             .withColumn("_rank_size", F.count(F.lit(1)).over(Window.partitionBy(*part))))
+    counts = local.groupBy(*part).agg(F.max("_rank_size").alias("_rank_n"))
     w = Window.orderBy(*slice_names) if not keys else Window.partitionBy(*keys).orderBy(*slice_names)
     offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.drop("_n"), part)
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_local", "_offset", "_size", *slice_names))
+        "_rank_offset", F.coalesce(F.sum("_rank_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(offsets.drop("_rank_n"), part)
+            .withColumn(name, F.col("_rank_offset") + F.col("_rank_local"))
+            .drop("_rank_local", "_rank_offset", "_rank_size", *slice_names))
 
 
 def key_sizes(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
