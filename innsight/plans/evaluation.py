@@ -67,20 +67,33 @@ def _safe_div(a: Column, b: Column) -> Column:
 
 def report(pairs: DataFrame) -> DataFrame:
     """Per-class precision, recall, F1, support plus accuracy, macro, weighted and
-    balanced-accuracy rows."""
+    balanced-accuracy rows.
+
+    One lineage: every confusion cell counts once for its actual class and once
+    for its predicted class, the per-class table (one row per label) is then
+    folded by one global aggregate that also emits the summary rows, so the
+    pairs are computed once and never joined back.
+    """
     cm = confusion_counts(pairs)
-    tp = cm.where(F.col("actual") == F.col("predicted")).select(F.col("actual").alias("class"), F.col("count").alias("tp"))
-    sup = cm.groupBy(F.col("actual").alias("class")).agg(F.sum("count").alias("support"))
-    pred = cm.groupBy(F.col("predicted").alias("class")).agg(F.sum("count").alias("predicted_n"))
-    classes = sup.select("class").union(pred.select("class")).distinct()
-    per = (classes.join(tp, "class", "left").join(sup, "class", "left").join(pred, "class", "left")
-           .fillna(0, ["tp", "support", "predicted_n"]))
+    zero = F.lit(0).cast("bigint")
+    roles = cm.select(F.inline(F.array(
+        F.struct(F.col("actual").alias("class"), F.col("count").alias("support"), zero.alias("predicted_n"),
+                 F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(zero).alias("tp")),
+        F.struct(F.col("predicted").alias("class"), zero.alias("support"), F.col("count").alias("predicted_n"),
+                 zero.alias("tp")))))
+    per = roles.groupBy("class").agg(*[F.sum(c).alias(c) for c in ("support", "predicted_n", "tp")])
     p = _safe_div(F.col("tp"), F.col("predicted_n"))
     r = _safe_div(F.col("tp"), F.col("support"))
-    per = per.select("class", p.alias("precision"), r.alias("recall"), F.col("support").cast("bigint").alias("support"),
-                     "tp")
+    per = per.select("class", p.alias("precision"), r.alias("recall"), "support", "tp")
     per = per.withColumn("f1", _safe_div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+    def row(name, p_, r_, f_, n_):
+        return F.struct(name.alias("class"), p_.alias("precision"), r_.alias("recall"), f_.alias("f1"),
+                        n_.alias("support"))
+
     totals = per.agg(
+        F.collect_list(row(F.col("class"), F.col("precision"), F.col("recall"), F.col("f1"), F.col("support")))
+        .alias("classes"),
         F.sum("tp").alias("tp"),
         F.sum("support").alias("n"), F.avg("precision").alias("mp"), F.avg("recall").alias("mr"),
         F.avg("f1").alias("mf"),
@@ -89,18 +102,13 @@ def report(pairs: DataFrame) -> DataFrame:
         _safe_div(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("wf"),
         F.avg(F.when(F.col("support") > 0, F.col("recall"))).alias("ba"))
     accuracy = _safe_div(F.coalesce(F.col("tp"), F.lit(0)), F.col("n"))
-    def summary_row(name, p_, r_, f_):
-        return F.struct(F.lit(name).alias("class"), p_.alias("precision"), r_.alias("recall"), f_.alias("f1"),
-                        F.col("n").alias("support"))
-
-    rows = totals.select(F.inline(F.array(
-        summary_row("accuracy", accuracy, accuracy, accuracy),
-        summary_row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
-        summary_row("weighted avg", F.col("wp"), F.col("wr"), F.col("wf")),
-        summary_row("balanced accuracy", F.col("ba"), F.col("ba"), F.col("ba")))))
-    per = per.select("class", "precision", "recall", "f1", "support")
-    return per.unionByName(rows.select("class", "precision", "recall", "f1",
-                                       F.col("support").cast("bigint").alias("support")))
+    n = F.col("n")
+    summary = F.array(
+        row(F.lit("accuracy"), accuracy, accuracy, accuracy, n),
+        row(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), n),
+        row(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), n),
+        row(F.lit("balanced accuracy"), F.col("ba"), F.col("ba"), F.col("ba"), n))
+    return totals.select(F.inline(F.concat(F.col("classes"), summary)))
 
 
 def confusion_matrix(pairs: DataFrame, labels=OCCUPANCY_LABELS) -> DataFrame:
