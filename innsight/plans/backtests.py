@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import hvac as H
@@ -65,23 +65,43 @@ def hvac_daily(backtest: DataFrame) -> DataFrame:
                       *_three_way(agg, "actual_wh", "ai_wh", "max_wh"), "rows", "_heat", "_cool")
 
 
-def hvac_monthly(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two monthly roll-ups: baseline as the sum of daily baselines, and baseline
-    recomputed from the month's dominant mode over all its rows."""
+def _monthly_totals(daily: DataFrame) -> DataFrame:
     month = F.date_trunc("month", F.col("day").cast("timestamp_ntz")).cast("date").alias("month")
-    agg = daily.groupBy("room_number", month).agg(
+    return daily.groupBy("room_number", month).agg(
         F.sum("actual_wh").alias("actual_wh"), F.sum("ai_wh").alias("ai_wh"),
         F.sum("max_wh").alias("max_wh"), F.sum("rows").alias("rows"),
         F.sum("_heat").alias("_heat"), F.sum("_cool").alias("_cool"))
+
+
+def _month_rated_wh() -> Column:
+    """Full-power energy of a month from its own dominant mode over all its rows."""
+    rated = F.when(F.col("_heat") >= F.col("_cool"), H.RATED_POWER_W["heating"]).otherwise(H.RATED_POWER_W["cooling"])
+    return rated * F.col("rows") * H.SAMPLE_HOURS
+
+
+def hvac_monthly(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two monthly roll-ups: baseline as the sum of daily baselines, and baseline
+    recomputed from the month's dominant mode over all its rows."""
+    agg = _monthly_totals(daily)
     from_daily = agg.select("room_number", "month", "actual_wh", "ai_wh", "max_wh",
                             *_three_way(agg, "actual_wh", "ai_wh", "max_wh"), "rows")
-    rated = F.when(F.col("_heat") >= F.col("_cool"), H.RATED_POWER_W["heating"]).otherwise(H.RATED_POWER_W["cooling"])
-    re = agg.withColumn("max_wh", rated * F.col("rows") * H.SAMPLE_HOURS)
+    re = agg.withColumn("max_wh", _month_rated_wh())
     recomputed = re.select("room_number", "month", "actual_wh", "ai_wh", "max_wh",
                            *_three_way(re, "actual_wh", "ai_wh", "max_wh"), "rows")
     return from_daily, recomputed
 
 
+def hvac_monthly_both(daily: DataFrame) -> DataFrame:
+    """Both monthly roll-ups in one table, told apart by ``baseline``
+    (``sum_of_daily`` or ``recomputed``); one aggregation feeds both rows."""
+    agg = _monthly_totals(daily)
+    both = agg.select("room_number", "month", "actual_wh", "ai_wh", "rows", F.inline(F.array(
+        F.struct(F.lit("sum_of_daily").alias("baseline"), F.col("max_wh").alias("max_wh")),
+        F.struct(F.lit("recomputed").alias("baseline"), _month_rated_wh().alias("max_wh")))))
+    return both.select("room_number", "month", "baseline", "actual_wh", "ai_wh", "max_wh",
+                       *_three_way(both, "actual_wh", "ai_wh", "max_wh"), "rows")
+
+
 def hvac_savings(climate: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
     """Daily HVAC savings stored per day (resumable), with the monthly roll-ups written beside."""
     spark = climate.sparkSession
@@ -208,6 +228,12 @@ def hvac_savings_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return hvac_savings(Tables(spark, data_dir).climate, out_dir or run_dir(spark, "hvac_savings"), force)
 
 
+def hvac_monthly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly HVAC savings per room with the full-power baseline taken both ways:
+    summed from each day's dominant mode, and recomputed from the month's."""
+    return hvac_monthly_both(hvac_daily(hvac_rows(Tables(spark, data_dir).climate)))
+
+
 def lighting_backtest(spark: SparkSession, data_dir: str, room_number=None, start=None, end=None,
                       lookback_hours: int = 24) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -242,3 +268,26 @@ FROM (SELECT c.room_number, CAST(c.timestamp AS DATE) AS day, sum(t.current_powe
           * count(*) * (5.0 / 60.0) AS max_wh
       FROM clean_climate c JOIN setpoint_targets t USING (reading_id) GROUP BY 1, 2) d
 """, CLEAN_CLIMATE_SQL, _TARGETS)
+
+HVAC_MONTHLY_ROLLUPS_SQL = with_clean("""
+SELECT room_number, month, baseline, actual_wh, ai_wh, max_wh,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - ai_wh) / max_wh END AS ai_vs_max_pct,
+  CASE WHEN actual_wh = 0 THEN 0.0 ELSE 100.0 * (actual_wh - ai_wh) / actual_wh END AS ai_vs_actual_pct, rows
+FROM (
+  SELECT room_number, month, 'sum_of_daily' AS baseline, actual_wh, ai_wh, max_wh, rows FROM monthly
+  UNION ALL
+  SELECT room_number, month, 'recomputed', actual_wh, ai_wh,
+    CASE WHEN heat >= cool THEN 2000.0 ELSE 1500.0 END * rows * (5.0 / 60.0), rows FROM monthly) b
+""", CLEAN_CLIMATE_SQL, _TARGETS, """
+daily AS (
+  SELECT c.room_number, CAST(c.timestamp AS DATE) AS day, sum(t.current_power_w * (5.0 / 60.0)) AS actual_wh,
+    sum(t.target_power_w * (5.0 / 60.0)) AS ai_wh, count(*) AS rows,
+    count(*) FILTER (WHERE t.current_energy_mode = 'heating') AS heat,
+    count(*) FILTER (WHERE t.current_energy_mode = 'cooling') AS cool
+  FROM clean_climate c JOIN setpoint_targets t USING (reading_id) GROUP BY 1, 2)""", """
+monthly AS (
+  SELECT room_number, CAST(date_trunc('month', day) AS DATE) AS month, sum(actual_wh) AS actual_wh,
+    sum(ai_wh) AS ai_wh, sum(CASE WHEN heat >= cool THEN 2000.0 ELSE 1500.0 END * rows * (5.0 / 60.0)) AS max_wh,
+    sum(rows) AS rows, sum(heat) AS heat, sum(cool) AS cool
+  FROM daily GROUP BY 1, 2)""")

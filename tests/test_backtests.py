@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (bt.hvac_backtest, bt.HVAC_BACKTEST_SQL, ["reading_id"]),
     (bt.hvac_savings_report, bt.HVAC_SAVINGS_REPORT_SQL, ["room_number", "day"]),
+    (bt.hvac_monthly_rollups, bt.HVAC_MONTHLY_ROLLUPS_SQL, ["room_number", "month", "baseline"]),
 ]
 
 
@@ -74,3 +75,19 @@ def test_lighting_replay_matches_brute_force(spark, small_dir):
             r = got[(t.to_pydatetime(), lamp)]
             assert r["current_level"] == pytest.approx(cur)
             assert r["recommended_level"] == _rule(lamp, cur, means, occ, persona), (t, lamp)
+
+
+def test_monthly_baselines_differ_when_the_dominant_mode_flips(spark):
+    # Day 1 is mostly heating (10 rows), day 2 mostly cooling (20 rows): summed daily
+    # baselines use 2000 W then 1500 W, the recomputed month uses cooling throughout.
+    import datetime as dt
+    daily = spark.createDataFrame(
+        [(101, dt.date(2024, 1, 1), 5.0, 4.0, 2000.0 * 10 * 5 / 60, 10, 8, 2),
+         (101, dt.date(2024, 1, 2), 7.0, 6.0, 1500.0 * 20 * 5 / 60, 20, 3, 15)],
+        "room_number int, day date, actual_wh double, ai_wh double, max_wh double, rows long, _heat long, _cool long")
+    got = {r["baseline"]: r for r in bt.hvac_monthly_both(daily).collect()}
+    assert got["sum_of_daily"]["max_wh"] == pytest.approx((2000.0 * 10 + 1500.0 * 20) * 5 / 60)
+    assert got["recomputed"]["max_wh"] == pytest.approx(1500.0 * 30 * 5 / 60)
+    assert got["recomputed"]["rows"] == 30 and got["sum_of_daily"]["actual_wh"] == pytest.approx(12.0)
+    full = got["recomputed"]["max_wh"]
+    assert got["recomputed"]["ai_vs_max_pct"] == pytest.approx(100.0 * (full - 10.0) / full)

@@ -21,6 +21,15 @@ def test_two_level_rank_equals_global_row_number(spark):
         assert [got[r[2]] for r in ordered] == list(range(1, len(ordered) + 1))
 
 
+def test_two_level_rank_keeps_the_callers_columns(spark):
+    # Columns named like generic scratch columns must come through untouched.
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, h), h, 2.0 * h, 7) for h in range(5)],
+                               "k int, ts timestamp_ntz, id long, _size double, _n int")
+    out = ranking.two_level_rank(df, ["k"], [F.to_date("ts")], ["ts", "id"])
+    assert out.columns == ["k", "ts", "id", "_size", "_n", "rn"]
+    assert sorted((r["rn"], r["_size"], r["_n"]) for r in out.collect()) == [(h + 1, 2.0 * h, 7) for h in range(5)]
+
+
 def test_blocked_window_equals_plain_window(spark):
     # Blocks of 7 rows with a 3-row lookback and 2-row lookahead, against the plain window.
     df = spark.range(60).select((F.col("id") % 2).alias("k"), (F.floor(F.col("id") / 2) + 1).alias("rn"),
