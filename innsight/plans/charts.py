@@ -3,12 +3,15 @@ any column, with columns addressed by stored name or display label."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators import histogram
 from innsight.plans.browse import DISPLAY_LABELS
+from innsight.sources.tables import CLEAN_BOOKINGS_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL, Tables, with_clean
 
 MAX_NUMERIC_BAR_GROUPS = 20
 
@@ -54,3 +57,37 @@ def column_histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     c = resolve(df, column)
     return histogram.equal_width(df.select(F.col(c).cast("double").alias(c)), c, bins, "rows",
                                  {"mean": F.avg("_v")})
+
+
+# The data browser's preset bar charts: chart id, table, x column, y column
+# (columns by display label or stored name, as a user would pick them).
+BAR_PRESETS = (
+    ("room_type_pricing", "bookings", "Room Type", "Total Amount"),
+    ("payment_status", "bookings", "Payment Status", "Total Amount"),
+    ("room_state_distribution", "motion_readings", "room_state", "pir_motion"),
+    ("lamp_location_comparison", "lamp_readings", "lamp_location", "Value"),
+)
+
+
+def preset_bar_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data of every preset bar chart in one table: the sum of y per x value,
+    tagged with the chart id.  Each preset is one partial-aggregated group-by."""
+    t = Tables(spark, data_dir)
+    parts = [bar(t.clean(table), x, y).select(F.lit(chart).alias("chart"), F.col("x").cast("string").alias("x"),
+                                              F.col("y").cast("double").alias("y"))
+             for chart, table, x, y in BAR_PRESETS]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _bar_sql(chart: str, table: str, x: str, y: str) -> str:
+    return (f"SELECT '{chart}' AS chart, CAST({x} AS VARCHAR) AS x, CAST(sum({y}) AS DOUBLE) AS y FROM {table} "
+            f"WHERE {x} IS NOT NULL AND trim(CAST({x} AS VARCHAR)) <> '' AND CAST({x} AS VARCHAR) <> 'None' "
+            f"GROUP BY {x}")
+
+
+PRESET_BAR_CHARTS_SQL = with_clean("\nUNION ALL\n".join([
+    _bar_sql("room_type_pricing", "clean_bookings", "room_type", "total_amount"),
+    _bar_sql("payment_status", "clean_bookings", "payment_status", "total_amount"),
+    _bar_sql("room_state_distribution", "clean_motion", "room_state", "pir_motion"),
+    _bar_sql("lamp_location_comparison", "clean_lamps", "lamp_location", "value"),
+]), CLEAN_BOOKINGS_SQL, CLEAN_MOTION_SQL, CLEAN_LAMPS_SQL)
