@@ -363,6 +363,42 @@ def occupancy_sequences(motion: DataFrame, bookings: DataFrame, length: int = 12
                                    F.col("reservation_id").alias("end_reservation_id"), "features", "label")
 
 
+# Step layout of the lighting-persona sequences: one mean level per lamp in
+# alphabetical order, then the context means, then the hour of the slot.
+SEQUENCE_LAMPS = sorted(L.ALL_LAMPS)
+SEQUENCE_CONTEXT = ["pir_motion", "n_occupants", "active_actors", "hurry_morning", "lazy_day", "forgetful"]
+
+
+def persona_steps(lamps: DataFrame) -> DataFrame:
+    """One step per (room, five-minute slot) of reserved rows with a persona: mean
+    level of each lamp on 0..1 (0 when absent), context means, hour sin/cos and the
+    slot's dominant persona."""
+    z = F.lit(0.0)
+    rows = lamps.where((F.col("reservation_active") == "Yes") & F.col("lighting_persona").isNotNull()
+                       & F.col("timestamp").isNotNull() & F.col("room_number").isNotNull()).select(
+        "room_number", floor_5min(F.col("timestamp")).alias("slot"), "lamp_location",
+        (X.clamp(F.coalesce("value", z), 0.0, L.LEVEL_MAX) / L.LEVEL_MAX).alias("v"),
+        *[F.coalesce(F.col(c).cast("double"), z).alias(c) for c in SEQUENCE_CONTEXT], "lighting_persona")
+    levels = [F.coalesce(F.avg(F.when(F.col("lamp_location") == lamp, F.col("v"))), z).alias(f"level_{lamp}")
+              for lamp in SEQUENCE_LAMPS]
+    agg = rows.groupBy("room_number", "slot").agg(*levels, *[F.avg(c).alias(c) for c in SEQUENCE_CONTEXT])
+    agg = agg.join(dominant(rows, ["room_number", "slot"], "lighting_persona", "label"), ["room_number", "slot"])
+    hs, hc = X.cyclic(F.hour("slot"), 24.0)
+    step = F.array(*[F.col(f"level_{lamp}") for lamp in SEQUENCE_LAMPS], *SEQUENCE_CONTEXT, hs, hc)
+    return agg.select("room_number", "slot", step.alias("_f"), "label")
+
+
+def persona_sequences(lamps: DataFrame, length: int = 24, stride: int = 6) -> DataFrame:
+    """Rolling sequences of ``length`` slot steps per room, every ``stride``-th end
+    slot, labelled with the dominant persona of the end slot."""
+    steps = ranking.two_level_rank(persona_steps(lamps), ["room_number"], [F.to_date("slot")], ["slot"])
+    steps = ranking.blocked_rows_window(steps, ["room_number"], "rn", {
+        "features": lambda w: F.collect_list("_f").over(w.rowsBetween(-(length - 1), 0)),
+    }, lookback_rows=length - 1)
+    keep = (F.col("rn") >= length) & (((F.col("rn") - length) % stride) == 0)
+    return steps.where(keep).select("room_number", F.col("slot").alias("end_slot"), "features", "label")
+
+
 # ---- jobs over a data folder ------------------------------------------------------
 
 def lamp_trailing_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +448,10 @@ def occupancy_horizon_sequences(spark: SparkSession, data_dir: str, length: int
     return occupancy_sequences(t.motion, t.bookings, length, horizon, stride)
 
 
+def lighting_persona_sequences(spark: SparkSession, data_dir: str, length: int = 24, stride: int = 6) -> DataFrame:
+    return persona_sequences(Tables(spark, data_dir).lamps, length, stride)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 
 _CYCLIC_SQL = """sin(2 * pi() * hour(timestamp) / 24.0) AS hour_sin, cos(2 * pi() * hour(timestamp) / 24.0) AS hour_cos,
@@ -636,3 +676,43 @@ steps AS (
     CASE WHEN coalesce(b.room_type, 'Unknown') = 'Suite' THEN 1.0 ELSE 0.0 END,
     CASE WHEN coalesce(b.room_type, 'Unknown') = 'Unknown' THEN 1.0 ELSE 0.0 END] AS step
   FROM clean_motion m LEFT JOIN clean_bookings b ON m.guest_id = b.guest_id)""")
+
+LIGHTING_PERSONA_SEQUENCES_SQL = with_clean("""
+SELECT room_number, end_slot, features, label FROM (
+  SELECT room_number, slot AS end_slot, list(step) OVER (w ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS features,
+    label, row_number() OVER w AS rn
+  FROM steps WINDOW w AS (PARTITION BY room_number ORDER BY slot)) t
+WHERE rn >= 24 AND (rn - 24) % 6 = 0
+""", CLEAN_LAMPS_SQL, """
+s AS (
+  SELECT room_number, date_trunc('minute', timestamp) - to_minutes(CAST(minute(timestamp) % 5 AS BIGINT)) AS slot,
+    lamp_location, least(greatest(coalesce(value, 0.0), 0.0), 80.0) / 80.0 AS v,
+    coalesce(CAST(pir_motion AS DOUBLE), 0.0) AS pir_motion, coalesce(CAST(n_occupants AS DOUBLE), 0.0) AS n_occupants,
+    coalesce(CAST(active_actors AS DOUBLE), 0.0) AS active_actors,
+    coalesce(CAST(hurry_morning AS DOUBLE), 0.0) AS hurry_morning, coalesce(CAST(lazy_day AS DOUBLE), 0.0) AS lazy_day,
+    coalesce(CAST(forgetful AS DOUBLE), 0.0) AS forgetful, lighting_persona
+  FROM clean_lamps
+  WHERE reservation_active = 'Yes' AND lighting_persona IS NOT NULL AND timestamp IS NOT NULL
+    AND room_number IS NOT NULL)""", """
+labels AS (
+  SELECT room_number, slot, lighting_persona AS label FROM s GROUP BY room_number, slot, lighting_persona
+  QUALIFY row_number() OVER (PARTITION BY room_number, slot ORDER BY count(*) DESC, lighting_persona) = 1)""", """
+steps AS (
+  SELECT a.room_number, a.slot, [lv0, lv1, lv2, lv3, lv4, lv5, lv6, lv7, lv8, lv9, lv10, pm, no, aa, hm, ld, fg,
+    sin(2 * pi() * hour(a.slot) / 24.0), cos(2 * pi() * hour(a.slot) / 24.0)] AS step, l.label
+  FROM (SELECT room_number, slot,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'bed_left'), 0.0) AS lv0,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'bed_right'), 0.0) AS lv1,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'cabinet'), 0.0) AS lv2,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'closet'), 0.0) AS lv3,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'corridor_left'), 0.0) AS lv4,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'corridor_right'), 0.0) AS lv5,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'dinner_table'), 0.0) AS lv6,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'hidden_top'), 0.0) AS lv7,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'shower'), 0.0) AS lv8,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'sink'), 0.0) AS lv9,
+          coalesce(avg(v) FILTER (WHERE lamp_location = 'table'), 0.0) AS lv10,
+          avg(pir_motion) AS pm, avg(n_occupants) AS no, avg(active_actors) AS aa,
+          avg(hurry_morning) AS hm, avg(lazy_day) AS ld, avg(forgetful) AS fg
+        FROM s GROUP BY room_number, slot) a
+  JOIN labels l ON l.room_number = a.room_number AND l.slot = a.slot)""")

@@ -14,6 +14,7 @@ CASES = [
     (fe.climate_feature_rows, fe.CLIMATE_FEATURE_ROWS_SQL, ["reading_id"]),
     (fe.setpoint_targets_job, fe.SETPOINT_TARGETS_SQL, ["reading_id"]),
     (fe.fixed_length_sequences, fe.FIXED_LENGTH_SEQUENCES_SQL, ["end_reading_id"]),
+    (fe.lighting_persona_sequences, fe.LIGHTING_PERSONA_SEQUENCES_SQL, ["room_number", "end_slot"]),
     (fe.occupancy_horizon_sequences, fe.OCCUPANCY_HORIZON_SEQUENCES_SQL, ["end_reading_id", "end_reservation_id"]),
 ]
 
