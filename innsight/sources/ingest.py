@@ -91,7 +91,7 @@ def ingest_sensor_table(raw: DataFrame, table: str, target: str, force: bool = F
 
 
 def read_clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A written clean table with its contract columns (partition column dropped)."""
+    """A written clean table with its fixed schema columns (partition column dropped)."""
     target_schema = {"lamp_readings": schemas.CLEAN_LAMP_READINGS,
                      "climate_readings": schemas.CLEAN_CLIMATE_READINGS,
                      "motion_readings": schemas.CLEAN_MOTION_READINGS,
