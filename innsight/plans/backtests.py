@@ -20,7 +20,7 @@ from innsight.functions import lighting as L
 from innsight.operators import intervals, ranking, timewindows
 from innsight.plans import features as feature_plans
 from innsight.plans.features import _SETPOINT_TARGETS_SQL as _TARGETS
-from innsight.session import run_dir
+from innsight.session import RUN, new_run_id, run_dir
 from innsight.sources import store
 from innsight.sources.tables import CLEAN_CLIMATE_SQL, Tables, with_clean
 
@@ -112,8 +112,10 @@ def hvac_savings(climate: DataFrame, out_dir: str, force: bool = False) -> DataF
 
     daily = store.update_daily(spark, f"{out_dir}/daily", store.days_of(climate), compute, force)
     from_daily, recomputed = hvac_monthly(daily)
-    from_daily.write.mode("overwrite").parquet(f"{out_dir}/monthly_from_daily")
-    recomputed.write.mode("overwrite").parquet(f"{out_dir}/monthly_recomputed")
+    # The roll-ups cover the whole store as it is now: one new run folder each time.
+    run = f"{RUN}={new_run_id()}"
+    from_daily.write.parquet(f"{out_dir}/monthly_from_daily/{run}")
+    recomputed.write.parquet(f"{out_dir}/monthly_recomputed/{run}")
     return daily.select("room_number", "day", "actual_wh", "ai_wh", "max_wh", "saved_vs_max_pct", "ai_vs_max_pct",
                         "ai_vs_actual_pct", "rows")
 
@@ -219,7 +221,7 @@ def hvac_backtest(spark: SparkSession, data_dir: str, room_number=None, start=No
     out_dir = out_dir or run_dir(spark, "hvac_backtest")
     (rows.groupBy("room_number").agg(*[F.sum(c).alias(c) for c in ("current_wh", "recommended_wh", "saved_wh")],
                                      F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(f"{out_dir}/room_totals"))
+     .write.parquet(f"{out_dir}/room_totals"))
     return rows
 
 

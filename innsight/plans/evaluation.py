@@ -243,7 +243,7 @@ def error_by_group(spark: SparkSession, data_dir: str, group: str = "room_type")
 
 def report_metric_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     metrics = report_metrics(Tables(spark, data_dir).reports)
-    side_by_side(metrics).write.mode("overwrite").parquet(out_dir or run_dir(spark, "model_comparison"))
+    side_by_side(metrics).write.parquet(out_dir or run_dir(spark, "model_comparison"))
     return metrics
 
 

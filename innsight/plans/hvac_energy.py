@@ -96,11 +96,11 @@ def energy_report(climate: DataFrame, out_dir: str, start=None, end=None) -> Dat
     rows = power_rows(climate, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = energy_summary(rows)
-        energy_by_mode(rows).write.mode("overwrite").parquet(f"{out_dir}/by_mode")
-        time_share(rows).write.mode("overwrite").parquet(f"{out_dir}/time_share")
+        energy_by_mode(rows).write.parquet(f"{out_dir}/by_mode")
+        time_share(rows).write.parquet(f"{out_dir}/time_share")
         energy_series(rows, intervals.series_unit(start, end), summary) \
-            .write.mode("overwrite").parquet(f"{out_dir}/series")
-        summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
+            .write.parquet(f"{out_dir}/series")
+        summary.write.parquet(f"{out_dir}/summary")
     finally:
         rows.unpersist()
     return climate.sparkSession.read.parquet(f"{out_dir}/summary")

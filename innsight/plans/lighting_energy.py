@@ -90,10 +90,10 @@ def energy_report(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str, star
     """Write per-lamp, lamp-type, series and room tables; return the room table."""
     rows = lit_rows(lamps, dimmer_levels, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        by_lamp(rows).write.mode("overwrite").parquet(f"{out_dir}/by_lamp")
-        led_vs_bulb(rows).write.mode("overwrite").parquet(f"{out_dir}/lamp_type")
-        series(rows, intervals.series_unit(start, end)).write.mode("overwrite").parquet(f"{out_dir}/series")
-        room_report(rows).write.mode("overwrite").parquet(f"{out_dir}/summary")
+        by_lamp(rows).write.parquet(f"{out_dir}/by_lamp")
+        led_vs_bulb(rows).write.parquet(f"{out_dir}/lamp_type")
+        series(rows, intervals.series_unit(start, end)).write.parquet(f"{out_dir}/series")
+        room_report(rows).write.parquet(f"{out_dir}/summary")
     finally:
         rows.unpersist()
     return lamps.sparkSession.read.parquet(f"{out_dir}/summary")

@@ -89,18 +89,18 @@ def fit_regressor(train: DataFrame, label: str, numeric: list[str], categorical:
 
 def save(model: PipelineModel, out_dir: str, metadata: dict, metrics: DataFrame | None = None) -> None:
     """Persist the fitted pipeline, one JSON metadata row and the test metrics."""
-    model.write().overwrite().save(f"{out_dir}/model")
+    model.write().save(f"{out_dir}/model")
     spark = metrics.sparkSession if metrics is not None else SparkSession.getActiveSession()
     spark.createDataFrame([(json.dumps(metadata, default=str),)], "metadata string") \
-        .write.mode("overwrite").text(f"{out_dir}/metadata")
+        .write.text(f"{out_dir}/metadata")
     if metrics is not None:
-        metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+        metrics.write.parquet(f"{out_dir}/metrics")
 
 
 def write_sample(predictions: DataFrame, order: list[str], n: int, path: str) -> None:
     """Keep the first ``n`` evaluation rows (target and prediction) for inspection;
     a bounded top-n, so at most n rows reach one task."""
-    predictions.orderBy(*order).limit(n).write.mode("overwrite").parquet(path)
+    predictions.orderBy(*order).limit(n).write.parquet(path)
 
 
 # ---- occupancy ----------------------------------------------------------------------
@@ -131,7 +131,7 @@ def train_occupancy(motion: DataFrame, bookings: DataFrame, out_dir: str) -> Dat
     save(model, out_dir, {"task": "occupancy", "classes": classes_of(model),
                           "features": OCCUPANCY_NUMERIC + OCCUPANCY_CATEGORICAL,
                           "train_rows": train.count(), "test_rows": test.count()}, report)
-    E.confusion_matrix(pairs).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    E.confusion_matrix(pairs).write.parquet(f"{out_dir}/confusion_matrix")
     return out.select("reading_id", "label", "prediction", "probabilities")
 
 
@@ -153,7 +153,7 @@ def train_lighting_persona(lamps: DataFrame, out_dir: str) -> DataFrame:
     save(model, out_dir, {"task": "lighting_persona", "classes": classes_of(model), "features": numeric},
          E.report(pairs))
     classes = classes_of(model)
-    E.confusion_matrix(pairs, classes).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    E.confusion_matrix(pairs, classes).write.parquet(f"{out_dir}/confusion_matrix")
     return out.select("room_number", "window_end", "label", "prediction", "probabilities")
 
 
@@ -234,7 +234,7 @@ def train_lamp_level(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str) -
     metrics = _regression_metrics(out, train_mean)
     save(model, out_dir, {"task": "lighting_level", "features": LAMP_NUMERIC + LAMP_CATEGORICAL}, metrics)
     saving.select(pct("target_e").alias("saving_target_pct"), pct("model_e").alias("saving_model_pct")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/energy_saving")
+        .write.parquet(f"{out_dir}/energy_saving")
     return out.select("reading_id", "target", "prediction")
 
 
@@ -268,7 +268,7 @@ def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
                      F.sum(model_power).alias("m"))
     pct = lambda x: F.when(F.col("c") == 0, 0.0).otherwise(100.0 * (F.col("c") - F.col(x)) / F.col("c"))
     totals.select(pct("t").alias("saving_target_pct"), pct("m").alias("saving_model_pct")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/energy_saving")
+        .write.parquet(f"{out_dir}/energy_saving")
     save(model, out_dir, {"task": "setpoint", "features": CLIMATE_NUMERIC + SETPOINT_CATEGORICAL}, metrics)
     write_sample(out.select("reading_id", "target", "prediction"), ["reading_id"], 1000, f"{out_dir}/sample")
     return out.select("reading_id", "target", "prediction")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "innsight.output.dir"
+RUN = "run"
 
 
 def build_session(master: str | None = None, app: str = "innsight",
@@ -64,3 +67,24 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def new_run_id() -> str:
+    """Sortable id of one run: UTC time to the microsecond plus a random suffix."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+
+
+def latest_run(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows of the newest ``run`` (per ``keys`` when given), without the run column.
+
+    Stores that are written again by design (reloads, recomputed days) add a new
+    run folder instead of replacing files; readers see the newest run only.
+    Tables without a run column are returned as they are.
+    """
+    if RUN not in df.columns:
+        return df
+    if not keys:
+        newest = df.agg(F.max(RUN).alias(RUN))
+        return df.join(newest, RUN, "left_semi").drop(RUN)
+    newest = df.groupBy(*keys).agg(F.max(RUN).alias(RUN))
+    return df.join(newest, [*keys, RUN], "left_semi").drop(RUN)

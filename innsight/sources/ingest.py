@@ -4,7 +4,8 @@ Each job validates the input schema, sends rows with a NULL timestamp to a
 quarantine table with a reason, drops repeated reading ids, and writes the
 clean rows partitioned by reading date so later jobs prune by day.  A load is
 skipped when the target already holds rows, unless forced; a forced load
-replaces the target.  Every run returns a report of rows read, repeats
+writes a new run folder under the target, and readers take the newest run
+(earlier loads are never deleted).  Every run returns a report of rows read, repeats
 dropped and rows quarantined.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from innsight.session import run_dir
+from innsight.session import RUN, latest_run, new_run_id, run_dir
 from innsight.sources import schemas
 from innsight.sources.tables import (CLEAN_BOOKINGS_SQL, CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL,
                                      Tables, clean_bookings, clean_climate_readings, clean_lamp_readings,
@@ -79,24 +80,32 @@ def ingest_sensor_table(raw: DataFrame, table: str, target: str, force: bool = F
         return LoadReport(table, False, 0, 0, 0, 0)
     counts = raw.agg(F.count(F.lit(1)).alias("read"),
                      F.count_if(F.col("timestamp").isNull()).alias("quarantined")).first()
+    run = f"{RUN}={new_run_id()}"
     (raw.where(F.col("timestamp").isNull())
      .withColumn("reason", F.lit(NULL_TIMESTAMP))
-     .write.mode("overwrite").parquet(f"{target}_quarantine"))
+     .write.parquet(f"{target}_quarantine/{run}"))
     clean = _SENSOR_CLEANERS[table](raw)
     (clean.withColumn(PARTITION_COLUMN, F.to_date("timestamp"))
-     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target))
-    written = spark.read.parquet(target).count()
+     .write.partitionBy(PARTITION_COLUMN).parquet(f"{target}/{run}"))
+    written = spark.read.parquet(f"{target}/{run}").count()
     return LoadReport(table, True, counts["read"], counts["read"] - counts["quarantined"] - written,
                       counts["quarantined"], written)
 
 
 def read_clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A written clean table with its fixed schema columns (partition column dropped)."""
+    """A written clean table (its newest load) with its fixed schema columns
+    (partition columns dropped)."""
     target_schema = {"lamp_readings": schemas.CLEAN_LAMP_READINGS,
                      "climate_readings": schemas.CLEAN_CLIMATE_READINGS,
                      "motion_readings": schemas.CLEAN_MOTION_READINGS,
                      "bookings": schemas.CLEAN_BOOKINGS}[table]
-    return spark.read.parquet(target).select(*[f.name for f in target_schema.fields])
+    return latest_run(spark.read.parquet(target)).select(*[f.name for f in target_schema.fields])
+
+
+def read_side_table(spark: SparkSession, target: str, suffix: str = "quarantine") -> DataFrame:
+    """The side output of the newest load of ``target`` (``quarantine`` rows, or
+    ``unparsed_dates`` of the bookings)."""
+    return latest_run(spark.read.parquet(f"{target}_{suffix}"))
 
 
 def unparsed_dates(raw: DataFrame) -> DataFrame:
@@ -117,10 +126,11 @@ def ingest_bookings_table(raw: DataFrame, target: str, force: bool = False) -> L
     validate_schema(raw, schemas.RAW_BOOKINGS, "bookings")
     if holds_rows(spark, target) and not force:
         return LoadReport("bookings", False, 0, 0, 0, 0)
-    unparsed_dates(raw).write.mode("overwrite").parquet(f"{target}_unparsed_dates")
-    clean_bookings(raw).write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target).count()
-    bad = spark.read.parquet(f"{target}_unparsed_dates").select("reservation_id").distinct().count()
+    run = f"{RUN}={new_run_id()}"
+    unparsed_dates(raw).write.parquet(f"{target}_unparsed_dates/{run}")
+    clean_bookings(raw).write.parquet(f"{target}/{run}")
+    written = spark.read.parquet(f"{target}/{run}").count()
+    bad = spark.read.parquet(f"{target}_unparsed_dates/{run}").select("reservation_id").distinct().count()
     return LoadReport("bookings", True, written, 0, 0, written, flagged=bad)
 
 

@@ -1,9 +1,10 @@
 """Resumable per-day result store.
 
-Results are written partitioned by day.  A rerun computes only the days not
-yet stored (a left-anti join of the input days against the stored days); a
-forced run recomputes every input day and replaces exactly those partitions
-(dynamic partition overwrite), leaving other stored days untouched.
+Results are written partitioned by day and run.  A rerun computes only the
+days not yet stored (a left-anti join of the input days against the stored
+days); a forced run recomputes every input day into a new run folder.  The
+store only ever grows: readers take the newest run of each day, so a forced
+run supersedes earlier results without deleting them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.session import RUN, latest_run, new_run_id
+
 DAY = "day"
 
 
@@ -37,9 +40,9 @@ def update_daily(spark: SparkSession, path: str, input_days: DataFrame,
     if done is not None:
         todo = todo.join(done, DAY, "left_anti")
     if todo.limit(1).count() > 0:
-        (compute(todo).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DAY).parquet(path))
-    return spark.read.parquet(path)
+        (compute(todo).withColumn(RUN, F.lit(new_run_id()))
+         .write.mode("append").partitionBy(DAY, RUN).parquet(path))
+    return latest_run(spark.read.parquet(path), [DAY])
 
 
 def days_of(df: DataFrame, ts: str = "timestamp") -> DataFrame:

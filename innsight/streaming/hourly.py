@@ -4,9 +4,10 @@ Each stream is deduplicated by reading id and aggregated per (room, hour)
 without a watermark, so late rows revise their own hour whatever their
 delay (the state holds one row per room-hour).  The query runs in update
 mode: every micro-batch emits the new totals of the hours it touched, and
-``foreachBatch`` writes them to ``updates/batch_id=N`` with overwrite, which
-is idempotent when a batch is replayed after a restart.  The current table is
-the latest total per (room, hour) across the update log.
+``foreachBatch`` writes them to ``updates/batch_id=N/run=R``, a new folder per
+attempt, so a batch replayed after a restart adds an identical copy instead of
+replacing files.  The current table is the latest total per (room, hour)
+across the update log.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innsight.functions import hvac as H
 from innsight.functions import lighting as L
+from innsight.session import RUN, new_run_id
 from innsight.sources import schemas
 from innsight.sources.tables import clean_climate_readings, clean_lamp_readings
 
 
 def _writer(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        path = f"{log_dir}/batch_id={batch_id}/{RUN}={new_run_id()}"
+        batch.withColumn("_batch", F.lit(batch_id)).write.parquet(path)
     return write
 
 
@@ -37,8 +40,8 @@ def _start(agg: DataFrame, log_dir: str, checkpoint: str, available_now: bool) -
 def current_totals(spark: SparkSession, log_dir: str, keys=("room_number", "hour")) -> DataFrame:
     """Latest emitted total of every (room, hour): one aggregate over the update log."""
     log = spark.read.parquet(log_dir)
-    values = [c for c in log.columns if c not in (*keys, "_batch", "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    values = [c for c in log.columns if c not in (*keys, "_batch", "batch_id", RUN)]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("batch_id", RUN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 

@@ -31,6 +31,8 @@ def test_savings_store_is_resumable(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{out}/daily").select("day").distinct().count() == days
     forced = bt.hvac_savings_report(spark, small_dir, out_dir=out, force=True).collect()
     assert sorted(forced) == sorted(first)
+    # The forced run adds a run folder next to the first one instead of replacing it.
+    assert spark.read.parquet(f"{out}/daily").select("run").distinct().count() == 2
     for name in ("monthly_from_daily", "monthly_recomputed"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
 

@@ -30,8 +30,9 @@ def test_skip_then_force_and_report(spark, odd_dir, tmp_path):
     assert not again.loaded
     forced = ingest.ingest_sensor_table(raw, "lamp_readings", target, force=True)
     assert forced.loaded and forced.rows_written == first.rows_written
-    assert spark.read.parquet(f"{target}_quarantine").where("reason IS NOT NULL").count() == n_null
+    assert ingest.read_side_table(spark, target).where("reason IS NOT NULL").count() == n_null
     assert ingest.PARTITION_COLUMN in spark.read.parquet(target).columns
+    assert ingest.read_clean_table(spark, target, "lamp_readings").count() == first.rows_written
 
 
 def test_output_independent_of_order_and_repeats(spark, odd_dir):
