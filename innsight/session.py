@@ -79,12 +79,15 @@ def latest_run(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     Stores that are written again by design (reloads, recomputed days) add a new
     run folder instead of replacing files; readers see the newest run only.
-    Tables without a run column are returned as they are.
+    For a whole table the newest run is looked up first (one value from the
+    partition column, no data read) and applied as a literal filter, so the scan
+    prunes the older runs' folders.  Tables without a run column are returned
+    as they are.
     """
     if RUN not in df.columns:
         return df
     if not keys:
-        newest = df.agg(F.max(RUN).alias(RUN))
-        return df.join(newest, RUN, "left_semi").drop(RUN)
+        newest = df.agg(F.max(RUN)).first()[0]
+        return df.where(F.col(RUN) == F.lit(newest)).drop(RUN)
     newest = df.groupBy(*keys).agg(F.max(RUN).alias(RUN))
     return df.join(newest, [*keys, RUN], "left_semi").drop(RUN)
