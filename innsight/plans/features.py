@@ -448,6 +448,11 @@ def occupancy_horizon_sequences(spark: SparkSession, data_dir: str, length: int
     return occupancy_sequences(t.motion, t.bookings, length, horizon, stride)
 
 
+def setpoint_targets_rowwise_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row-by-row variant of the energy-saving setpoint over every climate row."""
+    return setpoint_targets_rowwise(Tables(spark, data_dir).climate)
+
+
 def lighting_persona_sequences(spark: SparkSession, data_dir: str, length: int = 24, stride: int = 6) -> DataFrame:
     return persona_sequences(Tables(spark, data_dir).lamps, length, stride)
 
