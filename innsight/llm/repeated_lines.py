@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm.corpus import read_corpus, spare_name
+from innsight.llm.corpus import read_corpus, spare_name, stored
 
 WINDOW_LINES = 3
 MIN_CHARS = 60
@@ -27,26 +27,30 @@ def lines_of(text: Column) -> Column:
     return F.split(text, LINE_END)
 
 
-def windows_of(lines: str) -> Column:
-    """For each window of a column of lines: its hash w, and its length n in characters."""
-    own = F.transform(lines, lambda x: F.struct(F.xxhash64(F.rtrim(x, F.lit(" \t\n\x0b\x0c\r"))).alias("w"), F.length(x).alias("n")))
+def hashed_lines(lines: str) -> Column:
+    """For each line of a column of lines: its hash w, and its length n in characters."""
+    return F.transform(lines, lambda x: F.struct(F.xxhash64(F.rtrim(x, F.lit(" \t\n\x0b\x0c\r"))).alias("w"), F.length(x).alias("n")))
+
+
+def windows_of(hashed: str) -> Column:
+    """The same for each window of lines, from a column of ``hashed_lines``."""
 
     def joined(a: Column, b: Column) -> Column:
         return F.struct(F.xxhash64(a["w"], b["w"]).alias("w"), (a["n"] + F.coalesce(b["n"], F.lit(0))).alias("n"))
 
-    count = F.greatest(F.size(lines) - WINDOW_LINES + 1, F.lit(1))
+    count = F.greatest(F.size(hashed) - WINDOW_LINES + 1, F.lit(1))
+    windows = F.slice(hashed, F.lit(1), count)
     for back in range(1, WINDOW_LINES):
-        later = F.transform(F.slice(lines, F.lit(back + 1), count),
-                            lambda x: F.struct(F.xxhash64(F.rtrim(x, F.lit(" \t\n\x0b\x0c\r"))).alias("w"), F.length(x).alias("n")))
-        own = F.zip_with(F.slice(own, F.lit(1), count), later, joined)
-    return own
+        windows = F.zip_with(windows, F.slice(hashed, F.lit(back + 1), count), joined)
+    return windows
 
 
 def later_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, at, w): windows of ``docs`` (doc_id, text) that occurred before."""
     lines = docs.where("doc_id IS NOT NULL AND text != ''").select("doc_id", lines_of(F.col("text")).alias("lines"))
-    windows = lines.select("doc_id", F.posexplode(windows_of("lines")).alias("at", "window"))
-    windows = windows.where(F.col("window.n") >= MIN_CHARS).select("doc_id", "at", "window.w")
+    hashed = lines.select("doc_id", hashed_lines("lines").alias("hashed"))
+    windows = hashed.select("doc_id", F.posexplode(windows_of("hashed")).alias("at", "window"))
+    windows = stored(windows.where(F.col("window.n") >= MIN_CHARS).select("doc_id", "at", "window.w"), "windows")
     first = windows.groupBy("w").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return windows.join(first, "w").where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at", "w")
 
@@ -58,7 +62,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     again = again.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("at", "w")).alias(found))
     rows = docs.join(again, F.col(doc_id) == F.col(key), "left")
     rows = rows.withColumn(lines, F.when(F.col(found).isNotNull(), lines_of(F.col(text))))
-    rows = rows.withColumn(windows, F.when(F.col(found).isNotNull(), windows_of(lines)))
+    rows = rows.withColumn(windows, hashed_lines(lines)).withColumn(windows, windows_of(windows))
     # Rows may share an id; a window counts for the row that has it at this place.
     own = F.filter(found, lambda f: (f["at"] < F.size(windows)) & (F.get(F.col(windows), f["at"])["w"] == f["w"]))
     rows = rows.withColumn(covered, F.array_distinct(F.flatten(F.transform(own, lambda f: F.sequence(f["at"], f["at"] + WINDOW_LINES - 1)))))
