@@ -68,8 +68,11 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = rows.withColumn(covered, F.array_distinct(F.flatten(F.transform(own, lambda f: F.sequence(f["at"], f["at"] + WINDOW_LINES - 1)))))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
     text_left = F.array_join(F.transform(left, lambda i: F.get(F.col(lines), i)), "")
-    return rows.select(*[F.when(F.col(found).isNull(), F.col(c)).otherwise(text_left).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
-                       F.when(F.col(found).isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long").alias(removed))
+    # A generator keeps later filters on the text from being moved below, where they would cut it into lines for each line.
+    result = F.struct(F.when(F.col(found).isNull(), F.col(text)).otherwise(text_left).alias(key),
+                      F.when(F.col(found).isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long").alias(removed))
+    rows = rows.select(*[F.col(f"`{c}`") for c in docs.columns if c != text], F.inline(F.array(result)))
+    return rows.select(*[F.col(key).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns], removed)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
