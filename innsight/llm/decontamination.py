@@ -1,9 +1,9 @@
 """Benchmark decontamination: which words of a document also stand in a test item.
 
 Test items are cut into windows of consecutive words.  One Aho-Corasick automaton
-holds all windows; it works on an alphabet of words (each word of the items is
-one character), so a document is read once, from its first to its last word, and
-a match ends at a word's position.  Only documents with a match are then read
+holds all windows; each word of the items has a number of three digits there, so
+that no state has many ways on.  A document is read once, from its first to its
+last word, and a match ends at a word's position.  Only documents with a match are then read
 again to map these words to character offsets of the original text.
 
 Defined results: a NULL or empty text has no words and no hits; items without
@@ -30,8 +30,8 @@ AUTOMATON_WORDS = 250_000
 #: Digits, letters a-z and everything beyond ASCII make up words.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
-#: Characters that stand for item words start here, behind those that UTF-16 reserves.
-FIRST_CODE, OTHER_WORD = 0xE000, "\x00"
+#: The digits of a word's number are characters of three ranges of 85, the first without an end; other words share one.
+DIGITS, OTHER_WORD = 3, "\0\0\0"
 HITS = ("n_words long, n_hit long, items array<string>, first_word array<int>, end_word array<int>, "
         "start array<int>, end array<int>")
 
@@ -41,19 +41,23 @@ def folded_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(FOLDED).split()
 
 
+def word_code(number: int) -> str:
+    return chr(171 + number // 7225) + chr(86 + number // 85 % 85) + chr(1 + number % 85)
+
+
 def build_automaton(items: list[tuple[str, str]], window: int = WINDOW_WORDS):
     """(word codes, automaton) for (item id, text) pairs; the automaton is None without any word."""
     codes: dict[bytes, str] = {}
     found: dict[str, set[str]] = defaultdict(set)
     for item, text in items:
-        line = "".join(codes.setdefault(w, chr(FIRST_CODE + len(codes))) for w in folded_words(text))
+        line = [codes.setdefault(w, word_code(len(codes))) for w in folded_words(text)]
         for i in range(max(1, len(line) - window + 1) if line else 0):
-            found[line[i:i + window]].add(item)
+            found["".join(line[i:i + window])].add(item)
     if not found:
         return codes, None
     automaton = ahocorasick.Automaton()
     for key, ids in found.items():
-        automaton.add_word(key, (len(key), sorted(ids)))
+        automaton.add_word(key, (len(key) // DIGITS, sorted(ids)))
     automaton.make_automaton()
     return codes, automaton
 
@@ -76,7 +80,7 @@ def find_hits(text: str | None, codes: dict[bytes, str], automaton, known: tuple
     if automaton and words:
         code = codes.get
         for last, (size, ids) in automaton.iter("".join([code(w, OTHER_WORD) for w in words])):
-            ranges.append((last - size + 1, last + 1))
+            ranges.append((last // DIGITS - size + 1, last // DIGITS + 1))
             items.update(ids)
     if not ranges:
         return len(words), 0, [], [], [], [], []
