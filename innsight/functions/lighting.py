@@ -46,12 +46,12 @@ UNKNOWN_PERSONA = "Unknown"
 OCCUPANCY_STATES = ("Occupied", "Vacant", "Cleaning")
 
 # Reasons given with a rule-based lamp recommendation.
-REASON_VACANT = "Vacant prediction: turn lamp off."
-REASON_CLEANING_ON_OFF = "Cleaning mode keeps active non-dimmable lamps on."
-REASON_CLEANING_DIMMABLE = "Cleaning mode keeps active dimmable lamps bright."
-REASON_ALREADY_OFF = "Lamp is already off in the latest room history."
-REASON_ON_OFF = "Non-dimmable lamp: keep on or turn off only."
-REASON_POLICY = "%s policy: cap %d, factor %.2f, recent preference %.1f."
+REASON_VACANT = "Nobody is in the room, so the lamp can be off."
+REASON_CLEANING_ON_OFF = "The room is being cleaned: a switched lamp that is on stays on."
+REASON_CLEANING_DIMMABLE = "The room is being cleaned: a dimmed lamp gets full working light."
+REASON_ALREADY_OFF = "The last reading shows this lamp off; it is left so."
+REASON_ON_OFF = "This lamp can only be switched, so it keeps its state."
+REASON_POLICY = "Level for %s guests: at most %d, current level times %.2f, usual level lately %.1f."
 
 
 def is_dimmable(lamp: Column) -> Column:

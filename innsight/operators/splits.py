@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.operators.ranking import two_level_rank
+from innsight.session import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -21,18 +22,43 @@ def train_count(n: int, fraction: float) -> int:
     return max(1, min(n - 1, int(n * fraction)))
 
 
+def row_at(df: DataFrame, order: list[str], day_col: Column, position: int) -> Column:
+    """The ``order`` values, as a struct, of the row at a 1-based position in ``order``.
+
+    Rows are counted by day, then by time within that day; only the rows at that
+    one time are sorted.
+    """
+    def literal(column: str, value) -> Column:
+        return F.lit(None if value is None else str(value)).cast(df.schema[column].dataType)
+
+    time, *rest = order
+    counts = df.groupBy(day_col.alias("day")).count().orderBy("day").collect()
+    for day, n in counts:
+        if position <= n:
+            break
+        position -= n
+    times = df.where(day_col.eqNullSafe(F.lit(day))).groupBy(time).count().orderBy(time).collect()
+    for at, n in times:
+        if position <= n:
+            break
+        position -= n
+    row = df.where(F.col(time).eqNullSafe(literal(time, at))).orderBy(*rest).select(*order).offset(position - 1).limit(1).first()
+    return F.struct(*[literal(c, v).alias(c) for c, v in zip(order, row)])
+
+
 def chronological(df: DataFrame, order: list[str], day_col: Column, fractions=(0.8,),
                   name: str = "split") -> DataFrame:
     """Earliest rows train, then validation (two fractions), the rest test."""
+    df = materialize(df)
     n = df.count()
-    ranked = two_level_rank(df, [], [day_col], order, "_pos")
-    cut1 = train_count(n, fractions[0])
-    if len(fractions) == 1:
-        label = F.when(F.col("_pos") <= cut1, TRAIN).otherwise(TEST)
-    else:
-        cut2 = max(cut1, train_count(n, fractions[1]))
-        label = F.when(F.col("_pos") <= cut1, TRAIN).when(F.col("_pos") <= cut2, VALIDATION).otherwise(TEST)
-    return ranked.withColumn(name, label).drop("_pos")
+    if n == 0:
+        return df.withColumn(name, F.lit(None).cast("string"))
+    place = F.struct(*order)
+    cuts = [train_count(n, f) for f in fractions]
+    label = F.when(place <= row_at(df, order, day_col, cuts[0]), TRAIN)
+    if len(cuts) > 1:
+        label = label.when(place <= row_at(df, order, day_col, max(cuts)), VALIDATION)
+    return df.withColumn(name, label.otherwise(TEST))
 
 
 def unit_hash(keys: list[str], seed: int) -> Column:

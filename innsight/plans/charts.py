@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators import histogram
-from innsight.plans.browse import DISPLAY_LABELS
+from innsight.plans.browse import display_label
 from innsight.sources.tables import CLEAN_BOOKINGS_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL, Tables, with_clean
 
 MAX_NUMERIC_BAR_GROUPS = 20
@@ -22,13 +22,10 @@ class ChartRefused(ValueError):
 
 def resolve(df: DataFrame, name: str) -> str:
     """Stored column for a stored name or display label, matched case-insensitively."""
-    by_label = {v.lower(): k for k, v in DISPLAY_LABELS.items()}
-    lowered = {c.lower(): c for c in df.columns}
-    key = name.lower()
-    if key in lowered:
-        return lowered[key]
-    if key in by_label and by_label[key] in lowered:
-        return lowered[by_label[key]]
+    for known in (lambda c: c, display_label):
+        found = {known(c).lower(): c for c in df.columns}
+        if name.lower() in found:
+            return found[name.lower()]
     raise ChartRefused(f"unknown column {name!r}")
 
 

@@ -192,8 +192,11 @@ def _ntz_from_epoch(seconds):
 
 # ---- motion and climate -----------------------------------------------------------
 
-def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12) -> DataFrame:
-    """Motion features per sample with the room state ``horizon`` samples ahead as label."""
+def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12, labelled: bool = True) -> DataFrame:
+    """Motion features per sample with the room state ``horizon`` samples ahead as label.
+
+    A room's newest samples have no label yet; they are left out unless ``labelled`` is false.
+    """
     price = motion_plans.guest_features(motion, bookings).select("reading_id", "price_per_night")
     rows = motion.select("reading_id", "room_number", "timestamp", "room_state", "guest_id", "adults", "children",
                          F.coalesce("pir_motion", F.lit(0)).alias("pir_motion"))
@@ -203,7 +206,7 @@ def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12) ->
         "motion_sum_1h": lambda w: F.sum("pir_motion").over(w.rowsBetween(-11, 0)),
         "label": lambda w: F.lead("room_state", horizon).over(w),
     }, lookback_rows=11, lookahead_rows=horizon)
-    rows = rows.where(F.col("label").isNotNull()).join(price, "reading_id")
+    rows = (rows.where(F.col("label").isNotNull()) if labelled else rows).join(price, "reading_id")
     return rows.select(
         "reading_id", "room_number", "timestamp", "pir_motion", "motion_mean_1h",
         F.col("motion_sum_1h").cast("bigint").alias("motion_sum_1h"),

@@ -97,12 +97,6 @@ def save(model: PipelineModel, out_dir: str, metadata: dict, metrics: DataFrame
         metrics.write.parquet(f"{out_dir}/metrics")
 
 
-def write_sample(predictions: DataFrame, order: list[str], n: int, path: str) -> None:
-    """Keep the first ``n`` evaluation rows (target and prediction) for inspection;
-    a bounded top-n, so at most n rows reach one task."""
-    predictions.orderBy(*order).limit(n).write.parquet(path)
-
-
 # ---- occupancy ----------------------------------------------------------------------
 
 OCCUPANCY_NUMERIC = ["pir_motion", "motion_mean_1h", "motion_sum_1h", "guests", "active_guest", "hour_sin",
@@ -110,8 +104,8 @@ OCCUPANCY_NUMERIC = ["pir_motion", "motion_mean_1h", "motion_sum_1h", "guests",
 OCCUPANCY_CATEGORICAL = ["current_state"]
 
 
-def occupancy_frame(motion: DataFrame, bookings: DataFrame) -> DataFrame:
-    rows = FP.occupancy_rows(motion, bookings)
+def occupancy_frame(motion: DataFrame, bookings: DataFrame, labelled: bool = True) -> DataFrame:
+    rows = FP.occupancy_rows(motion, bookings, labelled=labelled)
     state = motion.select("reading_id", X.text_or_unknown(F.col("room_state")).alias("current_state"))
     return rows.join(state, "reading_id").withColumn("motion_sum_1h", F.col("motion_sum_1h").cast("double"))
 
@@ -131,7 +125,8 @@ def train_occupancy(motion: DataFrame, bookings: DataFrame, out_dir: str) -> Dat
     save(model, out_dir, {"task": "occupancy", "classes": classes_of(model),
                           "features": OCCUPANCY_NUMERIC + OCCUPANCY_CATEGORICAL,
                           "train_rows": train.count(), "test_rows": test.count()}, report)
-    E.confusion_matrix(pairs).write.parquet(f"{out_dir}/confusion_matrix")
+    labels = sorted(r[0] for r in pairs.select(F.explode(F.array("actual", "predicted"))).distinct().collect())
+    E.confusion_matrix(pairs, labels).write.parquet(f"{out_dir}/confusion_matrix")
     return out.select("reading_id", "label", "prediction", "probabilities")
 
 
@@ -270,7 +265,7 @@ def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
     totals.select(pct("t").alias("saving_target_pct"), pct("m").alias("saving_model_pct")) \
         .write.parquet(f"{out_dir}/energy_saving")
     save(model, out_dir, {"task": "setpoint", "features": CLIMATE_NUMERIC + SETPOINT_CATEGORICAL}, metrics)
-    write_sample(out.select("reading_id", "target", "prediction"), ["reading_id"], 1000, f"{out_dir}/sample")
+    out.select("reading_id", "target", "prediction").write.parquet(f"{out_dir}/predictions")
     return out.select("reading_id", "target", "prediction")
 
 
@@ -279,7 +274,7 @@ def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
 def request_occupancy_features(requests: DataFrame, motion: DataFrame, bookings: DataFrame) -> DataFrame:
     """Occupancy model features of each request: those of the room's latest motion
     sample in the request's window."""
-    feats = occupancy_frame(motion, bookings).drop("label")
+    feats = occupancy_frame(motion, bookings, labelled=False).drop("label")
     rows = motion.select("reading_id", "room_number", "timestamp")
     hist = asof.request_history(requests, rows, RQ.DEFAULT_LOOKBACK_H)
     latest = hist.groupBy("request_id").agg(F.max_by("reading_id", F.struct("timestamp", "reading_id"))

@@ -240,11 +240,9 @@ def with_clean(sql_body: str, *ctes: str) -> str:
 
 
 def scan(spark: SparkSession, data_dir: str, table: str, columns: list[str] | None = None,
-         limit: int | None = None, clean: bool = True) -> DataFrame:
-    """Column-pruned (optionally row-limited) read of one table; the projection
+         clean: bool = True) -> DataFrame:
+    """Column-pruned read of one table; the projection
     reaches the Parquet reader, so only the named columns are read."""
     t = Tables(spark, data_dir)
     df = t.clean(table) if clean else t.raw(table)
-    if columns:
-        df = df.select(*columns)
-    return df.limit(limit) if limit is not None else df
+    return df.select(*columns) if columns else df

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from innsight.functions import features as X
 from innsight.functions import hvac as H
 from innsight.functions import lighting as L
-from innsight.operators import intervals, ranking, timewindows
+from innsight.operators import intervals, ranking, splits, timewindows
 from innsight.plans import charts
 from innsight.plans import requests as rq
 from innsight.sources.tables import Tables, scan
@@ -94,8 +94,8 @@ def test_charts_and_scan(spark, small_dir):
         charts.bar(lamps, "reading_id", "value")
     assert charts.points(lamps, "timestamp", "value").count() > 0
     assert charts.column_histogram(lamps, "value").count() == 30
-    s = scan(spark, small_dir, "lamp_readings", ["reading_id", "value"], limit=10)
-    assert s.columns == ["reading_id", "value"] and s.count() == 10
+    s = scan(spark, small_dir, "lamp_readings", ["reading_id", "value"])
+    assert s.columns == ["reading_id", "value"] and s.count() == lamps.count()
     plan = s._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<reading_id:bigint,timestamp:timestamp_ntz,value:double>" in plan
 
@@ -105,3 +105,14 @@ def test_recent_slots(spark, mid_dir):
     out = rq.recent_slots(t.requests, t.lamps, 12).collect()
     assert len(out) == 12 * t.requests.count()
     assert all(r["level"] >= -1 for r in out)
+
+
+def test_chronological_split_cuts_between_rows_of_one_time(spark):
+    day = "2024-06-0%d 10:00:00"
+    rows = [(day % (1 + i // 6), i) for i in range(10)]  # six rows at one time, four at the next
+    df = spark.createDataFrame(rows, "t string, id long").selectExpr("CAST(t AS timestamp_ntz) AS t", "id")
+    found = {r.id: r.split for r in splits.chronological(df, ["t", "id"], F.to_date("t")).collect()}
+    assert found == {i: "train" if i < 8 else "test" for i in range(10)}
+    found = {r.id: r.split for r in splits.chronological(df, ["t", "id"], F.to_date("t"), (0.3, 0.6)).collect()}
+    assert found == {i: "train" if i < 3 else "validation" if i < 6 else "test" for i in range(10)}
+    assert splits.chronological(df.limit(0), ["t", "id"], F.to_date("t")).count() == 0

@@ -33,7 +33,8 @@ def test_occupancy_classifier_laws(spark, mid_dir, tmp_path):
     acc = sum(r["label"] == r["prediction"] for r in out) / len(out)
     assert acc >= _majority_share([r["label"] for r in split if r["split"] == "train"], [r["label"] for r in out])
     assert spark.read.text(str(tmp_path / "occ" / "metadata")).count() == 1
-    assert spark.read.parquet(str(tmp_path / "occ" / "confusion_matrix")).count() == 9
+    matrix = spark.read.parquet(str(tmp_path / "occ" / "confusion_matrix"))
+    assert matrix.agg(F.sum("count")).first()[0] == len(out)
 
 
 def _macro_f1(pairs):
@@ -102,3 +103,11 @@ def test_batch_scoring_falls_back(spark, mid_dir, tmp_path):
     assert len(scored) == t.requests.count()
     assert "model" in {r["source"] for r in scored}
     _check_distribution(scored)
+
+
+def test_serving_features_reach_the_newest_samples(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    last = t.motion.groupBy("room_number").agg(F.max_by("reading_id", F.struct("timestamp", "reading_id")).alias("reading_id"))
+    rows = T.occupancy_frame(t.motion, t.bookings, labelled=False)
+    assert last.join(rows, "reading_id", "left_anti").count() == 0
+    assert rows.count() == t.motion.count()
