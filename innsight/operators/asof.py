@@ -55,6 +55,9 @@ def latest_as_of(requests: DataFrame, rows: DataFrame, key: str, value_cols: lis
     (room, key), interleaved with the requests, carries the latest one forward.
     """
     order = F.struct("timestamp", "reading_id", *value_cols)
+    # Many rows may share a key and a time; only the last of them can be an answer.
+    rows = rows.groupBy("room_number", key, "timestamp").agg(F.max(order).alias("_row"))
+    rows = rows.select("room_number", key, "timestamp", *[F.col("_row")[c].alias(c) for c in ["reading_id", *value_cols] if c != key])
     rows = rows.withColumn("_hb", _hour_bucket(F.col("timestamp")))
     req = requests.select("request_id", "room_number", "as_of", _hour_bucket(F.col("as_of")).alias("_hb"))
 

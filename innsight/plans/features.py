@@ -328,42 +328,37 @@ def sequences(climate: DataFrame, length: int = 24, stride: int = 1, horizon: in
 SEQUENCE_ROOM_TYPES = ["Deluxe", "Standard", "Suite", "Unknown"]
 
 
-def occupancy_steps(motion: DataFrame, bookings: DataFrame) -> DataFrame:
-    """One step per (motion row, booking of its guest): motion, guests, time of day
-    and week, scaled stay figures and room-type indicators."""
-    rows = motion_plans.training_join(motion, bookings, ("pir_motion", "adults", "children", "room_state"))
-    z = F.lit(0.0)
-    adults = F.coalesce(F.col("adults").cast("double"), z)
-    children = F.coalesce(F.col("children").cast("double"), z)
-    stay = F.coalesce(F.col("stay_duration").cast("double"), z)
-    amount = F.coalesce(F.col("total_amount"), z)
-    per_night = F.when(stay == 0, z).otherwise(amount / stay)
-    room_type = F.coalesce(F.col("room_type"), F.lit(X.UNKNOWN))
-    step = F.array(
-        F.coalesce(F.col("pir_motion").cast("double"), z), adults, children, adults + children,
-        F.when(F.col("guest_id").isNull(), z).otherwise(F.lit(1.0)),
-        *X.hour_and_weekday(F.col("timestamp")),
-        F.coalesce(F.col("total_nights").cast("double"), z) / 30.0, amount / 2000.0, stay / 30.0, per_night / 500.0,
-        *[F.when(room_type == t, 1.0).otherwise(z) for t in SEQUENCE_ROOM_TYPES])
-    return rows.select("reading_id", "reservation_id", "room_number", "timestamp", "room_state", step.alias("_f"))
-
-
 def occupancy_sequences(motion: DataFrame, bookings: DataFrame, length: int = 12, horizon: int = 12,
                         stride: int = 3) -> DataFrame:
-    """Rolling sequences of ``length`` steps per room (every ``stride``-th end row)
-    labelled with the room state ``horizon`` steps after the end; sequences whose
-    label is missing or beyond the room's last row are left out."""
-    rows = occupancy_steps(motion, bookings)
-    order = ["timestamp", "reading_id", F.col("reservation_id").asc_nulls_first()]
-    rows = ranking.two_level_rank(rows, ["room_number"], [F.to_date("timestamp")], order)
+    """Rolling sequences of ``length`` motion samples per room (every ``stride``-th end
+    sample) labelled with the room state ``horizon`` samples after the end; sequences
+    whose label is missing or beyond the room's last sample are left out.
+
+    Each step has motion, guests and time; scaled stay figures and room-type indicators
+    follow.  They come from the booking of the end sample's guest, with one row for each
+    booking if there are several.
+    """
+    z = F.lit(0.0)
+    adults, children = (F.coalesce(F.col(c).cast("double"), z) for c in ("adults", "children"))
+    step = F.array(F.coalesce(F.col("pir_motion").cast("double"), z), adults, children, adults + children,
+                   F.when(F.col("guest_id").isNull(), z).otherwise(F.lit(1.0)), *X.hour_and_weekday(F.col("timestamp")))
+    rows = motion.select("reading_id", "room_number", "timestamp", "guest_id", "room_state", step.alias("_f"))
+    rows = ranking.two_level_rank(rows, ["room_number"], [F.to_date("timestamp")], ["timestamp", "reading_id"])
     rows = ranking.blocked_rows_window(rows, ["room_number"], "rn", {
-        "features": lambda w: F.collect_list("_f").over(w.rowsBetween(-(length - 1), 0)),
+        "steps": lambda w: F.collect_list("_f").over(w.rowsBetween(-(length - 1), 0)),
         "label": lambda w: F.lead("room_state", horizon).over(w),
     }, lookback_rows=length - 1, lookahead_rows=horizon)
-    keep = (F.col("rn") >= length) & (((F.col("rn") - length) % stride) == 0) & F.col("label").isNotNull()
-    return rows.where(keep).select("room_number", F.col("timestamp").alias("end_ts"),
-                                   F.col("reading_id").alias("end_reading_id"),
-                                   F.col("reservation_id").alias("end_reservation_id"), "features", "label")
+    ends = rows.where((F.col("rn") >= length) & (((F.col("rn") - length) % stride) == 0) & F.col("label").isNotNull())
+    booked = motion_plans.training_join(ends, bookings, ("steps", "label"))
+    days, amount = F.coalesce(F.col("stay_duration").cast("double"), z), F.coalesce(F.col("total_amount"), z)
+    room_type = F.coalesce(F.col("room_type"), F.lit(X.UNKNOWN))
+    stay = F.array(F.coalesce(F.col("total_nights").cast("double"), z) / 30.0, amount / 2000.0, days / 30.0,
+                   F.when(days == 0, z).otherwise(amount / days) / 500.0,
+                   *[F.when(room_type == t, 1.0).otherwise(z) for t in SEQUENCE_ROOM_TYPES])
+    return booked.select("room_number", F.col("timestamp").alias("end_ts"), F.col("reading_id").alias("end_reading_id"),
+                         F.col("reservation_id").alias("end_reservation_id"), "steps", stay.alias("stay"), "label").select(
+        "room_number", "end_ts", "end_reading_id", "end_reservation_id",
+        F.transform("steps", lambda s: F.concat(s, F.col("stay"))).alias("features"), "label")
 
 
 # Step layout of the lighting-persona sequences: one mean level per lamp in
@@ -659,31 +654,29 @@ SELECT room_number, end_ts, end_reading_id, features, label, horizon_label FROM
   FROM clean_climate) t WHERE rn >= 24
 """, CLEAN_CLIMATE_SQL)
 
-OCCUPANCY_HORIZON_SEQUENCES_SQL = with_clean(f"""
-SELECT room_number, end_ts, end_reading_id, end_reservation_id, features, label FROM (
-  SELECT room_number, timestamp AS end_ts, reading_id AS end_reading_id, reservation_id AS end_reservation_id,
-    list(step) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS features,
-    lead(room_state, 12) OVER w AS label, row_number() OVER w AS rn
-  FROM steps
-  WINDOW w AS (PARTITION BY room_number ORDER BY timestamp, reading_id, reservation_id ASC NULLS FIRST)) t
-WHERE rn >= 12 AND (rn - 12) % 3 = 0 AND label IS NOT NULL
-""", CLEAN_MOTION_SQL, CLEAN_BOOKINGS_SQL, f"""
-steps AS (
-  SELECT m.reading_id, b.reservation_id, m.room_number, m.timestamp, m.room_state, [
-    coalesce(CAST(m.pir_motion AS DOUBLE), 0.0), coalesce(CAST(m.adults AS DOUBLE), 0.0),
-    coalesce(CAST(m.children AS DOUBLE), 0.0),
-    coalesce(CAST(m.adults AS DOUBLE), 0.0) + coalesce(CAST(m.children AS DOUBLE), 0.0),
-    CASE WHEN m.guest_id IS NULL THEN 0.0 ELSE 1.0 END,
-    sin(2 * pi() * hour(m.timestamp) / 24.0), cos(2 * pi() * hour(m.timestamp) / 24.0),
-    sin(2 * pi() * (isodow(m.timestamp) - 1) / 7.0), cos(2 * pi() * (isodow(m.timestamp) - 1) / 7.0),
+OCCUPANCY_HORIZON_SEQUENCES_SQL = with_clean("""
+SELECT e.room_number, e.timestamp AS end_ts, e.reading_id AS end_reading_id, b.reservation_id AS end_reservation_id,
+  list_transform(e.steps, lambda s: list_concat(s, [
     coalesce(CAST(b.total_nights AS DOUBLE), 0.0) / 30.0, coalesce(b.total_amount, 0.0) / 2000.0,
     coalesce(CAST(b.stay_duration AS DOUBLE), 0.0) / 30.0,
     CASE WHEN coalesce(b.stay_duration, 0) = 0 THEN 0.0 ELSE coalesce(b.total_amount, 0.0) / b.stay_duration END / 500.0,
     CASE WHEN coalesce(b.room_type, 'Unknown') = 'Deluxe' THEN 1.0 ELSE 0.0 END,
     CASE WHEN coalesce(b.room_type, 'Unknown') = 'Standard' THEN 1.0 ELSE 0.0 END,
     CASE WHEN coalesce(b.room_type, 'Unknown') = 'Suite' THEN 1.0 ELSE 0.0 END,
-    CASE WHEN coalesce(b.room_type, 'Unknown') = 'Unknown' THEN 1.0 ELSE 0.0 END] AS step
-  FROM clean_motion m LEFT JOIN clean_bookings b ON m.guest_id = b.guest_id)""")
+    CASE WHEN coalesce(b.room_type, 'Unknown') = 'Unknown' THEN 1.0 ELSE 0.0 END])) AS features, e.label
+FROM ends e LEFT JOIN clean_bookings b ON e.guest_id = b.guest_id
+""", CLEAN_MOTION_SQL, CLEAN_BOOKINGS_SQL, """
+ends AS (
+  SELECT * FROM (
+    SELECT room_number, timestamp, reading_id, guest_id, list([
+        coalesce(CAST(pir_motion AS DOUBLE), 0.0), coalesce(CAST(adults AS DOUBLE), 0.0), coalesce(CAST(children AS DOUBLE), 0.0),
+        coalesce(CAST(adults AS DOUBLE), 0.0) + coalesce(CAST(children AS DOUBLE), 0.0), CASE WHEN guest_id IS NULL THEN 0.0 ELSE 1.0 END,
+        sin(2 * pi() * hour(timestamp) / 24.0), cos(2 * pi() * hour(timestamp) / 24.0),
+        sin(2 * pi() * (isodow(timestamp) - 1) / 7.0), cos(2 * pi() * (isodow(timestamp) - 1) / 7.0)])
+        OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS steps,
+      lead(room_state, 12) OVER w AS label, row_number() OVER w AS rn
+    FROM clean_motion WINDOW w AS (PARTITION BY room_number ORDER BY timestamp, reading_id)) t
+  WHERE rn >= 12 AND (rn - 12) % 3 = 0 AND label IS NOT NULL)""")
 
 LIGHTING_PERSONA_SEQUENCES_SQL = with_clean("""
 SELECT room_number, end_slot, features, label FROM (

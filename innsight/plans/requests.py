@@ -6,7 +6,7 @@ history is joined through ``operators.asof`` (hour-bucketed range joins).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import features as X
@@ -279,27 +279,32 @@ def lamp_recommendations(requests: DataFrame, lamps: DataFrame, dimmer_levels: D
 
 
 def past_lamp_features(requests: DataFrame, lamps: DataFrame, motion_window_h: int = 1) -> DataFrame:
-    """Past-only features per request and lamp over [as_of - h, as_of): lamp means
-    over 1, 3 and 24 hours, 3-hour on-rate, room means over 1 and 24 hours and
-    the room's 1-hour motion rate (empty windows give 0)."""
-    rows = lamps.where(F.col("lamp_location").isNotNull() & (F.col("lamp_location") != L.NO_LAMP)).select(
-        "room_number", "timestamp", "lamp_location", "pir_motion",
-        X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("v"))
-    start = F.col("as_of") - F.expr("INTERVAL 24 HOURS")
-    hist = asof.request_history(requests, rows, start=start).where(F.col("timestamp") < F.col("as_of"))
-    since = lambda h: F.col("timestamp") >= F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(h))
-    zero = F.lit(0.0)
-    room = hist.groupBy("request_id").agg(
-        F.coalesce(F.avg(F.when(since(1), F.col("v"))), zero).alias("room_mean_1h"),
-        F.coalesce(F.avg("v"), zero).alias("room_mean_24h"),
-        F.coalesce(F.avg(F.when(since(motion_window_h), F.coalesce("pir_motion", F.lit(0)))), zero)
-        .alias("room_motion_rate_1h"))
-    lamp = hist.groupBy("request_id", "lamp_location").agg(
-        F.coalesce(F.avg(F.when(since(1), F.col("v"))), zero).alias("lamp_mean_1h"),
-        F.coalesce(F.avg(F.when(since(3), F.col("v"))), zero).alias("lamp_mean_3h"),
-        F.coalesce(F.avg("v"), zero).alias("lamp_mean_24h"),
-        F.coalesce(F.avg(F.when(since(3), (F.col("v") > 0).cast("double"))), zero).alias("lamp_on_rate_3h"))
-    return lamp.join(room, "request_id")
+    """Past-only features per request and lamp within 24 hours before ``as_of``: lamp
+    means over 1, 3 and 24 hours, 3-hour on-rate, room means over 1 and 24 hours and
+    the room's motion rate.
+
+    A lamp's latest reading is its current state, so only readings before it are
+    history, also for the room; empty windows give 0.  Readings of one lamp and time
+    are summed before they meet the requests, however many fixtures there are.
+    """
+    v = X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)
+    moments = lamps.where(F.col("lamp_location").isNotNull() & (F.col("lamp_location") != L.NO_LAMP)).groupBy(
+        "room_number", "timestamp", "lamp_location").agg(
+        F.count("*").alias("n"), F.sum(v).alias("v"), F.count_if(v > 0).alias("on"), F.sum(F.coalesce("pir_motion", F.lit(0))).alias("pir"))
+    hist = asof.request_history(requests, moments, start=F.col("as_of") - F.expr("INTERVAL 24 HOURS"))
+    hist = hist.withColumn("latest", F.max("timestamp").over(Window.partitionBy("request_id", "lamp_location")))
+
+    def rate(total: str, hours: int):
+        past = (F.col("timestamp") < F.col("latest")) & (F.col("timestamp") >= F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours)))
+        return F.coalesce(F.try_divide(F.sum(F.when(past, F.col(total))), F.sum(F.when(past, F.col("n")))), F.lit(0.0))
+
+    lamp = hist.groupBy("request_id", "lamp_location", "latest").agg(
+        rate("v", 1).alias("lamp_mean_1h"), rate("v", 3).alias("lamp_mean_3h"), rate("v", 24).alias("lamp_mean_24h"),
+        rate("on", 3).alias("lamp_on_rate_3h"))
+    room = hist.groupBy("request_id", "as_of", "timestamp").agg(*[F.sum(c).alias(c) for c in ("n", "v", "pir")])
+    room = room.join(lamp.select("request_id", "latest").distinct(), "request_id").groupBy("request_id", "latest").agg(
+        rate("v", 1).alias("room_mean_1h"), rate("v", 24).alias("room_mean_24h"), rate("pir", motion_window_h).alias("room_motion_rate_1h"))
+    return lamp.join(room, ["request_id", "latest"]).drop("latest")
 
 
 # ---- jobs over a data folder ------------------------------------------------------

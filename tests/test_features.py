@@ -34,3 +34,16 @@ def test_rowwise_setpoint_targets_laws(spark, odd_dir):
         assert 14 <= r["recommended_setpoint"] <= 28 and (r["recommended_setpoint"] * 2) % 1 == 0
         assert r["target_power_w"] >= 0 and r["target_mode"] in ("heating", "cooling", "off")
         assert r["energy_saving_delta_c"] in (0.5, 1.0, 1.5, 2.0)
+
+
+def test_horizon_label_counts_samples_not_bookings(spark):
+    # One guest with two bookings; the state changes with every sample.
+    motion = spark.range(30).selectExpr("id AS reading_id", "TIMESTAMP_NTZ '2024-06-18 00:00:00' + make_dt_interval(0, 0, 5 * id) AS timestamp",
+                                        "1 AS room_number", "CAST(id % 2 AS int) AS pir_motion", "'s' || id AS room_state", "2 AS adults",
+                                        "0 AS children", "5L AS guest_id")
+    bookings = spark.createDataFrame([(1, 5, "Suite", 3, 900.0, 3), (2, 5, None, 1, None, 0)],
+                                     "reservation_id long, guest_id long, room_type string, total_nights int, total_amount double, stay_duration int")
+    found = fe.occupancy_sequences(motion, bookings).collect()
+    assert sorted((r.end_reading_id, r.end_reservation_id, r.label) for r in found) == [
+        (i, b, f"s{i + 12}") for i in (11, 14, 17) for b in (1, 2)]
+    assert all(len(r.features) == 12 and [s[0] for s in r.features] == [(r.end_reading_id - 11 + k) % 2 for k in range(12)] for r in found)

@@ -59,3 +59,16 @@ def test_chained_and_past_features_cover_requests(spark, mid_dir):
     feats = rq.lamp_past_features(spark, mid_dir).collect()
     for r in feats:
         assert 0 <= r["lamp_on_rate_3h"] <= 1 and 0 <= r["room_mean_24h"] <= 80
+
+
+def test_past_features_leave_out_the_current_reading(spark):
+    rows = [("09:00", "table", 10.0, 1), ("09:30", "table", 30.0, 0), ("09:30", "table", 50.0, 0), ("09:50", "table", 80.0, 1),
+            ("09:50", "sink", 80.0, 1), ("10:10", "table", 0.0, 1)]
+    lamps = spark.createDataFrame(rows, "t string, lamp_location string, value double, pir_motion int").selectExpr(
+        "1 AS room_number", "CAST('2024-06-18 ' || t || ':00' AS timestamp_ntz) AS timestamp", "lamp_location", "value", "pir_motion")
+    asked = spark.sql("SELECT 7L AS request_id, 1 AS room_number, TIMESTAMP_NTZ '2024-06-18 10:05:00' AS as_of, 1 AS lookback_hours")
+    found = {r.lamp_location: r for r in rq.past_lamp_features(asked, lamps).collect()}
+    table, sink = found["table"], found["sink"]
+    assert (table.lamp_mean_1h, table.lamp_mean_3h, table.lamp_on_rate_3h) == (40.0, 30.0, 1.0)
+    assert (table.room_mean_1h, table.room_mean_24h, table.room_motion_rate_1h) == (40.0, 30.0, 0.0)
+    assert (sink.lamp_mean_24h, sink.lamp_on_rate_3h, sink.room_mean_24h) == (0.0, 0.0, 30.0)
