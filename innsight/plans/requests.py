@@ -75,14 +75,14 @@ def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24,
 def recent_slots(requests: DataFrame, lamps: DataFrame, n_slots: int = 48) -> DataFrame:
     """The last ``n_slots`` five-minute slots ending at as_of floored to 5 minutes:
     mean lamp level per slot (lamps other than 'none'), 0 for empty slots."""
-    rows = lamps.where(~F.col("lamp_location").eqNullSafe(L.NO_LAMP)).select(
-        "room_number", "timestamp", F.coalesce("value", F.lit(0.0)).alias("value"))
+    rows = lamps.where(~F.col("lamp_location").eqNullSafe(L.NO_LAMP)).groupBy("room_number", "timestamp").agg(
+        F.sum(F.coalesce("value", F.lit(0.0))).alias("total"), F.count("*").alias("n"))
     end = floor_5min(F.col("as_of"))
     start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(5 * (n_slots - 1)))
     hist = asof.request_history(requests, rows, start=start)
     hist = hist.where(floor_5min(F.col("timestamp")) <= floor_5min(F.col("as_of")))
     per_slot = hist.groupBy("request_id", floor_5min(F.col("timestamp")).alias("slot_start")).agg(
-        F.avg("value").alias("level"))
+        (F.sum("total") / F.sum("n")).alias("level"))
     grid = requests.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))).alias("slot"),
                            end.alias("_end"))
     grid = grid.withColumn("slot_start", F.col("_end") - F.make_dt_interval(
@@ -309,6 +309,12 @@ def past_lamp_features(requests: DataFrame, lamps: DataFrame, motion_window_h: i
 
 # ---- jobs over a data folder ------------------------------------------------------
 
+def recent_slot_grid(spark: SparkSession, data_dir: str, n_slots: int = 48) -> DataFrame:
+    """The mean lamp level of each request's last five-minute slots."""
+    t = Tables(spark, data_dir)
+    return recent_slots(t.requests, t.lamps, n_slots)
+
+
 def latest_reading_per_lamp(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return latest_per_lamp(t.requests, t.lamps)

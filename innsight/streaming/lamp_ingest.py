@@ -3,7 +3,7 @@
 The stream reads the landing folder with the fixed raw schema, sends rows
 with a NULL timestamp to a quarantine table, drops repeated reading ids
 across the whole stream (a streaming deduplication whose state holds one key
-per reading id; use the RocksDB state store at scale) and appends the clean
+per reading id, in RocksDB, so on disk rather than in an executor's memory) and appends the clean
 rows to a table partitioned by reading date.  Both sinks are file sinks with
 their own checkpoints, which makes every micro-batch exactly-once: stopping
 and restarting at any point neither loses nor repeats rows.
@@ -19,6 +19,7 @@ from innsight.sources import schemas
 from innsight.sources.ingest import NULL_TIMESTAMP, PARTITION_COLUMN, read_clean_table
 from innsight.sources.tables import clean_lamp_readings
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -33,6 +34,7 @@ def start_lamp_ingest(spark: SparkSession, landing: str, target: str, checkpoint
                       available_now: bool = True, max_files_per_trigger: int | None = None
                       ) -> list[StreamingQuery]:
     """Start the quarantine and clean-table queries; returns both handles."""
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
     raw = lamp_stream(spark, landing, max_files_per_trigger)
     quarantine = raw.where(F.col("timestamp").isNull()).withColumn("reason", F.lit(NULL_TIMESTAMP))
     clean = clean_lamp_readings(raw).withColumn(PARTITION_COLUMN, F.to_date("timestamp"))
