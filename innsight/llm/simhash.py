@@ -100,7 +100,7 @@ def close_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return pd.Series([[{"a": a, "b": b} for a, b in local_links(np.asarray(g, np.int64), max_bits)] for g in groups])
 
     # Fingerprints take little room but have many anchors: without a number of its own this step would run in a few tasks.
-    spread = fps.select("fp").repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    spread = fps.select("fp").repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     near = (spread.select("fp", F.explode(anchors(F.col("fp"))).alias("anchor"))
             .groupBy("anchor").agg(F.collect_set("fp").alias("group")).where(F.size("group") > 1))
     return near.select(F.inline(links("group"))).distinct()
