@@ -62,8 +62,7 @@ def day_of(ts: Column) -> Column:
 
 def floor_5min(ts: Column) -> Column:
     """Start of the five-minute slot holding ``ts`` (seconds past the grid stay in it)."""
-    return F.date_trunc("minute", ts) - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.minute(ts) % 5, F.lit(0))
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts) % 5, F.extract(F.lit("SECOND"), ts))
 
 
 def time_of_day(ts: Column) -> Column:

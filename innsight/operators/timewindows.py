@@ -25,6 +25,11 @@ def epoch_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The naive timestamp that lies ``seconds`` after 1970-01-01."""
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+
+
 def with_halo(df: DataFrame, ts: str, max_lookback_s: int, slice_s: int = DAY_SECONDS) -> DataFrame:
     """Add ``_slice`` and ``_halo``: each row once in its own slice, plus copies in
     the following slices whose start lies within ``max_lookback_s`` after it."""
@@ -40,7 +45,10 @@ def with_halo(df: DataFrame, ts: str, max_lookback_s: int, slice_s: int = DAY_SE
 
 def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[int, bool, str, str]],
              slice_s: int = DAY_SECONDS) -> DataFrame:
-    """Trailing aggregates over [ts - L, ts] per key, evaluated slice by slice.
+    """Trailing aggregates over [ts - L, ts] for each key and time, evaluated slice by slice.
+
+    Rows of one key and time share their frames, so they are summed first and give
+    one row: a slice holds no more rows than it has times.
 
     ``frames`` maps an output name to (L seconds, include current timestamp,
     value column, "mean" | "sum" | "count" | "running").  With include=False the
@@ -52,13 +60,15 @@ def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[in
     moving frame would re-aggregate all of its rows for every row.
     """
     max_l = max(f[0] for f in frames.values())
-    rows = with_halo(df, ts, max_l, slice_s)
+    values = {f[2] for f in frames.values()}
+    rows = df.groupBy(*keys, ts).agg(*[F.coalesce(F.sum(F.col(v).cast("double")), F.lit(0.0)).alias(f"_sum_{v}") for v in values],
+                                     *[F.count(v).alias(f"_n_{v}") for v in values])
+    rows = with_halo(rows, ts, max_l, slice_s)
     base = Window.partitionBy(*keys, "_slice").orderBy("_sec")
     upto = lambda end: base.rangeBetween(Window.unboundedPreceding, end)
     for name, (length, include, value, kind) in frames.items():
         end = 0 if include else -1
-        v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-        n = F.col(value).isNotNull().cast("long")
+        v, n = F.col(f"_sum_{value}"), F.col(f"_n_{value}")
         s_all = F.coalesce(F.sum(v).over(upto(end)), F.lit(0.0)) - F.coalesce(F.sum(v).over(upto(-length - 1)), F.lit(0.0))
         n_all = F.coalesce(F.sum(n).over(upto(end)), F.lit(0)) - F.coalesce(F.sum(n).over(upto(-length - 1)), F.lit(0))
         if kind == "running":
@@ -71,4 +81,4 @@ def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[in
         else:
             expr = F.when(n_all > 0, s_all / n_all)
         rows = rows.withColumn(name, expr)
-    return rows.where(~F.col("_halo")).drop("_slice", "_halo", "_sec")
+    return rows.where(~F.col("_halo")).select(*keys, ts, *frames)

@@ -22,7 +22,7 @@ from innsight.plans import features as feature_plans
 from innsight.plans.features import _SETPOINT_TARGETS_SQL as _TARGETS
 from innsight.session import RUN, new_run_id, run_dir
 from innsight.sources import store
-from innsight.sources.tables import CLEAN_CLIMATE_SQL, Tables, with_clean
+from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, Tables, with_clean
 
 HOUR = 3600
 DAY = 86_400
@@ -146,7 +146,10 @@ def lighting_replay(lamps: DataFrame, dimmer_levels: DataFrame, room_number=None
     targets = intervals.closed(rows, start, end)
     context = targets.groupBy("room_number", "timestamp").agg(
         F.max_by(F.struct("room_state", "lighting_persona"), "reading_id").alias("_c"))
+    lamp_time = ["room_number", "lamp_location", "timestamp"]
     dim = rows.where(L.is_dimmable(F.col("lamp_location")))
+    current = dim.groupBy(*lamp_time).agg(F.max_by("v", "reading_id").alias("current_level"), F.sum("v").alias("v"),
+                                          F.count("*").alias("n"))
     if restart_daily:
         # Day slices with a halo of the whole lookback: the running mean of a slice
         # starts exactly at the day's start minus the lookback.
@@ -156,12 +159,11 @@ def lighting_replay(lamps: DataFrame, dimmer_levels: DataFrame, room_number=None
     else:
         dim = timewindows.trailing(dim, ["room_number", "lamp_location"], "timestamp", {
             "mean_1h": (HOUR, True, "v", "mean"), "mean_3h": (3 * HOUR, True, "v", "mean")})
-        dim = ranking.two_level_cumulative(dim, ["room_number", "lamp_location"], F.to_date("timestamp"),
-                                           "timestamp", "v", "_cum_s", "_cum_n")
-        dim = dim.withColumn("mean_24h", F.col("_cum_s") / F.col("_cum_n")).drop("_cum_s", "_cum_n")
-    per_lamp = dim.groupBy("room_number", "timestamp", "lamp_location").agg(
-        F.max_by("v", "reading_id").alias("current_level"), F.max("mean_1h").alias("mean_1h"),
-        F.max("mean_3h").alias("mean_3h"), F.max("mean_24h").alias("mean_24h"))
+        total = current
+        for name in ("v", "n"):
+            total = ranking.two_level_cumulative(total, lamp_time[:2], F.to_date("timestamp"), "timestamp", name, f"_{name}", "_times")
+        dim = dim.join(total.select(*lamp_time, (F.col("_v") / F.col("_n")).alias("mean_24h")), lamp_time)
+    per_lamp = current.drop("v", "n").join(dim, lamp_time)
     grid = context.select("room_number", "timestamp",
                           L.normalise_occupancy(F.col("_c.room_state")).alias("occupancy"),
                           L.normalise_persona(F.col("_c.lighting_persona")).alias("persona"),
@@ -182,6 +184,13 @@ def lighting_replay(lamps: DataFrame, dimmer_levels: DataFrame, room_number=None
                       (F.col("full_brightness_wh") - F.col("recommended_wh")).alias("energy_change_wh"))
 
 
+def lighting_monthly(replay: DataFrame) -> DataFrame:
+    """Energy of a replay per room and month: as recorded, as recommended and at full brightness."""
+    agg = replay.groupBy("room_number", F.date_format("timestamp", "yyyy-MM").alias("month")).agg(
+        F.sum("current_wh").alias("actual_wh"), F.sum("recommended_wh").alias("ai_wh"), F.sum("full_brightness_wh").alias("max_wh"))
+    return agg.select("*", *_three_way(agg, "actual_wh", "ai_wh", "max_wh"))
+
+
 def _period_summary(df: DataFrame, period: str, start_col) -> DataFrame:
     agg = df.groupBy("room_number", start_col.alias("period_start")).agg(
         F.sum("current_wh").alias("current_wh"), F.sum("recommended_wh").alias("recommended_wh"),
@@ -242,6 +251,12 @@ def lighting_backtest(spark: SparkSession, data_dir: str, room_number=None, star
     return lighting_replay(t.lamps, t.dimmer, room_number, start, end, lookback_hours)
 
 
+def lighting_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lighting savings of every room had it followed the rule's advice."""
+    t = Tables(spark, data_dir)
+    return lighting_monthly(lighting_replay(t.lamps, t.dimmer, restart_daily=True))
+
+
 def lighting_savings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             force: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -271,6 +286,44 @@ FROM (SELECT c.room_number, CAST(c.timestamp AS DATE) AS day, sum(t.current_powe
       FROM clean_climate c JOIN setpoint_targets t USING (reading_id) GROUP BY 1, 2) d
 """, CLEAN_CLIMATE_SQL, _TARGETS)
 
+# Dimming factor, cap and least level of each lighting persona, and of any other.
+_POLICY_SQL = """
+policy(persona, factor, cap, min_on) AS (VALUES ('StaticBright', 0.90, 75, 35), ('Balanced', 0.78, 60, 25), ('Routine', 0.75, 55, 25),
+  ('NightFocused', 0.68, 45, 15), ('StaticDim', 0.62, 35, 10), ('Housekeeping', 1.0, 80, 80))"""
+
+LIGHTING_MONTHLY_ROLLUP_SQL = with_clean("""
+SELECT room_number, month, actual_wh, ai_wh, max_wh,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - ai_wh) / max_wh END AS ai_vs_max_pct,
+  CASE WHEN actual_wh = 0 THEN 0.0 ELSE 100.0 * (actual_wh - ai_wh) / actual_wh END AS ai_vs_actual_pct
+FROM (SELECT a.room_number, strftime(a.timestamp, '%Y-%m') AS month, sum(coalesce(wl.wh, 0)) AS actual_wh,
+        sum(coalesce(wa.wh, 0)) AS ai_wh, sum((SELECT wh FROM watts WHERE level = 203)) AS max_wh
+      FROM advice a
+      LEFT JOIN watts wl ON a.level > 0 AND wl.level = round_even(round_even(a.level, 0) * 254 / 100.0, 0)
+      LEFT JOIN watts wa ON a.advice > 0 AND wa.level = round_even(round_even(a.advice, 0) * 254 / 100.0, 0)
+      GROUP BY 1, 2) m
+""", CLEAN_LAMPS_SQL, _POLICY_SQL, """
+watts AS (SELECT level, v_led * i_led_ua / 1e6 * 5 / 60 AS wh FROM dimmer_levels)""", """
+l AS (SELECT room_number, timestamp, reading_id, lamp_location AS lamp, coalesce(value, 0) AS v, trim(room_state) AS state,
+  trim(lighting_persona) AS persona FROM clean_lamps WHERE lamp_location <> 'none')""", """
+moment AS (SELECT room_number, timestamp, lamp, arg_max(v, reading_id) AS level, sum(v) AS s, count(*) AS n FROM l GROUP BY ALL)""", """
+past AS (SELECT a.room_number, a.timestamp, a.lamp, any_value(a.level) AS level, sum(b.s) / sum(b.n) AS m24,
+    sum(b.s) FILTER (WHERE b.timestamp >= a.timestamp - INTERVAL 1 HOUR) / sum(b.n) FILTER (WHERE b.timestamp >= a.timestamp - INTERVAL 1 HOUR) AS m1,
+    sum(b.s) FILTER (WHERE b.timestamp >= a.timestamp - INTERVAL 3 HOURS) / sum(b.n) FILTER (WHERE b.timestamp >= a.timestamp - INTERVAL 3 HOURS) AS m3
+  FROM moment a JOIN moment b ON a.room_number = b.room_number AND a.lamp = b.lamp AND b.timestamp <= a.timestamp
+    AND b.timestamp >= CAST(CAST(a.timestamp AS DATE) - 1 AS TIMESTAMP)
+  GROUP BY ALL)""", """
+context AS (SELECT room_number, timestamp, arg_max(struct_pack(state, persona), reading_id) AS c FROM l GROUP BY ALL)""", """
+advice AS (SELECT room_number, timestamp, level,
+    CASE WHEN state = 'Vacant' OR level <= 0 THEN 0 WHEN state = 'Cleaning' OR persona = 'Housekeeping' THEN 80
+      ELSE round_even(least(level, greatest(min_on, factor * least(level, coalesce(recent, level), cap))), 0) END AS advice
+  FROM (SELECT c.room_number, c.timestamp, c.c.state AS state, c.c.persona AS persona, coalesce(p.level, 0) AS level,
+          coalesce(y.factor, 0.75) AS factor, coalesce(y.cap, 55) AS cap, coalesce(y.min_on, 20) AS min_on,
+          list_median(list_filter([p.m1, p.m3, p.m24], lambda m: m > 0)) AS recent
+        FROM context c CROSS JOIN (VALUES ('hidden_top'), ('dinner_table'), ('table'), ('bed_left'), ('bed_right')) d(lamp)
+        LEFT JOIN past p ON p.room_number = c.room_number AND p.timestamp = c.timestamp AND p.lamp = d.lamp
+        LEFT JOIN policy y ON y.persona = c.c.persona) x)""")
+
 HVAC_MONTHLY_ROLLUPS_SQL = with_clean("""
 SELECT room_number, month, baseline, actual_wh, ai_wh, max_wh,
   CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,

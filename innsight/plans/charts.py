@@ -76,6 +76,35 @@ def preset_bar_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def preset_point_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of the preset scatter and line charts in one table, tagged with the chart id.
+
+    Each chart fills the x column of its own type; points without x or y are left out.
+    """
+    t = Tables(spark, data_dir)
+    charts = (
+        ("price_vs_nights", t.bookings, "reservation_id", "x_number", "total_amount", "total_nights"),
+        ("booking_trends", t.bookings, "reservation_id", "x_date", "check_in_date", "total_amount"),
+        ("reservation_light_scatter", t.lamps, "reading_id", "x_text", "reservation_active", "value"),
+    )
+    types = {"x_number": "double", "x_date": "date", "x_text": "string"}
+    parts = [rows.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.lit(chart).alias("chart"), F.col(row_id).alias("row_id"),
+        *[(F.col(x) if kind == axis else F.lit(None)).cast(of).alias(kind) for kind, of in types.items()],
+        F.col(y).cast("double").alias("y")) for chart, rows, row_id, axis, x, y in charts]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+PRESET_POINT_CHARTS_SQL = with_clean("""
+SELECT 'price_vs_nights' AS chart, reservation_id AS row_id, total_amount AS x_number, NULL::DATE AS x_date, NULL::VARCHAR AS x_text,
+  CAST(total_nights AS DOUBLE) AS y FROM clean_bookings WHERE total_amount IS NOT NULL AND total_nights IS NOT NULL
+UNION ALL SELECT 'booking_trends', reservation_id, NULL, check_in_date, NULL, total_amount FROM clean_bookings
+  WHERE check_in_date IS NOT NULL AND total_amount IS NOT NULL
+UNION ALL SELECT 'reservation_light_scatter', reading_id, NULL, NULL, reservation_active, value FROM clean_lamps
+  WHERE reservation_active IS NOT NULL AND value IS NOT NULL
+""", CLEAN_BOOKINGS_SQL, CLEAN_LAMPS_SQL)
+
+
 def _bar_sql(chart: str, table: str, x: str, y: str) -> str:
     return (f"SELECT '{chart}' AS chart, CAST({x} AS VARCHAR) AS x, CAST(sum({y}) AS DOUBLE) AS y FROM {table} "
             f"WHERE {x} IS NOT NULL AND trim(CAST({x} AS VARCHAR)) <> '' AND CAST({x} AS VARCHAR) <> 'None' "

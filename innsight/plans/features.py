@@ -8,7 +8,7 @@ with halos).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import features as X
@@ -46,7 +46,8 @@ def trailing_means(lamps: DataFrame) -> DataFrame:
         "mean_1h": (HOUR, True, "value", "mean"),
         "mean_3h": (3 * HOUR, True, "value", "mean"),
     })
-    return out.select("reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
+    return rows.join(out, ["room_number", "lamp_location", "timestamp"]).select(
+        "reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
 
 
 def history_features(lamps: DataFrame) -> DataFrame:
@@ -181,15 +182,10 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     aggs += [F.first("_first").alias("_first")]
     out = rows.groupBy("room_number", "_k").agg(*aggs).where(F.col("rows") >= MIN_WINDOW_ROWS)
     out = out.join(dominant(rows, ["room_number", "_k"], "lighting_persona", "label"), ["room_number", "_k"])
-    return out.select("room_number", _ntz_from_epoch(F.col("_first") + PERSONA_WINDOW_S + F.col("_k") * stride)
+    return out.select("room_number", timewindows.from_epoch_seconds(F.col("_first") + PERSONA_WINDOW_S + F.col("_k") * stride)
                       .alias("window_end"), *[c for c in out.columns if c not in ("room_number", "_k", "_first")])
 
 
-def _ntz_from_epoch(seconds):
-    return F.lit(timewindows.EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
-
-
 # ---- motion and climate -----------------------------------------------------------
 
 def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12, labelled: bool = True) -> DataFrame:
@@ -367,23 +363,53 @@ SEQUENCE_LAMPS = sorted(L.ALL_LAMPS)
 SEQUENCE_CONTEXT = ["pir_motion", "n_occupants", "active_actors", "hurry_morning", "lazy_day", "forgetful"]
 
 
-def persona_steps(lamps: DataFrame) -> DataFrame:
-    """One step per (room, five-minute slot) of reserved rows with a persona: mean
-    level of each lamp on 0..1 (0 when absent), context means, hour sin/cos and the
-    slot's dominant persona."""
+def lamp_moments(lamps: DataFrame) -> DataFrame:
+    """Sums and counts that slot means are made of, one row for each room and time."""
     z = F.lit(0.0)
-    rows = lamps.where((F.col("reservation_active") == "Yes") & F.col("lighting_persona").isNotNull()
-                       & F.col("timestamp").isNotNull() & F.col("room_number").isNotNull()).select(
-        "room_number", floor_5min(F.col("timestamp")).alias("slot"), "lamp_location",
-        (X.clamp(F.coalesce("value", z), 0.0, L.LEVEL_MAX) / L.LEVEL_MAX).alias("v"),
-        *[F.coalesce(F.col(c).cast("double"), z).alias(c) for c in SEQUENCE_CONTEXT], "lighting_persona")
-    levels = [F.coalesce(F.avg(F.when(F.col("lamp_location") == lamp, F.col("v"))), z).alias(f"level_{lamp}")
-              for lamp in SEQUENCE_LAMPS]
-    agg = rows.groupBy("room_number", "slot").agg(*levels, *[F.avg(c).alias(c) for c in SEQUENCE_CONTEXT])
-    agg = agg.join(dominant(rows, ["room_number", "slot"], "lighting_persona", "label"), ["room_number", "slot"])
-    hs, hc = X.cyclic(F.hour("slot"), 24.0)
-    step = F.array(*[F.col(f"level_{lamp}") for lamp in SEQUENCE_LAMPS], *SEQUENCE_CONTEXT, hs, hc)
-    return agg.select("room_number", "slot", step.alias("_f"), "label")
+    level = X.clamp(F.coalesce("value", z), 0.0, L.LEVEL_MAX) / L.LEVEL_MAX
+    return lamps.groupBy("room_number", "timestamp").agg(
+        F.count("*").alias("rows"), *[F.sum(F.coalesce(F.col(c).cast("double"), z)).alias(c) for c in SEQUENCE_CONTEXT],
+        *[F.sum(F.when(F.col("lamp_location") == lamp, level)).alias(f"level_{lamp}") for lamp in SEQUENCE_LAMPS],
+        *[F.count_if(F.col("lamp_location") == lamp).alias(f"rows_{lamp}") for lamp in SEQUENCE_LAMPS])
+
+
+def slot_means(moments: DataFrame, *keys: str) -> DataFrame:
+    """``means`` of each key: the level of every lamp on 0..1 (0 when absent), then the context."""
+    levels = [F.coalesce(F.try_divide(F.sum(f"level_{lamp}"), F.sum(f"rows_{lamp}")), F.lit(0.0)) for lamp in SEQUENCE_LAMPS]
+    return moments.groupBy(*keys).agg(F.array(*levels, *[F.sum(c) / F.sum("rows") for c in SEQUENCE_CONTEXT]).alias("means"))
+
+
+def slot_step(means: Column, hour: Column) -> Column:
+    """What sequence models read of one slot: its means, all 0 without rows, and its hour on a circle."""
+    empty = F.array_repeat(F.lit(0.0), len(SEQUENCE_LAMPS) + len(SEQUENCE_CONTEXT))
+    return F.concat(F.coalesce(means, empty), F.array(*X.cyclic(hour, 24.0)))
+
+
+def with_persona(lamps: DataFrame) -> DataFrame:
+    """Lamp rows of reserved rooms whose lighting persona is known, with their five-minute ``slot``."""
+    rows = lamps.where((F.col("reservation_active") == "Yes") & F.col("lighting_persona").isNotNull())
+    return rows.withColumn("slot", floor_5min(F.col("timestamp")))
+
+
+def persona_steps(lamps: DataFrame) -> DataFrame:
+    """One step for each room and five-minute slot of rows with a persona, with the slot's dominant persona."""
+    rows = with_persona(lamps)
+    means = slot_means(lamp_moments(rows).withColumn("slot", floor_5min(F.col("timestamp"))), "room_number", "slot")
+    steps = means.join(dominant(rows, ["room_number", "slot"], "lighting_persona", "label"), ["room_number", "slot"])
+    return steps.select("room_number", "slot", slot_step(F.col("means"), F.hour("slot")).alias("_f"), "label")
+
+
+def day_sequences(lamps: DataFrame) -> DataFrame:
+    """All 288 slots of each room and day that has rows with a persona, with the day's dominant one."""
+    rows = with_persona(lamps).withColumn("day", F.to_date("slot"))
+    moments = lamp_moments(rows).withColumn("day", F.to_date("timestamp"))
+    at = F.floor((F.hour("timestamp") * 60 + F.minute("timestamp")) / 5)
+    means = slot_means(moments.withColumn("at", at), "room_number", "day", "at")
+    days = means.groupBy("room_number", "day").agg(F.map_from_entries(F.collect_list(F.struct("at", "means"))).alias("filled"))
+    slots = F.sequence(F.lit(0).cast("long"), F.lit(287).cast("long"))
+    steps = F.transform(slots, lambda i: slot_step(F.element_at("filled", i), F.floor(i / 12)))
+    return days.join(dominant(rows, ["room_number", "day"], "lighting_persona", "label"), ["room_number", "day"]).select(
+        "room_number", "day", steps.alias("steps"), "label")
 
 
 def persona_sequences(lamps: DataFrame, length: int = 24, stride: int = 6) -> DataFrame:
@@ -415,6 +441,11 @@ def lamp_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lamp_features(Tables(spark, data_dir).lamps)
 
 
+def lighting_slot_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-long lamp profiles of every room, labelled with the day's lighting persona."""
+    return day_sequences(Tables(spark, data_dir).lamps)
+
+
 def slot_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return slot_profiles(Tables(spark, data_dir).lamps)
 
@@ -717,3 +748,22 @@ steps AS (
           avg(hurry_morning) AS hm, avg(lazy_day) AS ld, avg(forgetful) AS fg
         FROM s GROUP BY room_number, slot) a
   JOIN labels l ON l.room_number = a.room_number AND l.slot = a.slot)""")
+
+# The 17 means of a slot: lamp levels on 0..1, then the context.
+SLOT_MEANS_SQL = "[" + ", ".join(
+    [f"coalesce(avg(least(greatest(coalesce(value, 0), 0), 80) / 80.0) FILTER (WHERE lamp_location = '{lamp}'), 0.0)"
+     for lamp in SEQUENCE_LAMPS] + [f"avg(coalesce({c}, 0))" for c in SEQUENCE_CONTEXT]) + "]"
+
+LIGHTING_SLOT_SEQUENCES_SQL = with_clean(f"""
+SELECT d.room_number, d.day, list(list_concat(coalesce(m.means, list_transform(range(17), lambda x: 0.0::DOUBLE)),
+    [sin(2 * pi() * (i // 12) / 24), cos(2 * pi() * (i // 12) / 24)]) ORDER BY i) AS steps, any_value(d.label) AS label
+FROM (SELECT room_number, day, lighting_persona AS label FROM (
+        SELECT room_number, day, lighting_persona, count(*) AS n FROM h GROUP BY ALL)
+      QUALIFY row_number() OVER (PARTITION BY room_number, day ORDER BY n DESC, lighting_persona) = 1) d
+CROSS JOIN range(288) t(i)
+LEFT JOIN (SELECT room_number, day, place, {SLOT_MEANS_SQL} AS means FROM h GROUP BY ALL) m
+  ON m.room_number = d.room_number AND m.day = d.day AND m.place = i
+GROUP BY d.room_number, d.day
+""", CLEAN_LAMPS_SQL, """
+h AS (SELECT *, CAST(timestamp AS DATE) AS day, (hour(timestamp) * 60 + minute(timestamp)) // 5 AS place
+  FROM clean_lamps WHERE reservation_active = 'Yes' AND lighting_persona IS NOT NULL)""")

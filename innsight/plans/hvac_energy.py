@@ -137,7 +137,7 @@ def hvac_energy_report(spark: SparkSession, data_dir: str, start=None, end=None,
 
 # ---- reference SQL (DuckDB) of the whole-table forms ---------------------------
 
-_POWER_ROWS_BODY = """
+POWER_ROWS_SQL = """
 power_rows AS (
   SELECT reading_id, room_number, timestamp, coalesce(lower(hvac_mode), 'off') AS mode,
     CASE WHEN room_temp IS NULL OR setpoint IS NULL OR outside_temp IS NULL THEN 0.0
@@ -158,14 +158,14 @@ power_rows AS (
 
 HVAC_POWER_ROWS_SQL = with_clean("""
 SELECT reading_id, room_number, timestamp, mode, power_w, power_w * (5.0 / 60.0) AS energy_wh FROM power_rows
-""", CLEAN_CLIMATE_SQL, _POWER_ROWS_BODY)
+""", CLEAN_CLIMATE_SQL, POWER_ROWS_SQL)
 
 HVAC_ENERGY_BY_MODE_SQL = with_clean("""
 SELECT room_number, mode, count(*) AS samples, 5 * count(*) AS minutes,
   CASE mode WHEN 'heating' THEN 2000.0 WHEN 'cooling' THEN 1500.0 ELSE 0.0 END AS rated_w,
   avg(power_w) AS avg_power_w, sum(power_w * (5.0 / 60.0)) AS energy_wh
 FROM power_rows GROUP BY room_number, mode
-""", CLEAN_CLIMATE_SQL, _POWER_ROWS_BODY)
+""", CLEAN_CLIMATE_SQL, POWER_ROWS_SQL)
 
 _SUMMARY_BODY = """
 summary AS (
@@ -184,14 +184,14 @@ summary AS (
            THEN 2000.0 ELSE 1500.0 END AS max_power_w
     FROM power_rows GROUP BY room_number) a) b)"""
 
-HVAC_ENERGY_SUMMARY_SQL = with_clean("SELECT * FROM summary", CLEAN_CLIMATE_SQL, _POWER_ROWS_BODY,
+HVAC_ENERGY_SUMMARY_SQL = with_clean("SELECT * FROM summary", CLEAN_CLIMATE_SQL, POWER_ROWS_SQL,
                                      _SUMMARY_BODY)
 
 HVAC_TIME_SHARE_SQL = with_clean("""
 SELECT room_number, mode, minutes, 100.0 * minutes / sum(minutes) OVER (PARTITION BY room_number) AS share_pct
 FROM (SELECT room_number, mode, 5 * count(*) AS minutes FROM power_rows
       WHERE mode IN ('heating', 'cooling', 'off') GROUP BY room_number, mode) t
-""", CLEAN_CLIMATE_SQL, _POWER_ROWS_BODY)
+""", CLEAN_CLIMATE_SQL, POWER_ROWS_SQL)
 
 HVAC_ENERGY_SERIES_SQL = with_clean("""
 SELECT g.room_number, g.bucket, coalesce(a.energy_wh, 0.0) AS energy_wh, s.max_power_w * 24.0 AS baseline_wh
@@ -200,6 +200,6 @@ FROM (SELECT room_number, unnest(generate_series(min(bucket), max(bucket), INTER
 LEFT JOIN (SELECT room_number, date_trunc('day', timestamp) AS bucket, sum(power_w * (5.0 / 60.0)) AS energy_wh
            FROM power_rows GROUP BY 1, 2) a ON a.room_number = g.room_number AND a.bucket = g.bucket
 JOIN summary s ON s.room_number = g.room_number
-""", CLEAN_CLIMATE_SQL, _POWER_ROWS_BODY, _SUMMARY_BODY)
+""", CLEAN_CLIMATE_SQL, POWER_ROWS_SQL, _SUMMARY_BODY)
 
 HVAC_ENERGY_REPORT_SQL = HVAC_ENERGY_SUMMARY_SQL

@@ -192,11 +192,11 @@ def lamp_value_map(spark: SparkSession, data_dir: str, room_number=None, lamp_lo
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 
-_DIMMER_SQL = """
+DIMMER_SQL = """
 dimmer AS (SELECT level, v_led * i_led_ua / 1000000.0 AS p_led_w, v_bulb * i_bulb_ma / 1000.0 AS p_bulb_w
            FROM dimmer_levels WHERE level IS NOT NULL)"""
 
-_LIT_SQL = """
+LIT_SQL = """
 lit AS (
   SELECT l.reading_id, l.room_number, l.timestamp, l.lamp_location, l.value,
     CASE WHEN l.lamp_location IN ('hidden_top', 'dinner_table', 'table', 'bed_left', 'bed_right') THEN d.p_led_w
@@ -210,21 +210,21 @@ lit AS (
   LEFT JOIN (SELECT * FROM dimmer WHERE level = 203) f ON true
   WHERE l.lamp_location <> 'none' AND l.value IS NOT NULL AND l.value > 0)"""
 
-DIMMER_POWER_SQL = with_clean("SELECT level, p_led_w, p_bulb_w FROM dimmer", _DIMMER_SQL)
+DIMMER_POWER_SQL = with_clean("SELECT level, p_led_w, p_bulb_w FROM dimmer", DIMMER_SQL)
 
 LIGHTING_ENERGY_BY_LAMP_SQL = with_clean("""
 SELECT room_number, lamp_location, coalesce(sum(actual_wh), 0.0) AS actual_wh, coalesce(sum(max_wh), 0.0) AS max_wh,
   CASE WHEN coalesce(sum(max_wh), 0.0) = 0 THEN 0.0
        ELSE 100.0 * (coalesce(sum(max_wh), 0.0) - coalesce(sum(actual_wh), 0.0)) / coalesce(sum(max_wh), 0.0) END AS saved_pct
 FROM lit GROUP BY room_number, lamp_location
-""", CLEAN_LAMPS_SQL, _DIMMER_SQL, _LIT_SQL)
+""", CLEAN_LAMPS_SQL, DIMMER_SQL, LIT_SQL)
 
 LIGHTING_ENERGY_SUMMARY_SQL = with_clean("""
 SELECT room_number, a AS actual_wh, m AS max_wh, m - a AS saved_wh,
   CASE WHEN m = 0 THEN 0.0 ELSE 100.0 * (m - a) / m END AS saved_pct, n AS n_rows
 FROM (SELECT room_number, coalesce(sum(actual_wh), 0.0) AS a, coalesce(sum(max_wh), 0.0) AS m, count(*) AS n
       FROM lit GROUP BY room_number) t
-""", CLEAN_LAMPS_SQL, _DIMMER_SQL, _LIT_SQL)
+""", CLEAN_LAMPS_SQL, DIMMER_SQL, LIT_SQL)
 
 LIGHTING_DIMMABLE_SUMMARY_SQL = with_clean("""
 SELECT room_number, a AS actual_wh, m AS max_wh, m - a AS saved_wh,
@@ -233,14 +233,14 @@ FROM (SELECT room_number, coalesce(sum(actual_wh), 0.0) AS a, coalesce(sum(max_w
         count(DISTINCT lamp_location) AS n
       FROM lit WHERE lamp_location IN ('hidden_top', 'dinner_table', 'table', 'bed_left', 'bed_right')
       GROUP BY room_number) t
-""", CLEAN_LAMPS_SQL, _DIMMER_SQL, _LIT_SQL)
+""", CLEAN_LAMPS_SQL, DIMMER_SQL, LIT_SQL)
 
 LIGHTING_LED_VS_BULB_SQL = with_clean("""
 SELECT room_number, CASE WHEN lamp_location IN ('hidden_top', 'dinner_table', 'table', 'bed_left', 'bed_right')
   THEN 'Dimmable LED' ELSE 'Non-dimmable bulb' END AS lamp_type,
   coalesce(sum(actual_wh), 0.0) AS actual_wh, coalesce(sum(max_wh), 0.0) AS max_wh
 FROM lit GROUP BY 1, 2
-""", CLEAN_LAMPS_SQL, _DIMMER_SQL, _LIT_SQL)
+""", CLEAN_LAMPS_SQL, DIMMER_SQL, LIT_SQL)
 
 LIGHTING_ENERGY_SERIES_SQL = with_clean("""
 SELECT g.room_number, g.bucket, coalesce(a.actual_wh, 0.0) AS actual_wh, coalesce(a.max_wh, 0.0) AS max_wh
@@ -249,7 +249,7 @@ FROM (SELECT room_number, unnest(generate_series(min(date_trunc('day', timestamp
 LEFT JOIN (SELECT room_number, date_trunc('day', timestamp) AS bucket, coalesce(sum(actual_wh), 0.0) AS actual_wh,
              coalesce(sum(max_wh), 0.0) AS max_wh FROM lit GROUP BY 1, 2) a
   ON a.room_number = g.room_number AND a.bucket = g.bucket
-""", CLEAN_LAMPS_SQL, _DIMMER_SQL, _LIT_SQL)
+""", CLEAN_LAMPS_SQL, DIMMER_SQL, LIT_SQL)
 
 LIGHTING_ENERGY_REPORT_SQL = with_clean("""
 SELECT room_number, a AS actual_wh, m AS max_wh, m - a AS saved_wh,
@@ -261,7 +261,7 @@ FROM (SELECT room_number, coalesce(sum(actual_wh), 0.0) AS a, coalesce(sum(max_w
         coalesce(sum(max_wh) FILTER (WHERE lamp_location IN ('hidden_top', 'dinner_table', 'table', 'bed_left', 'bed_right')), 0.0) AS dm,
         count(DISTINCT lamp_location) FILTER (WHERE lamp_location IN ('hidden_top', 'dinner_table', 'table', 'bed_left', 'bed_right')) AS nd
       FROM lit GROUP BY room_number) t
-""", CLEAN_LAMPS_SQL, _DIMMER_SQL, _LIT_SQL)
+""", CLEAN_LAMPS_SQL, DIMMER_SQL, LIT_SQL)
 
 LIGHTING_DAY_TREND_SQL = with_clean("""
 SELECT k.room_number, k.lamp_location, k.day, CAST(k.day AS TIMESTAMP) + to_minutes(CAST(s.slot * 5 AS BIGINT)) AS slot_start,

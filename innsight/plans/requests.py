@@ -6,6 +6,8 @@ history is joined through ``operators.asof`` (hour-bucketed range joins).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from innsight.functions import hvac as H
 from innsight.functions import lighting as L
 from innsight.functions import scores as S
 from innsight.operators import asof
-from innsight.operators.intervals import floor_5min
+from innsight.operators.timewindows import epoch_seconds, from_epoch_seconds
 from innsight.plans import features as feature_plans
-from innsight.plans.features import _SETPOINT_TARGETS_SQL
+from innsight.plans.features import _SETPOINT_TARGETS_SQL, SLOT_MEANS_SQL
 from innsight.sources.tables import (CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL, Tables,
                                      with_clean)
 
 SLOTS_PER_DAY = 288
+SLOTS_PER_HOUR, SLOT_SECONDS = 12, 300
 OCCUPANCY_CLASSES = ("Occupied", "Vacant", "Cleaning")
 NO_HISTORY_OCCUPANCY = {"Occupied": 0.30, "Vacant": 0.65, "Cleaning": 0.05}
 LIGHTING_PERSONA_CLASSES = ("Balanced", "Routine", "StaticBright", "StaticDim", "NightFocused", "Housekeeping",
@@ -72,23 +75,26 @@ def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24,
     return agg.select("request_id", F.concat(pad, last).alias("features"), n.cast("int").alias("history_rows"))
 
 
-def recent_slots(requests: DataFrame, lamps: DataFrame, n_slots: int = 48) -> DataFrame:
-    """The last ``n_slots`` five-minute slots ending at as_of floored to 5 minutes:
-    mean lamp level per slot (lamps other than 'none'), 0 for empty slots."""
-    rows = lamps.where(~F.col("lamp_location").eqNullSafe(L.NO_LAMP)).groupBy("room_number", "timestamp").agg(
-        F.sum(F.coalesce("value", F.lit(0.0))).alias("total"), F.count("*").alias("n"))
-    end = floor_5min(F.col("as_of"))
-    start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(5 * (n_slots - 1)))
-    hist = asof.request_history(requests, rows, start=start)
-    hist = hist.where(floor_5min(F.col("timestamp")) <= floor_5min(F.col("as_of")))
-    per_slot = hist.groupBy("request_id", floor_5min(F.col("timestamp")).alias("slot_start")).agg(
-        (F.sum("total") / F.sum("n")).alias("level"))
-    grid = requests.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))).alias("slot"),
-                           end.alias("_end"))
-    grid = grid.withColumn("slot_start", F.col("_end") - F.make_dt_interval(
-        F.lit(0), F.lit(0), (F.lit(n_slots - 1) - F.col("slot")) * 5))
-    return (grid.join(per_slot, ["request_id", "slot_start"], "left")
-            .select("request_id", "slot", "slot_start", F.coalesce("level", F.lit(0.0)).alias("level")))
+def recent_slots(requests: DataFrame, lamps: DataFrame, n_slots: int = 24) -> DataFrame:
+    """The last ``n_slots`` five-minute slots of each request with lamp history, the
+    slot of ``as_of`` last: lamp levels, context means and hour, as lighting models read them."""
+    hist = asof.request_history(requests, feature_plans.lamp_moments(lamps), DEFAULT_LIGHTING_LOOKBACK_H)
+    last = F.floor(epoch_seconds(F.col("as_of")) / SLOT_SECONDS)
+    back = last - F.floor(epoch_seconds(F.col("timestamp")) / SLOT_SECONDS)
+    means = feature_plans.slot_means(hist.withColumn("back", back).withColumn("last", last), "request_id", "last", "back")
+    filled = F.map_from_entries(F.collect_list(F.when(F.col("back") < n_slots, F.struct("back", "means"))))
+    slots = F.sequence(F.lit(n_slots - 1).cast("long"), F.lit(0).cast("long"), F.lit(-1).cast("long"))
+    steps = F.transform(slots, lambda i: feature_plans.slot_step(
+        F.element_at("filled", i), F.pmod(F.floor((F.col("last") - i) / SLOTS_PER_HOUR), F.lit(24))))
+    return means.groupBy("request_id", "last").agg(filled.alias("filled")).select(
+        "request_id", from_epoch_seconds(F.col("last") * SLOT_SECONDS).alias("last_slot"), steps.alias("steps"))
+
+
+def windows_of_requests(requests: DataFrame, sensors: dict[str, DataFrame]) -> DataFrame:
+    """Every pair of a request and a sensor row of its room's lookback window."""
+    parts = [asof.request_history(requests, rows.select("room_number", "reading_id", "timestamp"), DEFAULT_LOOKBACK_H)
+             .select("request_id", F.lit(name).alias("sensor"), "reading_id", "timestamp") for name, rows in sensors.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 # ---- rule predictions -------------------------------------------------------------
@@ -101,7 +107,7 @@ def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bo
     hist = asof.request_history(requests, rows, DEFAULT_LOOKBACK_H)
     latest = F.struct("timestamp", "reading_id", "room_state", "guest_id", "adults", "children")
     agg = hist.groupBy("request_id").agg(
-        F.avg("pir_motion").alias("motion_rate"),
+        F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_rate"),
         F.coalesce(F.sum("pir_motion"), F.lit(0)).cast("bigint").alias("motion_count"),
         F.max(latest).alias("_l"))
     st = F.col("_l.room_state")
@@ -309,10 +315,16 @@ def past_lamp_features(requests: DataFrame, lamps: DataFrame, motion_window_h: i
 
 # ---- jobs over a data folder ------------------------------------------------------
 
-def recent_slot_grid(spark: SparkSession, data_dir: str, n_slots: int = 48) -> DataFrame:
-    """The mean lamp level of each request's last five-minute slots."""
+def recent_slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lamp levels and context of each request's last two hours, the input of lighting sequence models."""
+    t = Tables(spark, data_dir)
+    return recent_slots(t.requests, t.lamps)
+
+
+def requests_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests paired with the lamp, climate and motion rows of their lookback window."""
     t = Tables(spark, data_dir)
-    return recent_slots(t.requests, t.lamps, n_slots)
+    return windows_of_requests(t.requests, {"lamp": t.lamps, "climate": t.climate, "motion": t.motion})
 
 
 def latest_reading_per_lamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +413,23 @@ SELECT request_id, lamp_location, reading_id, timestamp, value FROM (
   QUALIFY row_number() OVER (PARTITION BY r.request_id, l.lamp_location ORDER BY l.timestamp DESC, l.reading_id DESC) = 1) t
 """, CLEAN_LAMPS_SQL)
 
+REQUESTS_IN_WINDOW_SQL = with_clean("\nUNION ALL\n".join(
+    f"SELECT r.request_id, '{sensor}' AS sensor, l.reading_id, l.timestamp FROM advice_requests r JOIN {table} l ON {_WINDOW_SQL}"
+    for sensor, table in (("lamp", "clean_lamps"), ("climate", "clean_climate"), ("motion", "clean_motion"))),
+    CLEAN_LAMPS_SQL, CLEAN_CLIMATE_SQL, CLEAN_MOTION_SQL)
+
+RECENT_SLOT_GRID_SQL = with_clean(f"""
+SELECT r.request_id, r.last_slot, list(list_concat(coalesce(m.means, list_transform(range(17), lambda x: 0.0::DOUBLE)),
+    [sin(2 * pi() * hour(g.slot) / 24), cos(2 * pi() * hour(g.slot) / 24)]) ORDER BY g.slot) AS steps
+FROM (SELECT DISTINCT request_id, last_slot FROM h) r
+JOIN (SELECT DISTINCT request_id, last_slot - to_minutes(5 * i) AS slot FROM h, range(24) t(i)) g USING (request_id)
+LEFT JOIN (SELECT request_id, slot, {SLOT_MEANS_SQL} AS means FROM h GROUP BY ALL) m USING (request_id, slot)
+GROUP BY r.request_id, r.last_slot
+""", CLEAN_LAMPS_SQL, """
+h AS (SELECT r.request_id, time_bucket(INTERVAL 5 MINUTES, r.as_of) AS last_slot, time_bucket(INTERVAL 5 MINUTES, l.timestamp) AS slot, l.*
+  FROM advice_requests r JOIN clean_lamps l ON l.room_number = r.room_number AND l.timestamp <= r.as_of
+    AND l.timestamp >= r.as_of - to_hours(CAST(coalesce(r.lookback_hours, 24) AS BIGINT)))""")
+
 REQUEST_DAY_PROFILE_SQL = with_clean("""
 SELECT r.request_id, s.slot, coalesce(v.level, 0.0) AS level
 FROM advice_requests r CROSS JOIN (SELECT CAST(range AS INTEGER) AS slot FROM range(0, 288)) s
@@ -444,7 +473,7 @@ FROM (SELECT r.request_id, q.request_id IS NULL AS nohist, q.motion_rate, q.moti
 """, CLEAN_MOTION_SQL, f"""
 h AS (SELECT r.request_id, l.* FROM advice_requests r JOIN clean_motion l ON {_WINDOW_SQL})""", """
 lt AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY timestamp DESC, reading_id DESC) = 1)""", """
-a AS (SELECT request_id, avg(pir_motion) AS motion_rate, CAST(coalesce(sum(pir_motion), 0) AS BIGINT) AS motion_count
+a AS (SELECT request_id, avg(coalesce(pir_motion, 0)) AS motion_rate, CAST(coalesce(sum(pir_motion), 0) AS BIGINT) AS motion_count
       FROM h GROUP BY request_id)""", f"""
 s AS (
   SELECT a.request_id, a.motion_rate, a.motion_count,

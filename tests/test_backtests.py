@@ -12,6 +12,7 @@ CASES = [
     (bt.hvac_backtest, bt.HVAC_BACKTEST_SQL, ["reading_id"]),
     (bt.hvac_savings_report, bt.HVAC_SAVINGS_REPORT_SQL, ["room_number", "day"]),
     (bt.hvac_monthly_rollups, bt.HVAC_MONTHLY_ROLLUPS_SQL, ["room_number", "month", "baseline"]),
+    (bt.lighting_monthly_rollup, bt.LIGHTING_MONTHLY_ROLLUP_SQL, ["room_number", "month"]),
 ]
 
 

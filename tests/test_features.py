@@ -16,6 +16,7 @@ CASES = [
     (fe.fixed_length_sequences, fe.FIXED_LENGTH_SEQUENCES_SQL, ["end_reading_id"]),
     (fe.lighting_persona_sequences, fe.LIGHTING_PERSONA_SEQUENCES_SQL, ["room_number", "end_slot"]),
     (fe.occupancy_horizon_sequences, fe.OCCUPANCY_HORIZON_SEQUENCES_SQL, ["end_reading_id", "end_reservation_id"]),
+    (fe.lighting_slot_sequences, fe.LIGHTING_SLOT_SEQUENCES_SQL, ["room_number", "day"]),
 ]
 
 

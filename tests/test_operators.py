@@ -8,7 +8,6 @@ from innsight.functions import hvac as H
 from innsight.functions import lighting as L
 from innsight.operators import intervals, ranking, splits, timewindows
 from innsight.plans import charts
-from innsight.plans import requests as rq
 from innsight.sources.tables import Tables, scan
 
 
@@ -100,13 +99,6 @@ def test_charts_and_scan(spark, small_dir):
     assert "ReadSchema: struct<reading_id:bigint,timestamp:timestamp_ntz,value:double>" in plan
 
 
-def test_recent_slots(spark, mid_dir):
-    t = Tables(spark, mid_dir)
-    out = rq.recent_slots(t.requests, t.lamps, 12).collect()
-    assert len(out) == 12 * t.requests.count()
-    assert all(r["level"] >= -1 for r in out)
-
-
 def test_chronological_split_cuts_between_rows_of_one_time(spark):
     day = "2024-06-0%d 10:00:00"
     rows = [(day % (1 + i // 6), i) for i in range(10)]  # six rows at one time, four at the next

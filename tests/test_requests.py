@@ -10,6 +10,8 @@ CASES = [
     (rq.occupancy_rule_prediction, rq.OCCUPANCY_RULE_PREDICTION_SQL, ["request_id"]),
     (rq.temperature_persona_fallback, rq.TEMPERATURE_PERSONA_FALLBACK_SQL, ["request_id"]),
     (rq.setpoint_recommendation, rq.SETPOINT_RECOMMENDATION_SQL, ["request_id"]),
+    (rq.requests_in_window, rq.REQUESTS_IN_WINDOW_SQL, ["request_id", "sensor", "reading_id"]),
+    (rq.recent_slot_grid, rq.RECENT_SLOT_GRID_SQL, ["request_id"]),
 ]
 
 
