@@ -145,6 +145,22 @@ def slot_profiles(lamps: DataFrame) -> DataFrame:
                       hc.alias("hour_cos"))
 
 
+def window_features() -> list[Column]:
+    """Aggregates that describe the lamp rows of a window with levels ``v``."""
+    hour = F.hour("timestamp")
+    lit = F.col("v") > 0
+    n_lit = F.count_if(lit)
+    aggs = [F.count(F.lit(1)).alias("rows"), F.avg("v").alias("value_mean"),
+            F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("value_std"), F.max("v").alias("value_max"),
+            F.avg(lit.cast("double")).alias("lit_ratio"),
+            F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_rate"),
+            F.avg("n_occupants").alias("occupants_mean"), F.max("n_occupants").cast("double").alias("occupants_max"),
+            F.avg("active_actors").alias("actors_mean")]
+    aggs += [F.coalesce(F.avg(F.when(hour == h, F.col("v"))), F.lit(0.0)).alias(f"hour_{h:02d}") for h in range(24)]
+    return aggs + [F.coalesce(F.count_if(lit & (F.col("lamp_location") == lamp)) / F.when(n_lit > 0, n_lit), F.lit(0.0))
+                   .alias(f"share_{lamp}") for lamp in L.ALL_LAMPS]
+
+
 def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     """Four-hour sliding windows per room, (end - 4h, end], ends every ``stride``
     from the room's first timestamp + 4h; windows with fewer than 12 rows dropped.
@@ -167,19 +183,7 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     k_max = F.floor((F.col("_last") - F.col("_first") - PERSONA_WINDOW_S) / stride)
     k_top = F.least(k_hi, k_max)
     rows = rows.where(k_top >= k_lo).withColumn("_k", F.explode(F.sequence(k_lo, k_top)))
-    hour = F.hour("timestamp")
-    lit = F.col("v") > 0
-    n_lit = F.count_if(lit)
-    aggs = [F.count(F.lit(1)).alias("rows"), F.avg("v").alias("value_mean"),
-            F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("value_std"), F.max("v").alias("value_max"),
-            F.avg(lit.cast("double")).alias("lit_ratio"),
-            F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_rate"),
-            F.avg("n_occupants").alias("occupants_mean"), F.max("n_occupants").cast("double").alias("occupants_max"),
-            F.avg("active_actors").alias("actors_mean")]
-    aggs += [F.coalesce(F.avg(F.when(hour == h, F.col("v"))), F.lit(0.0)).alias(f"hour_{h:02d}") for h in range(24)]
-    aggs += [F.coalesce(F.count_if(lit & (F.col("lamp_location") == lamp)) / F.when(n_lit > 0, n_lit), F.lit(0.0))
-             .alias(f"share_{lamp}") for lamp in L.ALL_LAMPS]
-    aggs += [F.first("_first").alias("_first")]
+    aggs = [*window_features(), F.first("_first").alias("_first")]
     out = rows.groupBy("room_number", "_k").agg(*aggs).where(F.col("rows") >= MIN_WINDOW_ROWS)
     out = out.join(dominant(rows, ["room_number", "_k"], "lighting_persona", "label"), ["room_number", "_k"])
     return out.select("room_number", timewindows.from_epoch_seconds(F.col("_first") + PERSONA_WINDOW_S + F.col("_k") * stride)
@@ -324,15 +328,11 @@ def sequences(climate: DataFrame, length: int = 24, stride: int = 1, horizon: in
 SEQUENCE_ROOM_TYPES = ["Deluxe", "Standard", "Suite", "Unknown"]
 
 
-def occupancy_sequences(motion: DataFrame, bookings: DataFrame, length: int = 12, horizon: int = 12,
-                        stride: int = 3) -> DataFrame:
-    """Rolling sequences of ``length`` motion samples per room (every ``stride``-th end
-    sample) labelled with the room state ``horizon`` samples after the end; sequences
-    whose label is missing or beyond the room's last sample are left out.
+def motion_sequences(motion: DataFrame, length: int = 12, horizon: int = 12, stride: int = 3) -> DataFrame:
+    """Every ``stride``-th motion sample that ends ``length`` samples of its room, as ``steps`` of
+    motion, guests and time, labelled with the room state ``horizon`` samples later.
 
-    Each step has motion, guests and time; scaled stay figures and room-type indicators
-    follow.  They come from the booking of the end sample's guest, with one row for each
-    booking if there are several.
+    Ends whose label is missing or beyond the room's last sample are left out.
     """
     z = F.lit(0.0)
     adults, children = (F.coalesce(F.col(c).cast("double"), z) for c in ("adults", "children"))
@@ -344,7 +344,18 @@ def occupancy_sequences(motion: DataFrame, bookings: DataFrame, length: int = 12
         "steps": lambda w: F.collect_list("_f").over(w.rowsBetween(-(length - 1), 0)),
         "label": lambda w: F.lead("room_state", horizon).over(w),
     }, lookback_rows=length - 1, lookahead_rows=horizon)
-    ends = rows.where((F.col("rn") >= length) & (((F.col("rn") - length) % stride) == 0) & F.col("label").isNotNull())
+    return rows.where((F.col("rn") >= length) & (((F.col("rn") - length) % stride) == 0) & F.col("label").isNotNull())
+
+
+def occupancy_sequences(motion: DataFrame, bookings: DataFrame, length: int = 12, horizon: int = 12,
+                        stride: int = 3) -> DataFrame:
+    """Motion sequences with the stay of the end sample's guest.
+
+    Scaled stay figures and room-type indicators follow in each step, with one row
+    for each booking if the guest has several.
+    """
+    z = F.lit(0.0)
+    ends = motion_sequences(motion, length, horizon, stride)
     booked = motion_plans.training_join(ends, bookings, ("steps", "label"))
     days, amount = F.coalesce(F.col("stay_duration").cast("double"), z), F.coalesce(F.col("total_amount"), z)
     room_type = F.coalesce(F.col("room_type"), F.lit(X.UNKNOWN))

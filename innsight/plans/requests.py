@@ -57,14 +57,14 @@ def day_profile(requests: DataFrame, lamps: DataFrame) -> DataFrame:
 
 
 def climate_sequences(requests: DataFrame, climate: DataFrame, length: int = 24,
-                      pad_with_zeros: bool = False) -> DataFrame:
+                      pad_with_zeros: bool = False, default_hours: int = DEFAULT_LOOKBACK_H) -> DataFrame:
     """The last ``length`` [room_temp, setpoint, outside_temp] of the request's
     history, the first one (or zeros) repeated in front when the history is shorter."""
     z = F.lit(0.0)
     rows = climate.select("room_number", "timestamp", "reading_id",
                           F.array(F.coalesce("room_temp", z), F.coalesce("setpoint", z),
                                   F.coalesce("outside_temp", z)).alias("f"))
-    hist = asof.request_history(requests, rows, DEFAULT_LOOKBACK_H)
+    hist = asof.request_history(requests, rows, default_hours)
     # A request's history spans at most its lookback, so the list per request is bounded.
     agg = hist.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "reading_id", "f"))).alias("_h"))

@@ -19,7 +19,7 @@ from pyspark.ml.feature import (Imputer, IndexToString, StandardScaler, StringIn
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import features as X
@@ -70,7 +70,8 @@ def classes_of(model: PipelineModel) -> list[str]:
 def predict_classes(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Prediction, class-probability map and confidence for each row."""
     classes = classes_of(model)
-    scored = model.transform(rows)
+    # The first stage numbers the labels, which rows to predict may lack or have new ones of.
+    scored = PipelineModel(model.stages[1:]).transform(rows)
     probs = vector_to_array("probability")
     names = F.array(*[F.lit(c) for c in classes])
     to_label = IndexToString(inputCol="prediction", outputCol="_pred", labels=classes)
@@ -81,10 +82,10 @@ def predict_classes(model: PipelineModel, rows: DataFrame, keep: list[str]) -> D
 
 
 def fit_regressor(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                  trees: int = 30, depth: int = 10) -> PipelineModel:
+                  trees: int = 30, depth: int = 10, vector_cols: dict[str, int] | None = None) -> PipelineModel:
     reg = RandomForestRegressor(featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=64,
                                 seed=SEED)
-    return Pipeline(stages=_stages(numeric, categorical) + [reg]).fit(train)
+    return Pipeline(stages=_stages(numeric, categorical, vector_cols) + [reg]).fit(train)
 
 
 def save(model: PipelineModel, out_dir: str, metadata: dict, metrics: DataFrame | None = None) -> None:
@@ -205,68 +206,93 @@ def _regression_metrics(out: DataFrame, train_mean: float) -> DataFrame:
                    F.count(F.lit(1)).alias("rows"))
 
 
-def train_lamp_level(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str) -> DataFrame:
-    """Energy-saving lamp level; chronological 80/20 split; prediction rounded and clipped to 0..80."""
+def lamp_level_frame(lamps: DataFrame) -> DataFrame:
+    """Features and energy-saving ``target`` level of every lamp reading."""
     history = FP.history_features(lamps)
     targets = FP.target_levels(lamps, history)
-    frame = (FP.lamp_features(lamps, targets).join(history.drop("value_clean"), "reading_id")
-             .join(targets.select("reading_id", F.col("recommended_level").alias("target")), "reading_id")
-             .join(lamps.select("reading_id", "timestamp", F.col("lamp_location").alias("_lamp"),
-                                F.coalesce("value", F.lit(0.0)).alias("_value")), "reading_id"))
-    split = splits.chronological(frame, ["timestamp", "reading_id"], F.to_date("timestamp"))
+    return (FP.lamp_features(lamps, targets).join(history.drop("value_clean"), "reading_id")
+            .join(targets.select("reading_id", F.col("recommended_level").alias("target")), "reading_id")
+            .join(lamps.select("reading_id", "timestamp", "room_number", F.col("lamp_location").alias("_lamp"),
+                               F.coalesce("value", F.lit(0.0)).alias("_value")), "reading_id"))
+
+
+def lamp_prediction() -> Column:
+    """A lamp model's prediction as a level: a whole number in 0..80."""
+    return X.clamp(F.rint(F.col("prediction")), 0.0, L.LEVEL_MAX)
+
+
+def evaluate_lamp_level(split: DataFrame, key: str, dimmer_levels: DataFrame, out_dir: str, task: str,
+                        numeric: list[str], vector_cols: dict[str, int] | None = None) -> DataFrame:
+    """Fit on the training rows, predict the test rows, save model, errors and energy savings."""
     train, test = split.where(F.col("split") == TRAIN), split.where(F.col("split") == TEST)
-    model = fit_regressor(train, "target", LAMP_NUMERIC, LAMP_CATEGORICAL)
-    scored = model.transform(test).withColumn(
-        "prediction", X.clamp(F.rint(F.col("prediction")), 0.0, L.LEVEL_MAX))
-    out = scored.select("reading_id", "target", "prediction", "_lamp", "_value")
+    model = fit_regressor(train, "target", numeric, LAMP_CATEGORICAL, vector_cols=vector_cols)
+    out = model.transform(test).withColumn("prediction", lamp_prediction()).select(key, "target", "prediction", "_lamp", "_value")
     train_mean = train.agg(F.avg("target")).first()[0]
     lookup = L.watts_lookup(dimmer_levels)
     energy = out
     for level, name in (("_value", "_cur"), ("target", "_tgt"), ("prediction", "_mdl")):
         energy = L.with_level_energy(energy, lookup, "_lamp", level, name)
-    saving = energy.agg(F.sum("_cur").alias("current"), F.sum("_tgt").alias("target_e"), F.sum("_mdl").alias("model_e"))
-    pct = lambda x: F.when(F.col("current") == 0, 0.0).otherwise(100.0 * (F.col("current") - F.col(x)) / F.col("current"))
-    metrics = _regression_metrics(out, train_mean)
-    save(model, out_dir, {"task": "lighting_level", "features": LAMP_NUMERIC + LAMP_CATEGORICAL}, metrics)
-    saving.select(pct("target_e").alias("saving_target_pct"), pct("model_e").alias("saving_model_pct")) \
-        .write.parquet(f"{out_dir}/energy_saving")
-    return out.select("reading_id", "target", "prediction")
+    save(model, out_dir, {"task": task, "features": numeric + LAMP_CATEGORICAL + list(vector_cols or {})},
+         _regression_metrics(out, train_mean))
+    _savings(energy, F.col("_cur"), F.col("_tgt"), F.col("_mdl")).write.parquet(f"{out_dir}/energy_saving")
+    return out.select(key, "target", "prediction")
+
+
+def _savings(rows: DataFrame, current: Column, target: Column, model: Column) -> DataFrame:
+    """Share of the current energy that the targets and the model's predictions save."""
+    sums = rows.agg(F.sum(current).alias("c"), F.sum(target).alias("t"), F.sum(model).alias("m"))
+    pct = lambda x: F.when(F.col("c") == 0, 0.0).otherwise(100.0 * (F.col("c") - F.col(x)) / F.col("c"))
+    return sums.select(pct("t").alias("saving_target_pct"), pct("m").alias("saving_model_pct"))
+
+
+def train_lamp_level(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str) -> DataFrame:
+    """Energy-saving lamp level; chronological 80/20 split; prediction rounded and clipped to 0..80."""
+    split = splits.chronological(lamp_level_frame(lamps), ["timestamp", "reading_id"], F.to_date("timestamp"))
+    return evaluate_lamp_level(split, "reading_id", dimmer_levels, out_dir, "lighting_level", LAMP_NUMERIC)
 
 
 SETPOINT_CATEGORICAL = CLIMATE_CATEGORICAL + ["occupancy", "persona"]
 
 
-def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
-    """Energy-saving setpoint; chronological split; prediction clipped to 14..28 on the 0.5 grid."""
+def setpoint_frame(climate: DataFrame) -> DataFrame:
+    """Features and energy-saving ``target`` setpoint of every climate reading."""
     targets = FP.setpoint_targets(climate)
-    frame = (FP.climate_features(climate).drop("label")
-             .join(climate.select("reading_id", "timestamp", X.text_or_unknown(F.col("room_state")).alias("occupancy"),
-                                  X.text_or_unknown(F.col("ac_persona")).alias("persona")), "reading_id")
-             .join(targets.select("reading_id", F.col("recommended_setpoint").alias("target"), "current_power_w",
-                                  "target_power_w", "current_energy_mode"), "reading_id")
-             .join(climate.select("reading_id", *[F.coalesce(c, F.lit(0.0)).alias(a) for c, a in
-                                                  (("room_temp", "_room"), ("outside_temp", "_out"),
-                                                   ("size_m2", "_size"))],
-                                  F.col("room_state").alias("_state"), F.col("pir_motion").alias("_pir")),
-                   "reading_id"))
-    split = splits.chronological(frame, ["timestamp", "reading_id"], F.to_date("timestamp"))
+    known = [F.coalesce(c, F.lit(0.0)).alias(a) for c, a in
+             (("room_temp", "_room"), ("outside_temp", "_out"), ("size_m2", "_size"), ("setpoint", "_setpoint"))]
+    return (FP.climate_features(climate).drop("label")
+            .join(climate.select("reading_id", "room_number", "timestamp", X.text_or_unknown(F.col("room_state")).alias("occupancy"),
+                                 X.text_or_unknown(F.col("ac_persona")).alias("persona"), *known,
+                                 F.col("room_state").alias("_state"), F.col("pir_motion").alias("_pir")), "reading_id")
+            .join(targets.select("reading_id", F.col("recommended_setpoint").alias("target"), "current_power_w",
+                                 "target_power_w", "current_energy_mode"), "reading_id"))
+
+
+def power_at(mode: Column, setpoint: Column) -> Column:
+    """Power of a ``setpoint_frame`` row's room in another mode and at another setpoint."""
+    return H.hvac_power_w(mode, F.col("_room"), setpoint, F.col("_out"), F.col("_size"), F.col("_state"), F.col("_pir"))
+
+
+def evaluate_setpoint(split: DataFrame, key: str, out_dir: str, task: str, numeric: list[str],
+                      vector_cols: dict[str, int] | None = None) -> DataFrame:
+    """Fit on the training rows, predict the test rows, save model, predictions, errors and energy savings."""
     train, test = split.where(F.col("split") == TRAIN), split.where(F.col("split") == TEST)
-    model = fit_regressor(train, "target", CLIMATE_NUMERIC, SETPOINT_CATEGORICAL)
+    model = fit_regressor(train, "target", numeric, SETPOINT_CATEGORICAL, vector_cols=vector_cols)
     lo, hi = H.TARGET_SETPOINT_RANGE
     out = model.transform(test).withColumn("prediction", H.half_step(X.clamp(F.col("prediction"), lo, hi)))
     train_mean = train.agg(F.avg("target")).first()[0]
-    metrics = _regression_metrics(out, train_mean)
-    model_mode = H.candidate_mode(F.col("current_energy_mode"), F.col("_room"), F.col("prediction"))
-    model_power = H.hvac_power_w(model_mode, F.col("_room"), F.col("prediction"), F.col("_out"), F.col("_size"),
-                                 F.col("_state"), F.col("_pir"))
-    totals = out.agg(F.sum("current_power_w").alias("c"), F.sum("target_power_w").alias("t"),
-                     F.sum(model_power).alias("m"))
-    pct = lambda x: F.when(F.col("c") == 0, 0.0).otherwise(100.0 * (F.col("c") - F.col(x)) / F.col("c"))
-    totals.select(pct("t").alias("saving_target_pct"), pct("m").alias("saving_model_pct")) \
+    mode = H.candidate_mode(F.col("current_energy_mode"), F.col("_room"), F.col("prediction"))
+    _savings(out, F.col("current_power_w"), F.col("target_power_w"), power_at(mode, F.col("prediction"))) \
         .write.parquet(f"{out_dir}/energy_saving")
-    save(model, out_dir, {"task": "setpoint", "features": CLIMATE_NUMERIC + SETPOINT_CATEGORICAL}, metrics)
-    out.select("reading_id", "target", "prediction").write.parquet(f"{out_dir}/predictions")
-    return out.select("reading_id", "target", "prediction")
+    save(model, out_dir, {"task": task, "features": numeric + SETPOINT_CATEGORICAL + list(vector_cols or {})},
+         _regression_metrics(out, train_mean))
+    out.select(key, "target", "prediction").write.parquet(f"{out_dir}/predictions")
+    return out.select(key, "target", "prediction")
+
+
+def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
+    """Energy-saving setpoint; chronological split; prediction clipped to 14..28 on the 0.5 grid."""
+    split = splits.chronological(setpoint_frame(climate), ["timestamp", "reading_id"], F.to_date("timestamp"))
+    return evaluate_setpoint(split, "reading_id", out_dir, "setpoint", CLIMATE_NUMERIC)
 
 
 # ---- batch scoring ------------------------------------------------------------------

@@ -48,6 +48,9 @@ DIMMER_LEVELS = _schema([
     ("v_bulb", D), ("i_bulb_ma", D),
 ])
 
+MODEL_CHOICES = _schema([("request_id", L), ("occupancy_model", S), ("lighting_persona_model", S), ("lamp_level_model", S),
+                         ("setpoint_model", S)])
+
 ADVICE_REQUESTS = _schema([
     ("request_id", L), ("room_number", I), ("as_of", TS), ("lookback_hours", I),
     ("occupancy", S), ("persona", S),
@@ -65,6 +68,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "daily_weather": DAILY_WEATHER,
     "dimmer_levels": DIMMER_LEVELS,
     "advice_requests": ADVICE_REQUESTS,
+    "model_choices": MODEL_CHOICES,
     "model_reports": MODEL_REPORTS,
 }
 
