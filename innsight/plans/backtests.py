@@ -206,7 +206,10 @@ def lighting_savings(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str, f
     spark = lamps.sparkSession
 
     def compute(days: DataFrame) -> DataFrame:
-        replay = lighting_replay(lamps, dimmer_levels, restart_daily=True)
+        # A day's replay looks back to the start of the day before, and no further.
+        read = days.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
+        rows = lamps.join(F.broadcast(read), F.to_date("timestamp") == read["day"], "left_semi")
+        replay = lighting_replay(rows, dimmer_levels, restart_daily=True)
         replay = replay.join(F.broadcast(days), F.to_date("timestamp") == days["day"], "left_semi")
         return (replay.groupBy("room_number", F.to_date("timestamp").alias("day"),
                                F.date_trunc("hour", "timestamp").alias("hour"))

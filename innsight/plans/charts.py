@@ -7,14 +7,11 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from innsight.operators import histogram
 from innsight.plans.browse import display_label
 from innsight.sources.tables import CLEAN_BOOKINGS_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL, Tables, with_clean
 
-MAX_NUMERIC_BAR_GROUPS = 20
-
 
 class ChartRefused(ValueError):
     """The requested chart cannot be drawn from this column."""
@@ -30,15 +27,8 @@ def resolve(df: DataFrame, name: str) -> str:
 
 
 def bar(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Sum of y per x; NULL, blank and 'None' x removed.  A numeric x with 20 or
-    more distinct values is refused (it is not a category)."""
+    """Sum of y per x; NULL, blank and 'None' x removed."""
     xc, yc = resolve(df, x), resolve(df, y)
-    if isinstance(df.schema[xc].dataType, T.NumericType):
-        n = df.agg(F.approx_count_distinct(xc, 0.01).alias("n")).first()["n"]
-        if n >= MAX_NUMERIC_BAR_GROUPS:
-            exact = df.select(xc).distinct().limit(MAX_NUMERIC_BAR_GROUPS).count()
-            if exact >= MAX_NUMERIC_BAR_GROUPS:
-                raise ChartRefused("bar charts need a categorical x or fewer than 20 distinct values")
     text = F.col(xc).cast("string")
     keep = F.col(xc).isNotNull() & (F.trim(text) != "") & (text != "None")
     return df.where(keep).groupBy(F.col(xc).alias("x")).agg(F.sum(yc).alias("y"))

@@ -19,6 +19,7 @@ from innsight.operators import asof
 from innsight.operators.timewindows import epoch_seconds, from_epoch_seconds
 from innsight.plans import features as feature_plans
 from innsight.plans.features import _SETPOINT_TARGETS_SQL, SLOT_MEANS_SQL
+from innsight.session import materialize
 from innsight.sources.tables import (CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL, Tables,
                                      with_clean)
 
@@ -383,7 +384,8 @@ def chained_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", F.col("prediction").alias("lighting_persona_prediction"))
     climate_p = climate_persona_fallback(req, t.climate).select(
         "request_id", F.col("persona").alias("climate_persona_prediction"))
-    chained = req.join(occ, "request_id").join(light_p, "request_id").join(climate_p, "request_id")
+    # Written once: one row for each request, which both recommendations go on from.
+    chained = materialize(req.join(occ, "request_id").join(light_p, "request_id").join(climate_p, "request_id"))
     lights = lamp_recommendations(
         chained.withColumn("occupancy", F.col("occupancy_prediction"))
         .withColumn("persona", F.col("lighting_persona_prediction")), t.lamps, t.dimmer)

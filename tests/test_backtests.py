@@ -94,3 +94,15 @@ def test_monthly_baselines_differ_when_the_dominant_mode_flips(spark):
     assert got["recomputed"]["rows"] == 30 and got["sum_of_daily"]["actual_wh"] == pytest.approx(12.0)
     full = got["recomputed"]["max_wh"]
     assert got["recomputed"]["ai_vs_max_pct"] == pytest.approx(100.0 * (full - 10.0) / full)
+
+
+def test_lighting_savings_of_a_new_day_equal_a_full_run(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    lamps, out = t.lamps, str(tmp_path / "lighting")
+    last = lamps.agg(F.to_date(F.max("timestamp"))).first()[0]
+    bt.lighting_savings(lamps.where(F.to_date("timestamp") < F.lit(last)), t.dimmer, out).collect()
+    grown = sorted(bt.lighting_savings(lamps, t.dimmer, out).collect(), key=str)
+    whole = sorted(bt.lighting_savings(lamps, t.dimmer, str(tmp_path / "whole")).collect(), key=str)
+    assert len(grown) == len(whole) > 0
+    for a, b in zip(grown, whole):
+        assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:])

@@ -90,7 +90,8 @@ def test_charts_and_scan(spark, small_dir):
     bars = charts.bar(lamps, "Lamp Location", "value").collect()
     assert bars and all(r["x"] not in (None, "", "None") for r in bars)
     with pytest.raises(charts.ChartRefused):
-        charts.bar(lamps, "reading_id", "value")
+        charts.bar(lamps, "no such column", "value")
+    assert charts.bar(lamps, "reading_id", "value").count() == lamps.count()
     assert charts.points(lamps, "timestamp", "value").count() > 0
     assert charts.column_histogram(lamps, "value").count() == 30
     s = scan(spark, small_dir, "lamp_readings", ["reading_id", "value"])

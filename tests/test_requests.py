@@ -57,7 +57,10 @@ def test_lighting_recommendation_rules(spark, mid_dir):
 def test_chained_and_past_features_cover_requests(spark, mid_dir):
     n = duck(mid_dir, "SELECT count(*) AS n FROM advice_requests")["n"][0]
     chained = rq.chained_recommendation(spark, mid_dir)
-    assert chained.count() == n
+    rows = chained.collect()
+    assert len(rows) == n
+    empty = [r for r in rows if r["occupancy_prediction"] == "Vacant" and r["lighting_actual_wh"] is not None]
+    assert empty and all(r["lighting_recommended_wh"] == 0 for r in empty)
     feats = rq.lamp_past_features(spark, mid_dir).collect()
     for r in feats:
         assert 0 <= r["lamp_on_rate_3h"] <= 1 and 0 <= r["room_mean_24h"] <= 80
