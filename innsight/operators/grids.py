@@ -29,9 +29,3 @@ def fill_series(agg: DataFrame, keys: list[str], bucket: str, unit: str,
     for c, v in fill.items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
     return out
-
-
-def day_slots(keys_with_day: DataFrame, day: str = "day", n_slots: int = 288,
-              slot: str = "slot") -> DataFrame:
-    """Explode each (keys, day) row to the day's ``n_slots`` slot numbers 0..n-1."""
-    return keys_with_day.withColumn(slot, F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))))

@@ -75,9 +75,3 @@ def month_days(spark, year: int, month: int):
     first = dt.date(year, month, 1)
     nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(nxt - dt.timedelta(days=1)))).alias("day"))
-
-
-def day_bounds(day: Column) -> tuple[Column, Column]:
-    """Closed bounds of a day on the five-minute grid: 00:00 and 23:55."""
-    start = day.cast("timestamp_ntz")
-    return start, start + F.expr("INTERVAL 23 HOURS 55 MINUTES")

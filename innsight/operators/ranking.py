@@ -5,14 +5,19 @@ task.  ``two_level_rank`` instead numbers rows inside small slices (for
 example one key and one day), counts the slices, and turns the cumulative
 counts of earlier slices into offsets.  Only the slice-count table, which
 has one row per (key, slice), is ordered per key; the fact rows are ranked
-in slice-sized partitions.
+in slice-sized partitions.  Where a key's slices can grow without bound,
+``sorted_positions`` numbers rows over a range sort instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from innsight.session import materialize
+
 
 def two_level_rank(df: DataFrame, keys: list[str], slice_cols: list[Column | str],
                    order: list[Column | str], name: str = "rn") -> DataFrame:
@@ -38,21 +43,33 @@ def two_level_rank(df: DataFrame, keys: list[str], slice_cols: list[Column | str
             .drop("_rank_local", "_rank_offset", "_rank_size", *slice_names))
 
 
-def key_sizes(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+def sorted_positions(df: DataFrame, keys: list[str], order: list[str], name: str = "rn") -> DataFrame:
+    """Add ``name`` = 1-based position of each row within ``keys`` in ``order``.
 
+    All rows are sorted into ranges of about equal size, whatever key, day or time
+    they belong to, so a key with many rows at one time is split like any other.
+    With ``order`` unique the positions are exact.  Without ``keys`` they run over
+    the whole table.
+    """
+    rows = materialize(df.orderBy(*keys, *order).withColumn("_at", F.monotonically_increasing_id()))
+    # The id holds a row's partition above its place in that partition.
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(part.alias("_part")).count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    # One row for each partition of the sort: safe to broadcast.
+    rows = rows.join(F.broadcast(offsets), part == F.col("_part")).withColumn(name, F.col("_before") + place + 1)
+    rows = rows.drop("_at", "_part", "_before")
+    if keys:
+        first = rows.groupBy(*keys).agg(F.min(name).alias("_first"))
+        rows = rows.join(first, keys).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    return rows
 
-def blocked_rows_window(df: DataFrame, keys: list[str], rn: str, value_exprs: dict,
-                        lookback_rows: int = 0, lookahead_rows: int = 0,
-                        block_rows: int = 100_000) -> DataFrame:
-    """Row-count windows over each key computed in bounded blocks.
 
-    Rows are cut into blocks of ``block_rows`` consecutive positions per key;
-    each block also receives halo copies of the ``lookback_rows`` rows before
-    it and the ``lookahead_rows`` rows after it, so any frame reaching at most
-    that far, evaluated inside the block, equals the frame over the whole key.
-    ``value_exprs`` maps output names to functions of the ordered window spec,
-    e.g. ``{"m": lambda w: F.avg("v").over(w.rowsBetween(-12, -1))}``.
+def in_blocks(df: DataFrame, rn: str, lookback_rows: int = 0, lookahead_rows: int = 0, block_rows: int = 100_000) -> DataFrame:
+    """Cut rows into blocks ``_b`` of ``block_rows`` consecutive positions ``rn``.
+
+    Each block also receives copies, marked ``_halo``, of the ``lookback_rows`` rows
+    before it and the ``lookahead_rows`` rows after it.
     """
     if max(lookback_rows, lookahead_rows) >= block_rows:
         raise ValueError("lookback and lookahead must be shorter than a block")
@@ -66,13 +83,24 @@ def blocked_rows_window(df: DataFrame, keys: list[str], rn: str, value_exprs: di
     if lookahead_rows:
         entries.append(F.when((local < lookahead_rows) & (block > 0),
                               F.struct((block - 1).alias("_b"), F.lit(True).alias("_halo"))))
-    rows = df.select("*", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    return df.select("*", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+
+
+def blocked_rows_window(df: DataFrame, keys: list[str], rn: str, value_exprs: dict,
+                        lookback_rows: int = 0, lookahead_rows: int = 0,
+                        block_rows: int = 100_000) -> DataFrame:
+    """Row-count windows over each key computed in bounded blocks.
+
+    Any frame reaching at most as far as the block's halo, evaluated inside the
+    block, equals the frame over the whole key.  ``value_exprs`` maps output names
+    to functions of the ordered window spec,
+    e.g. ``{"m": lambda w: F.avg("v").over(w.rowsBetween(-12, -1))}``.
+    """
+    out = in_blocks(df, rn, lookback_rows, lookahead_rows, block_rows)
     w = Window.partitionBy(*keys, "_b").orderBy(rn)
-    out = rows
     for name, fn in value_exprs.items():
         out = out.withColumn(name, fn(w))
-    helpers = [c for c in out.columns if c.startswith("_cs_")]
-    return out.where(~F.col("_halo")).drop("_b", "_halo", *helpers)
+    return out.where(~F.col("_halo")).drop("_b", "_halo")
 
 
 def two_level_cumulative(df: DataFrame, keys: list[str], slice_col: Column, order: str, value: str,
@@ -93,15 +121,14 @@ def two_level_cumulative(df: DataFrame, keys: list[str], slice_col: Column, orde
             .drop("_cs", "_ls", "_lc", "_os", "_oc"))
 
 
-def past_rows_mean(value: str, n: int, rn: str, out: str) -> dict:
-    """Window steps for ``blocked_rows_window``: mean of ``value`` over the ``n``
-    rows before the current one (NULL when there is none), as a difference of
-    running sums.  A moving frame re-aggregates its whole frame for every row;
-    running sums and a fixed lag cost O(1) per row.  Needs ``value`` non-NULL and
-    a lookback of ``n + 1`` rows."""
-    cs = f"_cs_{out}"
-    def mean(w):
-        prev = F.lag(cs, 1).over(w)
-        older = F.coalesce(F.lag(cs, n + 1).over(w), F.lit(0.0))
-        return F.when(F.col(rn) > 1, (prev - older) / F.least(F.col(rn) - 1, F.lit(n)))
-    return {cs: lambda w: F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)), out: mean}
+def past_rows_mean(value: str, n: int, window: WindowSpec) -> Column:
+    """Mean of ``value`` over the ``n`` rows before the current one, NULL when there is none.
+
+    It is a difference of two running sums: a moving frame would add up all of its
+    rows again for every row.
+    """
+    def past(aggregate: Callable[[str], Column], rows: int) -> Column:
+        return F.coalesce(aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -rows)), F.lit(0))
+
+    rows = past(F.count, 1) - past(F.count, n + 1)
+    return F.when(rows > 0, (past(F.sum, 1) - past(F.sum, n + 1)) / rows)

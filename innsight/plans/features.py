@@ -28,13 +28,15 @@ MIN_WINDOW_ROWS = 12
 
 # ---- lamp windows -----------------------------------------------------------------
 
-def dominant(rows: DataFrame, keys: list[str], label: str, name: str) -> DataFrame:
+def dominant(rows: DataFrame, keys: list[str], label: str, name: str, count: Column | None = None) -> DataFrame:
     """Most frequent non-NULL ``label`` per key, ties to the alphabetically smallest.
 
+    ``count`` says how many readings a row stands for, if not one.
+
     Counted as a plain (codegen) aggregation per (key, label), then one pick per key,
     so the wide feature aggregation stays a hash aggregation.
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.where(F.col(label).isNotNull()).groupBy(*keys, label).agg(F.sum(F.lit(1) if count is None else count).alias("_n"))
     return counts.groupBy(*keys).agg(F.min_by(label, F.struct((-F.col("_n")).alias("n"), F.col(label))).alias(name))
 
 
@@ -50,39 +52,30 @@ def trailing_means(lamps: DataFrame) -> DataFrame:
         "reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
 
 
+def with_history(lamps: DataFrame) -> DataFrame:
+    """Lamp rows with ``value_clean`` and its past-only means over the last 12 and 36 rows of
+    the lamp and the last 288 of the room (room rows taken in lamp, time order)."""
+    rows = lamps.withColumns({"_lamp": F.coalesce("lamp_location", F.lit(X.UNKNOWN)),
+                              "value_clean": X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)})
+    # One order serves both windows, so they share their blocks and one shuffle.
+    rows = ranking.sorted_positions(rows, [], ["room_number", "_lamp", "timestamp", "reading_id"])
+    rows = ranking.in_blocks(rows, "rn", lookback_rows=288)
+    room = Window.partitionBy("_b", "room_number").orderBy("rn")
+    lamp = Window.partitionBy("_b", "room_number", "_lamp").orderBy("rn")
+    rows = rows.withColumn("room_mean_24h", ranking.past_rows_mean("value_clean", 288, room))
+    rows = rows.withColumns({"lamp_mean_1h": ranking.past_rows_mean("value_clean", 12, lamp),
+                             "lamp_mean_3h": ranking.past_rows_mean("value_clean", 36, lamp)})
+    return rows.where(~F.col("_halo")).drop("_b", "_halo", "_lamp", "rn")
+
+
 def history_features(lamps: DataFrame) -> DataFrame:
-    """Past-only means of the last 12 and 36 rows per lamp and 288 rows per room
-    (room rows taken in lamp, time order)."""
-    rows = lamps.select(
-        "reading_id", "room_number", "timestamp",
-        F.coalesce("lamp_location", F.lit(X.UNKNOWN)).alias("lamp"),
-        X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("value_clean"))
-    day = F.to_date("timestamp")
-    rows = materialize(ranking.two_level_rank(materialize(rows), ["room_number", "lamp"], [day],
-                                              ["timestamp", "reading_id"], "rn_lamp"))
-    # Room rows run lamp after lamp, so a row's room position is its lamp position
-    # plus the rows of the room's earlier lamps (a table of one row per room and lamp).
-    sizes = rows.groupBy("room_number", "lamp").agg(F.max("rn_lamp").alias("_n"))
-    before = sizes.select("room_number", "lamp", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("room_number").orderBy("lamp").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_before"))
-    rows = rows.join(before, ["room_number", "lamp"]).withColumn("rn_room", F.col("_before") + F.col("rn_lamp")) \
-        .drop("_before")
-    rows = ranking.blocked_rows_window(rows, ["room_number", "lamp"], "rn_lamp", {
-        **ranking.past_rows_mean("value_clean", 12, "rn_lamp", "lamp_mean_1h"),
-        **ranking.past_rows_mean("value_clean", 36, "rn_lamp", "lamp_mean_3h"),
-    }, lookback_rows=37)
-    rows = ranking.blocked_rows_window(rows, ["room_number"], "rn_room", {
-        **ranking.past_rows_mean("value_clean", 288, "rn_room", "room_mean_24h"),
-    }, lookback_rows=289)
+    """Each lamp reading's level with the means of its lamp's and its room's earlier rows."""
+    rows = with_history(lamps.select("reading_id", "room_number", "lamp_location", "timestamp", "value"))
     return rows.select("reading_id", "value_clean", "lamp_mean_1h", "lamp_mean_3h", "room_mean_24h")
 
 
-def target_levels(lamps: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Energy-saving target level of every lamp reading from persona policy and recent history."""
-    history = history_features(lamps) if history is None else history
-    rows = lamps.select("reading_id", "room_state", "lighting_persona", "reservation_active").join(
-        history, "reading_id")
+def target_level() -> Column:
+    """Energy-saving level of a row of ``with_history`` from persona policy and recent history."""
     occupancy = F.coalesce("room_state", F.lit(X.UNKNOWN))
     persona = F.coalesce("lighting_persona", F.lit(X.UNKNOWN))
     factor, cap, min_on = L.policy_columns(persona)
@@ -96,17 +89,24 @@ def target_levels(lamps: DataFrame, history: DataFrame | None = None) -> DataFra
     recent = F.when(median.isNull() | (median <= 0), actual).otherwise(median)
     dimmed = F.greatest(F.least(actual, recent, cap) * factor, min_on)
     level = X.clamp(F.rint(dimmed), 0.0, L.LEVEL_MAX)
-    target = (F.when((occupancy == "Vacant") | (F.col("reservation_active") == "No"), 0.0)
-              .when((occupancy == "Cleaning") | (persona == "Housekeeping"),
-                    F.when(actual > 0, L.LEVEL_MAX).otherwise(0.0))
-              .when(actual <= 0, 0.0)
-              .otherwise(level))
-    return rows.select("reading_id", "value_clean", target.alias("recommended_level"))
+    return (F.when((occupancy == "Vacant") | (F.col("reservation_active") == "No"), 0.0)
+            .when((occupancy == "Cleaning") | (persona == "Housekeeping"),
+                  F.when(actual > 0, L.LEVEL_MAX).otherwise(0.0))
+            .when(actual <= 0, 0.0)
+            .otherwise(level))
+
 
+def target_levels(lamps: DataFrame) -> DataFrame:
+    rows = with_history(lamps.select("reading_id", "room_number", "lamp_location", "timestamp", "value", "room_state",
+                                     "lighting_persona", "reservation_active"))
+    return rows.select("reading_id", "value_clean", target_level().alias("recommended_level"))
 
-def lamp_features(lamps: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    targets = target_levels(lamps) if targets is None else targets
-    rows = lamps.select(
+
+def lamp_features(lamps: DataFrame, *more: Column | str) -> DataFrame:
+    """Features and scaled energy-saving level of each lamp reading; ``more`` adds columns made from
+    the row, its history and its ``recommended_level``."""
+    rows = with_history(lamps.drop("floor", "address", "pir_persona")).withColumn("recommended_level", target_level())
+    return rows.select(
         "reading_id",
         (X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, 80.0) / 80.0).alias("value_s"),
         X.clamp(F.coalesce("pir_motion", F.lit(0)), 0, 1).cast("double").alias("pir"),
@@ -119,9 +119,8 @@ def lamp_features(lamps: DataFrame, targets: DataFrame | None = None) -> DataFra
         F.coalesce("lamp_location", F.lit(X.UNKNOWN)).alias("lamp_location"),
         F.coalesce("reservation_active", F.lit(X.UNKNOWN)).alias("reservation_active"),
         F.coalesce("room_state", F.lit(X.UNKNOWN)).alias("occupancy"),
-        F.coalesce("lighting_persona", F.lit(X.UNKNOWN)).alias("persona"))
-    return rows.join(targets.select("reading_id", (F.col("recommended_level") / 80.0).alias("target_s")),
-                     "reading_id")
+        F.coalesce("lighting_persona", F.lit(X.UNKNOWN)).alias("persona"),
+        (F.col("recommended_level") / 80.0).alias("target_s"), *more)
 
 
 def slot_profiles(lamps: DataFrame) -> DataFrame:
@@ -145,36 +144,45 @@ def slot_profiles(lamps: DataFrame) -> DataFrame:
                       hc.alias("hour_cos"))
 
 
+def window_parts(lamps: DataFrame, *keys: str) -> DataFrame:
+    """Lamp rows of one room and time (and ``keys``) summed to one row, from which ``window_features``
+    describes any window: a window's size doesn't depend on the number of its room's lamps."""
+    v = X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)
+    return lamps.groupBy("room_number", "timestamp", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(v).alias("sum"), F.sum(v * v).alias("squares"), F.max(v).alias("top"),
+        F.sum(F.coalesce("pir_motion", F.lit(0))).alias("motion"), F.sum("n_occupants").alias("occupants"),
+        F.count("n_occupants").alias("n_counted"), F.max("n_occupants").alias("most_occupants"), F.sum("active_actors").alias("actors"),
+        F.count("active_actors").alias("n_acting"), F.count_if(v > 0).alias("lit"),
+        *[F.count_if((v > 0) & (F.col("lamp_location") == lamp)).alias(f"lit_{lamp}") for lamp in L.ALL_LAMPS])
+
+
 def window_features() -> list[Column]:
-    """Aggregates that describe the lamp rows of a window with levels ``v``."""
-    hour = F.hour("timestamp")
-    lit = F.col("v") > 0
-    n_lit = F.count_if(lit)
-    aggs = [F.count(F.lit(1)).alias("rows"), F.avg("v").alias("value_mean"),
-            F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("value_std"), F.max("v").alias("value_max"),
-            F.avg(lit.cast("double")).alias("lit_ratio"),
-            F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_rate"),
-            F.avg("n_occupants").alias("occupants_mean"), F.max("n_occupants").cast("double").alias("occupants_max"),
-            F.avg("active_actors").alias("actors_mean")]
-    aggs += [F.coalesce(F.avg(F.when(hour == h, F.col("v"))), F.lit(0.0)).alias(f"hour_{h:02d}") for h in range(24)]
-    return aggs + [F.coalesce(F.count_if(lit & (F.col("lamp_location") == lamp)) / F.when(n_lit > 0, n_lit), F.lit(0.0))
-                   .alias(f"share_{lamp}") for lamp in L.ALL_LAMPS]
+    """Aggregates over ``window_parts`` that describe the lamp rows of a window."""
+    hour, n, total, lit = F.hour("timestamp"), F.sum("n"), F.sum("sum"), F.sum("lit")
+    # Levels are multiples of a half, so these sums are exact.
+    variance = F.greatest(n * F.sum("squares") - total * total, F.lit(0.0)) / (n * (n - 1))
+    aggs = [n.alias("rows"), (total / n).alias("value_mean"), F.when(n > 1, F.sqrt(variance)).otherwise(0.0).alias("value_std"),
+            F.max("top").alias("value_max"), (lit / n).alias("lit_ratio"), (F.sum("motion") / n).alias("motion_rate"),
+            F.try_divide(F.sum("occupants"), F.sum("n_counted")).alias("occupants_mean"),
+            F.max("most_occupants").cast("double").alias("occupants_max"),
+            F.try_divide(F.sum("actors"), F.sum("n_acting")).alias("actors_mean")]
+    aggs += [F.coalesce(F.sum(F.when(hour == h, F.col("sum"))) / F.sum(F.when(hour == h, F.col("n"))), F.lit(0.0)).alias(f"hour_{h:02d}")
+             for h in range(24)]
+    return aggs + [F.coalesce(F.try_divide(F.sum(f"lit_{lamp}"), lit), F.lit(0.0)).alias(f"share_{lamp}") for lamp in L.ALL_LAMPS]
 
 
 def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     """Four-hour sliding windows per room, (end - 4h, end], ends every ``stride``
     from the room's first timestamp + 4h; windows with fewer than 12 rows dropped.
 
-    Each row is exploded to the (at most 4h / stride) window ends containing
-    it, then one aggregation per (room, window) builds the feature row.
+    Rows of one time are summed first; each sum is exploded to the (at most
+    4h / stride) window ends containing it, then one aggregation per
+    (room, window) builds the feature row.
     """
     stride = stride_minutes * 60
     rows = lamps.where((F.col("reservation_active") == "Yes") & F.col("lamp_location").isNotNull()
                        & F.col("lighting_persona").isNotNull())
-    rows = materialize(rows.select("room_number", "timestamp", "lamp_location", "lighting_persona", "pir_motion",
-                                   "n_occupants", "active_actors",
-                                   X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("v"),
-                                   timewindows.epoch_seconds(F.col("timestamp")).alias("_s")))
+    rows = materialize(window_parts(rows, "lighting_persona")).withColumn("_s", timewindows.epoch_seconds(F.col("timestamp")))
     bounds = rows.groupBy("room_number").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
     rows = rows.join(bounds, "room_number")
     t = F.col("_s") - F.col("_first")
@@ -185,7 +193,7 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     rows = rows.where(k_top >= k_lo).withColumn("_k", F.explode(F.sequence(k_lo, k_top)))
     aggs = [*window_features(), F.first("_first").alias("_first")]
     out = rows.groupBy("room_number", "_k").agg(*aggs).where(F.col("rows") >= MIN_WINDOW_ROWS)
-    out = out.join(dominant(rows, ["room_number", "_k"], "lighting_persona", "label"), ["room_number", "_k"])
+    out = out.join(dominant(rows, ["room_number", "_k"], "lighting_persona", "label", F.col("n")), ["room_number", "_k"])
     return out.select("room_number", timewindows.from_epoch_seconds(F.col("_first") + PERSONA_WINDOW_S + F.col("_k") * stride)
                       .alias("window_end"), *[c for c in out.columns if c not in ("room_number", "_k", "_first")])
 

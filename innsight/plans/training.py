@@ -208,12 +208,9 @@ def _regression_metrics(out: DataFrame, train_mean: float) -> DataFrame:
 
 def lamp_level_frame(lamps: DataFrame) -> DataFrame:
     """Features and energy-saving ``target`` level of every lamp reading."""
-    history = FP.history_features(lamps)
-    targets = FP.target_levels(lamps, history)
-    return (FP.lamp_features(lamps, targets).join(history.drop("value_clean"), "reading_id")
-            .join(targets.select("reading_id", F.col("recommended_level").alias("target")), "reading_id")
-            .join(lamps.select("reading_id", "timestamp", "room_number", F.col("lamp_location").alias("_lamp"),
-                               F.coalesce("value", F.lit(0.0)).alias("_value")), "reading_id"))
+    return FP.lamp_features(
+        lamps, "lamp_mean_1h", "lamp_mean_3h", "room_mean_24h", F.col("recommended_level").alias("target"), "timestamp", "room_number",
+        F.col("lamp_location").alias("_lamp"), F.coalesce("value", F.lit(0.0)).alias("_value"))
 
 
 def lamp_prediction() -> Column:

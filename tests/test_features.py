@@ -37,6 +37,17 @@ def test_rowwise_setpoint_targets_laws(spark, odd_dir):
         assert r["energy_saving_delta_c"] in (0.5, 1.0, 1.5, 2.0)
 
 
+def test_history_counts_rows_of_many_fixtures_at_one_time(spark):
+    # Forty fixtures of one lamp name report at the same time, then one a little later.
+    lamps = spark.range(41).selectExpr(
+        "id AS reading_id", "50 AS room_number", "'table' AS lamp_location", "CAST(id AS double) AS value",
+        "TIMESTAMP_NTZ '2024-06-18 00:00:00' + make_dt_interval(0, 0, IF(id < 40, 0, 5)) AS timestamp")
+    found = {r.reading_id: r for r in fe.history_features(lamps).collect()}
+    assert found[0].lamp_mean_1h is None and found[0].room_mean_24h is None
+    assert (found[3].lamp_mean_1h, found[3].room_mean_24h) == (1.0, 1.0)
+    assert (found[40].lamp_mean_1h, found[40].lamp_mean_3h, found[40].room_mean_24h) == (33.5, 21.5, 19.5)
+
+
 def test_horizon_label_counts_samples_not_bookings(spark):
     # One guest with two bookings; the state changes with every sample.
     motion = spark.range(30).selectExpr("id AS reading_id", "TIMESTAMP_NTZ '2024-06-18 00:00:00' + make_dt_interval(0, 0, 5 * id) AS timestamp",

@@ -29,6 +29,16 @@ def test_two_level_rank_keeps_the_callers_columns(spark):
     assert sorted((r["rn"], r["_size"], r["_n"]) for r in out.collect()) == [(h + 1, 2.0 * h, 7) for h in range(5)]
 
 
+def test_sorted_positions_split_a_hot_time(spark):
+    # All but ten rows share one key and one time.
+    rows = spark.range(500).selectExpr("IF(id < 490, 'hall', 'room') AS k", "CAST(id < 490 AS int) AS t", "id")
+    found = ranking.sorted_positions(rows.repartition(5), ["k"], ["t", "id"]).collect()
+    assert {r.id: r.rn for r in found} == {i: i + 1 if i < 490 else i - 489 for i in range(500)}
+    whole = ranking.sorted_positions(rows.repartition(5), [], ["k", "t", "id"]).collect()
+    assert sorted((r.id, r.rn) for r in whole) == [(i, i + 1) for i in range(500)]
+    assert ranking.sorted_positions(rows.limit(0), ["k"], ["t", "id"]).count() == 0
+
+
 def test_blocked_window_equals_plain_window(spark):
     # Blocks of 7 rows with a 3-row lookback and 2-row lookahead, against the plain window.
     df = spark.range(60).select((F.col("id") % 2).alias("k"), (F.floor(F.col("id") / 2) + 1).alias("rn"),
