@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innsight.functions import hvac as H
 from innsight.functions import lighting as L
-from innsight.session import RUN, new_run_id
+from innsight.session import RUN, new_run_id, run_dir
 from innsight.sources import schemas
-from innsight.sources.tables import clean_climate_readings, clean_lamp_readings
+from innsight.sources.tables import Tables, clean_climate_readings, clean_lamp_readings
+from innsight.streaming.lamp_ingest import keep_state_on_disk, table_files
 
 
 def _writer(log_dir: str):
@@ -31,6 +32,7 @@ def _writer(log_dir: str):
 
 
 def _start(agg: DataFrame, log_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    keep_state_on_disk(agg.sparkSession)
     w = (agg.writeStream.outputMode("update").foreachBatch(_writer(log_dir))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -70,3 +72,21 @@ def hvac_hourly(spark: SparkSession, landing: str, log_dir: str, checkpoint: str
         F.sum(power * H.SAMPLE_HOURS).alias("energy_wh"), F.count(F.lit(1)).alias("samples"),
         F.count_if(mode.isin("heating", "cooling")).alias("active_samples"))
     return _start(agg, log_dir, checkpoint, available_now)
+
+
+# ---- jobs over a data folder ------------------------------------------------------
+
+def stream_hourly_lighting_energy(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Totals over the lamp table's files read as a stream; ``work`` keeps the progress between calls."""
+    work = work or run_dir(spark, "stream_hourly_lighting")
+    source = table_files(data_dir, "lamp_readings")
+    lighting_hourly(spark, source, Tables(spark, data_dir).dimmer, f"{work}/updates", f"{work}/checkpoint").awaitTermination()
+    return current_totals(spark, f"{work}/updates").select("room_number", "hour", "actual_wh", "max_wh", "rows")
+
+
+def stream_hourly_hvac_energy(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Totals over the climate table's files read as a stream; ``work`` keeps the progress between calls."""
+    work = work or run_dir(spark, "stream_hourly_hvac")
+    source = table_files(data_dir, "climate_readings")
+    hvac_hourly(spark, source, f"{work}/updates", f"{work}/checkpoint").awaitTermination()
+    return current_totals(spark, f"{work}/updates").select("room_number", "hour", "energy_wh", "samples", "active_samples")
