@@ -34,11 +34,9 @@ def hvac_rows(climate: DataFrame, room_number=None, start=None, end=None) -> Dat
     """Per sample in [start, end]: current versus recommended setpoint, modes, power, energy."""
     rows = climate if room_number is None else climate.where(F.col("room_number") == room_number)
     rows = intervals.closed(rows, start, end)
-    targets = feature_plans.setpoint_targets(rows)
-    out = rows.select("reading_id", "room_number", "timestamp",
-                      F.coalesce("setpoint", F.lit(0.0)).alias("setpoint")).join(targets, "reading_id")
+    out = feature_plans.setpoint_targets(rows, keep=["room_number", "timestamp", "setpoint"])
     return out.select(
-        "reading_id", "room_number", "timestamp", "setpoint", "recommended_setpoint", "current_energy_mode",
+        "reading_id", "room_number", "timestamp", F.coalesce("setpoint", F.lit(0.0)).alias("setpoint"), "recommended_setpoint", "current_energy_mode",
         "target_mode", "current_power_w", "target_power_w",
         (F.col("current_power_w") * H.SAMPLE_HOURS).alias("current_wh"),
         (F.col("target_power_w") * H.SAMPLE_HOURS).alias("recommended_wh")) \

@@ -26,14 +26,19 @@ FORECAST_HORIZON = 12
 
 # ---- label frames, weights and splits ---------------------------------------------
 
-def label_frame(climate: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
-    """Climate rows with a cleaned persona label; unknown labels and rare classes removed."""
-    rows = climate.select("reading_id", "room_number", "timestamp", X.clean_label(F.col("ac_persona")).alias("label"))
+def with_common_labels(rows: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
+    """Rows with a known ``label`` that at least ``min_rows`` rows have."""
     rows = rows.where(F.col("label") != X.UNKNOWN)
     common = rows.groupBy("label").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     return rows.join(common.select("label"), "label", "left_semi")
 
 
+def label_frame(climate: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
+    """Climate rows with a cleaned persona label; unknown labels and rare classes removed."""
+    rows = climate.select("reading_id", "room_number", "timestamp", X.clean_label(F.col("ac_persona")).alias("label"))
+    return with_common_labels(rows, min_rows)
+
+
 def weights(labelled: DataFrame, label: str = "label") -> DataFrame:
     """n per class, weight = N / (K * max(n, 1)) and weight / mean weight."""
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
@@ -126,10 +131,8 @@ def confusion_matrix(pairs: DataFrame, labels=OCCUPANCY_LABELS) -> DataFrame:
 # ---- regression metrics -----------------------------------------------------------
 
 def setpoint_pairs(climate: DataFrame) -> DataFrame:
-    targets = feature_plans.setpoint_targets(climate)
-    return climate.select("reading_id", "room_number", "room_type", "timestamp",
-                          F.coalesce("setpoint", F.lit(0.0)).alias("prediction")).join(targets, "reading_id") \
-        .withColumn("target", F.col("recommended_setpoint"))
+    pairs = feature_plans.setpoint_targets(climate, keep=["room_number", "room_type", "timestamp", "setpoint"])
+    return pairs.withColumns({"prediction": F.coalesce("setpoint", F.lit(0.0)), "target": F.col("recommended_setpoint")}).drop("setpoint")
 
 
 def regression_report(pairs: DataFrame) -> DataFrame:

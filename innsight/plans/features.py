@@ -200,12 +200,13 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
 
 # ---- motion and climate -----------------------------------------------------------
 
-def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12, labelled: bool = True) -> DataFrame:
+def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12, labelled: bool = True,
+                   more: tuple[Column, ...] = ()) -> DataFrame:
     """Motion features per sample with the room state ``horizon`` samples ahead as label.
 
     A room's newest samples have no label yet; they are left out unless ``labelled`` is false.
+    ``more`` adds columns made from the sample.
     """
-    price = motion_plans.guest_features(motion, bookings).select("reading_id", "price_per_night")
     rows = motion.select("reading_id", "room_number", "timestamp", "room_state", "guest_id", "adults", "children",
                          F.coalesce("pir_motion", F.lit(0)).alias("pir_motion"))
     rows = ranking.two_level_rank(rows, ["room_number"], [F.to_date("timestamp")], ["timestamp", "reading_id"])
@@ -214,16 +215,18 @@ def occupancy_rows(motion: DataFrame, bookings: DataFrame, horizon: int = 12, la
         "motion_sum_1h": lambda w: F.sum("pir_motion").over(w.rowsBetween(-11, 0)),
         "label": lambda w: F.lead("room_state", horizon).over(w),
     }, lookback_rows=11, lookahead_rows=horizon)
-    rows = (rows.where(F.col("label").isNotNull()) if labelled else rows).join(price, "reading_id")
+    rows = rows.where(F.col("label").isNotNull()) if labelled else rows
+    rows = motion_plans.guest_features(rows, bookings, tuple(c for c in rows.columns if c not in ("reading_id", "guest_id")))
     return rows.select(
         "reading_id", "room_number", "timestamp", "pir_motion", "motion_mean_1h",
         F.col("motion_sum_1h").cast("bigint").alias("motion_sum_1h"),
         (F.coalesce("adults", F.lit(0)) + F.coalesce("children", F.lit(0))).cast("int").alias("guests"),
         F.col("guest_id").isNotNull().cast("int").alias("active_guest"),
-        *X.hour_and_weekday(F.col("timestamp")), "price_per_night", "label")
+        *X.hour_and_weekday(F.col("timestamp")), "price_per_night", "label", *more)
 
 
-def climate_features(climate: DataFrame) -> DataFrame:
+def climate_features(climate: DataFrame, *more: Column | str) -> DataFrame:
+    """Features and persona label of each climate sample; ``more`` adds columns of the row."""
     z = F.lit(0.0)
     num = lambda c: F.coalesce(F.col(c), z)
     return climate.select(
@@ -239,13 +242,13 @@ def climate_features(climate: DataFrame) -> DataFrame:
         *X.hour_and_weekday(F.col("timestamp")),
         *[X.text_or_unknown(F.col(c)).alias(c) for c in
           ("facade", "room_type", "hvac_mode", "occupant_state", "pir_persona", "room_state")],
-        X.clean_label(F.col("ac_persona")).alias("label"))
+        X.clean_label(F.col("ac_persona")).alias("label"), *more)
 
 
 def setpoint_targets(climate: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Energy-saving setpoint per sample that never raises the estimated power.
 
-    ``keep`` names extra key columns carried through (for per-request rows)."""
+    ``keep`` names further columns carried through."""
     keep = keep or []
     z = F.lit(0.0)
     room, sp, out, size = (F.coalesce(F.col(c), z) for c in ("room_temp", "setpoint", "outside_temp", "size_m2"))
@@ -259,12 +262,12 @@ def setpoint_targets(climate: DataFrame, keep: list[str] | None = None) -> DataF
                    .when((current == "cooling") & ~(room > target + H.MODE_DEADBAND_C), "off")
                    .otherwise(current))
     power = lambda mode, setp: H.hvac_power_w(mode, room, setp, out, size, F.col("room_state"), F.col("pir_motion"))
-    rows = climate.select(*keep, "reading_id", room.alias("_room"), sp.alias("_sp"), F.col("ideal_temp"),
+    rows = climate.select(*keep, "reading_id", room.alias("_room"), sp.alias("_sp"), F.col("ideal_temp").alias("_ideal"),
                           current.alias("current_energy_mode"), target.alias("_t"), target_mode.alias("_tm"),
                           power(current, sp).alias("current_power_w"), power(target_mode, target).alias("_tp"),
                           delta.alias("energy_saving_delta_c"))
     raises = F.col("_tp") > F.col("current_power_w")
-    ideal = F.coalesce("ideal_temp", "_sp")
+    ideal = F.coalesce("_ideal", "_sp")
     return rows.select(
         *keep, "reading_id",
         F.when(raises, H.half_step(X.clamp(F.col("_sp"), lo, hi))).otherwise(F.col("_t")).alias("recommended_setpoint"),

@@ -212,11 +212,10 @@ def setpoint_advice(requests: DataFrame, climate: DataFrame, overrides: DataFram
                                                F.col("ac_persona").alias("_p")), "request_id", "left")
                   .withColumn("room_state", F.coalesce("_st", "room_state"))
                   .withColumn("ac_persona", F.coalesce("_p", "ac_persona")).drop("_st", "_p"))
-    targets = feature_plans.setpoint_targets(latest, keep=["request_id"])
+    out = feature_plans.setpoint_targets(latest, keep=["request_id", "setpoint"])
     lo, hi = H.SERVED_SETPOINT_RANGE
     rec = H.half_step(X.clamp(F.col("recommended_setpoint"), lo, hi))
     cur = F.coalesce(F.col("setpoint"), F.lit(0.0))
-    out = latest.select("request_id", "reading_id", "setpoint").join(targets, ["request_id", "reading_id"])
     return out.select("request_id", "reading_id", cur.alias("current_setpoint"), rec.alias("recommended_setpoint"),
                       (rec - cur).alias("delta"), H.setpoint_action(rec - cur).alias("action"), "target_mode",
                       "current_power_w", "target_power_w",

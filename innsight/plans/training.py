@@ -106,9 +106,8 @@ OCCUPANCY_CATEGORICAL = ["current_state"]
 
 
 def occupancy_frame(motion: DataFrame, bookings: DataFrame, labelled: bool = True) -> DataFrame:
-    rows = FP.occupancy_rows(motion, bookings, labelled=labelled)
-    state = motion.select("reading_id", X.text_or_unknown(F.col("room_state")).alias("current_state"))
-    return rows.join(state, "reading_id").withColumn("motion_sum_1h", F.col("motion_sum_1h").cast("double"))
+    state = X.text_or_unknown(F.col("room_state")).alias("current_state")
+    return FP.occupancy_rows(motion, bookings, labelled=labelled, more=(state,)).withColumn("motion_sum_1h", F.col("motion_sum_1h").cast("double"))
 
 
 def train_occupancy(motion: DataFrame, bookings: DataFrame, out_dir: str) -> DataFrame:
@@ -162,8 +161,7 @@ CLIMATE_CATEGORICAL = ["facade", "room_type", "hvac_mode", "occupant_state", "pi
 
 def train_climate_persona(climate: DataFrame, out_dir: str) -> DataFrame:
     """Temperature persona per sample; time-quantile split, stratified when a class misses the test side."""
-    labelled = E.label_frame(climate).select("reading_id", "timestamp")
-    frame = FP.climate_features(climate).join(labelled, "reading_id")
+    frame = E.with_common_labels(FP.climate_features(climate, "timestamp"))
     split = splits.time_quantile_split(frame, "timestamp", 0.8)
     missing = (split.where(F.col("split") == TRAIN).select("label").distinct()
                .join(split.where(F.col("split") == TEST).select("label").distinct(), "label", "left_anti"))
@@ -253,15 +251,14 @@ SETPOINT_CATEGORICAL = CLIMATE_CATEGORICAL + ["occupancy", "persona"]
 
 def setpoint_frame(climate: DataFrame) -> DataFrame:
     """Features and energy-saving ``target`` setpoint of every climate reading."""
-    targets = FP.setpoint_targets(climate)
+    rows = FP.setpoint_targets(climate, keep=[c for c in climate.columns if c != "reading_id"])
     known = [F.coalesce(c, F.lit(0.0)).alias(a) for c, a in
              (("room_temp", "_room"), ("outside_temp", "_out"), ("size_m2", "_size"), ("setpoint", "_setpoint"))]
-    return (FP.climate_features(climate).drop("label")
-            .join(climate.select("reading_id", "room_number", "timestamp", X.text_or_unknown(F.col("room_state")).alias("occupancy"),
-                                 X.text_or_unknown(F.col("ac_persona")).alias("persona"), *known,
-                                 F.col("room_state").alias("_state"), F.col("pir_motion").alias("_pir")), "reading_id")
-            .join(targets.select("reading_id", F.col("recommended_setpoint").alias("target"), "current_power_w",
-                                 "target_power_w", "current_energy_mode"), "reading_id"))
+    return FP.climate_features(
+        rows, "room_number", "timestamp", X.text_or_unknown(F.col("room_state")).alias("occupancy"),
+        X.text_or_unknown(F.col("ac_persona")).alias("persona"), *known, F.col("room_state").alias("_state"),
+        F.col("pir_motion").alias("_pir"), F.col("recommended_setpoint").alias("target"), "current_power_w", "target_power_w",
+        "current_energy_mode").drop("label")
 
 
 def power_at(mode: Column, setpoint: Column) -> Column:

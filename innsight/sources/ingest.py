@@ -23,7 +23,7 @@ from innsight.session import RUN, latest_run, new_run_id, run_dir
 from innsight.sources import schemas
 from innsight.sources.tables import (CLEAN_BOOKINGS_SQL, CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL,
                                      Tables, clean_bookings, clean_climate_readings, clean_lamp_readings,
-                                     clean_motion_readings, strict_date, validate_schema, with_clean)
+                                     clean_motion_readings, read_clean_table, strict_date, validate_schema, with_clean)
 
 PARTITION_COLUMN = "reading_date"
 NULL_TIMESTAMP = "timestamp is NULL"
@@ -95,16 +95,6 @@ def ingest_sensor_table(raw: DataFrame, table: str, target: str, force: bool = F
                       counts["quarantined"], written)
 
 
-def read_clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A written clean table (its newest load) with its fixed schema columns
-    (partition columns dropped)."""
-    target_schema = {"lamp_readings": schemas.CLEAN_LAMP_READINGS,
-                     "climate_readings": schemas.CLEAN_CLIMATE_READINGS,
-                     "motion_readings": schemas.CLEAN_MOTION_READINGS,
-                     "bookings": schemas.CLEAN_BOOKINGS}[table]
-    return latest_run(spark.read.parquet(target)).select(*[f.name for f in target_schema.fields])
-
-
 def read_side_table(spark: SparkSession, target: str, suffix: str = "quarantine") -> DataFrame:
     """The side output of the newest load of ``target`` (``quarantine`` rows, or
     ``unparsed_dates`` of the bookings)."""

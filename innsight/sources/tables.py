@@ -4,8 +4,8 @@ Sensor tables arrive with repeated rows (same ``reading_id``), rows with a NULL
 timestamp, empty strings standing for missing text and numbers stored as text.
 ``clean_*`` turns them into the typed, deduplicated rows every other job reads.
 In production the ingest jobs write the cleaned tables once (partitioned by
-reading date) and downstream jobs read those; ``Tables.raw`` cleans on read so
-the same jobs also run straight off the raw export.
+reading date) and downstream jobs read those; the same jobs also run straight off
+the raw export.
 """
 
 from __future__ import annotations
@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innsight.session import latest_run
 from innsight.sources import schemas
 
+#: Folder with the tables that the ingest jobs wrote, each under its name.
+CLEAN_DIR_CONF = "innsight.clean.dir"
+
 
 class SchemaMismatch(ValueError):
     """The file's columns or types differ from the fixed schema of its table."""
@@ -120,9 +124,26 @@ _CLEANERS = {
 }
 
 
+_CLEAN_SCHEMAS = {
+    "lamp_readings": schemas.CLEAN_LAMP_READINGS,
+    "climate_readings": schemas.CLEAN_CLIMATE_READINGS,
+    "motion_readings": schemas.CLEAN_MOTION_READINGS,
+    "bookings": schemas.CLEAN_BOOKINGS,
+}
+
+
+def read_clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """A written clean table (its newest load) with its fixed schema columns
+    (partition columns dropped)."""
+    return latest_run(spark.read.parquet(target)).select(*_CLEAN_SCHEMAS[table].names)
+
+
 @dataclass
 class Tables:
-    """Access to the input tables of one data folder, cleaned on read.
+    """Access to the input tables of one data folder.
+
+    Sensor and booking tables are read from the folder of ingested tables that the
+    setting ``CLEAN_DIR_CONF`` names; without it they are cleaned on read.
 
     ``clean(name)`` returns the cleaned rows of a sensor or booking table;
     ``raw(name)`` the validated file as stored.  Cleaned frames are built once
@@ -138,17 +159,21 @@ class Tables:
 
     def clean(self, name: str) -> DataFrame:
         if name not in self._cache:
-            raw = self.raw(name)
-            self._cache[name] = _CLEANERS[name](raw) if name in _CLEANERS else raw
+            ingested = self.spark.conf.get(CLEAN_DIR_CONF, None)
+            if name not in _CLEANERS:
+                self._cache[name] = self.raw(name)
+            elif ingested:
+                self._cache[name] = read_clean_table(self.spark, os.path.join(ingested, name), name)
+            else:
+                self._cache[name] = _CLEANERS[name](self.raw(name))
         return self._cache[name]
 
     def clean_where(self, name: str, where: Column) -> DataFrame:
         """Cleaned rows matching ``where`` (a predicate on cleaned columns), filtered
         before the reading-id deduplication so non-matching rows are never shuffled."""
-        raw = self.raw(name)
-        if name == "bookings":
-            return clean_bookings(raw).where(where)
-        return _CLEANERS[name](raw, where)
+        if name == "bookings" or self.spark.conf.get(CLEAN_DIR_CONF, None):
+            return self.clean(name).where(where)
+        return _CLEANERS[name](self.raw(name), where)
 
     @property
     def lamps(self) -> DataFrame:

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from innsight.plans import features, lighting_energy
 from innsight.sources import ingest
-from innsight.sources.tables import SchemaMismatch, Tables, clean_lamp_readings
+from innsight.sources.tables import CLEAN_DIR_CONF, SchemaMismatch, Tables, clean_lamp_readings
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -66,3 +67,20 @@ def test_csv_export_headers_and_bad_dates(spark, tmp_path):
     assert out["check_in_date"] is None and out["check_out_date"] is None
     assert str(out["birthdate"]) == "1990-01-02" and out["first_name"] == " Ånne "
     assert rep.flagged == 1
+
+
+def test_jobs_read_ingested_tables(spark, small_dir, tmp_path):
+    def rows_from(source):
+        job = features.lamp_trailing_means(spark, small_dir)
+        assert all(source in path for path in job.inputFiles())
+        return sorted(job.collect())
+
+    cleaned_on_read = rows_from("lamp_readings.parquet")
+    ingest.ingest_lamp_readings(spark, small_dir, f"{tmp_path}/lamp_readings")
+    spark.conf.set(CLEAN_DIR_CONF, str(tmp_path))
+    try:
+        assert rows_from(str(tmp_path)) == cleaned_on_read
+        assert_same(lighting_energy.lighting_energy_by_lamp(spark, small_dir),
+                    duck(small_dir, lighting_energy.LIGHTING_ENERGY_BY_LAMP_SQL))
+    finally:
+        spark.conf.unset(CLEAN_DIR_CONF)
