@@ -48,8 +48,15 @@ def in_order(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
 
 def other_tokens(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Long tokens that touch none of ``spans``."""
-    taken = [(a, b) for a, b, _ in spans]
-    return [m.span() for m in TOKEN.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    taken, at, free = sorted((a, b) for a, b, _ in spans), 0, []
+    reached = 0  # end of the spans that start before the current token's end
+    for token in TOKEN.finditer(text):
+        while at < len(taken) and taken[at][0] < token.end():
+            reached = max(reached, taken[at][1])
+            at += 1
+        if reached <= token.start():
+            free.append(token.span())
+    return free
 
 
 def transitions(token: str) -> np.ndarray:

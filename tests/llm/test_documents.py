@@ -120,6 +120,14 @@ def test_chains_of_close_fingerprints_are_one_component(spark):
     assert len({r.root for r in roots}) == 1 and len(roots) == len(prints) - 1
 
 
+def test_tokens_beside_known_spans():
+    text = " ".join(["abcdefghijklmnopqrst"] * 60)
+    for seed in range(50):
+        spans = [(a, a + 1 + (a * 7 + seed) % 90, "hex") for a in range(seed, len(text), 37 + 5 * seed)]
+        free = [(a, a + 20) for a in range(0, len(text), 21) if not any(x < a + 20 and a < y for x, y, _ in spans)]
+        assert secret_scan.other_tokens(text, spans) == free
+
+
 def test_base_secrets_and_random_strings(spark, corpus):
     def base(row):
         text, spans = row[1] or "", []
