@@ -209,6 +209,18 @@ def test_rare_words_are_joined_and_the_filter_finds_counts(spark, docs):
     same([(*r[:3], round(r[3], 6)) for r in one], [(*r[:3], round(r[3], 6)) for r in two])
 
 
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    often = spark.range(0, 360, 1, 8).select(F.repeat(F.lit("of "), 100_000).alias("text"))
+    model, _ = scoring.train(often.unionByName(spark.createDataFrame([("seldom seen",)], "text string")))
+    tokens, starts = scoring.tokens_of(["seldom seen"])
+    pairs = scoring.pairs_of(tokens, starts)
+    assert model.tokens > 1 << 25
+    assert list(model.filter.counts(np.concatenate([tokens[:2], pairs[:2]]))) == [1, 1, 1, 1]
+
+
 def test_held_out_texts_score_better_where_pairs_are_usual(spark):
     usual = [(i, "red fox runs home. blue cat sits still. " * 3) for i in range(40)]
     model, words = scoring.train(spark.createDataFrame(usual, "doc_id long, text string"))
