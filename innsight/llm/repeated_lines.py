@@ -3,10 +3,11 @@
 A line ends at a line break or behind a sentence, so a passage is found whatever
 its layout.  Every three consecutive lines are a window.  Windows that occur more
 than once in the corpus stay where they occur first, by document id and position;
-the lines covered by later occurrences are removed.
+the lines covered by later occurrences are removed.  Neighbouring ones are one passage,
+so lists and verse count as a whole.
 
-Defined results: a text of fewer than three lines is one window; windows of under
-``MIN_CHARS`` characters never count; NULL and empty texts stay; equal rows with
+Defined results: a text of fewer than three lines is one window; passages of under
+``MIN_CHARS`` characters stay; NULL and empty texts stay; equal rows with
 one id count as one document; a document without an id stays as it is.
 """
 
@@ -28,20 +29,16 @@ def lines_of(text: Column) -> Column:
 
 
 def hashed_lines(lines: str) -> Column:
-    """For each line of a column of lines: its hash w, and its length n in characters."""
-    return F.transform(lines, lambda x: F.struct(F.xxhash64(F.rtrim(x, F.lit(" \t\n\x0b\x0c\r"))).alias("w"), F.length(x).alias("n")))
+    """The hash of each line of a column of lines."""
+    return F.transform(lines, lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\n\x0b\x0c\r"))))
 
 
 def windows_of(hashed: str) -> Column:
-    """The same for each window of lines, from a column of ``hashed_lines``."""
-
-    def joined(a: Column, b: Column) -> Column:
-        return F.struct(F.xxhash64(a["w"], b["w"]).alias("w"), (a["n"] + F.coalesce(b["n"], F.lit(0))).alias("n"))
-
+    """The hash of each window of lines, from a column of ``hashed_lines``."""
     count = F.greatest(F.size(hashed) - WINDOW_LINES + 1, F.lit(1))
     windows = F.slice(hashed, F.lit(1), count)
     for back in range(1, WINDOW_LINES):
-        windows = F.zip_with(windows, F.slice(hashed, F.lit(back + 1), count), joined)
+        windows = F.zip_with(windows, F.slice(hashed, F.lit(back + 1), count), lambda a, b: F.xxhash64(a, b))
     return windows
 
 
@@ -49,8 +46,8 @@ def later_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, at, w): windows of ``docs`` (doc_id, text) that occurred before."""
     lines = docs.where("doc_id IS NOT NULL AND text != ''").select("doc_id", lines_of(F.col("text")).alias("lines"))
     hashed = lines.select("doc_id", hashed_lines("lines").alias("hashed"))
-    windows = hashed.select("doc_id", F.posexplode(windows_of("hashed")).alias("at", "window"))
-    windows = stored(windows.where(F.col("window.n") >= MIN_CHARS).select("doc_id", "at", "window.w"), "windows")
+    windows = hashed.select("doc_id", F.posexplode(windows_of("hashed")).alias("at", "w"))
+    windows = stored(windows, "windows")
     first = windows.groupBy("w").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return windows.join(first, "w").where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at", "w")
 
@@ -58,15 +55,21 @@ def later_windows(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str = "n_removed") -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``; the column ``removed`` counts the lines taken out."""
     again = later_windows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    key, found, lines, windows, covered = (spare_name(docs, n) for n in ("_key", "_found", "_lines", "_windows", "_covered"))
+    key, found, lines, windows, covered, passages = (
+        spare_name(docs, n) for n in ("_key", "_found", "_lines", "_windows", "_covered", "_passages"))
     again = again.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("at", "w")).alias(found))
     rows = docs.join(again, F.col(doc_id) == F.col(key), "left")
     rows = rows.withColumn(lines, F.when(F.col(found).isNotNull(), lines_of(F.col(text))))
     rows = rows.withColumn(windows, hashed_lines(lines)).withColumn(windows, windows_of(windows))
     # Rows may share an id; a window counts for the row that has it at this place.
-    own = F.filter(found, lambda f: (f["at"] < F.size(windows)) & (F.get(F.col(windows), f["at"])["w"] == f["w"]))
-    rows = rows.withColumn(covered, F.array_distinct(F.flatten(F.transform(own, lambda f: F.sequence(f["at"], f["at"] + WINDOW_LINES - 1)))))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
+    own = F.filter(found, lambda f: (f["at"] < F.size(windows)) & (F.get(F.col(windows), f["at"]) == f["w"]))
+    last = F.size(lines) - 1
+    rows = rows.withColumn(covered, F.array_sort(F.array_distinct(F.flatten(
+        F.transform(own, lambda f: F.sequence(f["at"], F.least(f["at"] + WINDOW_LINES - 1, last)))))))
+    starts, ends = (F.array_except(covered, F.transform(covered, lambda i: i + step)) for step in (1, -1))
+    rows = rows.withColumn(passages, F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
+    long = F.filter(passages, lambda p: F.length(F.array_join(F.slice(lines, p["a"] + 1, p["b"] - p["a"] + 1), "")) >= MIN_CHARS)
+    left = F.array_except(F.sequence(F.lit(0), last), F.flatten(F.transform(long, lambda p: F.sequence(p["a"], p["b"]))))
     text_left = F.array_join(F.transform(left, lambda i: F.get(F.col(lines), i)), "")
     # A generator keeps later filters on the text from being moved below, where they would cut it into lines for each line.
     result = F.struct(F.when(F.col(found).isNull(), F.col(text)).otherwise(text_left).alias(key),

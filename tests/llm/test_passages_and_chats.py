@@ -39,6 +39,13 @@ def test_later_passages_go_and_the_first_stays(spark):
     assert kept[5].text == texts[5] and kept[7].text == "" and kept[9].text == "Short copy."
 
 
+def test_a_passage_of_short_lines_counts_as_a_whole(spark):
+    verse = "".join(f"line {i}\n" for i in range(20))
+    docs = [(0, "First of all.\n" + verse + "End one."), (1, "Now another.\n" + verse + "End two."), (2, "Own start.\nline 1\nline 2\nline 3\nOwn end.")]
+    found = {r.doc_id: r.text for r in repeated_lines.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {0: docs[0][1], 1: "Now another.\nEnd two.", 2: docs[2][1]}
+
+
 def test_rows_that_share_an_id(spark):
     other = "Another text under the same id. It shares nothing at all with it. Nothing whatsoever, be sure."
     rows = [(0, PASSAGE), (1, PASSAGE + "Tail one."), (1, PASSAGE + "Tail one."), (1, other), (None, PASSAGE)]
