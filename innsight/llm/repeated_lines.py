@@ -1,7 +1,10 @@
 """Removing passages that repeat across documents, by windows of three lines.
 
 A line ends at a line break or behind a sentence, so a passage is found whatever
-its layout.  Every three consecutive lines are a window.  Windows that occur more
+its layout.  Where ``SPAN_WORDS`` words follow each other without such an end, a line
+also ends behind the one with the least hash.  These places depend on the words around
+them only, so two copies of a passage are cut alike, and any 50 words hold three whole
+lines.  Every three consecutive lines are a window.  Windows that occur more
 than once in the corpus stay where they occur first, by document id and position;
 the lines covered by later occurrences are removed.  Neighbouring ones are one passage,
 so lists and verse count as a whole.
@@ -21,11 +24,34 @@ from innsight.llm.corpus import read_corpus, spare_name, stored
 WINDOW_LINES = 3
 MIN_CHARS = 60
 LINE_END = r"(?<=\n|[.!?] )(?![ \t-\r])"
+WORD_END = r"(?<=[ \t-\r])(?![ \t-\r])"
+SPAN_WORDS = 8
+PLACE = (1 << 31) - 1
 
 
-def lines_of(text: Column) -> Column:
-    """The lines of a text with all their characters: joined, they are the text."""
-    return F.split(text, LINE_END)
+def with_lines(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """``df`` with the lines of a text as column ``name``, with all their characters: joined, they are the text."""
+    words, marks, ends = (spare_name(df, n) for n in ("_words", "_marks", "_ends"))
+
+    def mark(word: Column, at: Column) -> Column:
+        """The word's hash above its place, counted down so that the last of equal words is least; below 0 at the end of a line."""
+        ended = word.endswith("\n") | F.substring(word, -2, 2).isin(". ", "! ", "? ")
+        rank = F.xxhash64(F.rtrim(word, F.lit(" \t\n\x0b\x0c\r"))).bitwiseAND(F.lit(PLACE << 32))
+        return F.when(ended, F.lit(-1 << 63)).otherwise(rank).bitwiseOR(F.lit(PLACE) - at)
+
+    df = df.withColumn(words, F.split(text, WORD_END))
+    df = df.withColumn(marks, F.transform(words, mark))
+    spans = F.slice(marks, F.lit(1), F.greatest(F.size(marks) - SPAN_WORDS + 1, F.lit(0)))
+    least = F.transform(spans, lambda _, at: F.array_min(F.slice(marks, at + 1, F.lit(SPAN_WORDS))))
+    chosen = F.array_distinct(F.concat(F.filter(marks, lambda m: m < 0), least))
+    places = F.transform(chosen, lambda m: (F.lit(PLACE) - m.bitwiseAND(F.lit(PLACE))).cast("int") + 1)
+    df = df.withColumn(ends, F.array_sort(F.array_union(places, F.array(F.size(words)))))
+
+    def line(end: Column, at: Column) -> Column:
+        start = F.when(at == 0, 0).otherwise(F.get(F.col(ends), at - 1))
+        return F.array_join(F.slice(words, start + 1, end - start), "")
+
+    return df.withColumn(name, F.transform(ends, line)).drop(words, marks, ends)
 
 
 def hashed_lines(lines: str) -> Column:
@@ -44,7 +70,7 @@ def windows_of(hashed: str) -> Column:
 
 def later_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, at, w): windows of ``docs`` (doc_id, text) that occurred before."""
-    lines = docs.where("doc_id IS NOT NULL AND text != ''").select("doc_id", lines_of(F.col("text")).alias("lines"))
+    lines = with_lines(docs.where("doc_id IS NOT NULL AND text != ''"), F.col("text"), "lines")
     hashed = lines.select("doc_id", hashed_lines("lines").alias("hashed"))
     windows = hashed.select("doc_id", F.posexplode(windows_of("hashed")).alias("at", "w"))
     windows = stored(windows, "windows")
@@ -59,7 +85,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         spare_name(docs, n) for n in ("_key", "_found", "_lines", "_windows", "_covered", "_passages"))
     again = again.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("at", "w")).alias(found))
     rows = docs.join(again, F.col(doc_id) == F.col(key), "left")
-    rows = rows.withColumn(lines, F.when(F.col(found).isNotNull(), lines_of(F.col(text))))
+    rows = with_lines(rows, F.when(F.col(found).isNotNull(), F.col(text)), lines)
     rows = rows.withColumn(windows, hashed_lines(lines)).withColumn(windows, windows_of(windows))
     # Rows may share an id; a window counts for the row that has it at this place.
     own = F.filter(found, lambda f: (f["at"] < F.size(windows)) & (F.get(F.col(windows), f["at"]) == f["w"]))

@@ -1,6 +1,7 @@
 """Repeated passages, and chat logs through the template and back."""
 
 import hashlib
+import random
 
 import regex
 
@@ -46,6 +47,21 @@ def test_a_passage_of_short_lines_counts_as_a_whole(spark):
     assert found == {0: docs[0][1], 1: "Now another.\nEnd two.", 2: docs[2][1]}
 
 
+def test_fifty_words_of_one_sentence_are_found_between_others(spark):
+    rng = random.Random(3)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 8))) for _ in range(n))
+
+    shared = [words(50) for _ in range(40)]
+    docs = [(i, f"{words(30)} {shared[i % 40]} {words(30)}") for i in range(80)]
+    found = {r.doc_id: r for r in repeated_lines.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(found[i].text == docs[i][1] for i in range(40))
+    for i in range(40, 80):
+        left = found[i].text.split()
+        assert left[:30] + left[-30:] == docs[i][1].split()[:30] + docs[i][1].split()[-30:] and len(left) <= 60 + 50 - 12
+
+
 def test_rows_that_share_an_id(spark):
     other = "Another text under the same id. It shares nothing at all with it. Nothing whatsoever, be sure."
     rows = [(0, PASSAGE), (1, PASSAGE + "Tail one."), (1, PASSAGE + "Tail one."), (1, other), (None, PASSAGE)]
