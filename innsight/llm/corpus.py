@@ -58,6 +58,20 @@ def bounded_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
     return df if total <= rows else df.where(uniform(F.lit("sample"), F.col(key)) < rows / total)
 
 
+def sample_of_each(df: DataFrame, rows: int, key: str, kind: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by the hash of ``key`` for each value of ``kind`` by itself.
+
+    Values share the rows evenly; those with fewer give all they have, and leave the rest to others.
+    """
+    sizes = sorted((n, value) for value, n in df.groupBy(kind).count().collect())
+    shares, left = [], rows
+    for i, (n, value) in enumerate(sizes):
+        taken = min(n, max(left // (len(sizes) - i), 1))
+        left -= taken
+        shares += [F.lit(value), F.lit(taken / n)]
+    return df.where(uniform(F.lit("sample"), F.col(key)) < F.create_map(*shares)[F.col(kind)]) if sum(n for n, _ in sizes) > rows else df
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

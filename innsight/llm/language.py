@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm.corpus import bounded_sample, read_corpus, slices, stored
+from innsight.llm.corpus import read_corpus, sample_of_each, slices, stored
 
 GRAM_CHARS = 4
 MIN_SHARE = 2e-5
@@ -94,7 +94,7 @@ class LanguageFilter:
 
 def train_filter(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                  rows: int = TRAINING_ROWS, min_share: float = MIN_SHARE) -> LanguageFilter:
-    """Learn from about ``rows`` labelled rows; ``doc_id`` only draws the sample."""
+    """Learn from about ``rows`` labelled rows, all of rare languages; ``doc_id`` only draws the sample."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,7 +104,7 @@ def train_filter(labelled: DataFrame, text: str = "text", lang: str = "lang", do
                     yield pd.DataFrame({"lang": name, "gram": gram.view(np.int64), "n": n})
 
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    known = bounded_sample(known, rows, doc_id).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    known = sample_of_each(known, rows, doc_id, lang).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     counts = stored(known.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")),
                     "language-grams")
     usual = {}

@@ -245,6 +245,13 @@ def test_languages_of_held_out_texts(spark):
     assert model.predict(None) == model.predict("12 ?!") == ("und", 0.0)
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rare = [f"r{i}" for i in range(10)]
+    train = [(i, "many usual words", "aa") for i in range(5000)] + [(9000 + i, f"few words {lang}", lang) for i, lang in enumerate(rare)]
+    model = language.train_filter(spark.createDataFrame(train, "doc_id long, text string, lang string"), rows=200)
+    assert model.languages == ["aa", *rare]
+
+
 def test_seventy_languages_share_a_filter():
     import numpy as np
 
