@@ -52,12 +52,6 @@ def uniform(*parts: Column) -> Column:
     return F.xxhash64(*parts).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
-def bounded_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """About ``rows`` rows of ``df``, chosen by the hash of ``key``; all if there are fewer."""
-    total = df.count()
-    return df if total <= rows else df.where(uniform(F.lit("sample"), F.col(key)) < rows / total)
-
-
 def sample_of_each(df: DataFrame, rows: int, key: str, kind: str) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by the hash of ``key`` for each value of ``kind`` by itself.
 

@@ -3,8 +3,8 @@
 Two character Markov models are compared on every long token: one of random
 strings, one of ordinary identifiers and words.  A token whose log-likelihood
 ratio per character is above a threshold is reported as ``random``.  The models
-learn from labelled tokens: values found by the patterns against all others, in a
-bounded sample of texts.
+learn from labelled tokens: values found by the patterns against all others, in
+bounded samples of texts with such values and of texts without.
 
 Defined results: a NULL or empty text has no spans; without any secret to learn
 from, only patterns report; repeated rows are judged each.
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm.corpus import bounded_sample, read_corpus
+from innsight.llm.corpus import read_corpus, sample_of_each
 
 #: Kinds in their order of output, with the pattern, the group whose length counts, and the least length.
 PATTERNS = {
@@ -82,7 +82,12 @@ def train_ratios(texts: DataFrame, text: str = "text", doc_id: str = "doc_id", r
         label, pair = counts.nonzero()
         yield pd.DataFrame({"label": label, "pair": pair, "n": counts[label, pair]})
 
-    known = bounded_sample(texts.where(F.col(text).isNotNull()), rows, doc_id).select(F.col(text).alias("text"))
+    @F.pandas_udf("boolean")
+    def has_secret(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: bool(pattern_spans(t))).astype(bool)
+
+    known = texts.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    known = sample_of_each(known.withColumn("secret", has_secret("text")), rows, "doc_id", "secret").select("text")
     counted = known.mapInPandas(count, "label long, pair long, n long").groupBy("label", "pair").agg(F.sum("n").alias("n")).toPandas()
     if not (counted["label"] == 1).any():
         return None

@@ -155,6 +155,12 @@ def test_random_strings_stand_out_from_long_words(spark):
     assert [text[a:b] for a, b, _ in secret_scan.find_secrets(text, ratios)] == [token("new")]
 
 
+def test_few_secrets_are_learned_from_a_sample(spark):
+    # The credentials are made up for the test.
+    texts = [(i, "internationalisation_of_names") for i in range(5000)] + [(9000 + i, f"secret: q7Zk2Xw9Lp4Vt8Rb{i}") for i in range(3)]
+    assert secret_scan.train_ratios(spark.createDataFrame(texts, "doc_id long, text string"), rows=50) is not None
+
+
 def test_url_rules(spark, corpus):
     found = {r.page_id: r for r in urls.page_url_verdicts(spark, corpus).collect()}
     expected = ["", "", "", "", ("a.com", "", None), ("a.example.com", "/en/x", "example.com/en/"), ("www.example.com", "/en/", "www.example.com/en/"),
