@@ -197,9 +197,11 @@ LAMP_CATEGORICAL = ["lamp_location", "reservation_active", "occupancy", "persona
 
 
 def _regression_metrics(out: DataFrame, train_mean: float) -> DataFrame:
+    """Errors of the test rows; R2 is 0 if all their targets are equal."""
     err = F.col("prediction") - F.col("target")
+    spread = F.var_pop("target") * F.count(F.lit(1))
     return out.agg(F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                   (1 - F.sum(err * err) / (F.var_pop("target") * F.count(F.lit(1)))).alias("r2"),
+                   F.when(spread > 0, 1 - F.sum(err * err) / spread).otherwise(0.0).alias("r2"),
                    F.avg(F.abs(F.lit(train_mean) - F.col("target"))).alias("mean_baseline_mae"),
                    F.count(F.lit(1)).alias("rows"))
 

@@ -111,3 +111,9 @@ def test_serving_features_reach_the_newest_samples(spark, mid_dir):
     rows = T.occupancy_frame(t.motion, t.bookings, labelled=False)
     assert last.join(rows, "reading_id", "left_anti").count() == 0
     assert rows.count() == t.motion.count()
+
+
+def test_regression_metrics_of_equal_targets(spark):
+    rows = spark.createDataFrame([(20.0, 21.0), (20.0, 19.0)], "target double, prediction double")
+    found = T._regression_metrics(rows, 20.0).first()
+    assert (found["r2"], found["mae"], found["rows"]) == (0.0, 1.0, 2)
