@@ -16,6 +16,7 @@ from innsight.functions import hvac as H
 from innsight.functions import lighting as L
 from innsight.functions import scores as S
 from innsight.operators import asof
+from innsight.operators.running_totals import window_totals
 from innsight.operators.timewindows import epoch_seconds, from_epoch_seconds
 from innsight.plans import features as feature_plans
 from innsight.plans.features import _SETPOINT_TARGETS_SQL, SLOT_MEANS_SQL
@@ -31,6 +32,7 @@ LIGHTING_PERSONA_CLASSES = ("Balanced", "Routine", "StaticBright", "StaticDim",
                             "Unknown")
 DEFAULT_LIGHTING_LOOKBACK_H = 24
 DEFAULT_LOOKBACK_H = 1
+OTHER_LAMPS = ""
 
 
 # ---- lookups and profiles ---------------------------------------------------------
@@ -44,13 +46,14 @@ def latest_per_lamp(requests: DataFrame, lamps: DataFrame) -> DataFrame:
 
 def day_profile(requests: DataFrame, lamps: DataFrame) -> DataFrame:
     """Mean level per five-minute slot of the request's day up to as_of; 288 rows per request."""
-    rows = lamps.where(F.col("value").isNotNull() & ~F.col("lamp_location").eqNullSafe(L.NO_LAMP)).select(
-        "room_number", "timestamp", "value")
+    # One row for each time, however many lamps the room has.
+    rows = lamps.where(F.col("value").isNotNull() & ~F.col("lamp_location").eqNullSafe(L.NO_LAMP)).groupBy(
+        "room_number", "timestamp").agg(F.sum("value").alias("v"), F.count("*").alias("n"))
     day_start = F.to_date("as_of").cast("timestamp_ntz")
     hist = asof.request_history(requests, rows, start=day_start)
     ts = F.col("timestamp")
     slot = ((F.hour(ts) * 60 + F.minute(ts)) / 5).cast("int")
-    per_slot = hist.groupBy("request_id", slot.alias("slot")).agg(F.avg("value").alias("v"))
+    per_slot = hist.groupBy("request_id", slot.alias("slot")).agg((F.sum("v") / F.sum("n")).alias("v"))
     maps = per_slot.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "v"))).alias("_m"))
     grid = requests.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"))
     return (grid.join(maps, "request_id", "left")
@@ -139,23 +142,23 @@ def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bo
 
 def lighting_persona_rule(requests: DataFrame, lamps: DataFrame) -> DataFrame:
     """Lighting persona scores from recent lamp history (label shares plus level rules)."""
-    rows = lamps.select("room_number", "timestamp", "lamp_location", "lighting_persona", "active_actors",
-                        X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX).alias("v"))
-    hist = asof.request_history(requests, rows, DEFAULT_LIGHTING_LOOKBACK_H)
+    v = X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)
     lamp_row = ~F.col("lamp_location").eqNullSafe(L.NO_LAMP)
-    on = lamp_row & (F.col("v") > 0)
-    hour = F.hour("timestamp")
-    night = lamp_row & ((hour >= 22) | (hour < 6))
-    day = lamp_row & (hour >= 6) & (hour < 22)
+    night = (F.hour("timestamp") >= 22) | (F.hour("timestamp") < 6)
     labelled = lamp_row & F.col("lighting_persona").isNotNull()
-    agg = hist.groupBy("request_id").agg(
-        F.coalesce(F.avg(F.when(on, F.col("v"))), F.lit(0.0)).alias("mean_on_level"),
-        F.coalesce(F.avg(F.when(lamp_row, on.cast("double"))), F.lit(0.0)).alias("lit_ratio"),
-        F.coalesce(F.avg(F.when(night, F.col("v"))), F.lit(0.0)).alias("night_level"),
-        F.coalesce(F.avg(F.when(day, F.col("v"))), F.lit(0.0)).alias("day_level"),
-        F.avg(F.coalesce("active_actors", F.lit(0))).alias("active_actors_mean"),
-        F.count_if(labelled).alias("_labelled"),
-        *[F.count_if(labelled & (F.col("lighting_persona") == c)).alias(f"_n_{c}") for c in LIGHTING_PERSONA_CLASSES])
+    kinds = {"rows": F.lit(True), "lamps": lamp_row, "on": lamp_row & (v > 0), "night": lamp_row & night, "day": lamp_row & ~night, "labelled": labelled,
+             **{c: labelled & (F.col("lighting_persona") == c) for c in LIGHTING_PERSONA_CLASSES}}
+    sums = {f"n_{k}": F.when(rows, 1).otherwise(0) for k, rows in kinds.items()} | {f"v_{k}": F.when(kinds[k], v) for k in ("on", "night", "day")}
+    sums["actors"] = F.coalesce("active_actors", F.lit(0))
+    totals = window_totals(requests, lamps, ["room_number"], {"all": asof.window_start(requests, DEFAULT_LIGHTING_LOOKBACK_H)}, sums, F.struct("timestamp"))
+
+    def mean(total: str, rows: str) -> Column:
+        return F.coalesce(F.try_divide(f"{total}_all", f"n_{rows}_all"), F.lit(0.0))
+
+    agg = totals.where("n_rows_all > 0").select(
+        "request_id", mean("v_on", "on").alias("mean_on_level"), mean("n_on", "lamps").alias("lit_ratio"),
+        mean("v_night", "night").alias("night_level"), mean("v_day", "day").alias("day_level"), mean("actors", "rows").alias("active_actors_mean"),
+        F.col("n_labelled_all").alias("_labelled"), *[F.col(f"n_{c}_all").alias(f"_n_{c}") for c in LIGHTING_PERSONA_CLASSES])
     nl, dl = F.col("night_level"), F.col("day_level")
     agg = agg.withColumn("night_share", F.when(nl + dl != 0, nl / (nl + dl)).otherwise(0.0))
     mean_on, lit, share = F.col("mean_on_level"), F.col("lit_ratio"), F.col("night_share")
@@ -227,28 +230,25 @@ def lamp_recommendations(requests: DataFrame, lamps: DataFrame, dimmer_levels: D
                          occupancy: Column | None = None, persona: Column | None = None) -> DataFrame:
     """Rule-based level, reason and energy for each of the eleven lamps of every
     request with lamp history, with the room summary on every row."""
+    # Lamps of other names only tell that the room has history.
+    known = F.when(F.col("lamp_location").isin(*L.ALL_LAMPS), F.col("lamp_location")).otherwise(OTHER_LAMPS)
     rows = lamps.where(F.col("lamp_location") != L.NO_LAMP).select(
-        "room_number", "timestamp", "reading_id", "lamp_location", F.coalesce("value", F.lit(0.0)).alias("v"))
-    hist = asof.request_history(requests, rows, DEFAULT_LIGHTING_LOOKBACK_H)
-    one_h = F.col("as_of") - F.expr("INTERVAL 1 HOUR")
-    three_h = F.col("as_of") - F.expr("INTERVAL 3 HOURS")
-    per_lamp = hist.groupBy("request_id", "lamp_location").agg(
-        F.max_by("v", F.struct("timestamp", "reading_id")).alias("current_level"),
-        F.max("timestamp").alias("last_seen"),
-        F.coalesce(F.avg(F.when(F.col("timestamp") >= one_h, F.col("v"))), F.lit(0.0)).alias("mean_1h"),
-        F.coalesce(F.avg(F.when(F.col("timestamp") >= three_h, F.col("v"))), F.lit(0.0)).alias("mean_3h"),
-        F.avg("v").alias("mean_24h"))
-    with_hist = hist.select("request_id").distinct()
-    lamps_sorted = sorted(L.ALL_LAMPS)
-    grid = (requests.join(with_hist, "request_id", "left_semi")
-            .select("request_id", "occupancy", "persona", F.explode(F.array(*[F.lit(x) for x in lamps_sorted]))
-                    .alias("lamp_location")))
+        "room_number", "timestamp", "reading_id", known.alias("lamp_location"), F.coalesce("value", F.lit(0.0)).alias("v"))
+    start = asof.window_start(requests, DEFAULT_LIGHTING_LOOKBACK_H)
+    starts = {"24h": start, **{f"{h}h": F.greatest(start, F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(h))) for h in (1, 3)}}
+    asked = requests.withColumn("lamp_location", F.explode(F.array(*[F.lit(x) for x in (*sorted(L.ALL_LAMPS), OTHER_LAMPS)])))
+    totals = window_totals(asked, rows, ["room_number", "lamp_location"], starts, {"v": F.col("v"), "n": F.lit(1)}, F.struct("timestamp", "reading_id", "v"))
+    # A request has a row for each lamp, with or without readings; its room needs one reading.
+    of_request = Window.partitionBy("request_id")
+    totals = totals.withColumn("room_rows", F.sum("n_24h").over(of_request)).where((F.col("room_rows") > 0) & (F.col("lamp_location") != OTHER_LAMPS))
     occ = L.normalise_occupancy(F.col("occupancy") if occupancy is None else occupancy)
     per = L.normalise_persona(F.col("persona") if persona is None else persona)
-    recs = grid.join(per_lamp, ["request_id", "lamp_location"], "left").select(
-        "request_id", F.col("lamp_location").alias("lamp"), occ.alias("occupancy"), per.alias("persona"),
-        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("current_level", "mean_1h", "mean_3h", "mean_24h")],
-        "last_seen")
+    read = F.col("n_24h") > 0
+    recs = totals.join(requests.select("request_id", occ.alias("occupancy"), per.alias("persona")), "request_id").select(
+        "request_id", F.col("lamp_location").alias("lamp"), "occupancy", "persona",
+        F.when(read, F.col("last.v")).otherwise(0.0).alias("current_level"),
+        *[F.coalesce(F.try_divide(f"v_{w}", f"n_{w}"), F.lit(0.0)).alias(f"mean_{w}") for w in ("1h", "3h", "24h")],
+        F.when(read, F.col("last.timestamp")).alias("last_seen"))
     level, reason = L.rule_level(F.col("lamp"), F.col("current_level"),
                                  [F.col("mean_1h"), F.col("mean_3h"), F.col("mean_24h")],
                                  F.col("occupancy"), F.col("persona"))
@@ -261,26 +261,24 @@ def lamp_recommendations(requests: DataFrame, lamps: DataFrame, dimmer_levels: D
     dim = L.is_dimmable(F.col("lamp"))
     recs = recs.withColumn("lamp_type", L.lamp_type(F.col("lamp"))).withColumn(
         "saved_wh", F.when(dim, F.col("actual_wh") - F.col("recommended_wh")).otherwise(0.0))
-    summary = recs.groupBy("request_id").agg(
-        F.sum(F.when(dim, F.col("actual_wh")).otherwise(0.0)).alias("room_actual_wh"),
-        F.sum(F.when(dim, F.col("recommended_wh")).otherwise(0.0)).alias("room_recommended_wh"),
-        F.sum(F.when(dim, F.col("_full_wh")).otherwise(0.0)).alias("room_max_dimmable_wh"),
-        F.sum("actual_wh").alias("room_all_lamps_actual_wh"), F.sum("recommended_wh").alias("room_all_lamps_recommended_wh"),
-        F.count_if(F.col("current_level") > 0).alias("room_active_lamps"),
-        F.count_if(F.col("recommended_level") > 0).alias("room_recommended_active_lamps"),
-        F.count_if(dim & (F.col("recommended_level") > 0)).alias("room_recommended_active_dimmable_lamps"))
+    room = {
+        "room_actual_wh": F.sum(F.when(dim, F.col("actual_wh")).otherwise(0.0)),
+        "room_recommended_wh": F.sum(F.when(dim, F.col("recommended_wh")).otherwise(0.0)),
+        "room_max_dimmable_wh": F.sum(F.when(dim, F.col("_full_wh")).otherwise(0.0)),
+        "room_all_lamps_actual_wh": F.sum("actual_wh"), "room_all_lamps_recommended_wh": F.sum("recommended_wh"),
+        "room_active_lamps": F.count_if(F.col("current_level") > 0),
+        "room_recommended_active_lamps": F.count_if(F.col("recommended_level") > 0),
+        "room_recommended_active_dimmable_lamps": F.count_if(dim & (F.col("recommended_level") > 0))}
+    recs = recs.select("*", *[total.over(of_request).alias(name) for name, total in room.items()])
     a, r, m = F.col("room_actual_wh"), F.col("room_recommended_wh"), F.col("room_max_dimmable_wh")
-    summary = (summary.withColumn("room_saved_wh", a - r)
-               .withColumn("room_saved_pct", F.when(a != 0, 100.0 * (a - r) / a).otherwise(0.0))
-               .withColumn("room_max_baseline_saved_wh", F.greatest(m - r, F.lit(0.0)))
-               .withColumn("room_max_baseline_saved_pct",
-                           F.when(m != 0, 100.0 * F.greatest(m - r, F.lit(0.0)) / m).otherwise(0.0)))
-    return recs.drop("_full_wh").join(summary, "request_id").select(
+    return recs.select(
         "request_id", "lamp", "lamp_type", "occupancy", "persona", "current_level", "recommended_level",
         "mean_1h", "mean_3h", "mean_24h", "actual_wh", "recommended_wh", "saved_wh", "last_seen", "reason",
-        "room_actual_wh", "room_recommended_wh", "room_saved_wh", "room_saved_pct", "room_max_dimmable_wh",
-        "room_max_baseline_saved_wh", "room_max_baseline_saved_pct", "room_all_lamps_actual_wh",
-        "room_all_lamps_recommended_wh", "room_active_lamps", "room_recommended_active_lamps",
+        "room_actual_wh", "room_recommended_wh", (a - r).alias("room_saved_wh"),
+        F.when(a != 0, 100.0 * (a - r) / a).otherwise(0.0).alias("room_saved_pct"), "room_max_dimmable_wh",
+        F.greatest(m - r, F.lit(0.0)).alias("room_max_baseline_saved_wh"),
+        F.when(m != 0, 100.0 * F.greatest(m - r, F.lit(0.0)) / m).otherwise(0.0).alias("room_max_baseline_saved_pct"),
+        "room_all_lamps_actual_wh", "room_all_lamps_recommended_wh", "room_active_lamps", "room_recommended_active_lamps",
         "room_recommended_active_dimmable_lamps")
 
 
