@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 HOURLY_SPAN_LIMIT = dt.timedelta(hours=72)
 
 
-def _ts(v) -> Column:
+def moment(v) -> Column:
+    """A date, time or ISO text as a naive timestamp."""
     if isinstance(v, str):
         v = dt.datetime.fromisoformat(v)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -27,9 +28,9 @@ def half_open(df: DataFrame, start=None, end=None, ts: str = "timestamp") -> Dat
     """Keep start <= ts < end; a missing bound does not filter."""
     c = F.col(ts)
     if start is not None:
-        df = df.where(c >= _ts(start))
+        df = df.where(c >= moment(start))
     if end is not None:
-        df = df.where(c < _ts(end))
+        df = df.where(c < moment(end))
     return df
 
 
@@ -37,9 +38,9 @@ def closed(df: DataFrame, start=None, end=None, ts: str = "timestamp") -> DataFr
     """Keep start <= ts <= end; a missing bound does not filter."""
     c = F.col(ts)
     if start is not None:
-        df = df.where(c >= _ts(start))
+        df = df.where(c >= moment(start))
     if end is not None:
-        df = df.where(c <= _ts(end))
+        df = df.where(c <= moment(end))
     return df
 
 
@@ -56,10 +57,6 @@ def unit_hours(unit: str) -> float:
     return 1.0 if unit == "hour" else 24.0
 
 
-def day_of(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
 def floor_5min(ts: Column) -> Column:
     """Start of the five-minute slot holding ``ts`` (seconds past the grid stay in it)."""
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts) % 5, F.extract(F.lit("SECOND"), ts))

@@ -11,6 +11,8 @@ per day so reruns only compute new days.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, Tables,
 
 HOUR = 3600
 DAY = 86_400
+ALL_TIME, HOTEL = "all_available_days", "hotel"
 
 
 # ---- HVAC -------------------------------------------------------------------------
@@ -100,15 +103,18 @@ def hvac_monthly_both(daily: DataFrame) -> DataFrame:
                        *_three_way(both, "actual_wh", "ai_wh", "max_wh"), "rows")
 
 
-def hvac_savings(climate: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
-    """Daily HVAC savings stored per day (resumable), with the monthly roll-ups written beside."""
-    spark = climate.sparkSession
+def stored_hvac(climate: DataFrame | store.Daily, path: str, summed: Callable[[DataFrame], DataFrame], force: bool = False) -> DataFrame:
+    """The back-test of each day, ``summed`` and stored."""
+    table = store.as_daily(climate)
+    return store.update(table.rows.sparkSession, path, store.fingerprints(table.rows), lambda days: summed(hvac_rows(table.on_days(days))), force)
 
-    def compute(days: DataFrame) -> DataFrame:
-        rows = climate.join(F.broadcast(days), F.to_date("timestamp") == days["day"], "left_semi")
-        return hvac_daily(hvac_rows(rows))
 
-    daily = store.update_daily(spark, f"{out_dir}/daily", store.days_of(climate), compute, force)
+def hvac_savings(climate: DataFrame | store.Daily, out_dir: str, force: bool = False) -> DataFrame:
+    """Daily HVAC savings stored per day (resumable), with the monthly roll-ups written beside.
+
+    Days with new or late rows are computed again.
+    """
+    daily = stored_hvac(climate, f"{out_dir}/daily", hvac_daily, force)
     from_daily, recomputed = hvac_monthly(daily)
     # The roll-ups cover the whole store as it is now: one new run folder each time.
     run = f"{RUN}={new_run_id()}"
@@ -189,45 +195,104 @@ def lighting_monthly(replay: DataFrame) -> DataFrame:
     return agg.select("*", *_three_way(agg, "actual_wh", "ai_wh", "max_wh"))
 
 
-def _period_summary(df: DataFrame, period: str, start_col) -> DataFrame:
-    agg = df.groupBy("room_number", start_col.alias("period_start")).agg(
+def by_period(hours: DataFrame, keys: list[str], **sums: Column) -> DataFrame:
+    """``sums`` for each of ``keys`` and hour, day, month and all time, in one aggregation.
+
+    ``hours`` has the column ``hour``.  ``period`` names the kind of period and
+    ``period_start`` its start, which all time has none of.
+    """
+    periods = {"hour": F.col("hour"), "day": F.date_trunc("day", "hour"), "month": F.date_trunc("month", "hour")}
+    rows = hours.select("*", *[start.alias(f"of_{p}") for p, start in periods.items()])
+    kinds = [[*keys, f"of_{p}"] for p in periods]
+    found = rows.groupingSets([*kinds, keys], *keys, *[f"of_{p}" for p in periods]).agg(*[total.alias(name) for name, total in sums.items()])
+    start = F.coalesce(*[F.col(f"of_{p}") for p in periods])
+    period = functools.reduce(lambda kind, p: kind.when(F.col(f"of_{p}").isNotNull(), p), periods, F.when(F.lit(False), ""))
+    return found.select(*keys, period.otherwise(ALL_TIME).alias("period"), start.alias("period_start"), *sums)
+
+
+def lighting_hours(replay: DataFrame) -> DataFrame:
+    """Energy and records of a lighting replay per room and hour."""
+    hour = F.date_trunc("hour", "timestamp")
+    return replay.groupBy("room_number", F.to_date("timestamp").alias("day"), hour.alias("hour")).agg(
         F.sum("current_wh").alias("current_wh"), F.sum("recommended_wh").alias("recommended_wh"),
-        F.sum("full_brightness_wh").alias("full_brightness_wh"))
-    return agg.select("room_number", F.lit(period).alias("period"), "period_start", "current_wh", "recommended_wh",
-                      "full_brightness_wh",
-                      *_three_way(agg, "current_wh", "recommended_wh", "full_brightness_wh"))
-
-
-def lighting_savings(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
-    """Hourly, daily and monthly lighting savings per room from the daily replay
-    (each day replayed with its own 24-hour lookback), stored per day."""
-    spark = lamps.sparkSession
-
-    def compute(days: DataFrame) -> DataFrame:
-        # A day's replay looks back to the start of the day before, and no further.
-        read = days.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
-        rows = lamps.join(F.broadcast(read), F.to_date("timestamp") == read["day"], "left_semi")
-        replay = lighting_replay(rows, dimmer_levels, restart_daily=True)
-        replay = replay.join(F.broadcast(days), F.to_date("timestamp") == days["day"], "left_semi")
-        return (replay.groupBy("room_number", F.to_date("timestamp").alias("day"),
-                               F.date_trunc("hour", "timestamp").alias("hour"))
-                .agg(F.sum("current_wh").alias("current_wh"), F.sum("recommended_wh").alias("recommended_wh"),
-                     F.sum("full_brightness_wh").alias("full_brightness_wh")))
-
-    hourly = store.update_daily(spark, f"{out_dir}/hourly", store.days_of(
-        lamps.where(F.col("lamp_location") != L.NO_LAMP)), compute, force)
-    parts = [_period_summary(hourly, "hour", F.col("hour")),
-             _period_summary(hourly, "day", F.col("day").cast("timestamp_ntz")),
-             _period_summary(hourly, "month", F.date_trunc("month", F.col("day").cast("timestamp_ntz")))]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out
+        F.sum("full_brightness_wh").alias("full_brightness_wh"), F.count("*").alias("records"))
+
+
+def stored_lighting_hours(lamps: DataFrame | store.Daily, dimmer_levels: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
+    """Hourly sums of the daily replay, stored per day.
+
+    A day's replay looks back to the start of the day before, so a late row changes
+    its own day and the next.
+    """
+    table = store.as_daily(lamps)
+
+    def compute(days: store.Days) -> DataFrame:
+        rows = table.on_days(sorted({*days, *(d - dt.timedelta(days=1) for d in days)}))
+        return lighting_hours(lighting_replay(rows, dimmer_levels, restart_daily=True).where(store.on_days(days)))
+
+    calibration = sorted(map(str, L.watts_lookup(dimmer_levels).collect()))  # 510 rows at most
+    prints = store.fingerprints(table.rows.where(F.col("lamp_location") != L.NO_LAMP), reach=1, also=calibration)
+    return store.update(dimmer_levels.sparkSession, f"{out_dir}/hourly", prints, compute, force)
+
+
+def lighting_savings(lamps: DataFrame | store.Daily, dimmer_levels: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
+    """Lighting savings per room by hour, day, month and in all, from the stored daily replay."""
+    energy = ("current_wh", "recommended_wh", "full_brightness_wh")
+    found = by_period(stored_lighting_hours(lamps, dimmer_levels, out_dir, force), ["room_number"], **{c: F.sum(c) for c in energy})
+    return found.select("*", *_three_way(found, *energy))
+
+
+# ---- both systems -----------------------------------------------------------------
+
+def hvac_hours(backtest: DataFrame) -> DataFrame:
+    """Energy, records and modes of an HVAC back-test per room and hour.
+
+    ``day_max_wh`` is the hour's part of its day's full-power energy, which a month adds up.
+    """
+    mode = F.col("current_energy_mode")
+    hours = backtest.groupBy("room_number", F.to_date("timestamp").alias("day"), F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.sum("current_wh").alias("current_wh"), F.sum("recommended_wh").alias("recommended_wh"), F.count("*").alias("records"),
+        F.count_if(mode == "heating").alias("heating"), F.count_if(mode == "cooling").alias("cooling"))
+    day = Window.partitionBy("room_number", "day")
+    return hours.withColumn("day_max_wh", full_power_wh(F.sum("heating").over(day), F.sum("cooling").over(day), F.col("records")))
+
+
+def full_power_wh(heating: Column, cooling: Column, records: Column) -> Column:
+    """Energy of ``records`` samples at the rated power of the mode that more of them had; heating wins a tie."""
+    return F.when(heating >= cooling, H.RATED_POWER_W["heating"]).otherwise(H.RATED_POWER_W["cooling"]) * records * H.SAMPLE_HOURS
+
+
+def statement(hvac: DataFrame, lighting: DataFrame) -> DataFrame:
+    """Savings of both systems for each room and the hotel, by hour, day, month and in all."""
+    energy = {"actual_wh": F.sum("current_wh"), "ai_wh": F.sum("recommended_wh"), "records": F.sum("records")}
+    climate = by_period(hvac, ["room_number"], **energy, heating=F.sum("heating"), cooling=F.sum("cooling"), day_max_wh=F.sum("day_max_wh"))
+    full = F.when(F.col("period") == "month", F.col("day_max_wh")).otherwise(full_power_wh(F.col("heating"), F.col("cooling"), F.col("records")))
+    lamps = by_period(lighting, ["room_number"], **energy, max_wh=F.sum("full_brightness_wh"))
+    period = (F.when(F.col("period") == "hour", F.date_format("period_start", "yyyy-MM-dd HH:00:00")).when(F.col("period") == "day", F.date_format("period_start", "yyyy-MM-dd"))
+              .when(F.col("period") == "month", F.date_format("period_start", "yyyy-MM")).otherwise(ALL_TIME))
+    columns = ["room_number", period.alias("period"), "actual_wh", "ai_wh", "max_wh", "records"]
+    rooms = climate.withColumn("max_wh", full).select(F.lit("hvac").alias("system"), *columns).unionByName(
+        lamps.select(F.lit("lighting").alias("system"), *columns))
+    # Rooms once as themselves and once as a part of the hotel.
+    scopes = F.explode(F.array(F.col("room_number").cast("string"), F.lit(HOTEL)))
+    found = rooms.withColumn("scope", scopes).groupBy("system", "scope", "period").agg(
+        *[F.sum(c).alias(c) for c in ("actual_wh", "ai_wh", "max_wh", "records")])
+    return found.select("system", "scope", "period", "actual_wh", "ai_wh", "max_wh", *_three_way(found, "actual_wh", "ai_wh", "max_wh"), "records")
 
 
 # ---- jobs over a data folder ------------------------------------------------------
 
+def daily(tables: Tables, name: str) -> store.Daily:
+    """A sensor table by days, cleaned when they are read; files of other days are not opened."""
+    def read(days: store.Days) -> DataFrame:
+        bounds = (min(days), max(days) + dt.timedelta(days=1)) if days else (None, None)
+        return tables.between(name, *bounds, where=store.on_days(days))
+    return store.Daily(tables.stored(name), read)
+
+
 def hvac_backtest(spark: SparkSession, data_dir: str, room_number=None, start=None, end=None,
                   out_dir: str | None = None) -> DataFrame:
-    rows = hvac_rows(Tables(spark, data_dir).climate, room_number, start, end)
+    rows = hvac_rows(Tables(spark, data_dir).between("climate_readings", start, end), room_number, start, end)
     out_dir = out_dir or run_dir(spark, "hvac_backtest")
     (rows.groupBy("room_number").agg(*[F.sum(c).alias(c) for c in ("current_wh", "recommended_wh", "saved_wh")],
                                      F.count(F.lit(1)).alias("rows"))
@@ -237,7 +302,7 @@ def hvac_backtest(spark: SparkSession, data_dir: str, room_number=None, start=No
 
 def hvac_savings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         force: bool = False) -> DataFrame:
-    return hvac_savings(Tables(spark, data_dir).climate, out_dir or run_dir(spark, "hvac_savings"), force)
+    return hvac_savings(daily(Tables(spark, data_dir), "climate_readings"), out_dir or run_dir(spark, "hvac_savings"), force)
 
 
 def hvac_monthly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +326,18 @@ def lighting_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def lighting_savings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             force: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
-    return lighting_savings(t.lamps, t.dimmer, out_dir or run_dir(spark, "lighting_savings"), force)
+    return lighting_savings(daily(t, "lamp_readings"), t.dimmer, out_dir or run_dir(spark, "lighting_savings"), force)
+
+
+def savings_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None, force: bool = False) -> DataFrame:
+    """One statement of HVAC and lighting savings: rooms and hotel, by hour, day, month and in all.
+
+    Hourly results are stored per day in ``out_dir``; a later run only computes days
+    that are new or have late rows, or all with ``force``.
+    """
+    t, out_dir = Tables(spark, data_dir), out_dir or run_dir(spark, "savings")
+    hvac = stored_hvac(daily(t, "climate_readings"), f"{out_dir}/hvac_hourly", hvac_hours, force)
+    return statement(hvac, stored_lighting_hours(daily(t, "lamp_readings"), t.dimmer, f"{out_dir}/lighting", force))
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------
@@ -292,18 +368,8 @@ _POLICY_SQL = """
 policy(persona, factor, cap, min_on) AS (VALUES ('StaticBright', 0.90, 75, 35), ('Balanced', 0.78, 60, 25), ('Routine', 0.75, 55, 25),
   ('NightFocused', 0.68, 45, 15), ('StaticDim', 0.62, 35, 10), ('Housekeeping', 1.0, 80, 80))"""
 
-LIGHTING_MONTHLY_ROLLUP_SQL = with_clean("""
-SELECT room_number, month, actual_wh, ai_wh, max_wh,
-  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,
-  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - ai_wh) / max_wh END AS ai_vs_max_pct,
-  CASE WHEN actual_wh = 0 THEN 0.0 ELSE 100.0 * (actual_wh - ai_wh) / actual_wh END AS ai_vs_actual_pct
-FROM (SELECT a.room_number, strftime(a.timestamp, '%Y-%m') AS month, sum(coalesce(wl.wh, 0)) AS actual_wh,
-        sum(coalesce(wa.wh, 0)) AS ai_wh, sum((SELECT wh FROM watts WHERE level = 203)) AS max_wh
-      FROM advice a
-      LEFT JOIN watts wl ON a.level > 0 AND wl.level = round_even(round_even(a.level, 0) * 254 / 100.0, 0)
-      LEFT JOIN watts wa ON a.advice > 0 AND wa.level = round_even(round_even(a.advice, 0) * 254 / 100.0, 0)
-      GROUP BY 1, 2) m
-""", CLEAN_LAMPS_SQL, _POLICY_SQL, """
+# The lighting replay: the table advice has the recorded and the advised level of each lamp at each time.
+_REPLAY_SQL = (CLEAN_LAMPS_SQL, _POLICY_SQL, """
 watts AS (SELECT level, v_led * i_led_ua / 1e6 * 5 / 60 AS wh FROM dimmer_levels)""", """
 l AS (SELECT room_number, timestamp, reading_id, lamp_location AS lamp, coalesce(value, 0) AS v, trim(room_state) AS state,
   trim(lighting_persona) AS persona FROM clean_lamps WHERE lamp_location <> 'none')""", """
@@ -325,6 +391,19 @@ advice AS (SELECT room_number, timestamp, level,
         LEFT JOIN past p ON p.room_number = c.room_number AND p.timestamp = c.timestamp AND p.lamp = d.lamp
         LEFT JOIN policy y ON y.persona = c.c.persona) x)""")
 
+LIGHTING_MONTHLY_ROLLUP_SQL = with_clean("""
+SELECT room_number, month, actual_wh, ai_wh, max_wh,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - ai_wh) / max_wh END AS ai_vs_max_pct,
+  CASE WHEN actual_wh = 0 THEN 0.0 ELSE 100.0 * (actual_wh - ai_wh) / actual_wh END AS ai_vs_actual_pct
+FROM (SELECT a.room_number, strftime(a.timestamp, '%Y-%m') AS month, sum(coalesce(wl.wh, 0)) AS actual_wh,
+        sum(coalesce(wa.wh, 0)) AS ai_wh, sum((SELECT wh FROM watts WHERE level = 203)) AS max_wh
+      FROM advice a
+      LEFT JOIN watts wl ON a.level > 0 AND wl.level = round_even(round_even(a.level, 0) * 254 / 100.0, 0)
+      LEFT JOIN watts wa ON a.advice > 0 AND wa.level = round_even(round_even(a.advice, 0) * 254 / 100.0, 0)
+      GROUP BY 1, 2) m
+""", *_REPLAY_SQL)
+
 HVAC_MONTHLY_ROLLUPS_SQL = with_clean("""
 SELECT room_number, month, baseline, actual_wh, ai_wh, max_wh,
   CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,
@@ -347,3 +426,28 @@ monthly AS (
     sum(ai_wh) AS ai_wh, sum(CASE WHEN heat >= cool THEN 2000.0 ELSE 1500.0 END * rows * (5.0 / 60.0)) AS max_wh,
     sum(rows) AS rows, sum(heat) AS heat, sum(cool) AS cool
   FROM daily GROUP BY 1, 2)""")
+
+SAVINGS_STATEMENT_SQL = with_clean("""
+SELECT system, scope, period, actual_wh, ai_wh, max_wh, CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - actual_wh) / max_wh END AS saved_vs_max_pct,
+  CASE WHEN max_wh = 0 THEN 0.0 ELSE 100.0 * (max_wh - ai_wh) / max_wh END AS ai_vs_max_pct,
+  CASE WHEN actual_wh = 0 THEN 0.0 ELSE 100.0 * (actual_wh - ai_wh) / actual_wh END AS ai_vs_actual_pct, records
+FROM (SELECT system, scope, period, sum(actual_wh) AS actual_wh, sum(ai_wh) AS ai_wh, sum(max_wh) AS max_wh, CAST(sum(records) AS BIGINT) AS records
+      FROM (SELECT *, unnest([CAST(room_number AS VARCHAR), 'hotel']) AS scope FROM rooms) r GROUP BY ALL) t
+""", *_REPLAY_SQL, CLEAN_CLIMATE_SQL, _TARGETS, """
+moments AS (SELECT room_number, timestamp, unnest([13, 10, 7, 0]) AS form, mode, actual_wh, ai_wh
+  FROM (SELECT c.room_number, c.timestamp, t.current_energy_mode AS mode, t.current_power_w * 5 / 60 AS actual_wh, t.target_power_w * 5 / 60 AS ai_wh
+        FROM clean_climate c JOIN setpoint_targets t USING (reading_id)) m)""", """
+hvac AS (SELECT room_number, form, CASE form WHEN 0 THEN 'all_available_days' WHEN 13 THEN strftime(timestamp, '%Y-%m-%d %H:00:00') ELSE strftime(timestamp, '%Y-%m-%d')[:form] END AS period, sum(actual_wh) AS actual_wh, sum(ai_wh) AS ai_wh, count(*) AS records,
+    count(*) * 5 / 60 * CASE WHEN count(*) FILTER (WHERE mode = 'heating') >= count(*) FILTER (WHERE mode = 'cooling') THEN 2000 ELSE 1500 END AS max_wh
+  FROM moments GROUP BY ALL)""", """
+rooms AS (
+  SELECT 'hvac' AS system, h.room_number, h.period, h.actual_wh, h.ai_wh, h.records, CASE WHEN h.form = 7 THEN
+      (SELECT sum(d.max_wh) FROM hvac d WHERE d.form = 10 AND d.room_number = h.room_number AND d.period[:7] = h.period) ELSE h.max_wh END AS max_wh
+  FROM hvac h
+  UNION ALL
+  SELECT 'lighting', a.room_number, CASE form WHEN 0 THEN 'all_available_days' WHEN 13 THEN strftime(a.timestamp, '%Y-%m-%d %H:00:00') ELSE strftime(a.timestamp, '%Y-%m-%d')[:form] END, sum(coalesce(wl.wh, 0)), sum(coalesce(wa.wh, 0)), count(*),
+    count(*) * (SELECT wh FROM watts WHERE level = 203)
+  FROM advice a CROSS JOIN (SELECT DISTINCT form FROM moments) f
+  LEFT JOIN watts wl ON a.level > 0 AND wl.level = round_even(round_even(a.level, 0) * 254 / 100.0, 0)
+  LEFT JOIN watts wa ON a.advice > 0 AND wa.level = round_even(round_even(a.advice, 0) * 254 / 100.0, 0)
+  GROUP BY ALL)""")

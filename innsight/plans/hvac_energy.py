@@ -9,13 +9,12 @@ map-side, one shuffle); the series joins two already aggregated frames.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import hvac as H
 from innsight.operators import grids, intervals
-from innsight.session import run_dir
+from innsight.session import materialize, run_dir
 from innsight.sources.tables import CLEAN_CLIMATE_SQL, Tables, with_clean
 
 
@@ -93,46 +92,42 @@ def energy_series(rows: DataFrame, unit: str, summary: DataFrame | None = None)
 def energy_report(climate: DataFrame, out_dir: str, start=None, end=None) -> DataFrame:
     """Write the per-mode, time-share, series and summary tables under ``out_dir``
     and return the summary (read back from its written table)."""
-    rows = power_rows(climate, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summary = energy_summary(rows)
-        energy_by_mode(rows).write.parquet(f"{out_dir}/by_mode")
-        time_share(rows).write.parquet(f"{out_dir}/time_share")
-        energy_series(rows, intervals.series_unit(start, end), summary) \
-            .write.parquet(f"{out_dir}/series")
-        summary.write.parquet(f"{out_dir}/summary")
-    finally:
-        rows.unpersist()
+    rows = materialize(power_rows(climate, start, end))
+    summary = energy_summary(rows)
+    energy_by_mode(rows).write.parquet(f"{out_dir}/by_mode")
+    time_share(rows).write.parquet(f"{out_dir}/time_share")
+    energy_series(rows, intervals.series_unit(start, end), summary).write.parquet(f"{out_dir}/series")
+    summary.write.parquet(f"{out_dir}/summary")
     return climate.sparkSession.read.parquet(f"{out_dir}/summary")
 
 
 # ---- jobs over a data folder (whole tables, no interval) -------------------------
 
 def hvac_power_rows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    return power_rows(Tables(spark, data_dir).climate, start, end)
+    return power_rows(Tables(spark, data_dir).between("climate_readings", start, end), start, end)
 
 
 def hvac_energy_by_mode(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    return energy_by_mode(power_rows(Tables(spark, data_dir).climate, start, end))
+    return energy_by_mode(power_rows(Tables(spark, data_dir).between("climate_readings", start, end), start, end))
 
 
 def hvac_energy_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    return energy_summary(power_rows(Tables(spark, data_dir).climate, start, end))
+    return energy_summary(power_rows(Tables(spark, data_dir).between("climate_readings", start, end), start, end))
 
 
 def hvac_time_share(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    return time_share(power_rows(Tables(spark, data_dir).climate, start, end))
+    return time_share(power_rows(Tables(spark, data_dir).between("climate_readings", start, end), start, end))
 
 
 def hvac_energy_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    rows = power_rows(Tables(spark, data_dir).climate, start, end)
+    rows = power_rows(Tables(spark, data_dir).between("climate_readings", start, end), start, end)
     return energy_series(rows, intervals.series_unit(start, end))
 
 
 def hvac_energy_report(spark: SparkSession, data_dir: str, start=None, end=None,
                        out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "hvac_energy_report")
-    return energy_report(Tables(spark, data_dir).climate, out_dir, start, end)
+    return energy_report(Tables(spark, data_dir).between("climate_readings", start, end), out_dir, start, end)
 
 
 # ---- reference SQL (DuckDB) of the whole-table forms ---------------------------

@@ -9,13 +9,12 @@ is then one hash aggregation keyed by room (and lamp, type or bucket).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import lighting as L
 from innsight.operators import grids, intervals
-from innsight.session import run_dir
+from innsight.session import materialize, run_dir
 from innsight.sources.tables import CLEAN_LAMPS_SQL, Tables, with_clean
 
 SLOTS_PER_DAY = 288
@@ -88,14 +87,11 @@ def room_report(rows: DataFrame) -> DataFrame:
 
 def energy_report(lamps: DataFrame, dimmer_levels: DataFrame, out_dir: str, start=None, end=None) -> DataFrame:
     """Write per-lamp, lamp-type, series and room tables; return the room table."""
-    rows = lit_rows(lamps, dimmer_levels, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_lamp(rows).write.parquet(f"{out_dir}/by_lamp")
-        led_vs_bulb(rows).write.parquet(f"{out_dir}/lamp_type")
-        series(rows, intervals.series_unit(start, end)).write.parquet(f"{out_dir}/series")
-        room_report(rows).write.parquet(f"{out_dir}/summary")
-    finally:
-        rows.unpersist()
+    rows = materialize(lit_rows(lamps, dimmer_levels, start, end))
+    by_lamp(rows).write.parquet(f"{out_dir}/by_lamp")
+    led_vs_bulb(rows).write.parquet(f"{out_dir}/lamp_type")
+    series(rows, intervals.series_unit(start, end)).write.parquet(f"{out_dir}/series")
+    room_report(rows).write.parquet(f"{out_dir}/summary")
     return lamps.sparkSession.read.parquet(f"{out_dir}/summary")
 
 
@@ -144,7 +140,7 @@ def value_map(lamps: DataFrame, room_number=None, lamp_location: str | None = No
 
 def _rows(spark, data_dir, start, end):
     t = Tables(spark, data_dir)
-    lamps = t.clean_where("lamp_readings", L.is_lit(F.col("lamp_location"), F.col("value")))
+    lamps = t.between("lamp_readings", start, end, L.is_lit(F.col("lamp_location"), F.col("value")))
     return lit_rows(lamps, t.dimmer, start, end)
 
 
@@ -175,7 +171,7 @@ def lighting_energy_series(spark: SparkSession, data_dir: str, start=None, end=N
 def lighting_energy_report(spark: SparkSession, data_dir: str, start=None, end=None,
                            out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return energy_report(t.lamps, t.dimmer, out_dir or run_dir(spark, "lighting_energy_report"), start, end)
+    return energy_report(t.between("lamp_readings", start, end), t.dimmer, out_dir or run_dir(spark, "lighting_energy_report"), start, end)
 
 
 def lighting_day_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,9 @@ from pyspark.errors import AnalysisException
 from innsight.session import RUN, latest_run, new_run_id, run_dir
 from innsight.sources import schemas
 from innsight.sources.tables import (CLEAN_BOOKINGS_SQL, CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, CLEAN_MOTION_SQL,
-                                     Tables, clean_bookings, clean_climate_readings, clean_lamp_readings,
+                                     PARTITION_COLUMN, Tables, clean_bookings, clean_climate_readings, clean_lamp_readings,
                                      clean_motion_readings, read_clean_table, strict_date, validate_schema, with_clean)
 
-PARTITION_COLUMN = "reading_date"
 NULL_TIMESTAMP = "timestamp is NULL"
 
 _SENSOR_CLEANERS = {

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innsight.operators import intervals
 from innsight.session import latest_run
 from innsight.sources import schemas
 
@@ -132,10 +133,19 @@ _CLEAN_SCHEMAS = {
 }
 
 
-def read_clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+#: Partition column of ingested sensor tables: the date of ``timestamp``.
+PARTITION_COLUMN = "reading_date"
+
+
+def read_clean_table(spark: SparkSession, target: str, table: str, start=None, end=None) -> DataFrame:
     """A written clean table (its newest load) with its fixed schema columns
-    (partition columns dropped)."""
-    return latest_run(spark.read.parquet(target)).select(*_CLEAN_SCHEMAS[table].names)
+    (partition columns dropped); only folders of the days from ``start`` to ``end`` are read."""
+    rows = latest_run(spark.read.parquet(target))
+    if start is not None:
+        rows = rows.where(F.col(PARTITION_COLUMN) >= F.to_date(intervals.moment(start)))
+    if end is not None:
+        rows = rows.where(F.col(PARTITION_COLUMN) <= F.to_date(intervals.moment(end)))
+    return rows.select(*_CLEAN_SCHEMAS[table].names)
 
 
 @dataclass
@@ -175,6 +185,22 @@ class Tables:
             return self.clean(name).where(where)
         return _CLEANERS[name](self.raw(name), where)
 
+    def stored(self, name: str) -> DataFrame:
+        """A sensor table as it is stored: the ingested one if there is one, else the raw export."""
+        return self.clean(name) if self.spark.conf.get(CLEAN_DIR_CONF, None) else self.raw(name)
+
+    def between(self, name: str, start=None, end=None, where: Column | None = None) -> DataFrame:
+        """Cleaned sensor rows from ``start`` to ``end``, both included, that match ``where``.
+
+        The bounds reach the scan: files of other days are not read, and their rows
+        not shuffled.
+        """
+        ingested = self.spark.conf.get(CLEAN_DIR_CONF, None)
+        if ingested:
+            rows = intervals.closed(read_clean_table(self.spark, os.path.join(ingested, name), name, start, end), start, end)
+            return rows if where is None else rows.where(where)
+        return _CLEANERS[name](intervals.closed(self.raw(name), start, end), where)
+
     @property
     def lamps(self) -> DataFrame:
         return self.clean("lamp_readings")

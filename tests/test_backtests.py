@@ -13,6 +13,7 @@ CASES = [
     (bt.hvac_savings_report, bt.HVAC_SAVINGS_REPORT_SQL, ["room_number", "day"]),
     (bt.hvac_monthly_rollups, bt.HVAC_MONTHLY_ROLLUPS_SQL, ["room_number", "month", "baseline"]),
     (bt.lighting_monthly_rollup, bt.LIGHTING_MONTHLY_ROLLUP_SQL, ["room_number", "month"]),
+    (bt.savings_statement, bt.SAVINGS_STATEMENT_SQL, ["system", "scope", "period"]),
 ]
 
 
@@ -106,3 +107,35 @@ def test_lighting_savings_of_a_new_day_equal_a_full_run(spark, small_dir, tmp_pa
     assert len(grown) == len(whole) > 0
     for a, b in zip(grown, whole):
         assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:])
+
+
+def test_late_rows_change_their_days_only(spark, small_dir, tmp_path):
+    t, out = Tables(spark, small_dir), str(tmp_path)
+    days = [r[0] for r in t.climate.select(F.to_date("timestamp")).distinct().sort(F.to_date("timestamp")).collect()]
+    late = (F.to_date("timestamp") == F.lit(days[1])) & (F.col("reading_id") % 3 == 0)
+
+    def report(climate, lamps):
+        hvac = bt.stored_hvac(climate, f"{out}/hvac", bt.hvac_hours)
+        return sorted(map(str, bt.statement(hvac, bt.stored_lighting_hours(lamps, t.dimmer, f"{out}/lamps"))
+                          .selectExpr("system", "scope", "period", "round(actual_wh, 6)", "round(ai_wh, 6)", "round(max_wh, 6)", "records").collect()))
+
+    def runs(name):
+        return {r.day: r.n for r in spark.read.parquet(f"{out}/{name}").groupBy("day").agg(F.count_distinct("run").alias("n")).collect()}
+
+    report(t.climate.where(~late), t.lamps.where(~late))
+    grown = report(t.climate, t.lamps)
+    assert {d for d, n in runs("hvac").items() if n > 1} == {days[1]}
+    assert {d for d, n in runs("lamps/hourly").items() if n > 1} == set(days[1:3])  # the day after looks back on it
+    assert report(t.climate, t.lamps) == grown and max(runs("hvac").values()) == 2
+    out = str(tmp_path / "whole")
+    assert report(t.climate, t.lamps) == grown
+
+
+def test_savings_of_an_interrupted_run_do_not_count(spark, small_dir, tmp_path):
+    climate, out = Tables(spark, small_dir).climate, str(tmp_path / "hvac")
+    first = bt.hvac_savings(climate, out)
+    expected = sorted(first.collect())
+    # A run that wrote results but no fingerprints, as if it was lost in between.
+    spark.read.parquet(f"{out}/daily").withColumn("run", F.lit("99999999")).withColumn("actual_wh", F.lit(-1.0)).write.mode("append").partitionBy(
+        "day", "run").parquet(f"{out}/daily")
+    assert sorted(bt.hvac_savings(climate, out).collect()) == expected
