@@ -52,16 +52,20 @@ def trailing_means(lamps: DataFrame) -> DataFrame:
         "reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
 
 
-def with_history(lamps: DataFrame) -> DataFrame:
+def with_history(lamps: DataFrame, across_lamps: bool = True) -> DataFrame:
     """Lamp rows with ``value_clean`` and its past-only means over the last 12 and 36 rows of
-    the lamp and the last 288 of the room (room rows taken in lamp, time order)."""
+    the lamp and the last 288 of the room (room rows taken in lamp, time order).
+
+    In that order a lamp's first rows follow the last ones of the lamp before, which may
+    be later.  Without ``across_lamps`` they are left out, and no row depends on later ones.
+    """
     rows = lamps.withColumns({"_lamp": F.coalesce("lamp_location", F.lit(X.UNKNOWN)),
                               "value_clean": X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)})
     # One order serves both windows, so they share their blocks and one shuffle.
     rows = ranking.sorted_positions(rows, [], ["room_number", "_lamp", "timestamp", "reading_id"])
     rows = ranking.in_blocks(rows, "rn", lookback_rows=288)
-    room = Window.partitionBy("_b", "room_number").orderBy("rn")
     lamp = Window.partitionBy("_b", "room_number", "_lamp").orderBy("rn")
+    room = Window.partitionBy("_b", "room_number").orderBy("rn") if across_lamps else lamp
     rows = rows.withColumn("room_mean_24h", ranking.past_rows_mean("value_clean", 288, room))
     rows = rows.withColumns({"lamp_mean_1h": ranking.past_rows_mean("value_clean", 12, lamp),
                              "lamp_mean_3h": ranking.past_rows_mean("value_clean", 36, lamp)})
@@ -102,10 +106,10 @@ def target_levels(lamps: DataFrame) -> DataFrame:
     return rows.select("reading_id", "value_clean", target_level().alias("recommended_level"))
 
 
-def lamp_features(lamps: DataFrame, *more: Column | str) -> DataFrame:
+def lamp_features(lamps: DataFrame, *more: Column | str, across_lamps: bool = True) -> DataFrame:
     """Features and scaled energy-saving level of each lamp reading; ``more`` adds columns made from
     the row, its history and its ``recommended_level``."""
-    rows = with_history(lamps.drop("floor", "address", "pir_persona")).withColumn("recommended_level", target_level())
+    rows = with_history(lamps.drop("floor", "address", "pir_persona"), across_lamps).withColumn("recommended_level", target_level())
     return rows.select(
         "reading_id",
         (X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, 80.0) / 80.0).alias("value_s"),
@@ -339,17 +343,21 @@ def sequences(climate: DataFrame, length: int = 24, stride: int = 1, horizon: in
 SEQUENCE_ROOM_TYPES = ["Deluxe", "Standard", "Suite", "Unknown"]
 
 
+def motion_step() -> Column:
+    """What sequence models read of one motion sample: motion, guests and time."""
+    z = F.lit(0.0)
+    adults, children = (F.coalesce(F.col(c).cast("double"), z) for c in ("adults", "children"))
+    return F.array(F.coalesce(F.col("pir_motion").cast("double"), z), adults, children, adults + children,
+                   F.when(F.col("guest_id").isNull(), z).otherwise(F.lit(1.0)), *X.hour_and_weekday(F.col("timestamp")))
+
+
 def motion_sequences(motion: DataFrame, length: int = 12, horizon: int = 12, stride: int = 3) -> DataFrame:
     """Every ``stride``-th motion sample that ends ``length`` samples of its room, as ``steps`` of
     motion, guests and time, labelled with the room state ``horizon`` samples later.
 
     Ends whose label is missing or beyond the room's last sample are left out.
     """
-    z = F.lit(0.0)
-    adults, children = (F.coalesce(F.col(c).cast("double"), z) for c in ("adults", "children"))
-    step = F.array(F.coalesce(F.col("pir_motion").cast("double"), z), adults, children, adults + children,
-                   F.when(F.col("guest_id").isNull(), z).otherwise(F.lit(1.0)), *X.hour_and_weekday(F.col("timestamp")))
-    rows = motion.select("reading_id", "room_number", "timestamp", "guest_id", "room_state", step.alias("_f"))
+    rows = motion.select("reading_id", "room_number", "timestamp", "guest_id", "room_state", motion_step().alias("_f"))
     rows = ranking.two_level_rank(rows, ["room_number"], [F.to_date("timestamp")], ["timestamp", "reading_id"])
     rows = ranking.blocked_rows_window(rows, ["room_number"], "rn", {
         "steps": lambda w: F.collect_list("_f").over(w.rowsBetween(-(length - 1), 0)),

@@ -140,7 +140,7 @@ def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bo
                       F.coalesce("motion_count", F.lit(0)).cast("bigint").alias("motion_count"), *flag)
 
 
-def lighting_persona_rule(requests: DataFrame, lamps: DataFrame) -> DataFrame:
+def lighting_persona_rule(requests: DataFrame, lamps: DataFrame, with_history_flag: bool = False) -> DataFrame:
     """Lighting persona scores from recent lamp history (label shares plus level rules)."""
     v = X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)
     lamp_row = ~F.col("lamp_location").eqNullSafe(L.NO_LAMP)
@@ -180,11 +180,12 @@ def lighting_persona_rule(requests: DataFrame, lamps: DataFrame) -> DataFrame:
     out = requests.select("request_id").join(scored, "request_id", "left")
     empty = S.as_map({c: F.lit(1.0 if c == "Unknown" else 0.0) for c in LIGHTING_PERSONA_CLASSES})
     prob_map = F.coalesce("probabilities", empty)
+    flag = [F.col("probabilities").isNotNull().alias("has_history")] if with_history_flag else []
     p = {c: prob_map[c] for c in LIGHTING_PERSONA_CLASSES}
     pred, conf = S.top_class(p)
     return out.select("request_id", pred.alias("prediction"), conf.alias("confidence"), prob_map.alias("probabilities"),
                       *[F.coalesce(c, F.lit(0.0)).alias(c) for c in
-                        ("mean_on_level", "lit_ratio", "night_share", "night_level", "day_level", "active_actors_mean")])
+                        ("mean_on_level", "lit_ratio", "night_share", "night_level", "day_level", "active_actors_mean")], *flag)
 
 
 def climate_persona_fallback(requests: DataFrame, climate: DataFrame) -> DataFrame:

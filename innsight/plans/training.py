@@ -18,7 +18,6 @@ from pyspark.ml.feature import (Imputer, IndexToString, StandardScaler, StringIn
                                 VectorSizeHint)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +33,21 @@ from innsight.sources.tables import Tables
 
 SEED = 42
 TRAIN, TEST = splits.TRAIN, splits.TEST
+LABEL_INDEX = "_label_idx"
+IMPUTED, INDEXED = "_imp_", "_idx_"
+
+
+class NoTrainingRows(ValueError):
+    """There is nothing to learn from."""
 
 
 def _stages(numeric: list[str], categorical: list[str], vector_cols: dict[str, int] | None = None):
-    imputed = [f"_imp_{c}" for c in numeric]
+    imputed = [IMPUTED + c for c in numeric]
     vector_cols = vector_cols or {}
     stages = [VectorSizeHint(inputCol=c, size=n, handleInvalid="error") for c, n in vector_cols.items()]
     if numeric:
         stages.append(Imputer(strategy="median", inputCols=numeric, outputCols=imputed))
-    indexed = [f"_idx_{c}" for c in categorical]
+    indexed = [INDEXED + c for c in categorical]
     stages += [StringIndexer(inputCol=c, outputCol=i, handleInvalid="keep") for c, i in zip(categorical, indexed)]
     stages.append(VectorAssembler(inputCols=imputed + indexed + list(vector_cols), outputCol="_raw",
                                   handleInvalid="keep"))
@@ -50,15 +55,22 @@ def _stages(numeric: list[str], categorical: list[str], vector_cols: dict[str, i
     return stages
 
 
+def feature_of(column: str) -> str:
+    """The feature that a prepared column stands for."""
+    return column.removeprefix(IMPUTED).removeprefix(INDEXED)
+
+
 def _forest_classifier(weight: str | None, trees: int = 40, depth: int = 10):
     kw = {"weightCol": weight} if weight else {}
-    return RandomForestClassifier(featuresCol="_features", labelCol="_label_idx", numTrees=trees, maxDepth=depth,
+    return RandomForestClassifier(featuresCol="_features", labelCol=LABEL_INDEX, numTrees=trees, maxDepth=depth,
                                   maxBins=64, seed=SEED, **kw)
 
 
 def fit_classifier(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
                    weight: str | None = None, vector_cols: dict[str, int] | None = None) -> PipelineModel:
-    label_idx = StringIndexer(inputCol=label, outputCol="_label_idx", handleInvalid="error")
+    if train.isEmpty():
+        raise NoTrainingRows(label)
+    label_idx = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, handleInvalid="error")
     stages = [label_idx] + _stages(numeric, categorical, vector_cols) + [_forest_classifier(weight)]
     return Pipeline(stages=stages).fit(train)
 
@@ -83,6 +95,8 @@ def predict_classes(model: PipelineModel, rows: DataFrame, keep: list[str]) -> D
 
 def fit_regressor(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
                   trees: int = 30, depth: int = 10, vector_cols: dict[str, int] | None = None) -> PipelineModel:
+    if train.isEmpty():
+        raise NoTrainingRows(label)
     reg = RandomForestRegressor(featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=64,
                                 seed=SEED)
     return Pipeline(stages=_stages(numeric, categorical, vector_cols) + [reg]).fit(train)
@@ -206,11 +220,11 @@ def _regression_metrics(out: DataFrame, train_mean: float) -> DataFrame:
                    F.count(F.lit(1)).alias("rows"))
 
 
-def lamp_level_frame(lamps: DataFrame) -> DataFrame:
-    """Features and energy-saving ``target`` level of every lamp reading."""
+def lamp_level_frame(lamps: DataFrame, across_lamps: bool = True) -> DataFrame:
+    """Features and energy-saving ``target`` level of every lamp reading (``across_lamps`` as in ``features.with_history``)."""
     return FP.lamp_features(
         lamps, "lamp_mean_1h", "lamp_mean_3h", "room_mean_24h", F.col("recommended_level").alias("target"), "timestamp", "room_number",
-        F.col("lamp_location").alias("_lamp"), F.coalesce("value", F.lit(0.0)).alias("_value"))
+        F.col("lamp_location").alias("_lamp"), F.coalesce("value", F.lit(0.0)).alias("_value"), across_lamps=across_lamps)
 
 
 def lamp_prediction() -> Column:
@@ -291,7 +305,7 @@ def train_setpoint(climate: DataFrame, out_dir: str) -> DataFrame:
     return evaluate_setpoint(split, "reading_id", out_dir, "setpoint", CLIMATE_NUMERIC)
 
 
-# ---- batch scoring ------------------------------------------------------------------
+# ---- serving features ------------------------------------------------------------------
 
 def request_occupancy_features(requests: DataFrame, motion: DataFrame, bookings: DataFrame) -> DataFrame:
     """Occupancy model features of each request: those of the room's latest motion
@@ -304,27 +318,6 @@ def request_occupancy_features(requests: DataFrame, motion: DataFrame, bookings:
     return latest.join(feats.drop("room_number", "timestamp"), "reading_id")
 
 
-def score_occupancy(requests: DataFrame, motion: DataFrame, bookings: DataFrame, model_dir: str | None) -> DataFrame:
-    """Occupancy per request from the saved model when it exists and the request has
-    features; otherwise the rule score; without any history the rule's defaults."""
-    rule = RQ.occupancy_rule(requests, motion, with_history_flag=True)
-    probs = F.create_map(*[x for c in RQ.OCCUPANCY_CLASSES for x in (F.lit(c), F.col(f"p_{c.lower()}"))])
-    rule_out = rule.select("request_id", "prediction", "confidence", probs.alias("probabilities"),
-                           F.when(F.col("has_history"), "rule").otherwise("default").alias("source"))
-    model = None
-    if model_dir is not None:
-        try:
-            model = PipelineModel.load(f"{model_dir}/model")
-        except (AnalysisException, OSError, ValueError):
-            model = None
-    if model is None:
-        return rule_out
-    feats = request_occupancy_features(requests, motion, bookings)
-    scored = predict_classes(model, feats, ["request_id"]).withColumn("source", F.lit("model"))
-    rest = rule_out.join(scored.select("request_id"), "request_id", "left_anti")
-    return scored.select("request_id", "prediction", "confidence", "probabilities", "source").unionByName(rest)
-
-
 # ---- jobs over a data folder ------------------------------------------------------
 
 def occupancy_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -351,20 +344,3 @@ def lamp_level_regressor(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def setpoint_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return train_setpoint(Tables(spark, data_dir).climate, out_dir or run_dir(spark, "setpoint"))
-
-
-MODELS = {"occupancy": "occupancy_classifier"}
-
-
-def batch_scoring_with_fallback(spark: SparkSession, data_dir: str, model_name: str = "occupancy",
-                                registry: str | None = None) -> DataFrame:
-    """Score the requests with the model registered under ``model_name`` (trained
-    into the registry first when it is missing), falling back to rules, then defaults."""
-    t = Tables(spark, data_dir)
-    registry = registry or run_dir(spark, "models")
-    model_dir = f"{registry}/{MODELS[model_name]}"
-    try:
-        PipelineModel.load(f"{model_dir}/model")
-    except (AnalysisException, OSError, ValueError):
-        train_occupancy(t.motion, t.bookings, model_dir)
-    return score_occupancy(t.requests, t.motion, t.bookings, model_dir)

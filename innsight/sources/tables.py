@@ -201,6 +201,11 @@ class Tables:
             return rows if where is None else rows.where(where)
         return _CLEANERS[name](intervals.closed(self.raw(name), start, end), where)
 
+    def before(self, until) -> "Tables":
+        """The same tables as if read at ``until``: without sensor rows of that time and later."""
+        sensors = ("lamp_readings", "climate_readings", "motion_readings")
+        return Tables(self.spark, self.data_dir, {name: intervals.half_open(self.clean(name), end=until) for name in sensors})
+
     @property
     def lamps(self) -> DataFrame:
         return self.clean("lamp_readings")

@@ -94,17 +94,6 @@ def test_regressors_laws(spark, mid_dir, tmp_path):
     assert metrics["mae"] <= metrics["mean_baseline_mae"]
 
 
-def test_batch_scoring_falls_back(spark, mid_dir, tmp_path):
-    t = Tables(spark, mid_dir)
-    rule_only = T.score_occupancy(t.requests, t.motion, t.bookings, None).collect()
-    assert {r["source"] for r in rule_only} <= {"rule", "default"}
-    assert len(rule_only) == t.requests.count()
-    scored = T.batch_scoring_with_fallback(spark, mid_dir, registry=str(tmp_path / "reg")).collect()
-    assert len(scored) == t.requests.count()
-    assert "model" in {r["source"] for r in scored}
-    _check_distribution(scored)
-
-
 def test_serving_features_reach_the_newest_samples(spark, mid_dir):
     t = Tables(spark, mid_dir)
     last = t.motion.groupBy("room_number").agg(F.max_by("reading_id", F.struct("timestamp", "reading_id")).alias("reading_id"))
