@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.operators.ranking import two_level_rank
+from innsight.operators.selection import quantile
 from innsight.operators.timewindows import EPOCH
 from innsight.session import materialize
 
@@ -86,7 +87,7 @@ def stratified(df: DataFrame, label: str, keys: list[str], test_fraction: float
 def time_quantile_split(df: DataFrame, ts: str, q: float = 0.8, name: str = "split") -> DataFrame:
     """Rows at or before the q-quantile of the timestamps train, later rows test."""
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
-    cut = df.agg(F.percentile(micros, q)).first()[0]
+    cut = quantile(materialize(df.select(micros.alias("at"))), "at", q)
     return df.withColumn(name, F.when(micros <= F.lit(cut), TRAIN).otherwise(TEST))
 
 

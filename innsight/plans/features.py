@@ -8,6 +8,8 @@ with halos).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,6 +162,14 @@ def window_parts(lamps: DataFrame, *keys: str) -> DataFrame:
         *[F.count_if((v > 0) & (F.col("lamp_location") == lamp)).alias(f"lit_{lamp}") for lamp in L.ALL_LAMPS])
 
 
+def merged_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    """``window_parts`` summed by ``keys`` and hour of the day; ``timestamp`` is the first of each."""
+    own = [c for c in parts.columns if c not in (*keys, "timestamp", "room_number", "lighting_persona", "_s")]
+    merge = {c: F.max if c in ("top", "most_occupants") else F.sum for c in own}
+    return parts.groupBy(*keys, F.hour("timestamp").alias("_hour")).agg(
+        F.min("timestamp").alias("timestamp"), *[f(c).alias(c) for c, f in merge.items()]).drop("_hour")
+
+
 def window_features() -> list[Column]:
     """Aggregates over ``window_parts`` that describe the lamp rows of a window."""
     hour, n, total, lit = F.hour("timestamp"), F.sum("n"), F.sum("sum"), F.sum("lit")
@@ -179,17 +189,20 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     """Four-hour sliding windows per room, (end - 4h, end], ends every ``stride``
     from the room's first timestamp + 4h; windows with fewer than 12 rows dropped.
 
-    Rows of one time are summed first; each sum is exploded to the (at most
-    4h / stride) window ends containing it, then one aggregation per
+    Rows are summed by panes, the longest stretches that windows share as a whole.
+    Only panes are copied to the windows that hold them, then one aggregation per
     (room, window) builds the feature row.
     """
     stride = stride_minutes * 60
+    pane = math.gcd(stride, PERSONA_WINDOW_S)
     rows = lamps.where((F.col("reservation_active") == "Yes") & F.col("lamp_location").isNotNull()
                        & F.col("lighting_persona").isNotNull())
     rows = materialize(window_parts(rows, "lighting_persona")).withColumn("_s", timewindows.epoch_seconds(F.col("timestamp")))
     bounds = rows.groupBy("room_number").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
-    rows = rows.join(bounds, "room_number")
-    t = F.col("_s") - F.col("_first")
+    rows = rows.join(bounds, "room_number").withColumn("_pane", F.ceil((F.col("_s") - F.col("_first")) / pane))
+    # Hours stay apart, as features tell them apart.
+    rows = materialize(merged_parts(rows, "room_number", "lighting_persona", "_pane", "_first", "_last"))
+    t = F.col("_pane") * pane
     k_lo = F.greatest(F.ceil((t - PERSONA_WINDOW_S) / stride), F.lit(0))
     k_hi = F.ceil(t / stride) - 1
     k_max = F.floor((F.col("_last") - F.col("_first") - PERSONA_WINDOW_S) / stride)
