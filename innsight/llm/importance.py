@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 from innsight.llm.corpus import read_corpus, stored
 from innsight.llm.decontamination import folded_words
 from innsight.operators.ranking import sorted_positions
+from innsight.operators.selection import key_at
 
 BUCKETS, LONGEST_RUN = 10_000, 1
 MIN_WORDS, DRAWN_PERCENT, SEED = 20, 10, 2024
-#: Rows that each pass of the selection tries as cuts.
-PIVOTS = 16
 #: Words whose buckets a worker remembers.
 KNOWN_WORDS = 500_000
 
@@ -96,37 +95,6 @@ def gumbel(doc_id: Column, seed: int = SEED) -> Column:
     return F.floor(-1000 * F.ln(-F.ln((h + 0.5) / F.lit(4294967296.0))))
 
 
-def key_at(rows: DataFrame, key: str, place: int, pivots: int = PIVOTS) -> Column | None:
-    """The struct ``key`` at a 1-based place in ascending order; None if there are no such rows.
-
-    ``key`` must tell all rows apart.
-    """
-    if place < 1:
-        return None
-    kind = rows.schema[key].dataType
-    left, before, turn = rows.select(key), 0, 0
-    while True:
-        turn += 1
-        tried = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(kind, r[0])])
-                 for r in left.orderBy(F.xxhash64(F.lit(turn), F.struct(key))).limit(pivots).collect()]
-        if not tried:
-            return None
-        counts = left.agg(*[F.count_if(F.col(key) < p) for p in tried], *[F.count_if(F.col(key) == p) for p in tried]).first()
-        low, high = None, None
-        for p, less, equal in zip(tried, counts, counts[len(tried):]):
-            if before + less < place <= before + less + equal:
-                return p
-            if before + less < place and (low is None or less + equal > low[0]):
-                low = less + equal, p
-            if before + less >= place and (high is None or less < high[0]):
-                high = less, p
-        if low:
-            left = left.where(F.col(key) > low[1])
-            before += low[0]
-        if high:
-            left = left.where(F.col(key) < high[1])
-
-
 def resampled(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text", target_text: str = "text",
               percent: int = DRAWN_PERCENT, min_words: int = MIN_WORDS, buckets: int = BUCKETS, longest: int = LONGEST_RUN,
               seed: int = SEED) -> DataFrame:

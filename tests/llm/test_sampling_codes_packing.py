@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from innsight.llm import importance, packing, vector_codes
+from innsight.operators.selection import key_at
 from tests.llm.conftest import ITEMS, rows
 from tests.llm.test_documents import lower, same
 
@@ -59,13 +60,13 @@ def test_drawn_share_and_longer_runs(spark, docs):
 def test_key_at_a_place_among_many_ties(spark, place):
     keys = [(0 if i % 3 else i % 10, i) for i in range(1000)]
     frame = spark.createDataFrame(keys, "a long, b long").select(F.struct("a", "b").alias("key")).repartition(5)
-    at = importance.key_at(frame, "key", place, pivots=3)
+    at = key_at(frame, "key", place, pivots=3)
     assert tuple(frame.select(at.alias("at")).first()["at"]) == sorted(keys)[place - 1]
 
 
 def test_no_key_beyond_the_rows(spark):
     frame = spark.range(3).select(F.struct("id").alias("key"))
-    assert importance.key_at(frame, "key", 0) is None and importance.key_at(frame, "key", 4) is None
+    assert key_at(frame, "key", 0) is None and key_at(frame, "key", 4) is None
 
 
 # ---- vector codes
