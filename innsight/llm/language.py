@@ -17,7 +17,6 @@ name wins; repeated rows are judged each.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ MIN_SHARE = 2e-5
 TRAINING_ROWS = 50_000
 CELLS, PROBES = 1 << 21, 3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -76,7 +74,7 @@ class LanguageFilter:
         return LanguageFilter(languages, masks, chance)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, found = 0, np.zeros(len(self.languages))
         for at in range(0, len(text), 1_000_000):

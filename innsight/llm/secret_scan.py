@@ -41,6 +41,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
+def secret_values(text: str) -> list[str]:
+    """Long tokens within what the known patterns take for secrets, without the names in front of them."""
+    return [token for pattern, group, least in PATTERNS.values() for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least
+            for token in TOKEN.findall(m.group(group))]
+
+
 def in_order(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     kinds = [*PATTERNS, RANDOM]
     return sorted(spans, key=lambda s: (s[0], kinds.index(s[2]), s[1]))
@@ -72,12 +78,9 @@ def train_ratios(texts: DataFrame, text: str = "text", doc_id: str = "doc_id", r
         counts = np.zeros((2, 128 * 128), np.int64)
         for batch in batches:
             for t in batch["text"]:
-                spans = pattern_spans(t)
-                for a, b, kind in spans:
-                    value = t[a:b]
-                    for part in TOKEN.findall(value):
-                        np.add.at(counts[1], transitions(part), 1)
-                for a, b in other_tokens(t, spans):
+                for value in secret_values(t):
+                    np.add.at(counts[1], transitions(value), 1)
+                for a, b in other_tokens(t, pattern_spans(t)):
                     np.add.at(counts[0], transitions(t[a:b]), 1)
         label, pair = counts.nonzero()
         yield pd.DataFrame({"label": label, "pair": pair, "n": counts[label, pair]})

@@ -6,16 +6,21 @@ each passes on to the next shorter one as far as it has seen little.  The
 difference of the log-likelihoods per character is compared with a threshold that
 is calibrated on URLs kept from training.
 
-Counts are held in hashed tables of a fixed size, so the models stay bounded.
+Every context is counted under its full hash, so one that was never seen is told from
+others and leaves its character to shorter ones, however many URLs there are.  The
+models learn from about ``TRAINING_CHARS`` characters of each kind of URL, which bounds
+them to about 100 MB; all URLs are judged.
 
 Defined results: a URL that is NULL or without ``://`` has an empty host and path,
 fits no rule and is allowed, as every URL is if the rules decide none of one kind;
-repeated rows are judged each.
+repeated rows are judged each; URLs of over ``LONGEST_LEARNED`` characters are judged,
+but not learned from; columns beside the named ones are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,7 +31,8 @@ from innsight.llm.corpus import read_corpus, uniform
 
 ALLOW, BLOCK = "allow", "block"
 RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
-ORDERS, CELLS, PRIOR = 6, 1 << 16, 2.0
+ORDERS, PRIOR = 6, 2.0
+TRAINING_CHARS, LONGEST_LEARNED = 1_000_000, 2_000
 CALIBRATION_SHARE = 0.2
 
 
@@ -49,7 +55,7 @@ def rule_of(host: Column, path: Column, rules: dict[str, str] = RULES) -> Column
 
 
 def contexts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Table cells of each character's contexts and of context and character together, by context length."""
+    """Hashes of each character's contexts and of context and character together, by context length."""
     chars = np.frombuffer(b"\0" * (ORDERS - 1) + text.encode("utf-8", "replace") + b"\n", np.uint8).astype(np.uint64)
     n = len(chars) - ORDERS + 1
     last, context = chars[ORDERS - 1:], np.full(n, 7, np.uint64)
@@ -58,46 +64,57 @@ def contexts(text: str) -> tuple[np.ndarray, np.ndarray]:
         if order:
             context = (context ^ chars[ORDERS - 1 - order: ORDERS - 1 - order + n] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
             context ^= context >> np.uint64(31)
-        before.append(context % np.uint64(CELLS))
+        before.append(context)
         mixed = (context ^ last + np.uint64(257)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        both.append((mixed ^ mixed >> np.uint64(33)) % np.uint64(CELLS))
-    return np.array(before, np.int64), np.array(both, np.int64)
+        both.append(mixed ^ mixed >> np.uint64(33))
+    return np.array(before), np.array(both)
 
 
-def count_table(urls: DataFrame) -> np.ndarray:
-    """Counts by [class, context or pair, order, cell] over ``urls`` (accepted, shown)."""
-    shape = (2, 2, ORDERS, CELLS)
+@dataclass
+class Counts:
+    """How often rejected and accepted URLs (rows 0 and 1 of ``n``) had each hash of the sorted ``seen``."""
+
+    seen: np.ndarray
+    n: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Both counts of each hash, 0 for those never seen."""
+        at = np.searchsorted(self.seen, hashes) % len(self.seen)
+        return np.where(self.seen[at] == hashes, self.n[:, at], 0)
+
+
+def counted(urls: DataFrame) -> Counts | None:
+    """Counts over a sample of ``urls`` (accepted, shown); None if one kind has no URL."""
+    short = urls.where(F.length("shown") <= LONGEST_LEARNED)
+    chars = dict(short.groupBy("accepted").agg(F.sum(F.length("shown") + 1)).collect())
+    if len(chars) < 2:
+        return None
+    share = F.when(F.col("accepted"), TRAINING_CHARS / chars[True]).otherwise(TRAINING_CHARS / chars[False])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(shape, np.int64)
-        order = np.arange(ORDERS)[:, None]
         for batch in batches:
-            for accepted, text in zip(batch["accepted"], batch["shown"]):
-                for kind, cells in enumerate(contexts(text)):
-                    np.add.at(counts[int(accepted), kind], (order, cells), 1)
-        flat = counts.ravel()
-        cell = flat.nonzero()[0]
-        yield pd.DataFrame({"cell": cell, "n": flat[cell]})
+            for accepted, texts in batch.groupby("accepted")["shown"]:
+                seen, n = np.unique(np.concatenate([np.ravel(contexts(t)) for t in texts]), return_counts=True)
+                yield pd.DataFrame({"seen": seen.view(np.int64), "rejected": 0 if accepted else n, "accepted": n if accepted else 0})
 
-    rows = urls.select("accepted", "shown").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(np.prod(shape), np.float32)
-    counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(shape)
+    sample = short.where(uniform(F.lit("training"), F.col("shown")) < share).select("accepted", "shown")
+    rows = sample.mapInPandas(count, "seen long, rejected long, accepted long").groupBy("seen").agg(F.sum("rejected").alias("no"), F.sum("accepted").alias("yes")).toArrow()
+    seen = rows["seen"].to_numpy().view(np.uint64)
+    order = seen.argsort()
+    return Counts(seen[order], np.array([rows[c].to_numpy()[order] for c in ("no", "yes")], np.float32)) if len(seen) else None
 
 
-def ratio(text: str, counts: np.ndarray) -> float:
+def ratio(text: str, counts: Counts) -> float:
     """Log-likelihood per character as an accepted URL less that as a rejected one."""
-    before, both = contexts(text)
-    logs = []
-    for context, pair in counts[::-1]:
-        p = np.full(before.shape[1], 1 / 256)
-        for order in range(ORDERS):
-            p = (pair[order, both[order]] + PRIOR * p) / (context[order, before[order]] + PRIOR)
-        logs.append(np.log(p).mean())
-    return float(logs[0] - logs[1])
+    context, pair = map(counts.of, contexts(text))
+    p = np.full((2, context.shape[2]), 1 / 256)
+    for order in range(ORDERS):
+        p = (pair[:, order] + PRIOR * p) / (context[:, order] + PRIOR)
+    rejected, accepted = np.log(p).mean(axis=1)
+    return float(accepted - rejected)
 
 
-def ratios(spark: SparkSession, counts: np.ndarray):
+def ratios(spark: SparkSession, counts: Counts):
     """``ratio`` of a text column, as a UDF."""
     shared = spark.sparkContext.broadcast(counts)
 
@@ -129,11 +146,11 @@ def judged_urls(urls: DataFrame, url: str = "url", key: str = "page_id", rules:
     parts, verdict = parts.select("*", "fit.rule", F.col("fit.verdict").alias("ruled")), F.col("ruled")
     known = parts.select("shown", (verdict == ALLOW).alias("accepted")).where("accepted IS NOT NULL")
     kept_back = uniform(F.lit("calibration"), F.col("shown")) < CALIBRATION_SHARE
-    counts = count_table(known.where(~kept_back))
-    score = ratios(spark, counts)
-    if not counts[:, 0, 0].any(axis=1).all():
+    counts = counted(known.where(~kept_back))
+    if counts is None:
         return parts.select(F.col("key").alias(key), "host", "path", "rule", F.coalesce(verdict, F.lit(ALLOW)).alias("verdict"),
                             F.lit(None).cast("double").alias("score"))
+    score = ratios(spark, counts)
     least = calibrated(known.where(kept_back).select("accepted", score("shown").alias("score")))
     scored = parts.withColumn("score", F.when(F.col("rule").isNull() & (F.col("shown") != ""), score("shown")))
     return scored.select(F.col("key").alias(key), "host", "path", "rule",

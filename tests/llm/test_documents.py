@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -155,6 +156,12 @@ def test_random_strings_stand_out_from_long_words(spark):
     assert [text[a:b] for a, b, _ in secret_scan.find_secrets(text, ratios)] == [token("new")]
 
 
+def test_names_of_secrets_are_not_learned_as_secrets():
+    # Made-up credentials.
+    assert secret_scan.secret_values('secret=q7Zk2Xw9Lp4Vt8Rb x password: "short1"') == ["q7Zk2Xw9Lp4Vt8Rb"]
+    assert secret_scan.secret_values("AKIA" + "Q7" * 9) == ["AKIA" + "Q7" * 9]
+
+
 def test_few_secrets_are_learned_from_a_sample(spark):
     # The credentials are made up for the test.
     texts = [(i, "internationalisation_of_names") for i in range(5000)] + [(9000 + i, f"secret: q7Zk2Xw9Lp4Vt8Rb{i}") for i in range(3)]
@@ -171,6 +178,22 @@ def test_url_rules(spark, corpus):
     assert {found[i].verdict for i in range(4)} == {"allow"}
 
 
+def test_url_models_hold_up_with_many_addresses(spark):
+    # Made-up addresses, all different: both kinds use the same letters, but put them together in other syllables.
+    rng = random.Random(8)
+    kinds = {"com": ["".join(rng.sample("aeilnorst", 3)) for _ in range(60)], "net": ["".join(rng.sample("aeilnorst", 3)) for _ in range(60)]}
+
+    def address(kind, top):
+        words = ["".join(rng.choices(kinds[kind], k=rng.randint(2, 3))) for _ in range(3)]
+        return f"http://{words[0]}.{top}/es/{words[1]}/{words[2]}-{rng.randint(1, 999)}"
+
+    pages = [(i, address(kind, kind), None) for i in range(20_000) for kind in kinds] + [(i, address(kind, "org"), kind) for i in range(1000) for kind in kinds]
+    found = urls.judged_urls(spark.createDataFrame(pages, "page_id long, url string, kind string").withColumnRenamed("kind", "score"), key="page_id")
+    expected = {address: kind for _, address, kind in pages if kind}
+    told = [(r.verdict == "allow") == (expected[f"http://{r.host}{r.path}"] == "com") for r in found.where("rule IS NULL").collect()]
+    assert len(told) == 2000 and sum(told) >= 0.85 * len(told)
+
+
 def test_url_models_tell_addresses_apart(spark):
     names = [f"http://blog{i}.example/{w}/{i * 37 % 101}" for i in range(150) for w in ("notes", "casino-bonus")]
     table = spark.createDataFrame(list(enumerate(names)), "page_id long, url string")
@@ -248,7 +271,7 @@ def test_languages_of_held_out_texts(spark):
     model = language.train_filter(spark.createDataFrame(train, "doc_id long, text string, lang string"))
     assert model.languages == ["aa", "bb", "cc"]
     assert sum(model.predict(text(lang))[0] == lang for lang in parts for _ in range(50)) >= 148
-    assert model.predict(None) == model.predict("12 ?!") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 ?!") == model.predict("10 ½ ² ⅷ") == ("und", 0.0)
 
 
 def test_rare_languages_are_learned_from_a_sample(spark):
