@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import features as X
-from innsight.operators import ranking, splits
+from innsight.functions import scores as S
+from innsight.operators import ranking, splits, timewindows
 from innsight.plans import features as feature_plans
+from innsight.plans import requests as request_plans
 from innsight.plans.features import _SETPOINT_TARGETS_SQL
 from innsight.session import run_dir
 from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_MOTION_SQL, Tables, with_clean
@@ -22,6 +24,7 @@ from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_MOTION_SQL, Tables,
 MIN_CLASS_ROWS = 25
 OCCUPANCY_LABELS = ("Occupied", "Vacant", "Cleaning")
 FORECAST_HORIZON = 12
+CONFIDENCE_STEPS = range(0, 100, 5)
 
 
 # ---- label frames, weights and splits ---------------------------------------------
@@ -200,8 +203,40 @@ def side_by_side(metrics: DataFrame) -> DataFrame:
         "metric", list(REPORT_METRIC_PATTERNS)).agg(F.first("value"))
 
 
+# ---- forecasts by confidence --------------------------------------------------------
+
+def forecasts(motion: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The rule's occupancy forecast at each labelled motion row, from the hour up to it."""
+    rows = motion.withColumn("pir", F.coalesce("pir_motion", F.lit(0)))
+    hour = timewindows.trailing(rows, ["room_number"], "timestamp", {"motion_rate": (3600, True, "pir", "mean"), "motion_count": (3600, True, "pir", "sum")})
+    last = rows.groupBy("room_number", "timestamp").agg(F.max(F.struct("reading_id", "room_state", "guest_id", "adults", "children")).alias("_l"))
+    prediction, confidence = S.top_class(request_plans.occupancy_chances())
+    told = hour.join(last, ["room_number", "timestamp"]).select("room_number", "timestamp", prediction.alias("prediction"), confidence.alias("confidence"))
+    labelled = feature_plans.occupancy_rows(motion, bookings).select("room_number", "timestamp", "label")
+    return labelled.join(told, ["room_number", "timestamp"])
+
+
+def by_confidence(told: DataFrame) -> DataFrame:
+    """How many forecasts of each state reach each confidence, and how many of these came true."""
+    right = F.lower(F.trim("prediction")) == F.lower(F.trim("label"))
+    steps = [F.struct(F.lit(t).alias("threshold_pct"), F.count_if(F.round("confidence", 6) >= t / 100).alias("accepted"),
+                      F.count_if((F.round("confidence", 6) >= t / 100) & right).alias("correct")) for t in CONFIDENCE_STEPS]
+    counts = told.groupBy("prediction").agg(F.count("*").alias("n"), F.array(*steps).alias("steps"))
+    # A state that was never forecast has rows too.
+    states = told.sparkSession.createDataFrame([(s, t) for s in OCCUPANCY_LABELS for t in CONFIDENCE_STEPS], "prediction string, threshold_pct int")
+    found = states.join(counts.select("prediction", "n", F.inline("steps")), ["prediction", "threshold_pct"], "left").na.fill(0)
+    return found.select("prediction", "threshold_pct", "accepted", (F.col("n") - F.col("accepted")).alias("deferred"), "correct",
+                        F.try_divide("correct", "accepted").alias("hit_rate"))
+
+
 # ---- jobs over a data folder ------------------------------------------------------
 
+def occupancy_confidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rates of occupancy forecasts by confidence, to decide which may act."""
+    t = Tables(spark, data_dir)
+    return by_confidence(forecasts(t.motion, t.bookings))
+
+
 def persona_label_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_frame(Tables(spark, data_dir).climate).select("reading_id", "room_number", "timestamp", "label")
 
@@ -352,3 +387,17 @@ found AS (""" + "\n  UNION ALL ".join(
 SELECT report_id, model_name, task, written_at, metric, CAST(arg_min(txt, pos) AS DOUBLE) AS value
 FROM found WHERE txt <> '' GROUP BY ALL
 """
+
+# Each labelled motion row stands in for a request about its room and time.
+OCCUPANCY_CONFIDENCE_TABLE_SQL = f"""
+WITH rows AS ({feature_plans.OCCUPANCY_FEATURE_ROWS_SQL}),
+advice_requests AS (SELECT reading_id AS request_id, room_number, timestamp AS as_of, 1 AS lookback_hours FROM rows),
+told AS ({request_plans.OCCUPANCY_RULE_PREDICTION_SQL})
+SELECT s.prediction, t.threshold_pct, count(*) FILTER (WHERE sure) AS accepted, count(*) FILTER (WHERE NOT sure) AS deferred,
+  count(*) FILTER (WHERE sure AND hit) AS correct, count(*) FILTER (WHERE sure AND hit) / nullif(count(*) FILTER (WHERE sure), 0) AS hit_rate
+FROM (VALUES ('Occupied'), ('Vacant'), ('Cleaning')) s(prediction) CROSS JOIN (SELECT CAST(range AS INTEGER) AS threshold_pct FROM range(0, 100, 5)) t
+LEFT JOIN (SELECT told.prediction, round(confidence, 6) AS confidence, lower(trim(told.prediction)) = lower(trim(label)) AS hit
+           FROM told JOIN rows ON rows.reading_id = told.request_id) f ON f.prediction = s.prediction
+LEFT JOIN LATERAL (SELECT f.confidence >= t.threshold_pct / 100 AS sure) c ON true
+GROUP BY ALL
+"""

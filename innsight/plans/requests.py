@@ -114,6 +114,20 @@ def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bo
         F.avg(F.coalesce("pir_motion", F.lit(0))).alias("motion_rate"),
         F.coalesce(F.sum("pir_motion"), F.lit(0)).cast("bigint").alias("motion_count"),
         F.max(latest).alias("_l"))
+    scored = agg.select("request_id", "motion_rate", "motion_count",
+                        *[p.alias(f"p_{c.lower()}") for c, p in occupancy_chances().items()])
+    out = requests.select("request_id").join(scored, "request_id", "left")
+    p = {c: F.coalesce(F.col(f"p_{c.lower()}"), F.lit(NO_HISTORY_OCCUPANCY[c])) for c in OCCUPANCY_CLASSES}
+    pred, conf = S.top_class(p)
+    flag = [F.col("motion_count").isNotNull().alias("has_history")] if with_history_flag else []
+    return out.select("request_id", pred.alias("prediction"), conf.alias("confidence"),
+                      *[p[c].alias(f"p_{c.lower()}") for c in OCCUPANCY_CLASSES],
+                      F.coalesce("motion_rate", F.when(F.col("motion_count").isNull(), 0.0)).alias("motion_rate"),
+                      F.coalesce("motion_count", F.lit(0)).cast("bigint").alias("motion_count"), *flag)
+
+
+def occupancy_chances() -> dict[str, Column]:
+    """Probability of each room state from ``motion_rate``, ``motion_count`` and the last motion row ``_l``."""
     st = F.col("_l.room_state")
     guest = F.col("_l.guest_id").isNotNull()
     people = F.coalesce(F.col("_l.adults"), F.lit(0)) + F.coalesce(F.col("_l.children"), F.lit(0))
@@ -127,17 +141,7 @@ def occupancy_rule(requests: DataFrame, motion: DataFrame, with_history_flag: bo
            + F.when((st == "Vacant") & (count == 0), 0.30).otherwise(0.0))
     cln = (F.lit(0.03) + F.when(st == "Cleaning", 0.42).otherwise(0.0)
            + F.when((st == "Cleaning") | ((count >= 3) & ~guest), 0.22).otherwise(0.0))
-    probs = S.normalise({"Occupied": occ, "Vacant": vac, "Cleaning": cln})
-    scored = agg.select("request_id", "motion_rate", "motion_count",
-                        *[p.alias(f"p_{c.lower()}") for c, p in probs.items()])
-    out = requests.select("request_id").join(scored, "request_id", "left")
-    p = {c: F.coalesce(F.col(f"p_{c.lower()}"), F.lit(NO_HISTORY_OCCUPANCY[c])) for c in OCCUPANCY_CLASSES}
-    pred, conf = S.top_class(p)
-    flag = [F.col("motion_count").isNotNull().alias("has_history")] if with_history_flag else []
-    return out.select("request_id", pred.alias("prediction"), conf.alias("confidence"),
-                      *[p[c].alias(f"p_{c.lower()}") for c in OCCUPANCY_CLASSES],
-                      F.coalesce("motion_rate", F.when(F.col("motion_count").isNull(), 0.0)).alias("motion_rate"),
-                      F.coalesce("motion_count", F.lit(0)).cast("bigint").alias("motion_count"), *flag)
+    return S.normalise({"Occupied": occ, "Vacant": vac, "Cleaning": cln})
 
 
 def lighting_persona_rule(requests: DataFrame, lamps: DataFrame, with_history_flag: bool = False) -> DataFrame:

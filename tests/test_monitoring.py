@@ -1,12 +1,14 @@
 import pytest
 
-from innsight.plans import monitoring, stays
+from innsight.plans import evaluation, monitoring, stays
 from tests.oracle import assert_same, duck
 
 CASES = [
     (monitoring.sensor_gap_report, monitoring.SENSOR_GAP_REPORT_SQL, ["sensor", "room_number", "gap_start"]),
     (monitoring.climate_drift_report, monitoring.CLIMATE_DRIFT_REPORT_SQL, ["feature"]),
     (stays.energy_per_stay, stays.ENERGY_PER_STAY_SQL, ["reservation_id"]),
+    (stays.energy_while_vacant, stays.ENERGY_WHILE_VACANT_SQL, ["first_reading_id"]),
+    (evaluation.occupancy_confidence_table, evaluation.OCCUPANCY_CONFIDENCE_TABLE_SQL, ["prediction", "threshold_pct"]),
 ]
 
 
