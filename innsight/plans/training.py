@@ -10,6 +10,7 @@ Tree ensembles train in parallel on the executors; nothing is collected.
 
 from __future__ import annotations
 
+import functools
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 from innsight.functions import features as X
 from innsight.functions import hvac as H
 from innsight.functions import lighting as L
-from innsight.operators import asof, splits
+from innsight.operators import asof, ranking, splits
 from innsight.plans import evaluation as E
 from innsight.plans import features as FP
 from innsight.plans import requests as RQ
-from innsight.session import run_dir
+from innsight.session import materialize, run_dir
 from innsight.sources.tables import Tables
 
 SEED = 42
+FOLDS = 5
 TRAIN, TEST = splits.TRAIN, splits.TEST
 LABEL_INDEX = "_label_idx"
 IMPUTED, INDEXED = "_imp_", "_idx_"
@@ -189,6 +191,35 @@ def train_climate_persona(climate: DataFrame, out_dir: str) -> DataFrame:
     return out.select("reading_id", "label", "prediction", "probabilities")
 
 
+def room_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """The rooms of ``rows`` with their ``fold``; folds differ by one room at most, and fewer rooms have one each."""
+    rooms = rows.select("room_number").distinct().withColumn("drawn", F.xxhash64(F.lit(SEED), "room_number"))
+    placed = ranking.sorted_positions(rooms, [], ["drawn", "room_number"], "place")
+    return placed.select("room_number", ((F.col("place") - 1) % folds).cast("int").alias("fold"))
+
+
+def validate_unseen_rooms(climate: DataFrame, out_dir: str) -> DataFrame | None:
+    """Temperature persona of each sample, predicted by a model that never saw its room; None with fewer than two rooms.
+
+    Accuracy and balanced accuracy are written for each room and in total.
+    """
+    frame = E.with_common_labels(FP.climate_features(climate, "room_number"))
+    rows = materialize(frame.join(room_folds(frame), "room_number"))
+    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    if len(folds) < 2:
+        return None
+    parts = []
+    for fold in folds:
+        model = fit_classifier(rows.where(F.col("fold") != fold), "label", CLIMATE_NUMERIC, CLIMATE_CATEGORICAL)
+        parts.append(predict_classes(model, rows.where(F.col("fold") == fold), ["reading_id", "room_number", "fold", "label"]))
+    out = materialize(functools.reduce(DataFrame.unionByName, parts).drop("confidence"))
+    hit = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+    recalls = out.withColumn("room", F.explode(F.array("room_number", F.lit(None)))).groupBy("room", "label").agg(hit.alias("recall"), F.count("*").alias("n"))
+    recalls.groupBy("room").agg((F.sum(F.col("recall") * F.col("n")) / F.sum("n")).alias("accuracy"), F.avg("recall").alias("balanced_accuracy"),
+                                F.sum("n").alias("rows")).write.parquet(f"{out_dir}/accuracy")
+    return out
+
+
 def train_sequence_persona(climate: DataFrame, out_dir: str, length: int = 24) -> DataFrame:
     """Temperature persona from fixed-length climate sequences, flattened to one vector."""
     seqs = FP.sequences(climate, length, 1).where(F.col("label") != X.UNKNOWN)
@@ -344,3 +375,10 @@ def lamp_level_regressor(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def setpoint_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return train_setpoint(Tables(spark, data_dir).climate, out_dir or run_dir(spark, "setpoint"))
+
+
+def unseen_room_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well temperature personas are recognised in rooms that a model never saw."""
+    found = validate_unseen_rooms(Tables(spark, data_dir).climate, out_dir or run_dir(spark, "unseen_rooms"))
+    columns = "reading_id bigint, room_number int, fold int, label string, prediction string, probabilities map<string,double>"
+    return spark.createDataFrame([], columns) if found is None else found

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from innsight.plans import hvac_energy, lighting_energy
 from innsight.sources.tables import Tables
-from innsight.streaming import hourly, lamp_ingest
-from tests.oracle import assert_same
+from innsight.streaming import hourly, lamp_advice, lamp_ingest
+from tests.oracle import assert_same, duck
 
 
 @pytest.fixture(params=["whole", "two arrivals"])
@@ -52,3 +52,14 @@ def test_hourly_hvac_stream_equals_batch(spark, small_dir, arrivals):
              .agg(F.sum("energy_wh").alias("energy_wh"), F.count(F.lit(1)).alias("samples"),
                   F.count_if(F.col("mode").isin("heating", "cooling")).alias("active_samples")))
     assert_same(got, batch.toPandas(), ["room_number", "hour"])
+
+
+def test_lamp_advice_stream_equals_sql(spark, small_dir, arrivals):
+    got = arrivals(lamp_advice.stream_lamp_advice, "lamp_readings")
+    assert_same(got, duck(small_dir, lamp_advice.STREAM_LAMP_ADVICE_SQL), ["reading_id"])
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "mid_dir"])
+def test_lamp_advice_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(lamp_advice.stream_lamp_advice(spark, d), duck(d, lamp_advice.STREAM_LAMP_ADVICE_SQL), ["reading_id"])

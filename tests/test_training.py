@@ -106,3 +106,27 @@ def test_regression_metrics_of_equal_targets(spark):
     rows = spark.createDataFrame([(20.0, 21.0), (20.0, 19.0)], "target double, prediction double")
     found = T._regression_metrics(rows, 20.0).first()
     assert (found["r2"], found["mae"], found["rows"]) == (0.0, 1.0, 2)
+
+
+def test_rooms_are_predicted_by_models_that_never_saw_them(spark, mid_dir, tmp_path):
+    rows = T.unseen_room_validation(spark, mid_dir, out_dir=str(tmp_path)).collect()
+    frame = T.E.label_frame(Tables(spark, mid_dir).climate)
+    assert sorted(r["reading_id"] for r in rows) == sorted(r["reading_id"] for r in frame.collect())
+    _check_distribution(rows)
+    folds = collections.defaultdict(set)
+    for r in rows:
+        folds[r["fold"]].add(r["room_number"])
+    assert len({room for own in folds.values() for room in own}) == sum(map(len, folds.values())) == len(folds) == 3
+    total = spark.read.parquet(str(tmp_path / "accuracy")).where("room IS NULL").first()
+    assert total["accuracy"] == pytest.approx(sum(r["label"] == r["prediction"] for r in rows) / len(rows)) and total["rows"] == len(rows)
+
+
+def test_room_folds_are_even(spark):
+    sizes = collections.Counter(r["fold"] for r in T.room_folds(spark.range(23).selectExpr("CAST(id AS INT) AS room_number")).collect())
+    assert sorted(sizes.values()) == [4, 4, 5, 5, 5]
+
+
+def test_one_room_cannot_be_validated(spark, mid_dir, tmp_path):
+    climate = Tables(spark, mid_dir).climate
+    room = climate.first()["room_number"]
+    assert T.validate_unseen_rooms(climate.where(F.col("room_number") == room), str(tmp_path)) is None
