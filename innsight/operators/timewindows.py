@@ -44,11 +44,12 @@ def with_halo(df: DataFrame, ts: str, max_lookback_s: int, slice_s: int = DAY_SE
 
 
 def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[int, bool, str, str]],
-             slice_s: int = DAY_SECONDS) -> DataFrame:
+             slice_s: int = DAY_SECONDS, carry: str | None = None) -> DataFrame:
     """Trailing aggregates over [ts - L, ts] for each key and time, evaluated slice by slice.
 
     Rows of one key and time share their frames, so they are summed first and give
-    one row: a slice holds no more rows than it has times.
+    one row: a slice holds no more rows than it has times.  With ``carry`` the result has
+    a row for each value of that column instead, without a join to the rows.
 
     ``frames`` maps an output name to (L seconds, include current timestamp,
     value column, "mean" | "sum" | "count" | "running").  With include=False the
@@ -62,7 +63,8 @@ def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[in
     max_l = max(f[0] for f in frames.values())
     values = {f[2] for f in frames.values()}
     rows = df.groupBy(*keys, ts).agg(*[F.coalesce(F.sum(F.col(v).cast("double")), F.lit(0.0)).alias(f"_sum_{v}") for v in values],
-                                     *[F.count(v).alias(f"_n_{v}") for v in values])
+                                     *[F.count(v).alias(f"_n_{v}") for v in values],
+                                     *([F.collect_list(carry).alias(carry)] if carry else []))
     rows = with_halo(rows, ts, max_l, slice_s)
     base = Window.partitionBy(*keys, "_slice").orderBy("_sec")
     upto = lambda end: base.rangeBetween(Window.unboundedPreceding, end)
@@ -81,4 +83,5 @@ def trailing(df: DataFrame, keys: list[str], ts: str, frames: dict[str, tuple[in
         else:
             expr = F.when(n_all > 0, s_all / n_all)
         rows = rows.withColumn(name, expr)
-    return rows.where(~F.col("_halo")).select(*keys, ts, *frames)
+    own = rows.where(~F.col("_halo"))
+    return own.select(*([F.explode(carry).alias(carry)] if carry else []), *keys, ts, *frames)

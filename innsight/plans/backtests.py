@@ -28,6 +28,10 @@ from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, Tables,
 
 HOUR = 3600
 DAY = 86_400
+#: Columns that a day's replay depends on.
+HVAC_INPUTS = ("reading_id", "room_number", "timestamp", "room_temp", "outside_temp", "setpoint", "ideal_temp", "size_m2", "hvac_mode", "ac_persona",
+               "room_state", "pir_motion")
+LIGHTING_INPUTS = ("reading_id", "room_number", "timestamp", "lamp_location", "value", "room_state", "lighting_persona")
 ALL_TIME, HOTEL = "all_available_days", "hotel"
 
 
@@ -106,7 +110,7 @@ def hvac_monthly_both(daily: DataFrame) -> DataFrame:
 def stored_hvac(climate: DataFrame | store.Daily, path: str, summed: Callable[[DataFrame], DataFrame], force: bool = False) -> DataFrame:
     """The back-test of each day, ``summed`` and stored."""
     table = store.as_daily(climate)
-    return store.update(table.rows.sparkSession, path, store.fingerprints(table.rows), lambda days: summed(hvac_rows(table.on_days(days))), force)
+    return store.update(table.rows.sparkSession, path, store.fingerprints(table.rows.select(*HVAC_INPUTS)), lambda days: summed(hvac_rows(table.on_days(days))), force)
 
 
 def hvac_savings(climate: DataFrame | store.Daily, out_dir: str, force: bool = False) -> DataFrame:
@@ -231,7 +235,7 @@ def stored_lighting_hours(lamps: DataFrame | store.Daily, dimmer_levels: DataFra
         return lighting_hours(lighting_replay(rows, dimmer_levels, restart_daily=True).where(store.on_days(days)))
 
     calibration = sorted(map(str, L.watts_lookup(dimmer_levels).collect()))  # 510 rows at most
-    prints = store.fingerprints(table.rows.where(F.col("lamp_location") != L.NO_LAMP), reach=1, also=calibration)
+    prints = store.fingerprints(table.rows.where(F.col("lamp_location") != L.NO_LAMP).select(*LIGHTING_INPUTS), reach=1, also=calibration)
     return store.update(dimmer_levels.sparkSession, f"{out_dir}/hourly", prints, compute, force)
 
 

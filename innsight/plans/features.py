@@ -49,9 +49,8 @@ def trailing_means(lamps: DataFrame) -> DataFrame:
     out = timewindows.trailing(rows, ["room_number", "lamp_location"], "timestamp", {
         "mean_1h": (HOUR, True, "value", "mean"),
         "mean_3h": (3 * HOUR, True, "value", "mean"),
-    })
-    return rows.join(out, ["room_number", "lamp_location", "timestamp"]).select(
-        "reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
+    }, carry="reading_id")
+    return out.select("reading_id", "room_number", "lamp_location", "timestamp", "mean_1h", "mean_3h")
 
 
 def with_history(lamps: DataFrame, across_lamps: bool = True) -> DataFrame:
@@ -201,7 +200,7 @@ def persona_windows(lamps: DataFrame, stride_minutes: int = 60) -> DataFrame:
     bounds = rows.groupBy("room_number").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
     rows = rows.join(bounds, "room_number").withColumn("_pane", F.ceil((F.col("_s") - F.col("_first")) / pane))
     # Hours stay apart, as features tell them apart.
-    rows = materialize(merged_parts(rows, "room_number", "lighting_persona", "_pane", "_first", "_last"))
+    rows = merged_parts(rows, "room_number", "lighting_persona", "_pane", "_first", "_last")
     t = F.col("_pane") * pane
     k_lo = F.greatest(F.ceil((t - PERSONA_WINDOW_S) / stride), F.lit(0))
     k_hi = F.ceil(t / stride) - 1
