@@ -7,12 +7,13 @@ import regex
 
 from innsight.llm import chat, repeated_lines
 
+LINE_END = r"(?<=\n|[.!?] )(?![ \t-\r])"
 PASSAGE = "The gate stays open at night. Every guest may pass it. Keys are left with the porter.\nNobody asks for names here. "
 
 
 def brute(docs):
     """Texts by id, with later copies of three-line windows taken out."""
-    lines = {i: regex.split(repeated_lines.LINE_END, t or "") for i, t in docs}
+    lines = {i: regex.split(LINE_END, t or "") for i, t in docs}
     seen, covered = set(), {i: set() for i in lines}
     for i in sorted(lines):
         own = lines[i]
