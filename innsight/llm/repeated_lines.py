@@ -59,18 +59,20 @@ def windows(docs: DataFrame) -> DataFrame:
                 .otherwise(own.bitwiseAND(F.lit(low << 32))))
         return rank.bitwiseOR(F.lit(low) - at)
 
-    df = df.select("doc_id", "hashes", F.transform("words", mark).alias("marks")).withColumn("least", F.col("marks"))
+    df = df.select("doc_id", "hashes", F.transform("words", mark).alias("least"))
 
     def least_of_two(step: int) -> Column:
-        return F.transform("least", lambda m, at: F.least(m, F.get(F.col("least"), at + step)))
+        return F.transform("least", lambda m, at: F.least(m, F.get(F.col("least"), at - step)))
 
     step = 1
     while step < SPAN_WORDS:
         df, step = df.withColumn("least", least_of_two(step)), 2 * step
-    whole = F.slice("least", F.lit(1), F.greatest(F.size("least") - SPAN_WORDS + 1, F.lit(0)))
-    chosen = F.array_distinct(F.concat(F.filter("marks", lambda m: m < 0), whole))
-    places = F.transform(chosen, lambda m: (F.lit(low + 1) - m.bitwiseAND(F.lit(low))).cast("int"))
-    df = df.select("doc_id", "hashes", F.sort_array(F.array_union(places, F.array(F.size("hashes")))).alias("ends"))
+    # The least of each span up to a word; these come in the order of their places, as spans move on word by word.
+    # Before the first whole span, only ends of lines count.
+    new = F.filter("least", lambda m, at: ((m < 0) | (at >= SPAN_WORDS - 1))
+                   & ((at == 0) | (m != F.get(F.col("least"), at - 1)) | ((m >= 0) & (at == SPAN_WORDS - 1))))
+    places = F.transform(new, lambda m: (F.lit(low + 1) - m.bitwiseAND(F.lit(low))).cast("int"))
+    df = df.select("doc_id", "hashes", F.concat(F.filter(places, lambda p: p < F.size("hashes")), F.array(F.size("hashes"))).alias("ends"))
 
     def window(end: Column, at: Column) -> Column:
         start = F.when(at == 0, 0).otherwise(F.get(F.col("ends"), at - 1))

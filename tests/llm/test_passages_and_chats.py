@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import regex
+import xxhash
 
 from innsight.llm import chat, repeated_lines
 
@@ -63,6 +64,51 @@ def test_fifty_words_of_one_sentence_are_found_between_others(spark):
         assert left[:30] + left[-30:] == docs[i][1].split()[:30] + docs[i][1].split()[-30:] and len(left) <= 60 + 50 - 12
 
 
+def line_ends(words):
+    """Ends of lines: behind sentences and line breaks, and in each eight words behind the one with the least hash, the last of equal ones."""
+    ends = {i + 1 for i, w in enumerate(words) if w[-1] in ".!?\n"} | {len(words)}
+    for a in range(len(words) - 7):
+        if not any(w[-1] in ".!?\n" for w in words[a:a + 8]):
+            ends.add(1 + min(range(a, a + 8), key=lambda i: (xxhash.xxh64_intdigest(words[i], 42) >> 32 & 0x7FFFFFFF, -i)))
+    return sorted(ends)
+
+
+def without_later_windows(docs):
+    """Texts by id: every word that a later window covers goes, if its passage is long enough."""
+    seen, left = set(), {}
+    for i, text in docs:
+        words = regex.split(r"(?<=\n)| ", text)
+        ends, gone = line_ends(words), set()
+        for at in range(max(len(ends) - 2, 1)):
+            a, b = ([0] + ends)[at], ends[min(at + 2, len(ends) - 1)]
+            window = tuple(w.rstrip() for w in words[a:b])
+            gone |= set(range(a, b)) if window in seen else set()
+            seen.add(window)
+        kept, a = "", 0
+        while a < len(words):
+            b = a + 1
+            while b < len(words) and (b in gone) == (a in gone):
+                b += 1
+            passage = " ".join(words[a:b]) + " " * (b < len(words))
+            kept += passage if a not in gone or len(" ".join(words[a:b])) + 1 < repeated_lines.MIN_CHARS else ""
+            a = b
+        left[i] = kept.replace("\n ", "\n")
+    return left
+
+
+def test_cuts_and_merged_passages_equal_brute_force(spark):
+    rng = random.Random(11)
+
+    def prose(n):
+        return "".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) + rng.choices([" ", ". ", "\n"], [30, 2, 1])[0] for _ in range(n))
+
+    shared = [prose(rng.randint(5, 70)) for _ in range(12)]
+    docs = [(i, "".join(rng.choice([prose(rng.randint(1, 30)), rng.choice(shared)]) for _ in range(rng.randint(1, 7))) + "end") for i in range(150)]
+    found = repeated_lines.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == without_later_windows(docs)
+    assert sum(r.n_removed > 0 for r in found) > 50
+
+
 def test_rows_that_share_an_id(spark):
     other = "Another text under the same id. It shares nothing at all with it. Nothing whatsoever, be sure."
     rows = [(0, PASSAGE), (1, PASSAGE + "Tail one."), (1, PASSAGE + "Tail one."), (1, other), (None, PASSAGE)]
