@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -79,3 +80,8 @@ def assert_same(spark_df, expected: pd.DataFrame, keys: list[str] | None = None,
         e.sort(key=_key)
     for a, b in zip(g, e):
         assert all(_close(x, y, tol) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def shuffles(df) -> int:
+    """Number of shuffles in the plan of ``df``."""
+    return len(re.findall(r"\bExchange (?!SinglePartition)", df._jdf.queryExecution().executedPlan().toString()))
