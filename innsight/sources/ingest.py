@@ -83,11 +83,10 @@ def ingest_sensor_table(raw: DataFrame, table: str, target: str, force: bool = F
     (raw.where(F.col("timestamp").isNull())
      .withColumn("reason", F.lit(NULL_TIMESTAMP))
      .write.parquet(f"{target}_quarantine/{run}"))
-    clean = _SENSOR_CLEANERS[table](raw)
-    # Rebalance on the reading date: AQE packs each day into files of the advisory
-    # size and splits a heavy day over several tasks, instead of every task
-    # writing one small file per day it happens to hold.
-    (clean.withColumn(PARTITION_COLUMN, F.to_date("timestamp")).hint("rebalance", PARTITION_COLUMN)
+    # In time order each task holds a few whole days, or a part of a heavy one, instead of
+    # writing one small file for every day.
+    clean = _SENSOR_CLEANERS[table](raw, order=["timestamp"])
+    (clean.withColumn(PARTITION_COLUMN, F.to_date("timestamp"))
      .write.partitionBy(PARTITION_COLUMN).parquet(f"{target}/{run}"))
     written = spark.read.parquet(f"{target}/{run}").count()
     return LoadReport(table, True, counts["read"], counts["read"] - counts["quarantined"] - written,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from innsight.plans import backtests, features, hvac_energy, lighting_energy
 from innsight.sources import ingest
 from innsight.sources.tables import CLEAN_DIR_CONF, SchemaMismatch, Tables, clean_lamp_readings
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, shuffles
 
 CASES = [
     (ingest.ingest_lamp_readings, ingest.INGEST_LAMP_READINGS_SQL, ["reading_id"]),
@@ -46,6 +46,17 @@ def test_output_independent_of_order_and_repeats(spark, odd_dir):
     assert a == b
 
 
+def test_rows_are_shuffled_once_to_be_loaded(spark, odd_dir, tmp_path):
+    raw = Tables(spark, odd_dir).raw("lamp_readings")
+    rows = clean_lamp_readings(raw, order=["timestamp"])
+    assert shuffles(rows) == 1
+    assert sorted(rows.collect()[:50], key=lambda r: (r.timestamp, r.reading_id)) == rows.collect()[:50]
+    ingest.ingest_sensor_table(raw, "lamp_readings", str(tmp_path / "lamps"))
+    # Tasks hold whole days but at their edges, so days and tasks add up to the most files there can be.
+    files = list((tmp_path / "lamps").glob("run=*/reading_date=*/part-*.parquet"))
+    assert len(files) < len({f.parent for f in files}) + spark.sparkContext.defaultParallelism + 8
+
+
 def test_schema_is_validated(spark, odd_dir, tmp_path):
     raw = Tables(spark, odd_dir).raw("lamp_readings").drop("value")
     with pytest.raises(SchemaMismatch):
