@@ -9,6 +9,7 @@ from innsight.functions import lighting as L
 from innsight.operators import intervals, ranking, splits, timewindows
 from innsight.plans import charts
 from innsight.sources.tables import Tables, scan
+from tests.oracle import shuffles
 
 
 def test_two_level_rank_equals_global_row_number(spark):
@@ -39,6 +40,13 @@ def test_sorted_positions_split_a_hot_time(spark):
     assert ranking.sorted_positions(rows.limit(0), ["k"], ["t", "id"]).count() == 0
 
 
+def test_copies_are_dropped_in_the_shuffle_of_the_sort(spark):
+    rows = spark.range(300).selectExpr("id % 7 AS k", "IF(id % 5 = 0, NULL, id) AS t", "id", "CAST(id AS string) AS v")
+    found = ranking.sorted_once(rows.union(rows), ["k", "t", "id"])
+    assert shuffles(found) == 1
+    assert found.collect() == rows.orderBy("k", "t", "id").collect()
+
+
 def test_blocked_window_equals_plain_window(spark):
     # Blocks of 7 rows with a 3-row lookback and 2-row lookahead, against the plain window.
     df = spark.range(60).select((F.col("id") % 2).alias("k"), (F.floor(F.col("id") / 2) + 1).alias("rn"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innsight.plans import hvac_energy, lighting_energy
 from innsight.sources.tables import Tables
 from innsight.streaming import hourly, lamp_advice, lamp_ingest
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, shuffles
 
 
 @pytest.fixture(params=["whole", "two arrivals"])
@@ -63,3 +63,8 @@ def test_lamp_advice_stream_equals_sql(spark, small_dir, arrivals):
 def test_lamp_advice_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(lamp_advice.stream_lamp_advice(spark, d), duck(d, lamp_advice.STREAM_LAMP_ADVICE_SQL), ["reading_id"])
+
+
+def test_lamp_advice_shuffles_readings_twice(spark, small_dir):
+    lamps = Tables(spark, small_dir).lamps_with_copies
+    assert shuffles(lamp_advice.advised(lamps.select(*lamp_advice.COLUMNS))) == 2
