@@ -43,7 +43,10 @@ def dominant(rows: DataFrame, keys: list[str], label: str, name: str, count: Col
 
 
 def trailing_means(lamps: DataFrame) -> DataFrame:
-    """Mean level over [ts-1h, ts] and [ts-3h, ts] per room and lamp, current row included."""
+    """Mean level over [ts-1h, ts] and [ts-3h, ts] per room and lamp, current row included.
+
+    Repeated readings count once.
+    """
     rows = lamps.where(F.col("lamp_location").isNotNull()).select(
         "reading_id", "room_number", "lamp_location", "timestamp", "value")
     out = timewindows.trailing(rows, ["room_number", "lamp_location"], "timestamp", {
@@ -59,11 +62,13 @@ def with_history(lamps: DataFrame, across_lamps: bool = True) -> DataFrame:
 
     In that order a lamp's first rows follow the last ones of the lamp before, which may
     be later.  Without ``across_lamps`` they are left out, and no row depends on later ones.
+    Repeated readings count once.
     """
     rows = lamps.withColumns({"_lamp": F.coalesce("lamp_location", F.lit(X.UNKNOWN)),
                               "value_clean": X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)})
     # One order serves both windows, so they share their blocks and one shuffle.
-    rows = ranking.sorted_positions(rows, [], ["room_number", "_lamp", "timestamp", "reading_id"])
+    order = ["room_number", "_lamp", "timestamp", "reading_id"]
+    rows = ranking.sorted_positions(ranking.sorted_once(rows, order), [], order)
     rows = ranking.in_blocks(rows, "rn", lookback_rows=288)
     lamp = Window.partitionBy("_b", "room_number", "_lamp").orderBy("rn")
     room = Window.partitionBy("_b", "room_number").orderBy("rn") if across_lamps else lamp
@@ -480,7 +485,7 @@ def lighting_target_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lamp_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lamp_features(Tables(spark, data_dir).lamps)
+    return lamp_features(Tables(spark, data_dir).lamps_with_copies)
 
 
 def lighting_slot_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
