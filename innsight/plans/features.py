@@ -481,7 +481,7 @@ def lamp_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lighting_target_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return target_levels(Tables(spark, data_dir).lamps)
+    return target_levels(Tables(spark, data_dir).lamps_with_copies)
 
 
 def lamp_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
