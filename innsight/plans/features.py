@@ -473,7 +473,7 @@ def persona_sequences(lamps: DataFrame, length: int = 24, stride: int = 6) -> Da
 # ---- jobs over a data folder ------------------------------------------------------
 
 def lamp_trailing_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trailing_means(Tables(spark, data_dir).lamps)
+    return trailing_means(Tables(spark, data_dir).lamps_with_copies)
 
 
 def lamp_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
 from innsight.plans import features as fe
-from tests.oracle import assert_same, duck
+from innsight.sources.tables import Tables
+from tests.oracle import assert_same, duck, shuffles
 
 CASES = [
     (fe.lamp_trailing_means, fe.LAMP_TRAILING_MEANS_SQL, ["reading_id"]),
@@ -28,7 +29,6 @@ def test_matches_sql(spark, request, which, job, sql, keys):
 
 
 def test_rowwise_setpoint_targets_laws(spark, odd_dir):
-    from innsight.sources.tables import Tables
     rows = fe.setpoint_targets_rowwise(Tables(spark, odd_dir).climate).collect()
     assert rows
     for r in rows:
@@ -59,3 +59,14 @@ def test_horizon_label_counts_samples_not_bookings(spark):
     assert sorted((r.end_reading_id, r.end_reservation_id, r.label) for r in found) == [
         (i, b, f"s{i + 12}") for i in (11, 14, 17) for b in (1, 2)]
     assert all(len(r.features) == 12 and [s[0] for s in r.features] == [(r.end_reading_id - 11 + k) % 2 for k in range(12)] for r in found)
+
+
+@pytest.mark.parametrize("job", [fe.trailing_means, fe.history_features, fe.target_levels, fe.lamp_features])
+def test_repeated_readings_count_once(spark, small_dir, job):
+    lamps = Tables(spark, small_dir).lamps.where("room_number % 4 = 1")
+    once, twice = (sorted(job(rows).collect(), key=lambda r: r.reading_id) for rows in (lamps, lamps.union(lamps)))
+    assert once and twice == once
+
+
+def test_trailing_means_shuffle_readings_twice(spark, small_dir):
+    assert shuffles(fe.lamp_trailing_means(spark, small_dir)) == 2
