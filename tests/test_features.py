@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from innsight.operators import ranking
 from innsight.plans import features as fe
+from innsight.plans import sequence_models
 from innsight.sources.tables import Tables
 from tests.oracle import assert_same, duck, shuffles
 
@@ -70,3 +73,22 @@ def test_repeated_readings_count_once(spark, small_dir, job):
 
 def test_trailing_means_shuffle_readings_twice(spark, small_dir):
     assert shuffles(fe.lamp_trailing_means(spark, small_dir)) == 2
+
+def test_lamp_sequences_sort_readings_once(spark, small_dir, monkeypatch):
+    sorts = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: sorts.append(rows) or rows)
+    sequence_models.lamp_level_frame(Tables(spark, small_dir).lamps)
+    assert len(sorts) == 1
+
+
+def test_lamp_sequences_repeat_the_first_of_few_rows(spark):
+    # Fifteen readings of one lamp, five minutes apart, and one of another; levels tell them apart.
+    lamps = spark.range(16).selectExpr(
+        "id AS reading_id", "1 AS room_number", "IF(id < 15, 'table', 'sink') AS lamp_location", "CAST(5 * id AS double) AS value",
+        "TIMESTAMP_NTZ '2024-06-18 00:00:00' + make_dt_interval(0, 0, 5 * id) AS timestamp", "'Occupied' AS room_state",
+        "'Routine' AS lighting_persona", "'Yes' AS reservation_active", "0 AS pir_motion", "1 AS n_occupants", "1 AS active_actors",
+        "0.0D AS hurry_morning", "0.0D AS lazy_day", "0.0D AS forgetful")
+    size = sequence_models.LAMP_STEP.size
+    levels = {r.reading_id: [round(v * 16) for v in r.seq.toArray()[::size]] for r in sequence_models.lamp_histories(lamps, F.lit(True)).collect()}
+    assert levels == {i: [15] * 12 if i == 15 else [max(0, k) for k in range(i - 11, i + 1)] for i in range(16)}
+    assert [r.end_reading_id for r in sequence_models.lamp_level_frame(lamps).collect()] == [11]
