@@ -74,6 +74,7 @@ def test_repeated_readings_count_once(spark, small_dir, job):
 def test_trailing_means_shuffle_readings_twice(spark, small_dir):
     assert shuffles(fe.lamp_trailing_means(spark, small_dir)) == 2
 
+
 def test_lamp_sequences_sort_readings_once(spark, small_dir, monkeypatch):
     sorts = []
     monkeypatch.setattr(ranking, "materialize", lambda rows: sorts.append(rows) or rows)
