@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 
 from innsight.functions import hvac as H
 from innsight.functions import lighting as L
-from innsight.operators import intervals, ranking, timewindows
+from innsight.operators import intervals, timewindows
 from innsight.plans import features as feature_plans
 from innsight.plans.features import _SETPOINT_TARGETS_SQL as _TARGETS
 from innsight.session import RUN, new_run_id, run_dir
 from innsight.sources import store
-from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, Tables, with_clean
+from innsight.sources.tables import CLEAN_CLIMATE_SQL, CLEAN_LAMPS_SQL, MOMENT, Tables, with_clean
 
 HOUR = 3600
 DAY = 86_400
 #: Columns that a day's replay depends on.
 HVAC_INPUTS = ("reading_id", "room_number", "timestamp", "room_temp", "outside_temp", "setpoint", "ideal_temp", "size_m2", "hvac_mode", "ac_persona",
                "room_state", "pir_motion")
-LIGHTING_INPUTS = ("reading_id", "room_number", "timestamp", "lamp_location", "value", "room_state", "lighting_persona")
+REPLAYED = ("lamp_location", "value", "room_state", "lighting_persona")
+LIGHTING_INPUTS = (*MOMENT, *REPLAYED)
 ALL_TIME, HOTEL = "all_available_days", "hotel"
 
 
@@ -130,6 +131,25 @@ def hvac_savings(climate: DataFrame | store.Daily, out_dir: str, force: bool = F
 
 # ---- lighting ---------------------------------------------------------------------
 
+def lamp_moments(rows: DataFrame, level: Column) -> DataFrame:
+    """One row for each room and time: occupancy and persona of its last reading, and ``lamps`` with the last
+    ``level`` of each dimmable lamp (NULL without a reading), the sum ``v`` of its levels and their number ``n``."""
+    def last(text: Column, known: list[str]) -> Column:
+        """The last reading's text, by its number: Spark sums numbers up in a hash table, but has to sort for texts."""
+        names = F.array(*map(F.lit, known))
+        return F.element_at(names, F.max_by(F.array_position(names, text).cast("int"), "reading_id"))
+
+    def lamp(name: str) -> Column:
+        own = F.col("lamp_location") == name
+        return F.struct(F.lit(name).alias("lamp"), F.max_by(F.when(own, level), F.when(own, F.col("reading_id"))).alias("level"),
+                        F.coalesce(F.sum(F.when(own, level)), F.lit(0.0)).alias("v"), F.count_if(own).alias("n"))
+
+    return rows.groupBy("room_number", "timestamp").agg(
+        last(L.normalise_occupancy(F.col("room_state")), list(L.OCCUPANCY_STATES)).alias("occupancy"),
+        last(L.normalise_persona(F.col("lighting_persona")), [*L.PERSONA_POLICY, L.UNKNOWN_PERSONA]).alias("persona"),
+        F.array(*map(lamp, L.DIMMABLE_LAMPS)).alias("lamps"))
+
+
 def lighting_replay(lamps: DataFrame, dimmer_levels: DataFrame, room_number=None, start=None, end=None,
                     lookback_hours: int = 24, restart_daily: bool = False) -> DataFrame:
     """Rule-based lamp recommendation replayed at every timestamp of the interval
@@ -148,37 +168,37 @@ def lighting_replay(lamps: DataFrame, dimmer_levels: DataFrame, room_number=None
     if start is not None:
         s = dt.datetime.fromisoformat(start) if isinstance(start, str) else start
         lo = s - dt.timedelta(hours=lookback_hours)
-    rows = intervals.closed(rows, lo, end).select(
-        "room_number", "timestamp", "reading_id", "lamp_location", "room_state", "lighting_persona",
-        F.coalesce("value", F.lit(0.0)).alias("v"))
-    targets = intervals.closed(rows, start, end)
-    context = targets.groupBy("room_number", "timestamp").agg(
-        F.max_by(F.struct("room_state", "lighting_persona"), "reading_id").alias("_c"))
-    lamp_time = ["room_number", "lamp_location", "timestamp"]
-    dim = rows.where(L.is_dimmable(F.col("lamp_location")))
-    current = dim.groupBy(*lamp_time).agg(F.max_by("v", "reading_id").alias("current_level"), F.sum("v").alias("v"),
-                                          F.count("*").alias("n"))
+    rows = intervals.closed(rows, lo, end)
+    v = F.coalesce("value", F.lit(0.0))
+    slots = timewindows.with_halo(lamp_moments(rows, v), "timestamp", max(3, lookback_hours if restart_daily else 0) * HOUR)
+    # A room's day is moved with one row for each time, and has one for each lamp only then.
+    slots = slots.repartition("room_number", "_slice").select("room_number", "timestamp", "occupancy", "persona", "_sec", "_slice", "_halo", F.inline("lamps"))
+    of_slice = Window.partitionBy("room_number", "lamp", "_slice").orderBy("_sec")
+
+    def so_far(total: Column | str, seconds_ago: int = 0) -> Column:
+        return F.coalesce(F.sum(total).over(of_slice.rangeBetween(Window.unboundedPreceding, -seconds_ago)), F.lit(0))
+
+    def trailing_mean(seconds: int) -> Column:
+        return F.try_divide(so_far("v") - so_far("v", seconds + 1), so_far("n") - so_far("n", seconds + 1))
+
+    means = {"mean_1h": trailing_mean(HOUR), "mean_3h": trailing_mean(3 * HOUR)}
     if restart_daily:
-        # Day slices with a halo of the whole lookback: the running mean of a slice
-        # starts exactly at the day's start minus the lookback.
-        dim = timewindows.trailing(dim, ["room_number", "lamp_location"], "timestamp", {
-            "mean_1h": (HOUR, True, "v", "mean"), "mean_3h": (3 * HOUR, True, "v", "mean"),
-            "mean_24h": (lookback_hours * HOUR, True, "v", "running")})
+        # A slice begins with the lookback of its day.
+        slots = slots.withColumns(means | {"mean_24h": F.try_divide(so_far("v"), so_far("n"))})
     else:
-        dim = timewindows.trailing(dim, ["room_number", "lamp_location"], "timestamp", {
-            "mean_1h": (HOUR, True, "v", "mean"), "mean_3h": (3 * HOUR, True, "v", "mean")})
-        total = current
-        for name in ("v", "n"):
-            total = ranking.two_level_cumulative(total, lamp_time[:2], F.to_date("timestamp"), "timestamp", name, f"_{name}", "_times")
-        dim = dim.join(total.select(*lamp_time, (F.col("_v") / F.col("_n")).alias("mean_24h")), lamp_time)
-    per_lamp = current.drop("v", "n").join(dim, lamp_time)
-    grid = context.select("room_number", "timestamp",
-                          L.normalise_occupancy(F.col("_c.room_state")).alias("occupancy"),
-                          L.normalise_persona(F.col("_c.lighting_persona")).alias("persona"),
-                          F.explode(F.array(*[F.lit(x) for x in L.DIMMABLE_LAMPS])).alias("lamp_location"))
-    out = grid.join(per_lamp, ["room_number", "timestamp", "lamp_location"], "left").select(
-        "room_number", "timestamp", F.col("lamp_location").alias("lamp"), "occupancy", "persona",
-        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("current_level", "mean_1h", "mean_3h", "mean_24h")])
+        own = {c: so_far(F.when(~F.col("_halo"), F.col(c))) for c in ("v", "n")}
+        slots = slots.withColumns(means | {f"today_{c}": total for c, total in own.items()})
+        # One row for each room, lamp and day.
+        days = rows.where(L.is_dimmable(F.col("lamp_location"))).groupBy(
+            "room_number", F.col("lamp_location").alias("lamp"), F.floor(timewindows.epoch_seconds(F.col("timestamp")) / DAY).alias("_slice")).agg(
+            F.sum(v).alias("v"), F.count("*").alias("n"))
+        earlier = Window.partitionBy("room_number", "lamp").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        days = days.select("room_number", "lamp", "_slice", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in ("v", "n")])
+        slots = slots.join(days, ["room_number", "lamp", "_slice"], "left").withColumn(
+            "mean_24h", F.try_divide(F.col("before_v") + F.col("today_v"), F.col("before_n") + F.col("today_n")))
+    out = intervals.closed(slots.where(~F.col("_halo")), start, end).select(
+        "room_number", "timestamp", "lamp", "occupancy", "persona", F.coalesce("level", F.lit(0.0)).alias("current_level"),
+        *[F.when(F.col("n") > 0, F.col(c)).otherwise(0.0).alias(c) for c in ("mean_1h", "mean_3h", "mean_24h")])
     level, _ = L.rule_level(F.col("lamp"), F.col("current_level"),
                             [F.col("mean_1h"), F.col("mean_3h"), F.col("mean_24h")], F.col("occupancy"),
                             F.col("persona"))
@@ -318,13 +338,13 @@ def hvac_monthly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def lighting_backtest(spark: SparkSession, data_dir: str, room_number=None, start=None, end=None,
                       lookback_hours: int = 24) -> DataFrame:
     t = Tables(spark, data_dir)
-    return lighting_replay(t.lamps, t.dimmer, room_number, start, end, lookback_hours)
+    return lighting_replay(t.lamps_by_moment(*REPLAYED), t.dimmer, room_number, start, end, lookback_hours)
 
 
 def lighting_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly lighting savings of every room had it followed the rule's advice."""
     t = Tables(spark, data_dir)
-    return lighting_monthly(lighting_replay(t.lamps, t.dimmer, restart_daily=True))
+    return lighting_monthly(lighting_replay(t.lamps_by_moment(*REPLAYED), t.dimmer, restart_daily=True))
 
 
 def lighting_savings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -85,3 +85,8 @@ def assert_same(spark_df, expected: pd.DataFrame, keys: list[str] | None = None,
 def shuffles(df) -> int:
     """Number of shuffles in the plan of ``df``."""
     return len(re.findall(r"\bExchange (?!SinglePartition)", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def moved_by_reading(df) -> int:
+    """How many shuffles of ``df`` deal out readings by their id, which no later step can use."""
+    return df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(reading_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from innsight.functions import lighting as L
 from innsight.plans import backtests as bt
 from innsight.sources.tables import Tables
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, moved_by_reading
 
 CASES = [
     (bt.hvac_backtest, bt.HVAC_BACKTEST_SQL, ["reading_id"]),
@@ -139,3 +139,8 @@ def test_savings_of_an_interrupted_run_do_not_count(spark, small_dir, tmp_path):
     spark.read.parquet(f"{out}/daily").withColumn("run", F.lit("99999999")).withColumn("actual_wh", F.lit(-1.0)).write.mode("append").partitionBy(
         "day", "run").parquet(f"{out}/daily")
     assert sorted(bt.hvac_savings(climate, out).collect()) == expected
+
+
+def test_a_lighting_replay_moves_readings_by_room_and_time_only(spark, small_dir):
+    assert moved_by_reading(bt.lighting_backtest(spark, small_dir)) == 0
+    assert moved_by_reading(bt.lighting_monthly_rollup(spark, small_dir)) == 0
