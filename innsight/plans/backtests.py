@@ -310,6 +310,8 @@ def daily(tables: Tables, name: str) -> store.Daily:
     """A sensor table by days, cleaned when they are read; files of other days are not opened."""
     def read(days: store.Days) -> DataFrame:
         bounds = (min(days), max(days) + dt.timedelta(days=1)) if days else (None, None)
+        if name == "lamp_readings":
+            return tables.lamps_by_moment(*REPLAYED, start=bounds[0], end=bounds[1], where=store.on_days(days))
         return tables.between(name, *bounds, where=store.on_days(days))
     return store.Daily(tables.stored(name), read)
 

@@ -144,3 +144,11 @@ def test_savings_of_an_interrupted_run_do_not_count(spark, small_dir, tmp_path):
 def test_a_lighting_replay_moves_readings_by_room_and_time_only(spark, small_dir):
     assert moved_by_reading(bt.lighting_backtest(spark, small_dir)) == 0
     assert moved_by_reading(bt.lighting_monthly_rollup(spark, small_dir)) == 0
+
+
+def test_stored_savings_read_their_days_without_a_shuffle_by_reading(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    day = tables.lamps.select(F.to_date(F.min("timestamp"))).first()[0]
+    rows = bt.daily(Tables(spark, small_dir), "lamp_readings").on_days([day])
+    assert moved_by_reading(rows) == 0
+    assert rows.count() == tables.lamps.where(F.to_date("timestamp") == F.lit(day)).count() > 0
