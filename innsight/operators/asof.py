@@ -17,12 +17,24 @@ from pyspark.sql import functions as F
 from innsight.operators.timewindows import epoch_seconds
 
 HOUR_S = 3600
+#: The hour of a row's time, counted from 1970.
+HOUR = "hour_number"
 
 
 def _hour_bucket(ts: Column) -> Column:
     return F.floor(epoch_seconds(ts) / HOUR_S)
 
 
+def by_hour(rows: DataFrame) -> DataFrame:
+    """Rows with their ``HOUR``, each once and those of one room and hour together, so that
+    ``request_history`` and sums by room and hour need no further shuffle."""
+    return with_hour(rows).repartition("room_number", HOUR).distinct()
+
+
+def with_hour(rows: DataFrame) -> DataFrame:
+    return rows if HOUR in rows.columns else rows.withColumn(HOUR, _hour_bucket(F.col("timestamp")))
+
+
 def window_start(requests: DataFrame, default_hours: int) -> Column:
     hours = F.coalesce(F.col("lookback_hours"), F.lit(default_hours))
     return F.col("as_of") - F.make_dt_interval(F.lit(0), hours)
@@ -33,16 +45,16 @@ def request_history(requests: DataFrame, rows: DataFrame, default_hours: int = 1
     """Pairs (request, row) with row.timestamp in [window start, as_of] of the request's room.
 
     ``requests`` needs request_id, room_number, as_of (and lookback_hours unless
-    ``start`` is given); ``rows`` needs room_number and timestamp.
+    ``start`` is given); ``rows`` needs room_number and timestamp, and keeps its ``HOUR`` if it has one.
     """
     lo = start if start is not None else window_start(requests, default_hours)
     req = requests.select("request_id", F.col("room_number").alias("_room"), F.col("as_of").alias("_as_of"),
                           lo.alias("_from"))
     req = req.withColumn("_hb", F.explode(F.sequence(_hour_bucket(F.col("_from")), _hour_bucket(F.col("_as_of")))))
-    facts = rows.withColumn("_hb", _hour_bucket(F.col("timestamp")))
-    joined = facts.join(req, (facts["room_number"] == req["_room"]) & (facts["_hb"] == req["_hb"]))
+    facts = with_hour(rows)
+    joined = facts.join(req, (facts["room_number"] == req["_room"]) & (facts[HOUR] == req["_hb"]))
     return (joined.where((F.col("timestamp") >= F.col("_from")) & (F.col("timestamp") <= F.col("_as_of")))
-            .drop("_room", "_hb", "_from").withColumnRenamed("_as_of", "as_of"))
+            .select(*[facts[c] for c in rows.columns], "request_id", F.col("_as_of").alias("as_of")))
 
 
 def latest_as_of(requests: DataFrame, rows: DataFrame, key: str, value_cols: list[str]) -> DataFrame:

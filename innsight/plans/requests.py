@@ -297,20 +297,36 @@ def past_lamp_features(requests: DataFrame, lamps: DataFrame, motion_window_h: i
     are summed before they meet the requests, however many fixtures there are.
     """
     v = X.clamp(F.coalesce("value", F.lit(0.0)), 0.0, L.LEVEL_MAX)
-    moments = lamps.where(F.col("lamp_location").isNotNull() & (F.col("lamp_location") != L.NO_LAMP)).groupBy(
-        "room_number", "timestamp", "lamp_location").agg(
+    moments = asof.with_hour(lamps).where(F.col("lamp_location").isNotNull() & (F.col("lamp_location") != L.NO_LAMP)).groupBy(
+        "room_number", asof.HOUR, "timestamp", "lamp_location").agg(
         F.count("*").alias("n"), F.sum(v).alias("v"), F.count_if(v > 0).alias("on"), F.sum(F.coalesce("pir_motion", F.lit(0))).alias("pir"))
     hist = asof.request_history(requests, moments, start=F.col("as_of") - F.expr("INTERVAL 24 HOURS"))
-    hist = hist.withColumn("latest", F.max("timestamp").over(Window.partitionBy("request_id", "lamp_location")))
 
-    def rate(total: str, hours: int):
-        past = (F.col("timestamp") < F.col("latest")) & (F.col("timestamp") >= F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours)))
-        return F.coalesce(F.try_divide(F.sum(F.when(past, F.col(total))), F.sum(F.when(past, F.col("n")))), F.lit(0.0))
+    def since(hours: int) -> Column:
+        return F.col("timestamp") >= F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours))
 
-    lamp = hist.groupBy("request_id", "lamp_location", "latest").agg(
-        rate("v", 1).alias("lamp_mean_1h"), rate("v", 3).alias("lamp_mean_3h"), rate("v", 24).alias("lamp_mean_24h"),
-        rate("on", 3).alias("lamp_on_rate_3h"))
-    room = hist.groupBy("request_id", "as_of", "timestamp").agg(*[F.sum(c).alias(c) for c in ("n", "v", "pir")])
+    def share(total: Column, rows: Column) -> Column:
+        return F.coalesce(F.try_divide(total, rows), F.lit(0.0))
+
+    # Sums over each window with the latest reading, which is taken off again: so hours are summed where they lie.
+    windows = {"v": (1, 3, 24), "n": (1, 3, 24), "on": (3,)}
+    lamp = hist.groupBy("request_id", "as_of", "lamp_location").agg(
+        F.max("timestamp").alias("timestamp"), *[F.max_by(c, "timestamp").alias(f"last_{c}") for c in windows],
+        *[F.sum(F.when(since(h), F.col(c))).alias(f"{c}_{h}") for c, hours in windows.items() for h in hours])
+
+    def past(total: str, hours: int) -> Column:
+        return F.col(f"{total}_{hours}") - F.when(since(hours), F.col(f"last_{total}")).otherwise(0)
+
+    # A row for each request and lamp, which the room's windows go on from.
+    lamp = materialize(lamp.select(
+        "request_id", "lamp_location", F.col("timestamp").alias("latest"),
+        *[share(past("v", h), past("n", h)).alias(f"lamp_mean_{h}h") for h in (1, 3, 24)], share(past("on", 3), past("n", 3)).alias("lamp_on_rate_3h")))
+
+    def rate(total: str, hours: int) -> Column:
+        own = (F.col("timestamp") < F.col("latest")) & since(hours)
+        return share(F.sum(F.when(own, F.col(total))), F.sum(F.when(own, F.col("n"))))
+
+    room = hist.groupBy("room_number", asof.HOUR, "request_id", "as_of", "timestamp").agg(*[F.sum(c).alias(c) for c in ("n", "v", "pir")])
     room = room.join(lamp.select("request_id", "latest").distinct(), "request_id").groupBy("request_id", "latest").agg(
         rate("v", 1).alias("room_mean_1h"), rate("v", 24).alias("room_mean_24h"), rate("pir", motion_window_h).alias("room_motion_rate_1h"))
     return lamp.join(room, ["request_id", "latest"]).drop("latest")
@@ -372,7 +388,8 @@ def lighting_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lamp_past_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return past_lamp_features(t.requests, t.lamps)
+    rows = t.lamps_with_copies.select("reading_id", "room_number", "timestamp", "lamp_location", "value", "pir_motion")
+    return past_lamp_features(t.requests, asof.by_hour(rows))
 
 
 def chained_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:

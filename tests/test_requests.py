@@ -1,7 +1,7 @@
 import pytest
 
 from innsight.plans import requests as rq
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, moved_by_reading
 
 CASES = [
     (rq.latest_reading_per_lamp, rq.LATEST_READING_PER_LAMP_SQL, ["request_id", "lamp_location"]),
@@ -77,3 +77,7 @@ def test_past_features_leave_out_the_current_reading(spark):
     assert (table.lamp_mean_1h, table.lamp_mean_3h, table.lamp_on_rate_3h) == (40.0, 30.0, 1.0)
     assert (table.room_mean_1h, table.room_mean_24h, table.room_motion_rate_1h) == (40.0, 30.0, 0.0)
     assert (sink.lamp_mean_24h, sink.lamp_on_rate_3h, sink.room_mean_24h) == (0.0, 0.0, 30.0)
+
+
+def test_past_features_move_readings_by_room_and_hour_only(spark, small_dir):
+    assert moved_by_reading(rq.lamp_past_features(spark, small_dir)) == 0
