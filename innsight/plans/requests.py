@@ -33,6 +33,8 @@ LIGHTING_PERSONA_CLASSES = ("Balanced", "Routine", "StaticBright", "StaticDim",
 DEFAULT_LIGHTING_LOOKBACK_H = 24
 DEFAULT_LOOKBACK_H = 1
 OTHER_LAMPS = ""
+#: Columns that lighting rules read beside a reading's id, room and time.
+RULE_INPUTS = ("lamp_location", "value", "lighting_persona", "active_actors")
 
 
 # ---- lookups and profiles ---------------------------------------------------------
@@ -368,7 +370,7 @@ def occupancy_rule_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lighting_persona_rule_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return lighting_persona_rule(t.requests, t.lamps)
+    return lighting_persona_rule(t.requests, t.lamps_by_moment(*RULE_INPUTS))
 
 
 def temperature_persona_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +385,7 @@ def setpoint_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lighting_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return lamp_recommendations(t.requests, t.lamps, t.dimmer)
+    return lamp_recommendations(t.requests, t.lamps_by_moment("lamp_location", "value"), t.dimmer)
 
 
 def lamp_past_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +401,8 @@ def chained_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     req = t.requests
     occ = occupancy_rule(req.withColumn("lookback_hours", F.lit(1)), t.motion).select(
         "request_id", F.col("prediction").alias("occupancy_prediction"), F.col("confidence").alias("occupancy_confidence"))
-    light_p = lighting_persona_rule(req, t.lamps).select(
+    lamps = t.lamps_by_moment(*RULE_INPUTS)
+    light_p = lighting_persona_rule(req, lamps).select(
         "request_id", F.col("prediction").alias("lighting_persona_prediction"))
     climate_p = climate_persona_fallback(req, t.climate).select(
         "request_id", F.col("persona").alias("climate_persona_prediction"))
@@ -407,7 +410,7 @@ def chained_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     chained = materialize(req.join(occ, "request_id").join(light_p, "request_id").join(climate_p, "request_id"))
     lights = lamp_recommendations(
         chained.withColumn("occupancy", F.col("occupancy_prediction"))
-        .withColumn("persona", F.col("lighting_persona_prediction")), t.lamps, t.dimmer)
+        .withColumn("persona", F.col("lighting_persona_prediction")), lamps, t.dimmer)
     light_summary = lights.groupBy("request_id").agg(
         F.first("room_actual_wh").alias("lighting_actual_wh"),
         F.first("room_recommended_wh").alias("lighting_recommended_wh"),

@@ -81,3 +81,9 @@ def test_past_features_leave_out_the_current_reading(spark):
 
 def test_past_features_move_readings_by_room_and_hour_only(spark, small_dir):
     assert moved_by_reading(rq.lamp_past_features(spark, small_dir)) == 0
+
+
+def test_recommendations_move_lamp_readings_by_room_and_time_only(spark, small_dir):
+    assert moved_by_reading(rq.lighting_recommendation(spark, small_dir)) == 0
+    assert moved_by_reading(rq.lighting_persona_rule_prediction(spark, small_dir)) == 0
+    assert moved_by_reading(rq.chained_recommendation(spark, small_dir)) == 1  # climate readings
