@@ -5,7 +5,7 @@ from innsight.operators import ranking
 from innsight.plans import features as fe
 from innsight.plans import sequence_models
 from innsight.sources.tables import Tables
-from tests.oracle import assert_same, duck, shuffles
+from tests.oracle import assert_same, duck, moved_by_reading, shuffles
 
 CASES = [
     (fe.lamp_trailing_means, fe.LAMP_TRAILING_MEANS_SQL, ["reading_id"]),
@@ -93,3 +93,8 @@ def test_lamp_sequences_repeat_the_first_of_few_rows(spark):
     levels = {r.reading_id: [round(v * 16) for v in r.seq.toArray()[::size]] for r in sequence_models.lamp_histories(lamps, F.lit(True)).collect()}
     assert levels == {i: [15] * 12 if i == 15 else [max(0, k) for k in range(i - 11, i + 1)] for i in range(16)}
     assert [r.end_reading_id for r in sequence_models.lamp_level_frame(lamps).collect()] == [11]
+
+
+def test_persona_sequences_move_readings_by_room_and_time_only(spark, small_dir):
+    assert moved_by_reading(fe.lighting_persona_sequences(spark, small_dir)) == 0
+    assert moved_by_reading(fe.lighting_slot_sequences(spark, small_dir)) == 0
